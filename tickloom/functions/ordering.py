@@ -3,22 +3,26 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from decimal import Decimal
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+_BIGINT_VALUES = Decimal(2**64)
 
-def position(order: Sequence[str]) -> Column:
-    """One value that sorts like the pair of columns ``(instant, id)``."""
-    return F.struct(*order)
 
+def sort_key(*numbers: Column) -> Column:
+    """One value that sorts like the tuple of these bigints.
 
-def first_by(value: Column | str, order: Sequence[str]) -> Column:
-    """The value in the group's first row by ``(instant, id)``."""
-    return F.min_by(value, position(order))
+    A pair is packed into a decimal. Unlike a struct that has a fixed width, so Spark can aggregate
+    by it in a hash table and need not sort its input first.
+    """
+    if len(numbers) == 2:
+        return numbers[0] * _BIGINT_VALUES + numbers[1]
+    return numbers[0] if len(numbers) == 1 else F.struct(*numbers)
 
 
-def last_by(value: Column | str, order: Sequence[str], among: Column | None = None) -> Column:
-    """The value in the group's last row by ``(instant, id)``, of the rows where ``among`` holds."""
-    place = position(order)
-    return F.max_by(value, place if among is None else F.when(among, place))
+def last_by(value: Column | str, order: Sequence[str]) -> Column:
+    """The value in the group's last row by the columns ``(instant, id)``."""
+    instant, tie_breaker = order
+    return F.max_by(value, sort_key(F.unix_micros(instant), F.col(tie_breaker)))

@@ -14,7 +14,6 @@ are constants of the plan, so a task that is run again sees the same rows.
 from __future__ import annotations
 
 import itertools
-import json
 import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
@@ -22,6 +21,8 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from tickloom.functions.ordering import sort_key
+from tickloom.operators.ranges import EXACT_LIMIT, with_range_number
 from tickloom.session import task_slots
 
 SLICE = "_slice"
@@ -81,7 +82,7 @@ class Timeline:
         order: never-null timestamp or integer columns that order a history without ties.
         instants: which of the order columns are timestamps.
         slice_rows: the size that slices were planned for.
-        cuts: sorted positions, each a key hash followed by the order values.
+        cuts: sorted positions, each a key hash followed by as many order values as it takes.
     """
 
     keys: tuple[str, ...]
@@ -130,22 +131,11 @@ class Timeline:
         return rows if SLICE in rows.columns else self.locate(rows, SLICE)
 
     def locate(self, rows: DataFrame, name: str, **order_values: Column) -> DataFrame:
-        """Add the slice of each row's key at a place in the order, by default the row's own.
-
-        This is a binary search over the cuts with one projection per halving, which keeps it
-        inside generated code. Filtering directly on the result would undo that.
-        """
+        """Add the slice of each row's key at a place in the order, by default the row's own."""
         if not self.cuts:
             return rows.withColumn(name, F.lit(0))
-        place = {f"_place_{i}": part for i, part in enumerate(self._position(**order_values))}
-        rows = rows.withColumns({**place, name: F.lit(0)})
-        node = F.col(name)
-        for bit in reversed(range(len(self.cuts).bit_length())):
-            level = self.cuts[2**bit - 1 :: 2 ** (bit + 1)]
-            pivot = [F.get(_constant_array(part), node) for part in zip(*level)]
-            passed = _at_most(pivot, [F.col(part) for part in place])
-            rows = rows.withColumn(name, node * 2 + F.when(passed, 1).otherwise(0))
-        return rows.drop(*place)
+        place = self._position(**order_values)[: len(self.cuts[0])]
+        return with_range_number(rows, name, place, self.cuts)
 
     def of_cut_keys(self, rows: DataFrame) -> DataFrame:
         """The rows of the keys with several slices, which alone need summaries."""
@@ -215,14 +205,14 @@ class Timeline:
         if not running.by_position:
             return running.aggregate(running.value)
         pick = F.min_by if backwards else F.max_by
-        return pick(running.value, F.when(running.value.isNotNull(), F.struct(*self.order)))
+        return pick(running.value, F.when(running.value.isNotNull(), sort_key(*self._position()[1:])))
 
     def _position(self, **order_values: Column) -> list[Column]:
         def as_number(name: str) -> Column:
             value = order_values.get(name, F.col(name))
             return F.unix_micros(value) if name in self.instants else value.cast("bigint")
 
-        return [F.xxhash64(F.lit(0), *self.keys), *map(as_number, self.order)]
+        return [F.xxhash64(F.lit(0), *self.keys) % EXACT_LIMIT, *map(as_number, self.order)]
 
     def _sample_cuts(self, rows: DataFrame) -> tuple[tuple[int, ...], ...]:
         step = min(SAMPLES_PER_SLICE, self.slice_rows)
@@ -230,7 +220,13 @@ class Timeline:
         sample = sorted(map(tuple, positions.collect()))
         by_key = itertools.groupby(sample, key=lambda place: place[0])
         cuts = [cut for _, places in by_key for cut in list(places)[step::step]]
-        return tuple(cuts[:MAX_SLICES])
+        return _shortened([cut for cut in cuts if max(map(abs, cut[:-1])) < EXACT_LIMIT][:MAX_SLICES])
+
+
+def _shortened(cuts: Sequence[tuple[int, ...]]) -> tuple[tuple[int, ...], ...]:
+    """The cuts without their tie-breakers, unless two of them fall on one instant of a key."""
+    instants = tuple(cut[:2] for cut in cuts)
+    return instants if len(set(instants)) == len(cuts) else tuple(cuts)
 
 
 def _default_slice_rows(rows: DataFrame, row_count: int) -> float:
@@ -244,17 +240,5 @@ def _default_slice_rows(rows: DataFrame, row_count: int) -> float:
     return min(max(even_share, _SMALL_SLICE_ROWS), _LARGE_SLICE_ROWS, row_count / 5)
 
 
-def _constant_array(numbers: Sequence[int]) -> Column:
-    """An array literal built in one call, where ``lit`` would take one per element."""
-    return F.from_json(F.lit(json.dumps(numbers)), "array<bigint>")
-
-
-def _at_most(left: Sequence[Column], right: Sequence[Column]) -> Column:
-    """``left <= right`` as tuples."""
-    if len(left) == 1:
-        return left[0] <= right[0]
-    return F.when(left[0] == right[0], _at_most(left[1:], right[1:])).otherwise(left[0] < right[0])
-
-
 def _column(value: Column | str) -> Column:
     return F.col(value) if isinstance(value, str) else value
