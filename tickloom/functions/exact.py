@@ -11,6 +11,9 @@ PRICE_PLACES = 4
 PERCENT = 100
 BASIS_POINTS = 10_000
 
+# No two decimals of up to this many digits are the same double.
+DOUBLE_DIGITS = 15
+
 # A floating-point value this close to a limit counts as having reached it.
 FLOAT_SLACK = 1e-9
 
@@ -76,6 +79,27 @@ def price_units(price: Column) -> Column:
     return (price * 10**PRICE_PLACES).cast("bigint")
 
 
+def four_place_units(number: Column) -> Column:
+    """The :func:`price_units` of a double that is written with at most four places; else null."""
+    units = F.rint(number * 10**PRICE_PLACES)
+    is_whole = (units / 10**PRICE_PLACES == number) & (F.abs(units) < 10**DOUBLE_DIGITS)
+    return F.when(is_whole, units.try_cast("bigint"))
+
+
+def as_written(number: Column, decimal_type: str) -> Column:
+    """A double as the decimal that it is written as; null if that type cannot hold it.
+
+    Spark's cast gets there by printing the double, which prices of four places are spared.
+    """
+    quick = four_place_units(number) * F.lit(Decimal(1).scaleb(-PRICE_PLACES))
+    return F.coalesce(quick.try_cast(decimal_type), number.try_cast(decimal_type))
+
+
+def round_as_written(number: Column) -> Column:
+    """A double rounded half away from zero to four places, going by the digits it is written with."""
+    return F.when(four_place_units(number).isNull(), F.round(number, PRICE_PLACES)).otherwise(number + 0.0)
+
+
 def round_with_slack(value: Column, places: int) -> Column:
     """Round a computed, non-negative double half up, taking a hair below a half as the half."""
     return F.round(value + FLOAT_SLACK, places)

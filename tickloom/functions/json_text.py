@@ -1,6 +1,6 @@
 """Questions about the text of JSON objects, and edits to it.
 
-All but :func:`is_json_object` take text that has passed that test. Working on the text, rather than
+The edits take text that has passed :func:`is_json_object`. Working on the text, rather than
 parsing and printing it, leaves every untouched value exactly as its sender wrote it.
 """
 
@@ -33,14 +33,24 @@ def is_json_object(text: Column) -> Column:
     return elements.eqNullSafe(F.array(*expected))
 
 
+def ends_at_first_brace(text: Column) -> Column:
+    """Whether the first closing brace ends the text, so that nothing can follow an object in it."""
+    return text.endswith("}") & ~_without_last_bytes(text, F.lit(1)).contains("}")
+
+
 def one_line(text: Column) -> Column:
     """The same JSON without line breaks, which it can hold only between tokens."""
-    return F.replace(F.replace(text, F.lit("\n"), F.lit(" ")), F.lit("\r"), F.lit(" "))
+    has_breaks = text.contains("\n") | text.contains("\r")
+    return F.when(has_breaks, F.translate(text, "\n\r", "  ")).otherwise(text)
 
 
 def append_members(text: Column, additions: Column) -> Column:
-    """One object with the members of both. They should share no name."""
-    return _object_of(_members(text), _members(additions))
+    """One object with the members of both, where ``additions`` is the work of ``to_json``.
+
+    Neither may be empty, and they should share no name.
+    """
+    unclosed = _without_last_bytes(text, F.octet_length(F.substring_index(text, "}", -1)) + 1)
+    return F.concat(unclosed, F.lit(","), F.substr(additions, F.lit(2)))
 
 
 def replace_members(text: Column, additions: Column) -> Column:
@@ -80,6 +90,11 @@ def member_types(text: Column) -> Column:
     return F.transform(F.map_entries(F.from_json(marked, "map<string,string>")), describe)
 
 
+def _without_last_bytes(text: Column, count: Column) -> Column:
+    """Cutting bytes spares Spark counting the characters."""
+    return F.substr(text.cast("binary"), F.lit(1), F.octet_length(text) - count).cast("string")
+
+
 def _walk_state(depth: Column, keep: Column, kept: Column) -> Column:
     return F.struct(depth.alias("depth"), keep.alias("keep"), kept.alias("kept"))
 

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.functions.clock import utc_date, utc_hour, utc_minute
-from tickloom.functions.exact import PERCENT, PRICE_PLACES, percent_change, ratio, rounded_ratio
+from tickloom.functions.exact import PERCENT, percent_change, ratio, round_as_written, rounded_ratio
 
 _TRADE = "struct<at timestamp, price double>"
 SUMMARY_TOTALS_SCHEMA = (
@@ -95,4 +95,4 @@ def daily_summary(totals: DataFrame) -> DataFrame:
 
 
 def _usd(name: str) -> Column:
-    return F.round(name, PRICE_PLACES)
+    return round_as_written(F.col(name))

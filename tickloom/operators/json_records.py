@@ -9,10 +9,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.functions.clock import parse_iso
-from tickloom.functions.json_text import STANDARD_JSON, is_json_object
+from tickloom.functions.json_text import STANDARD_JSON, ends_at_first_brace, is_json_object
 
 MALFORMED = "malformed"
 
+# Where Spark's reader notes that it met broken text, or a field of an unexpected type.
+_TROUBLE = "_trouble"
 _DECIMAL_NOTATION = r"\A[+-]?(\d++\.?\d*+|\.\d++)([eE][+-]?\d++)?\z"
 
 
@@ -22,6 +24,7 @@ class FieldType:
 
     parsed_as: str
     convert: Callable[[Column], Column]
+    may_be_quoted: bool = False
 
 
 def _finite(number: Column) -> Column:
@@ -40,7 +43,7 @@ TEXT = FieldType("variant", _only_string)
 INSTANT = FieldType("string", parse_iso)
 INTEGER = FieldType("bigint", lambda value: value)
 NUMBER = FieldType("double", _finite)
-NUMBER_MAYBE_QUOTED = FieldType("string", _number_in_text)
+NUMBER_MAYBE_QUOTED = FieldType("double", _finite, may_be_quoted=True)
 
 RecordSchema = Mapping[str, FieldType]
 
@@ -50,16 +53,35 @@ def parse_payloads(rows: DataFrame, schema: RecordSchema) -> DataFrame:
 
     ``is_object`` says that the payload is exactly one JSON object. A field is null if it is not, or
     if the field is absent or of another JSON type. Names are case-sensitive.
+
+    The usual payload, a flat object whose fields have the expected types, is parsed once. Only the
+    others are read again, to see whether they are broken or merely unusual.
     """
-    members = ", ".join(f"`{name}` {kind.parsed_as}" for name, kind in schema.items())
-    parsed = F.when(is_json_object(F.col("payload")), F.from_json("payload", members, STANDARD_JSON))
-    record = F.col("_record")
-    fields = F.struct(
-        record.isNotNull().alias("is_object"),
-        *(kind.convert(record[name]).alias(name) for name, kind in schema.items()),
+    payload, record, texts = F.col("payload"), F.col("_record"), F.col("_texts")
+    members = {name: kind.parsed_as for name, kind in schema.items()}
+    quotable = {name: "string" for name, kind in schema.items() if kind.may_be_quoted}
+    is_usual = record.isNotNull() & record[_TROUBLE].isNull() & ends_at_first_brace(payload)
+
+    def value(name: str) -> Column:
+        typed = schema[name].convert(record[name])
+        if name in quotable:
+            return F.when(texts.isNull(), typed).otherwise(_number_in_text(texts[name]))
+        return typed
+
+    parsed = rows.withColumn("_record", _parse(payload, members)).withColumns(
+        {
+            "is_object": F.when(is_usual, True).otherwise(is_json_object(payload)),
+            "_texts": F.when(record[_TROUBLE].isNotNull(), _parse(payload, quotable)),
+        }
     )
+    fields = (F.when(F.col("is_object"), value(name)).alias(name) for name in schema)
     # Filters are not pushed through a generator, where each of them would repeat the parse.
-    return rows.withColumn("_record", parsed).select(*rows.columns, F.inline(F.array(fields)))
+    return parsed.select(*rows.columns, F.inline(F.array(F.struct("is_object", *fields))))
+
+
+def _parse(payload: Column, members: Mapping[str, str]) -> Column:
+    fields = ", ".join(f"`{name}` {kind}" for name, kind in {**members, _TROUBLE: "string"}.items())
+    return F.from_json(payload, fields, {**STANDARD_JSON, "columnNameOfCorruptRecord": _TROUBLE})
 
 
 def reject_reason(requirements: Mapping[str, Column]) -> Column:

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.functions.clock import format_iso, utc_date
-from tickloom.functions.exact import BASIS_POINTS, PRICE_PLACES, ratio, rounded_ratio
+from tickloom.functions.exact import BASIS_POINTS, DOUBLE_DIGITS, PRICE_PLACES, ratio, rounded_ratio
 from tickloom.functions.json_text import append_members, one_line, replace_members
 
 ENRICHED_RECORD_TYPE = "enriched_tick"
@@ -16,18 +16,18 @@ ENRICHMENT_FIELDS = ("mid_price", "spread_bps", "record_type", "ingested_at")
 NUMERIC_FIELDS = ("price", "volume", "bid", "ask", "spread")
 
 _HALF = Decimal("0.5")
-_SENT_DIGITS = "decimal(33,18)"
+# Stands in for a quote of zeros, which has no order of magnitude.
+_TINY_QUOTE = 1e-200
 
 # Matches every payload that cannot simply be extended, and harmlessly a few more: one with a
-# quoted number, a volume that is no integer, a field that enrichment sets, or an escaped letter.
-_NEEDS_REWRITING = "|".join(
-    (
-        rf'"({"|".join(NUMERIC_FIELDS)})"\s*:\s*"',
-        r'"volume"\s*:\s*-?\d+[.eE]',
-        rf'"({"|".join(ENRICHMENT_FIELDS)})"',
-        r"\\u00[5-7]",
-    )
+# quoted number, a volume that is no integer, or a field that enrichment sets.
+_NEEDS_REWRITING = (
+    rf'"(?:(?:{"|".join(NUMERIC_FIELDS)})"\s*+:\s*+"'
+    r'|volume"\s*+:\s*+-?\d++[.eE]'
+    rf'|(?:{"|".join(ENRICHMENT_FIELDS)})")'
 )
+# A name spelled with such an escape would slip past that pattern.
+_ESCAPED_LETTER = "\\u00"
 
 
 def is_usable() -> Column:
@@ -65,12 +65,33 @@ def quoted_spread_bps() -> Column:
 
 
 def enrich(ticks: DataFrame) -> DataFrame:
-    """Add ``mid_price``, ``spread_bps`` and ``record_type`` to ticks with decimal prices.
+    """Add ``mid_price``, ``spread_bps`` and ``record_type``. All other columns pass through.
 
-    A missing side of the quote counts as the trade price. All other columns pass through.
+    A missing side of the quote counts as the trade price. Decimals and doubles alike are first
+    scaled to whole numbers of as many digits as a double holds. Rounding then goes by the digits
+    that were sent, at the cost of integer arithmetic.
     """
-    measures = _quote_measures(*_quote_sides())
-    return ticks.withColumns({**measures, "record_type": F.lit(ENRICHED_RECORD_TYPE)})
+    bid, ask = (F.coalesce(side, "price").cast("double") for side in ("bid", "ask"))
+    whole_digits = F.floor(F.log10(F.greatest(F.abs(bid), F.abs(ask), F.lit(_TINY_QUOTE)))) + 1
+    places, bid_units, ask_units = map(F.col, ("_places", "_bid_units", "_ask_units"))
+    scaled = ticks.withColumn("_places", DOUBLE_DIGITS - whole_digits).withColumns(
+        {
+            "_bid_units": F.rint(bid * F.pow(10, places)).cast("bigint"),
+            "_ask_units": F.rint(ask * F.pow(10, places)).cast("bigint"),
+        }
+    )
+
+    twice_mid = bid_units + ask_units
+    mid_units = F.floor(F.abs(twice_mid) / (2 * F.pow(10, places - PRICE_PLACES)) + 0.5)
+    mid = F.signum(twice_mid) * mid_units / 10**PRICE_PLACES + 0.0
+    spread_bps = rounded_ratio((ask_units - bid_units) * 2, twice_mid, per=BASIS_POINTS)
+    return scaled.withColumns(
+        {
+            "mid_price": F.when(places >= PRICE_PLACES, mid).otherwise(bid / 2 + ask / 2),
+            "spread_bps": F.when(twice_mid > 0, spread_bps).otherwise(0.0),
+            "record_type": F.lit(ENRICHED_RECORD_TYPE),
+        }
+    ).drop("_places", "_bid_units", "_ask_units")
 
 
 def enrich_messages(decoded: DataFrame) -> DataFrame:
@@ -80,25 +101,15 @@ def enrich_messages(decoded: DataFrame) -> DataFrame:
     tick's own fields lose their quotes and the volume its fraction, because the enriched topic is
     read with a typed schema. Everything else keeps its text, unknown and nested fields included.
     """
-    bid, ask = _quote_sides()
-    exact = _quote_measures(bid.try_cast(_SENT_DIGITS), ask.try_cast(_SENT_DIGITS))
-    # A quote too large for a decimal has no fraction worth exact rounding.
-    rough_mid = bid / 2 + ask / 2
-    rough_bps = F.when(rough_mid > 0, (ask / rough_mid - bid / rough_mid) * BASIS_POINTS).otherwise(0.0)
-    enriched = decoded.withColumns(
-        {
-            "mid_price": F.coalesce(exact["mid_price"], rough_mid),
-            "spread_bps": F.coalesce(exact["spread_bps"], F.round(rough_bps, PRICE_PLACES)),
-            "record_type": F.lit(ENRICHED_RECORD_TYPE),
-            "ingested_at": format_iso(F.current_timestamp()),
-        }
-    )
     original = F.col("payload")
+    enriched = enrich(decoded).withColumns(
+        {"ingested_at": format_iso(F.current_timestamp()), "payload": one_line(original)}
+    )
     payload = F.when(
-        original.rlike(_NEEDS_REWRITING),
-        replace_members(original, F.to_json(F.struct(*NUMERIC_FIELDS, *ENRICHMENT_FIELDS))),
-    ).otherwise(append_members(original, F.to_json(F.struct(*ENRICHMENT_FIELDS))))
-    return as_messages(enriched, F.col("message_id"), one_line(payload))
+        original.rlike(_NEEDS_REWRITING) | original.contains(_ESCAPED_LETTER),
+        replace_members(original, sparse_json(F.struct(*NUMERIC_FIELDS, *ENRICHMENT_FIELDS))),
+    ).otherwise(append_members(original, sparse_json(F.struct(*ENRICHMENT_FIELDS))))
+    return as_messages(enriched, F.col("message_id"), payload)
 
 
 def rebuild_quotes(ticks: DataFrame) -> DataFrame:
@@ -135,16 +146,3 @@ def as_messages(rows: DataFrame, message_id: Column, payload: Column) -> DataFra
         payload.alias("payload"),
         "received_at",
     )
-
-
-def _quote_sides() -> tuple[Column, Column]:
-    return F.coalesce("bid", "price"), F.coalesce("ask", "price")
-
-
-def _quote_measures(bid: Column, ask: Column) -> dict[str, Column]:
-    twice_mid = bid + ask
-    spread_bps = rounded_ratio((ask - bid) * 2, twice_mid, per=BASIS_POINTS)
-    return {
-        "mid_price": F.round(twice_mid * _HALF, PRICE_PLACES).cast("double"),
-        "spread_bps": F.when(twice_mid > 0, spread_bps).when(twice_mid <= 0, 0.0),
-    }
