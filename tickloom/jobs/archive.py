@@ -6,12 +6,14 @@ import datetime as dt
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 
 from tickloom.functions.clock import utc_date
 from tickloom.session import empty_frame
 from tickloom.sinks.append import append_once
 from tickloom.sources.tables import TICK_MESSAGES
 from tickloom.storage import SharedPath
+from tickloom.streaming.runner import start_batches
 
 log = logging.getLogger(__name__)
 
@@ -65,3 +67,19 @@ class RawArchive:
             for day, folder in self._root.partitions("arrival_date").items()
             if not (folder / _EXPIRY_MARK).exists()
         }
+
+
+def start_archiving(
+    messages: DataFrame,
+    root: str,
+    retention_days: int = RETENTION_DAYS,
+    interval_seconds: float | None = None,
+) -> StreamingQuery:
+    """Archive a stream of raw messages, and expire old dates as new ones come in."""
+    archive = RawArchive(messages.sparkSession, root)
+
+    def process(batch: DataFrame, batch_id: int) -> None:
+        archive.append(batch, batch_id)
+        archive.expire(retention_days)
+
+    return start_batches(messages, SharedPath(messages.sparkSession, root), process, interval_seconds)

@@ -30,12 +30,15 @@ from tickloom.sinks.curated import (
 )
 from tickloom.sinks.snapshot import SnapshotTable
 from tickloom.sources.landing import LandingZone
-from tickloom.streaming.runner import start_batches
+from tickloom.streaming.runner import run_to_end, start_batches
 
 log = logging.getLogger(__name__)
 
 DATES_PER_PASS = 14
 
+# The reject reason of a record that lies in the folder of another date than its own.
+MISDATED = "misdated"
+
 TABLES_OF_TOPIC = {
     ENRICHED_TOPIC: (FACT_TICK_EVENTS, AGG_DAILY_SUMMARY),
     VWAP_TOPIC: (FACT_VWAP,),
@@ -54,9 +57,12 @@ class InputCount:
         return InputCount(self.valid + other.valid, self.quarantined + other.quarantined)
 
 
-def date_range(first: dt.date, last: dt.date) -> list[dt.date]:
-    """All dates from ``first`` to ``last``, both included."""
-    return [first + dt.timedelta(days) for days in range((last - first).days + 1)]
+def date_range(first: dt.date, last: dt.date | None = None) -> list[dt.date]:
+    """All dates from ``first`` to ``last``, both included; without a last one, just the first."""
+    length = ((last or first) - first).days + 1
+    if length < 1:
+        raise ValueError(f"the range ends on {last}, before it starts on {first}")
+    return [first + dt.timedelta(days) for days in range(length)]
 
 
 def build_curated(
@@ -71,7 +77,8 @@ def build_curated(
     """Build the five tables for the processing dates, and return each topic's input count.
 
     Only the folders of those dates are read, and only their partitions replaced, so a date can be
-    built again at any time and a backfill that was stopped can simply be repeated.
+    built again at any time and a backfill that was stopped can simply be repeated. A record in the
+    folder of another date than its own is quarantined, as it would replace that other date.
     """
     zone, store = LandingZone(spark, landing_root), CuratedStore(spark, curated_root)
     store.overwrite(DIM_SYMBOLS, listed)
@@ -79,7 +86,8 @@ def build_curated(
     counts = dict.fromkeys(RESULT_TOPICS, InputCount())
     for start in range(0, len(dates), dates_per_pass):
         some = dates[start : start + dates_per_pass]
-        steps = (partial(curate_topic, store, topic, zone.read(topic, some)) for topic in counts)
+        inputs = {topic: decode_lines(zone.read(topic, some), topic, by_own_date=True) for topic in counts}
+        steps = (partial(curate_topic, store, topic, decoded) for topic, decoded in inputs.items())
         for topic, count in zip(RESULT_TOPICS, run_together(spark, *steps)):
             log.info("%s to %s, %s: %s", some[0], some[-1], topic, count)
             counts[topic] += count
@@ -89,14 +97,14 @@ def build_curated(
 
 
 def curate_topic(
-    store: CuratedStore, topic: str, lines: DataFrame, tables: Iterable[CuratedTable] | None = None
+    store: CuratedStore, topic: str, decoded: DataFrame, tables: Iterable[CuratedTable] | None = None
 ) -> InputCount:
-    """Decode a topic's lines once, and write its tables and its quarantine.
+    """Write a topic's tables and its quarantine, from one pass over its records.
 
-    ``lines`` have ``payload`` and ``landing_date``, and hold all records of their trade dates.
+    ``decoded`` comes from :func:`decode_lines`, and holds all records of its trade dates.
     Without a valid record the topic's tables are left as they are.
     """
-    with cached(_decoded(lines, topic)) as decoded:
+    with cached(decoded):
         count, dates = _take_stock(decoded)
         steps = [
             partial(store.replace_dates, table, table_rows(table, accepted(decoded)), dates, count.valid)
@@ -139,7 +147,7 @@ def curate_new_ticks(
         store.replace_dates(AGG_DAILY_SUMMARY, facts.daily_summary(totals.read_last_written()))
 
     def process(lines: DataFrame, batch_id: int) -> None:
-        with cached(_decoded(lines, ENRICHED_TOPIC)) as decoded:
+        with cached(decode_lines(lines, ENRICHED_TOPIC)) as decoded:
             count, _ = _take_stock(decoded)
             log.info("batch %d of new ticks: %s", batch_id, count)
             new_facts = facts.tick_facts(accepted(decoded))
@@ -151,13 +159,19 @@ def curate_new_ticks(
             )
 
     new_lines = LandingZone(spark, landing_root).stream(ENRICHED_TOPIC, bytes_per_batch)
-    start_batches(new_lines, store.root, process, interval_seconds=None).awaitTermination()
+    run_to_end(start_batches(new_lines, store.root, process, interval_seconds=None))
+
 
+def decode_lines(lines: DataFrame, topic: str, by_own_date: bool = False) -> DataFrame:
+    """Decode rows of ``landing_date`` and ``payload``. Only the invalid records keep their text.
 
-def _decoded(lines: DataFrame, topic: str) -> DataFrame:
-    """Decoded records, of which only the invalid keep their text."""
-    evidence = F.when(F.col("reject_reason").isNotNull(), F.col("payload"))
-    return decode_records(lines.select("landing_date", "payload"), topic).withColumn("payload", evidence)
+    With ``by_own_date``, a record whose timestamp is not on its landing date is invalid too.
+    """
+    decoded = decode_records(lines.select("landing_date", "payload"), topic)
+    if by_own_date:
+        misdated = F.when(utc_date("timestamp") != F.col("landing_date"), MISDATED)
+        decoded = decoded.withColumn("reject_reason", F.coalesce("reject_reason", misdated))
+    return decoded.withColumn("payload", F.when(F.col("reject_reason").isNotNull(), F.col("payload")))
 
 
 def _take_stock(decoded: DataFrame) -> tuple[InputCount, list[dt.date]]:

@@ -27,6 +27,7 @@ from tickloom.sources.replay import StartJob
 from tickloom.storage import SharedPath, unique_name
 from tickloom.streaming.landing import start_landing, topic_streams
 from tickloom.streaming.processor import ResultTopics, start_processor
+from tickloom.streaming.runner import run_to_end
 
 log = logging.getLogger(__name__)
 
@@ -107,7 +108,7 @@ def run_to_curated(
 
     def land() -> None:
         records = topic_streams(topics.by_name())
-        start_landing(records, landing_root, interval_seconds=None, drop_copies=False).awaitTermination()
+        run_to_end(start_landing(records, landing_root, interval_seconds=None, drop_copies=False))
 
     try:
         for stage in (process, land):

@@ -17,6 +17,7 @@ from tickloom.functions.clock import format_iso, micros_between, utc_date
 from tickloom.functions.exact import (
     FLOAT_SLACK,
     PERCENT,
+    PRICE_PLACES,
     moved_at_least,
     percent_change,
     round_with_slack,
@@ -217,8 +218,8 @@ def _volume_ratio() -> Column:
 def _price_details(thresholds: Thresholds) -> dict[str, Column]:
     price, previous = F.col("price"), F.col("prev_price")
     return {
-        "prev_price": previous.cast("double"),
-        "curr_price": price.cast("double"),
+        "prev_price": F.round(previous, PRICE_PLACES).cast("double"),
+        "curr_price": F.round(price, PRICE_PLACES).cast("double"),
         "pct_change": F.abs(percent_change(previous, price)),
         "threshold": F.lit(float(Decimal(str(thresholds.price_move)) * PERCENT)),
         "severity": F.when(is_price_spike(2 * thresholds.price_move), "HIGH").otherwise("MEDIUM"),

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.functions.clock import format_iso, plus_seconds, window_start
-from tickloom.functions.exact import as_doubles, rounded_ratio
+from tickloom.functions.exact import as_doubles, round_as_written, rounded_ratio
 from tickloom.operators.ticks import as_messages, sparse_json
 from tickloom.operators.timeline import Timeline, nearest, total
 from tickloom.settings import ARRIVAL_ORDER, EVENT_ORDER, WINDOW_SECONDS
@@ -109,7 +109,8 @@ def vwap_messages(totals: DataFrame, seconds: int = WINDOW_SECONDS) -> DataFrame
         F.lit(f"{seconds}s_vwap").alias("record_type"),
         format_iso("event_ts").alias("timestamp"),
     )
-    return as_messages(totals, F.lit(None), sparse_json(fields))
+    rounded = totals.withColumns({name: round_as_written(F.col(name)) for name in ("high", "low")})
+    return as_messages(rounded, F.lit(None), sparse_json(fields))
 
 
 def ohlc_candles(ticks: DataFrame, widths: Sequence[int]) -> DataFrame:

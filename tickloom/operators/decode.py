@@ -7,8 +7,10 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tickloom.functions.exact import as_written
 from tickloom.operators.json_records import accepted, parse_payloads, reject_reason
 from tickloom.sources.schemas import RAW_TICK_FIELDS, REQUIRED_FIELDS, TOPIC_FIELDS
+from tickloom.sources.tables import RAW_TICKS
 
 # Prices and volumes of raw ticks lie in [0, QUANTITY_LIMIT).
 QUANTITY_LIMIT = 1e14
@@ -48,11 +50,18 @@ def as_exact_ticks(decoded: DataFrame) -> DataFrame:
         "symbol",
         "event_ts",
         "received_at",
-        F.col("price").try_cast(EXACT_PRICE_TYPE).alias("price"),
+        as_written(F.col("price"), EXACT_PRICE_TYPE).alias("price"),
         F.col("volume").try_cast(EXACT_VOLUME_TYPE).alias("volume"),
     )
 
 
+def typed_ticks(messages: DataFrame) -> DataFrame:
+    """The valid raw messages in the shape of the stored ticks, whose prices have four places."""
+    prices = {name: as_written(F.col(name), "decimal(18,4)") for name in ("price", "bid", "ask", "spread")}
+    ticks = accepted(decode_ticks(messages)).withColumns({"tick_id": F.col("message_id"), **prices})
+    return ticks.select(RAW_TICKS.columns())
+
+
 def decode_records(rows: DataFrame, topic: str, optional: Iterable[str] | None = None) -> DataFrame:
     """Add the typed fields of a result topic's records, and a ``reject_reason``.
 

@@ -139,6 +139,20 @@ def saved_prices(updates: DataFrame) -> DataFrame:
     )
 
 
+def deployment_status(updates: DataFrame) -> DataFrame:
+    """Each deployment's current run: a row per price that it saved, or one row if it saved none."""
+    current = status_report(updates).where("is_current")
+    return current.join(saved_prices(updates), list(RUN_KEY), "left").select(
+        *RUN_KEY,
+        "run_state",
+        F.col("run_state").isin(*ACTIVE_STATES).alias("is_active"),
+        "progress_pct",
+        "elapsed_seconds",
+        "symbol",
+        "last_price",
+    )
+
+
 def startable_dates(raw_ticks: DataFrame, updates: DataFrame) -> DataFrame:
     """The dates with ticks on which no run is still active, with their ticks and runs."""
     candidates = (

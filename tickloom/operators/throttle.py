@@ -15,21 +15,23 @@ from pyspark.sql import functions as F
 
 from tickloom.functions.clock import plus_seconds
 from tickloom.operators.timeline import Timeline, highest, lowest, total
-from tickloom.storage import materialize
+from tickloom.storage import SharedPath, materialize
 
 
-def passing_instants(instants: DataFrame, keys: Sequence[str], cooldown_seconds: int) -> DataFrame:
+def passing_instants(
+    instants: DataFrame, keys: Sequence[str], cooldown_seconds: int, scratch: SharedPath | None = None
+) -> DataFrame:
     """The instants at which an event passes, each with ``events_before``, the key's earlier events.
 
     ``instants`` has one row per key and timestamp ``at``, whose ``weight`` is the number of events
     there. A key's first instant passes, and then each first one that is at least the cool-down
-    after the last that passed.
+    after the last that passed. The table of each pass goes to ``scratch``, or to the shared folder.
     """
     if cooldown_seconds <= 0:
         raise ValueError("the cool-down must be positive")
-    links = materialize(_links(instants, keys, cooldown_seconds), "throttle")
+    links = materialize(_links(instants, keys, cooldown_seconds), "throttle", scratch)
     while not links.where(F.col("passes") & F.col("next_at").isNotNull()).isEmpty():
-        links = materialize(_follow(links, keys), "throttle")
+        links = materialize(_follow(links, keys), "throttle", scratch)
     return links.where("passes").select(*keys, "at", "events_before")
 
 

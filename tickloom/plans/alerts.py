@@ -45,6 +45,14 @@ def volume_spikes(
     return spikes.select(*_TICK, "curr_volume", "avg_volume", "volume_ratio", "threshold", "severity")
 
 
+def tick_alerts(
+    spark: SparkSession, data_dir: str, thresholds: Thresholds = DEFAULT_THRESHOLDS
+) -> DataFrame:
+    """Price and volume alerts from one pass in event-time order: what a perfect feed would raise."""
+    raised = alerts.detect_alerts(usable_ticks(spark, data_dir), thresholds=thresholds)
+    return raised.select("tick_id", "alert_type", "symbol", "event_ts", *alerts.ALERT_DETAILS)
+
+
 def alert_threshold_sweep(
     spark: SparkSession,
     data_dir: str,

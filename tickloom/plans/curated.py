@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tickloom.functions.clock import utc_date
 from tickloom.jobs import reports
 from tickloom.jobs.catalog import Database, register_curated
-from tickloom.jobs.curate import build_curated, curate_topic, date_range
+from tickloom.jobs.curate import build_curated, curate_topic, date_range, decode_lines
 from tickloom.jobs.full_run import run_to_curated
 from tickloom.plans.inputs import landed_zone
 from tickloom.plans.landing import FIRST_DATE, LAST_DATE
@@ -131,7 +131,8 @@ def _store_with(spark: SparkSession, data_dir: str, topic: str, table: CuratedTa
     """A new store with one table, built straight from the stored records of its topic."""
     records = PROCESSED_MESSAGES.read(spark, data_dir).where(F.col("topic") == topic).distinct()
     store = _new_store(spark)
-    curate_topic(store, topic, records.withColumn("landing_date", utc_date("received_at")), [table])
+    lines = records.withColumn("landing_date", utc_date("received_at"))
+    curate_topic(store, topic, decode_lines(lines, topic), [table])
     return store
 
 

@@ -14,6 +14,11 @@ def run_status(spark: SparkSession, data_dir: str) -> DataFrame:
     return runs.status_report(RUN_UPDATES.read(spark, data_dir))
 
 
+def deployment_status(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What a dashboard shows for each deployment: its current run, and the prices that run saved."""
+    return runs.deployment_status(RUN_UPDATES.read(spark, data_dir))
+
+
 def run_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per day: how runs ended, how long they took to start, and how many builds failed to."""
     return runs.outcomes(RUN_UPDATES.read(spark, data_dir))

@@ -10,11 +10,14 @@ from pyspark.sql.types import StructType
 
 from tickloom.session import cached, empty_frame
 from tickloom.sinks.versions import VersionedDocument
-from tickloom.storage import SharedPath, unique_name
+from tickloom.storage import OwnFolder, SharedPath
 
 # The batch number of a load that comes before the stream's first batch.
 INITIAL_LOAD = -1
 
+# For how many batches a replaced write stays readable: ten minutes at a ten-second trigger.
+GRACE_BATCHES = 60
+
 _PART = "part"
 _ONLY_PART = "all"
 
@@ -25,14 +28,25 @@ class SnapshotTable:
     New parts are written beside the old ones, and then a manifest switches to them and records the
     batch. So readers never see half a batch, and a batch that is run again is recognized. The table
     is the job's state: no executor holds it, and no lateness is too great for it.
+
+    A running job removes its own writes once they have been out of use for ``grace_batches``. It
+    leaves those of earlier runs alone; :meth:`superseded_folders` names them.
     """
 
-    def __init__(self, folder: SharedPath, schema: str, part: Column | None = None) -> None:
+    def __init__(
+        self,
+        folder: SharedPath,
+        schema: str,
+        part: Column | None = None,
+        grace_batches: int = GRACE_BATCHES,
+    ) -> None:
         self._folder = folder
         self._schema = schema
         self._is_split = part is not None
         self._part = part.cast("string") if self._is_split else F.lit(_ONLY_PART)
         self._manifest = VersionedDocument(folder / "_versions")
+        self._grace_batches = grace_batches
+        self._last_needed_by: dict[OwnFolder, int] = {}
 
     def has_batch(self, batch_id: int) -> bool:
         manifest = self._manifest.latest()
@@ -43,7 +57,7 @@ class SnapshotTable:
         return (self._manifest.latest() or {}).get("parts", {})
 
     def read(self, parts: Iterable[str] | None = None) -> DataFrame:
-        """The current rows, of all parts or of the named ones. Later batches do not change them."""
+        """The current rows, of all parts or of the named ones, unaffected by the next batches."""
         current = self.parts()
         wanted = current if parts is None else current.keys() & set(parts)
         folders = [str(self._folder / current[part] / f"{_PART}={part}") for part in sorted(wanted)]
@@ -81,12 +95,14 @@ class SnapshotTable:
     def replace(self, batch_id: int, rows: DataFrame, old_parts: Collection[str]) -> None:
         """Put ``rows`` in the place of ``old_parts``, and of any other part that they fall into."""
         kept = {part: write for part, write in self.parts().items() if part not in old_parts}
-        write = self._folder / f"batch{batch_id}-{unique_name()}"
+        write = OwnFolder(self._folder, f"batch{batch_id}")
         labelled = self._conformed(rows).withColumn(_PART, self._part)
         spread = labelled.hint("rebalance", _PART) if self._is_split else labelled
         spread.write.partitionBy(_PART).parquet(str(write))
         parts = kept | dict.fromkeys(write.partitions(_PART), write.name)
         self._manifest.publish({"batch_id": batch_id, "write": write.name, "parts": parts})
+        self._last_needed_by[write] = batch_id
+        self._remove_stale_writes(batch_id, set(parts.values()))
 
     def superseded_folders(self) -> list[str]:
         """Writes of earlier batches that no current part needs. Their space can be reclaimed."""
@@ -101,6 +117,14 @@ class SnapshotTable:
             if write.name not in in_use and not write.name.startswith(under_way)
         ]
 
+    def _remove_stale_writes(self, batch_id: int, in_use: Collection[str]) -> None:
+        for write, last_needed in list(self._last_needed_by.items()):
+            if write.name in in_use:
+                self._last_needed_by[write] = batch_id
+            elif batch_id - last_needed > self._grace_batches:
+                write.remove()
+                del self._last_needed_by[write]
+
     def _conformed(self, rows: DataFrame) -> DataFrame:
         fields = StructType.fromDDL(self._schema)
         return rows.select(*(F.col(field.name).cast(field.dataType) for field in fields))

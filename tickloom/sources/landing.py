@@ -15,7 +15,7 @@ from tickloom.session import empty_frame
 from tickloom.settings import RESULT_TOPICS
 from tickloom.sinks.append import append_once
 from tickloom.sinks.versions import VersionedDocument
-from tickloom.storage import SharedPath
+from tickloom.storage import ALL_NEW_FILES, SharedPath
 
 LINE_SCHEMA = (
     "topic string, landing_date date, payload string, "
@@ -75,8 +75,7 @@ class LandingZone:
         """The topic's lines as a stream of newly landed files."""
         folder = self.root / topic
         folder.make_folder()
-        # By default a file stream skips files that are a week older than the newest it has seen.
-        reader = self.spark.readStream.options(recursiveFileLookup=True, maxFileAge="36500d")
+        reader = self.spark.readStream.options(**ALL_NEW_FILES)
         if bytes_per_batch:
             reader = reader.option("maxBytesPerTrigger", bytes_per_batch)
         day = F.regexp_extract("_metadata.file_path", r"/date=([^/]+)/[^/]+\z", 1)

@@ -11,7 +11,8 @@ from pyspark.sql.streaming import StreamingQuery
 from tickloom.operators.timeline import SLICE, Timeline
 from tickloom.session import task_slots
 from tickloom.sources.tables import InputTable
-from tickloom.storage import SharedPath, new_workspace
+from tickloom.storage import ALL_NEW_FILES, SharedPath, new_workspace
+from tickloom.streaming.runner import run_to_end
 
 BATCH_BYTES_SETTING = "spark.tickloom.replayBatchBytes"
 _BYTES_PER_SLOT = 128 * 2**20
@@ -35,7 +36,7 @@ def replay(
     reader = spark.readStream.schema(table.schema)
     if batches <= 1:
         # A file stream takes a folder or a pattern; the braces make a pattern of a single file.
-        return [_catch_up(start(reader.parquet(f"{stored.parent}/{{{stored.name}}}")))]
+        return [run_to_end(start(reader.parquet(f"{stored.parent}/{{{stored.name}}}")))]
 
     workspace = SharedPath(spark, new_workspace(spark, f"replay-{table.name}"))
     waiting, released = workspace / "waiting", workspace / "released"
@@ -46,14 +47,6 @@ def replay(
     runs = []
     for number, piece in sorted(waiting.partitions("piece").items(), key=lambda item: int(item[0])):
         piece.move_to(released / number)
-        stream = reader.option("recursiveFileLookup", True).parquet(str(released))
-        runs.append(_catch_up(start(stream)))
+        stream = reader.options(**ALL_NEW_FILES).parquet(str(released))
+        runs.append(run_to_end(start(stream)))
     return runs
-
-
-def _catch_up(query: StreamingQuery) -> StreamingQuery:
-    try:
-        query.awaitTermination()
-    finally:
-        query.stop()
-    return query

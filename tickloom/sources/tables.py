@@ -5,6 +5,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 
 @dataclass(frozen=True)
@@ -15,6 +16,9 @@ class InputTable:
     schema: str
     arrival_order: tuple[str, ...] = ()
 
+    def columns(self) -> list[str]:
+        return StructType.fromDDL(self.schema).names
+
     def location(self, data_dir: str) -> str:
         return f"{str(data_dir).rstrip('/')}/{self.name}.parquet"
 

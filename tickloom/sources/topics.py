@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tickloom.sinks.append import append_once
 from tickloom.sources.tables import TICK_MESSAGES
-from tickloom.storage import SharedPath, read_parquet
+from tickloom.storage import ALL_NEW_FILES, SharedPath, read_parquet
 
 DEFAULT_PARTITIONS = 3
 _KAFKA_PARTITION_BITS = 16
@@ -41,7 +41,7 @@ class FolderTopic:
     def stream(self) -> DataFrame:
         self.folder.make_folder()
         reader = self.folder.spark.readStream.schema(TICK_MESSAGES.schema)
-        return reader.option("recursiveFileLookup", True).parquet(str(self.folder))
+        return reader.options(**ALL_NEW_FILES).parquet(str(self.folder))
 
     def read(self) -> DataFrame:
         schema = f"{TICK_MESSAGES.schema}, delivery string, topic_partition int"

@@ -6,6 +6,8 @@ import functools
 import re
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -13,6 +15,9 @@ from tickloom.session import empty_frame
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+# Options of a file stream. By default it skips files a week older than the newest it has seen.
+ALL_NEW_FILES = {"recursiveFileLookup": "true", "maxFileAge": "36500d"}
+
 
 class SharedPath:
     """A file or folder on any file system that Spark can reach. It offers no way to delete."""
@@ -103,6 +108,16 @@ class SharedPath:
             raise error(f"could not move {self} to {target}")
 
 
+class OwnFolder(SharedPath):
+    """A folder under a name that was made up just now. Only such a one can be removed again."""
+
+    def __init__(self, parent: SharedPath, purpose: str) -> None:
+        super().__init__(parent.spark, f"{parent}/{purpose}-{unique_name()}")
+
+    def remove(self) -> None:
+        self._fs.delete(self._path, True)
+
+
 @functools.cache
 def _java_class(jvm, name: str):
     return getattr(jvm, name)
@@ -145,9 +160,22 @@ def new_workspace(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark).rstrip('/')}/{purpose}-{unique_name()}"
 
 
-def materialize(rows: DataFrame, purpose: str) -> DataFrame:
-    """Cut the lineage of ``rows`` with a table in the shared folder, which outlives executors."""
+@contextmanager
+def scratch_folder(spark: SparkSession, purpose: str) -> Iterator[SharedPath]:
+    """A new folder below the shared one, which is removed at the end of the block."""
+    folder = OwnFolder(SharedPath(spark, shared_folder(spark)), purpose)
+    try:
+        yield folder
+    finally:
+        folder.remove()
+
+
+def materialize(rows: DataFrame, purpose: str, within: SharedPath | None = None) -> DataFrame:
+    """Cut the lineage of ``rows`` with a written table, which outlives any executor.
+
+    The table lies in the shared folder, or ``within`` a :func:`scratch_folder`.
+    """
     spark = rows.sparkSession
-    location = new_workspace(spark, purpose)
+    location = str(OwnFolder(within, purpose)) if within else new_workspace(spark, purpose)
     rows.write.parquet(location)
     return spark.read.schema(rows.schema).parquet(location)

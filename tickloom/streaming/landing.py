@@ -94,12 +94,16 @@ def start_landing(
 
 
 def start_strict_landing(
-    records: DataFrame, root: str, interval_seconds: float | None = ROLL_SECONDS
+    records: DataFrame,
+    root: str,
+    records_per_file: int = RECORDS_PER_FILE,
+    interval_seconds: float | None = ROLL_SECONDS,
+    drop_copies: bool = True,
 ) -> StreamingQuery:
     """Land each topic, by arrival date, up to its first record that is no JSON object.
 
     From there on the topic is marked failed and its records are only counted; the others go on.
-    Records must come in arrival order.
+    Records must come in arrival order. The parameters are those of :func:`start_landing`.
     """
     zone = LandingZone(records.sparkSession, root)
     ledger, status = RecordLedger(zone.root), _status_table(zone)
@@ -109,20 +113,20 @@ def start_strict_landing(
     def process(batch: DataFrame, batch_id: int) -> None:
         if status.has_batch(batch_id):
             return
-        with ledger.new_records(batch, batch_id) as fresh:
+        with ledger.new_records(batch, batch_id) if drop_copies else cached(batch) as fresh:
             seen = fresh.select("topic", failure.alias("failure"), F.lit(0).alias("pending_count"))
             failed = _merge_status(seen.unionByName(status.read())).dropna().collect()
             is_held, is_culprit = F.lit(False), F.lit(False)
             for topic, first, _ in failed:
-                log.error("topic %s is stopped at record %d: %r", topic, first.record_id, first.payload)
-                in_topic = F.col("topic") == topic
-                is_held |= in_topic & (place >= _place_of(first.received_us, first.record_id))
-                is_culprit |= in_topic & (F.col("record_id") == first.record_id)
+                log.error("topic %s is stopped at record %s: %r", topic, first.record_id, first.payload)
+                in_topic, stop = F.col("topic") == topic, _place_of(first.received_us, first.record_id)
+                is_held |= in_topic & (place >= stop)
+                is_culprit |= in_topic & (place == stop)
 
             lines = fresh.where(~is_held).withColumns(
                 {"landing_date": utc_date("received_at"), "payload": one_line(F.col("payload"))}
             )
-            zone.append(lines, batch_id)
+            zone.append(lines, batch_id, records_per_file)
             changes = fresh.select(
                 "topic", F.when(is_culprit, failure).alias("failure"), is_held.alias("pending_count")
             )

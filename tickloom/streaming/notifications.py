@@ -13,7 +13,7 @@ from tickloom.session import cached
 from tickloom.settings import ALERT_TOPIC
 from tickloom.sinks.append import append_once
 from tickloom.sinks.snapshot import SnapshotTable
-from tickloom.storage import SharedPath, read_parquet
+from tickloom.storage import SharedPath, read_parquet, scratch_folder
 from tickloom.streaming.dedup import RecordLedger
 from tickloom.streaming.runner import start_batches
 
@@ -44,8 +44,9 @@ def start_notifications(
         with (
             ledger.new_records(batch, batch_id) as alerts,
             cached(_instants(alerts, memory.read())) as instants,
+            scratch_folder(root.spark, "notifications") as scratch,
         ):
-            passing = passing_instants(instants, _KEYS, cooldown_seconds)
+            passing = passing_instants(instants, _KEYS, cooldown_seconds, scratch)
             outgoing = _notifications(instants, passing).withColumn("date", utc_date("received_at"))
             append_once(outgoing.write.format("parquet").partitionBy("date"), root / "outbox", batch_id)
             memory.replace(batch_id, _memory_after(instants, passing), memory.parts())

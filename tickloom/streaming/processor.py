@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -39,9 +40,9 @@ class ResultTopics:
     alerts: Topic
 
     @classmethod
-    def below(cls, spark: SparkSession, location: str) -> ResultTopics:
-        """The topics of the usual names in a folder, or at ``kafka://servers``."""
-        return cls(*(open_topic(spark, f"{location.rstrip('/')}/{name}") for name in RESULT_TOPICS))
+    def below(cls, spark: SparkSession, location: str, names: Sequence[str] = RESULT_TOPICS) -> ResultTopics:
+        """The topics of these names in a folder, or at ``kafka://servers``."""
+        return cls(*(open_topic(spark, f"{location.rstrip('/')}/{name}") for name in names))
 
     def by_name(self) -> dict[str, Topic]:
         return {ENRICHED_TOPIC: self.enriched, VWAP_TOPIC: self.vwap, ALERT_TOPIC: self.alerts}

@@ -29,3 +29,12 @@ def start_batches(
 ) -> StreamingQuery:
     """Call ``process`` for each micro-batch. After a stop it may get the last one again."""
     return start_query(stream.writeStream.foreachBatch(process), folder, interval_seconds)
+
+
+def run_to_end(query: StreamingQuery) -> StreamingQuery:
+    """Wait until the query ends by itself. If the wait is interrupted, stop the query."""
+    try:
+        query.awaitTermination()
+    finally:
+        query.stop()
+    return query
