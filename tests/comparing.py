@@ -17,13 +17,15 @@ from tickloom.sources.tables import INPUT_TABLES
 RELATIVE_ERROR = 1e-9
 ABSOLUTE_ERROR = 1e-11
 
+Rows = DataFrame | Iterable[Sequence]
+
 
 def rows_of(frame: DataFrame, *columns: str) -> list[tuple]:
     """The rows, of all columns or the named ones, with times in UTC and decimals as floats."""
     return _arrow_rows((frame.select(*columns) if columns else frame).toArrow())
 
 
-def assert_same_rows(actual: DataFrame | Iterable[Sequence], expected: DataFrame | Iterable[Sequence]) -> None:
+def assert_same_rows(actual: Rows, expected: Rows) -> None:
     """Both hold the same rows equally often. Floats may differ by rounding noise."""
     left, right = _sorted_rows(actual), _sorted_rows(expected)
     differing = [(a, b) for a, b in zip(left, right) if a != b and not _is_close(a, b)]
@@ -31,9 +33,10 @@ def assert_same_rows(actual: DataFrame | Iterable[Sequence], expected: DataFrame
     assert not differing, f"{len(differing)} of {len(left)} rows differ; first: {differing[:2]}"
 
 
-def assert_matches_sql(frame: DataFrame, statement: str, data_dir: str) -> None:
+def assert_matches_sql(frame: DataFrame, statement: str, data_dir: str, min_rows: int = 0) -> None:
     """The frame has the columns and rows that DuckDB finds in the tables of ``data_dir``."""
     expected = run_sql(statement, data_dir)
+    assert expected.num_rows >= min_rows, "the tables give too little to compare"
     assert frame.columns == expected.column_names
     assert_same_rows(frame, _arrow_rows(expected))
 
@@ -64,10 +67,10 @@ def _plain(value: object) -> object:
     return tuple(value) if isinstance(value, list) else value
 
 
-def _sorted_rows(rows: DataFrame | Iterable[Sequence]) -> list[tuple]:
+def _sorted_rows(rows: Rows) -> list[tuple]:
     """Sorted by the exact columns first, so that noise in a float cannot reorder rows."""
     plain = rows_of(rows) if isinstance(rows, DataFrame) else [tuple(map(_plain, row)) for row in rows]
-    has_floats = [any(isinstance(value, float) and value % 1 > 0 for value in column) for column in zip(*plain)]
+    has_floats = [any(isinstance(x, float) and x % 1 > 0 for x in column) for column in zip(*plain)]
     order = sorted(range(len(has_floats)), key=has_floats.__getitem__)
     return sorted(plain, key=lambda row: [(row[i] is not None, row[i]) for i in order])
 

@@ -12,7 +12,8 @@ from tickloom.functions.exact import log_return, moved_at_least
 from tickloom.functions.ordering import last_by
 from tickloom.settings import DEFAULT_THRESHOLDS, EVENT_ORDER, WINDOW_SECONDS
 
-_BARS_PER_STRETCH = 8_192
+# A window function sees about this many of a symbol's bars at most: a day of ten-second ones.
+BARS_PER_STRETCH = 8_192
 
 
 def price_bars(ticks: DataFrame, seconds: int = WINDOW_SECONDS, *more: Column) -> DataFrame:
@@ -37,7 +38,7 @@ def with_neighbours(
     ``columns`` gets a window ordered by ``bar``. It covers one stretch of a symbol's bars plus the
     edge of the adjoining stretch, so its size is bounded however long the history.
     """
-    length = max(_BARS_PER_STRETCH, abs(reach))
+    length = max(BARS_PER_STRETCH, abs(reach))
     own, adjoining = F.floor(F.col("bar") / length), F.floor((F.col("bar") + reach) / length)
     return (
         bars.withColumn("_stretch", F.explode(F.array_distinct(F.array(own, adjoining))))

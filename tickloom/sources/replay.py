@@ -15,6 +15,7 @@ from tickloom.storage import ALL_NEW_FILES, SharedPath, new_workspace
 from tickloom.streaming.runner import run_to_end
 
 BATCH_BYTES_SETTING = "spark.tickloom.replayBatchBytes"
+MIN_BATCHES_SETTING = "spark.tickloom.replayMinBatches"
 _BYTES_PER_SLOT = 128 * 2**20
 
 StartJob = Callable[[DataFrame], StreamingQuery]
@@ -32,7 +33,7 @@ def replay(
     """
     stored = SharedPath(spark, table.location(data_dir))
     batch_bytes = int(spark.conf.get(BATCH_BYTES_SETTING, str(task_slots(spark) * _BYTES_PER_SLOT)))
-    batches = math.ceil(stored.size() / batch_bytes)
+    batches = max(math.ceil(stored.size() / batch_bytes), int(spark.conf.get(MIN_BATCHES_SETTING, "1")))
     reader = spark.readStream.schema(table.schema)
     if batches <= 1:
         # A file stream takes a folder or a pattern; the braces make a pattern of a single file.
