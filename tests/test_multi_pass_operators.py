@@ -11,12 +11,20 @@ from tests.samples import at, frame, tick, ticks
 from tickloom.operators import bars, follow_through
 from tickloom.operators.clipping import clipped_baseline
 from tickloom.operators.comovement import BARS_PER_TILE, correlations, partner_groups
+from tickloom.operators.lookup import look_up
 from tickloom.operators.throttle import passing_instants
 from tickloom.operators.trailing import with_trailing_ticks
 from tickloom.plans.index import ready_made_queries
 from tickloom.plans.statements import duckdb_statements
 
 
+@pytest.mark.parametrize("how", ["left", "inner"])
+def test_a_table_too_large_to_broadcast_gives_the_same_join(spark, how):
+    rows = frame(spark, "key int", [(key,) for key in [*range(40), None] + [2] * 100 + [3] * 100])
+    table = frame(spark, "key int, square int", [(key, key * key) for key in range(0, 60, 2)])
+    assert_same_rows(look_up(rows, table, ["key"], how, max_broadcast_rows=5), rows.join(table, "key", how))
+
+
 def test_throttle_follows_a_long_unbroken_chain(spark, thin_slices):
     dice = Random(0)
     seconds = {"busy": sorted(dice.sample(range(3_000), 1_200)), "quiet": [0, 59, 60, 500]}

@@ -15,9 +15,11 @@ from pyspark.sql import functions as F
 
 from tickloom.functions.exact import BASIS_POINTS, ratio
 from tickloom.operators.alerts import is_price_spike, is_volume_spike, with_detector_memory
+from tickloom.operators.lookup import look_up
 from tickloom.operators.ticks import quoted_spread_bps
 from tickloom.operators.timeline import Timeline
 from tickloom.settings import EVENT_ORDER
+from tickloom.storage import materialize
 
 # One normal tick in a thousand lies further out (chi-squared with three degrees of freedom).
 ANOMALY_SCORE = math.sqrt(16.27)
@@ -45,7 +47,8 @@ def tick_features(ticks: DataFrame) -> DataFrame:
 
 def fit_patterns(features: DataFrame, folder: str) -> None:
     """Store each symbol's normal pattern."""
-    ordinary = _with_score(features, _patterns(features)).where(F.col("score") <= ANOMALY_SCORE)
+    first_fit = materialize(_patterns(features), "tick-patterns")
+    ordinary = _with_score(features, first_fit).where(F.col("score") <= ANOMALY_SCORE)
     _patterns(ordinary).write.parquet(folder)
 
 
@@ -96,7 +99,7 @@ def _with_score(features: DataFrame, patterns: DataFrame) -> DataFrame:
     z_on_y = (yz - xy * xz) / y_variance
     z_rest, z_variance = z - xz * x - z_on_y * y_rest, 1 - xz * xz - z_on_y * z_on_y * y_variance
     return (
-        features.join(patterns, "symbol", "left")
+        look_up(features, patterns, ["symbol"])
         .withColumns({f"z_{name}": z_score(name) for name in _FEATURES})
         .withColumn("score", F.sqrt(x * x + y_rest * y_rest / y_variance + z_rest * z_rest / z_variance))
     )

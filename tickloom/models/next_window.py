@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from tickloom.models import features
 from tickloom.operators.bars import bar_start
+from tickloom.operators.lookup import look_up
 from tickloom.session import cached
 from tickloom.storage import SharedPath, materialize
 
@@ -82,7 +83,7 @@ class NextWindowModel:
         norms = self._spark.read.parquet(str(self._folder / "norms"))
         usual = {f"usual_{name}": F.coalesce(f"usual_{name}", f"longer_{name}") for name in self.measures}
         return (
-            bars.join(norms, "symbol", "left")
+            look_up(bars, norms, ["symbol"])
             .withColumns(usual)
             .withColumn("features", features.feature_vector(self._features()))
         )

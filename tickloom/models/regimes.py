@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from tickloom.models import features
 from tickloom.operators.bars import bar_start
+from tickloom.operators.lookup import look_up
 from tickloom.session import cached
 from tickloom.settings import DEFAULT_THRESHOLDS
 
@@ -68,7 +69,7 @@ def _standardized(bars: DataFrame, folder: str) -> DataFrame:
         return F.zeroifnull(F.try_divide(offset, F.round(f"deviation_{measure}", 10)))
 
     return (
-        bars.join(bars.sparkSession.read.parquet(f"{folder}/norms"), "symbol", "left")
+        look_up(bars, bars.sparkSession.read.parquet(f"{folder}/norms"), ["symbol"])
         .withColumns({name: z_score(measure) for measure, name in _MEASURES.items()})
         .withColumn("features", features.feature_vector([F.col(name) for name in _MEASURES.values()]))
     )

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tickloom.functions.exact import ratio
 from tickloom.operators.daily import DAY_KEY
+from tickloom.operators.lookup import look_up
 from tickloom.operators.ticks import with_trade_date
 from tickloom.storage import materialize
 
@@ -110,8 +111,7 @@ def _clip_top_levels(levels: DataFrame, multiple: int, levels_per_pass: int) ->
 def _survivors(levels: DataFrame, unfinished: DataFrame, multiple: int) -> DataFrame:
     """The levels of unfinished groups that outlast the clipping which was under way."""
     return (
-        levels.drop("rounds", "all_ticks")
-        .join(unfinished, list(DAY_KEY))
+        look_up(levels.drop("rounds", "all_ticks"), unfinished, DAY_KEY, "inner")
         .where(~_is_spike(F.col("volume"), F.col("judged_ticks"), F.col("judged_volume"), multiple))
         .select(*levels.columns)
     )

@@ -15,7 +15,7 @@ import sys
 from collections.abc import Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tickloom.operators.timeline import SLICE, Timeline
@@ -71,10 +71,13 @@ def with_prior_averages(
     for average in averages:
         scanned = _with_block_sums(scanned, timeline, average)
 
+    # This is the slice's own order, named so that Spark sees the rows are in it already.
+    as_sorted = in_slice.orderBy(averages[-1].part("block"), "_ema_row")
+    earlier = as_sorted.rowsBetween(Window.unboundedPreceding, -1)
     priors = {
         average.name: F.when(
             F.col("average_started"),
-            F.greatest(_prior(timeline, average), F.lit(sys.float_info.min)),
+            F.greatest(_prior(earlier, average), F.lit(sys.float_info.min)),
         ).otherwise(own)
         for average in averages
     }
@@ -112,9 +115,8 @@ def _with_block_sums(rows: DataFrame, timeline: Timeline, average: _Average) ->
     )
 
 
-def _prior(timeline: Timeline, average: _Average) -> Column:
+def _prior(earlier: WindowSpec, average: _Average) -> Column:
     """The sum of what the own block, the two blocks before it and the earlier slices leave."""
-    earlier = timeline.within_slice().rowsBetween(Window.unboundedPreceding, -1)
     is_even = F.col(average.part("block")) % 2 == 0
     even_end, odd_end = (
         F.zeroifnull(F.last(F.when(parity, F.col(average.part("end"))), True).over(earlier))

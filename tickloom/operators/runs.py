@@ -73,7 +73,8 @@ def status_report(updates: DataFrame) -> DataFrame:
     """State, progress and elapsed time of every run, as of the journal's last write."""
     attributes = ("run_state", "tick_count", "total_ticks", "started_at", "etl_run_id", "error_text")
     current = updates.groupBy("deployment_id").agg(
-        F.max(F.struct("updated_at", "update_id", "run_id")).run_id.alias("current_run")
+        F.max(F.struct("updated_at", "update_id", "run_id")).run_id.alias("run_id"),
+        F.lit(True).alias("is_current"),
     )
     report_time = updates.agg(F.max("updated_at")).scalar()
     sent, planned = F.col("tick_count"), F.col("total_ticks")
@@ -81,7 +82,7 @@ def status_report(updates: DataFrame) -> DataFrame:
     return (
         run_records(updates, attributes)
         .fillna({"run_state": IDLE, "tick_count": 0, "total_ticks": DEFAULT_TOTAL_TICKS})
-        .join(current, "deployment_id")
+        .join(current, list(RUN_KEY), "left")
         .withColumn("elapsed", micros_between(parse_iso(F.col("started_at")), report_time))
         .select(
             *RUN_KEY,
@@ -92,7 +93,7 @@ def status_report(updates: DataFrame) -> DataFrame:
             rounded_ratio(F.col("elapsed"), F.lit(MICROS_PER_SECOND), places=1).alias("elapsed_seconds"),
             "etl_run_id",
             "error_text",
-            (F.col("run_id") == F.col("current_run")).alias("is_current"),
+            F.col("is_current").isNotNull().alias("is_current"),
         )
     )
 

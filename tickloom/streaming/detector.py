@@ -63,11 +63,10 @@ class SpikeDetector:
         timeline = Timeline.fit(ticks, ["symbol"], ARRIVAL_ORDER)
         limits = self._thresholds
         alerts = is_price_spike(limits.price_move) | is_volume_spike(limits.volume_multiple)
-        return (
-            with_detector_memory(rows, timeline, limits.average_weight, volume="level")
-            .withColumn("ends_slice", F.lead("tick_id").over(timeline.within_slice()).isNull())
-            .where(F.col("ends_slice") | alerts)
-        )
+        ends_slice = F.lead("tick_id").over(timeline.within_slice()).isNull()
+        marked = timeline.sliced(rows).withColumn("ends_slice", ends_slice)
+        remembered = with_detector_memory(marked, timeline, limits.average_weight, volume="level")
+        return remembered.where(F.col("ends_slice") | alerts)
 
 
 def start_detector(

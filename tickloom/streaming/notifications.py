@@ -8,6 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tickloom.functions.clock import utc_date
 from tickloom.operators.decode import valid_records
+from tickloom.operators.lookup import look_up
 from tickloom.operators.throttle import passing_instants
 from tickloom.session import cached
 from tickloom.settings import ALERT_TOPIC
@@ -61,7 +62,7 @@ def read_outbox(spark: SparkSession, folder: str) -> DataFrame:
 def _instants(alerts: DataFrame, memory: DataFrame) -> DataFrame:
     """Per key and instant, the number of alerts and the first. The memory is an instant without one."""
     notified = memory.select(*_KEYS, F.col("at").alias("notified_at"))
-    arrivals = alerts.join(notified, list(_KEYS), "left").withColumns(
+    arrivals = look_up(alerts, notified, _KEYS).withColumns(
         {"at": F.greatest("received_at", "notified_at"), "weight": F.lit(1)}
     )
     first = F.min(F.struct("record_id", F.col("timestamp").alias("alert_ts"), "severity"))
