@@ -1,4 +1,4 @@
-"""Comparing results as bags of rows, and running the reference SQL in DuckDB."""
+"""Comparing results as bags of rows, and running plain SQL in DuckDB."""
 
 from __future__ import annotations
 

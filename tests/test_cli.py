@@ -68,7 +68,7 @@ def test_a_whole_run_is_refused_until_the_active_one_is_stopped(run, spark, tmp_
 
 def test_a_broken_message_fails_strict_validation_but_is_archived(run, spark, tmp_path):
     open_topic(spark, str(tmp_path / "raw")).publish(messages(spark, "{", first_id=9), "b")
-    line = "validate --raw-topic @/raw --valid @/valid --rejects @/invalid --delivery a"
+    line = "validate --raw-topic @/raw --root @/validated --delivery a"
     run(f"{line} --strict", status=1)
     assert json.loads(run(line)) == {"malformed": 1}
     run("archive --raw-topic @/raw --archive @/archive")

@@ -81,7 +81,7 @@ def test_each_table_depends_on_its_own_input_alone(spark, zone, store):
 
 def test_a_rerun_replaces_its_whole_date_and_no_other(spark, zone, store, folder):
     land_ticks(zone, payload(), payload(symbol="GONE"), payload(DAY), payload(2 * DAY))
-    build(zone, store, *date_range(day(-1), day(1)), dates_per_pass=2)
+    build(zone, store, *date_range(day(-1), day(1)), pass_bytes=1)
     untouched = files_of(store, "*/trade_date=2025-03-04")
     corrected = LandingZone(spark, str(folder / "corrected"))
     land_ticks(corrected, payload(price=7), payload(3 * DAY))
@@ -174,9 +174,9 @@ def test_only_a_completed_run_curates_and_it_takes_up_the_work_of_earlier_ones(s
     root, feed = str(tmp_path / "run"), Feed(spark, tmp_path / "feed", TICK_MESSAGES)
     journal = RunJournal(spark, root)
 
-    def run(price, afterwards=lambda: None):
+    def run(price, afterwards=lambda: None, second=0):
         def play(start):
-            run_to_end(start(feed.add({"payload": payload(price=price)})))
+            run_to_end(start(feed.add({"payload": payload(second, price=price)})))
             afterwards()
 
         return run_to_curated(spark, play, listed(spark), root, database)
@@ -193,3 +193,9 @@ def test_only_a_completed_run_curates_and_it_takes_up_the_work_of_earlier_ones(s
 
     report = reports.run_report(catalog.Database(spark, database), reports.TRADING_DAYS)
     assert rows_of(report) == [(day(0), "AAA", "Energy", 3, 300, 90, 110, 1, 100, 2)]
+
+    store = CuratedStore(spark, f"{root}/curated")
+    first_date = files_of(store, "*/trade_date=2025-03-03")
+    run(90, second=DAY)
+    assert files_of(store, "*/trade_date=2025-03-03") == first_date
+    assert spark.table(f"{database}.agg_daily_summary").count() == 2

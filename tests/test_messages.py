@@ -7,6 +7,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from tests.comparing import assert_same_rows, rows_of
+from tests.harness import settings
 from tests.samples import at, frame, messages, payload, tick, ticks
 from tickloom.jobs.intake import InvalidMessages, publish_ticks, validate_messages
 from tickloom.operators.decode import decode_records, decode_ticks, typed_ticks
@@ -17,7 +18,7 @@ from tickloom.plans.ticks import tick_publish
 from tickloom.settings import ENRICHED_TOPIC
 from tickloom.sinks.quarantine import read_quarantine
 from tickloom.sources.tables import RAW_TICKS
-from tickloom.sources.topics import FolderTopic, from_kafka_records, open_topic, to_kafka_records
+from tickloom.sources.topics import OPTION_PREFIX, from_kafka_records, open_topic, to_kafka_records
 
 
 def test_a_rejected_message_gets_the_first_reason_that_applies(spark):
@@ -103,17 +104,17 @@ def test_validation_counts_reasons_and_strict_mode_writes_nothing(spark, folder)
     sent = messages(spark, payload(), "{", None, payload(price=-1))
     valid, quarantine = folder / "valid", folder / "quarantine"
     with pytest.raises(InvalidMessages):
-        validate_messages(sent, str(valid), str(quarantine), "a", strict=True)
+        validate_messages(sent, str(folder), "a", strict=True)
     assert folder.children() == []
 
     for _ in range(2):
-        assert validate_messages(sent, str(valid), str(quarantine), "a") == {"malformed": 2, "bad_price": 1}
+        assert validate_messages(sent, str(folder), "a") == {"malformed": 2, "bad_price": 1}
     assert rows_of(spark.read.parquet(str(valid)), "message_id") == [(1,)]
     assert_same_rows(read_quarantine(quarantine).select("payload"), [("{",), (None,), (payload(price=-1),)])
 
 
 def test_published_ticks_decode_to_themselves_in_arrival_order(spark, folder, awkward_dir):
-    stored, topic = RAW_TICKS.read(spark, awkward_dir), FolderTopic(folder / "raw")
+    stored, topic = RAW_TICKS.read(spark, awkward_dir), open_topic(spark, str(folder / "raw"))
     expected = usable_ticks(spark, awkward_dir)
     assert publish_ticks(stored, topic, str(folder / "rejects"), "a") == expected.count()
     assert publish_ticks(stored, topic, str(folder / "rejects"), "a") == 0
@@ -138,7 +139,9 @@ def test_equal_keys_share_a_topic_partition(spark, awkward_dir):
 
 def test_kafka_topics_start_at_the_earliest_message_and_wait_for_all_replicas(spark):
     # The servers are made up for the test, and never contacted.
-    topic = open_topic(spark, "kafka://one.invalid:9092,two.invalid:9092/alerts")
+    with settings(spark, {f"{OPTION_PREFIX}maxOffsetsPerTrigger": "500"}):
+        topic = open_topic(spark, "kafka://one.invalid:9092,two.invalid:9092/alerts")
+    assert topic.source_options()["maxOffsetsPerTrigger"] == "500"
     assert topic.source_options().items() >= {"subscribe": "alerts", "startingOffsets": "earliest"}.items()
     assert topic.sink_options().items() >= {"topic": "alerts", "kafka.acks": "all"}.items()
     assert topic.sink_options()["kafka.bootstrap.servers"] == "one.invalid:9092,two.invalid:9092"

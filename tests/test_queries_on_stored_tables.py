@@ -1,11 +1,13 @@
-"""Every query that SQL can state returns what its SQL does, on the stored tables."""
+"""Every query that SQL can state returns what its SQL does, on stored and on empty tables."""
 
 import pytest
 
 from tests.comparing import assert_matches_sql
 from tests.harness import side_by_side
+from tests.samples import write_table
 from tickloom.plans.index import ready_made_queries
 from tickloom.plans.statements import duckdb_statements
+from tickloom.sources.tables import INPUT_TABLES
 
 QUERIES, STATEMENTS = ready_made_queries(), duckdb_statements()
 
@@ -18,10 +20,27 @@ def comparisons(request, spark, small_dir):
     return side_by_side(request, compare)
 
 
+@pytest.fixture(scope="module")
+def rows_from_nothing(request, spark, tmp_path_factory):
+    empty_dir = tmp_path_factory.mktemp("empty")
+    for table in INPUT_TABLES:
+        write_table(empty_dir, table, [])
+    return side_by_side(request, lambda name: QUERIES[name](spark, str(empty_dir)).collect())
+
+
 @pytest.mark.parametrize("name", STATEMENTS)
 def test_query_agrees_with_its_sql(name, comparisons):
     comparisons[name].result()
 
 
+@pytest.mark.parametrize("name", QUERIES)
+def test_query_finds_nothing_in_empty_tables(name, rows_from_nothing):
+    rows = rows_from_nothing[name].result()
+    if name == "landing_date_scan":
+        assert rows and all(row.is_empty for row in rows)
+    else:
+        assert rows == []
+
+
 def test_every_query_says_what_it_returns():
     assert [name for name, query in QUERIES.items() if not query.__doc__] == []

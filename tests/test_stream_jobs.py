@@ -154,9 +154,10 @@ def test_landing_rolls_files_dates_by_event_time_and_quarantines(spark, job, roo
     first = {"record_id": 1, "received_at": at(0), "topic": ALERT_TOPIC, "payload": evening}
     send(*({**first, "record_id": number} for number in (1, 1, 2, 3)))
     send(first, {"topic": ALERT_TOPIC, "payload": "{}"}, {"topic": "other", "payload": evening})
+    send(first)
 
     zone = LandingZone(spark, root)
-    assert zone.dates() == [day(1)]
+    assert list(zone.sizes()) == [day(1)]
     files = [file.read_text().splitlines() for file in Path(root).glob("alerts/date=2025-03-04/*.json")]
     assert sorted(map(len, files)) == [1, 2]
     assert all(json.loads(line) == json.loads(evening) for lines in files for line in lines)

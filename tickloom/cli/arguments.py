@@ -18,14 +18,13 @@ _REQUIRED = {
     "--symbols": "Parquet table of the listed symbols",
     "--data": "folder that holds the input tables",
     "--delivery": "a name for this delivery; repeating it writes nothing twice",
-    "--valid": "folder for the valid messages",
-    "--rejects": "folder for what fails validation",
+    "--rejects": "folder for the ticks that are not usable",
     "--state": "folder for the job's checkpoint and state; give the same one to resume",
     "--archive": "root of the raw archive",
     "--landing": "root of the landing zone",
     "--compacted": "root of the compacted landing zone",
     "--curated": "root of the curated tables",
-    "--root": "folder for all that the run writes",
+    "--root": "folder for all that the job writes",
 }
 _OPTIONS = {
     **{name: {"required": True, "help": text} for name, text in _REQUIRED.items()},
@@ -65,7 +64,7 @@ _DATES = ("--date", "--until")
 _RESULT = ("--output", "--show")
 _COMMANDS = {
     commands.publish: ("--ticks", "--raw-topic", "--rejects", "--delivery"),
-    commands.validate: ("--raw-topic", "--valid", "--rejects", "--delivery", "--strict"),
+    commands.validate: ("--raw-topic", "--root", "--delivery", "--strict"),
     commands.process: ("--raw-topic", *_TOPICS, "--state", *_THRESHOLDS, "--interval"),
     commands.track: ("table", "--raw-topic", "--state", "--interval", *_RESULT),
     commands.archive: ("--raw-topic", "--archive", "--retention-days", "--interval"),

@@ -44,7 +44,7 @@ def publish(spark: SparkSession, given: Namespace) -> None:
 def validate(spark: SparkSession, given: Namespace) -> None:
     """Sort the raw topic's messages into valid and invalid ones."""
     messages = open_topic(spark, given.raw_topic).read()
-    _print(validate_messages(messages, given.valid, given.rejects, given.delivery, given.strict))
+    _print(validate_messages(messages, given.root, given.delivery, given.strict))
 
 
 def process(spark: SparkSession, given: Namespace) -> None:

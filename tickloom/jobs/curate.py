@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import logging
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator, Mapping
 from dataclasses import dataclass
 from functools import partial
 
@@ -16,7 +16,7 @@ from tickloom.jobs.catalog import register_curated
 from tickloom.operators import facts
 from tickloom.operators.decode import decode_records
 from tickloom.operators.json_records import accepted, rejected
-from tickloom.session import cached, run_together
+from tickloom.session import cached, run_together, task_slots
 from tickloom.settings import ALERT_TOPIC, ENRICHED_TOPIC, RESULT_TOPICS, VWAP_TOPIC
 from tickloom.sinks.curated import (
     AGG_ALERTS,
@@ -34,7 +34,8 @@ from tickloom.streaming.runner import run_to_end, start_batches
 
 log = logging.getLogger(__name__)
 
-DATES_PER_PASS = 14
+# Landed JSON per task slot that is decoded and cached at a time, unless a single date is larger.
+PASS_BYTES_PER_SLOT = 512 * 2**20
 
 # The reject reason of a record that lies in the folder of another date than its own.
 MISDATED = "misdated"
@@ -72,7 +73,7 @@ def build_curated(
     listed: DataFrame,
     dates: Iterable[dt.date],
     database: str | None = None,
-    dates_per_pass: int = DATES_PER_PASS,
+    pass_bytes: int | None = None,
 ) -> dict[str, InputCount]:
     """Build the five tables for the processing dates, and return each topic's input count.
 
@@ -82,15 +83,15 @@ def build_curated(
     """
     zone, store = LandingZone(spark, landing_root), CuratedStore(spark, curated_root)
     store.overwrite(DIM_SYMBOLS, listed)
-    dates = sorted(set(dates))
+    sizes = zone.sizes(list(dates))
     counts = dict.fromkeys(RESULT_TOPICS, InputCount())
-    for start in range(0, len(dates), dates_per_pass):
-        some = dates[start : start + dates_per_pass]
+    for some in _in_passes(sizes, pass_bytes or task_slots(spark) * PASS_BYTES_PER_SLOT):
         inputs = {topic: decode_lines(zone.read(topic, some), topic, by_own_date=True) for topic in counts}
         steps = (partial(curate_topic, store, topic, decoded) for topic, decoded in inputs.items())
-        for topic, count in zip(RESULT_TOPICS, run_together(spark, *steps)):
-            log.info("%s to %s, %s: %s", some[0], some[-1], topic, count)
+        for topic, count in zip(inputs, run_together(spark, *steps)):
             counts[topic] += count
+        log.info("built the dates from %s to %s", some[0], some[-1])
+    log.info("input records: %s", counts)
     if database:
         register_curated(store, database)
     return counts
@@ -174,6 +175,19 @@ def decode_lines(lines: DataFrame, topic: str, by_own_date: bool = False) -> Dat
     return decoded.withColumn("payload", F.when(F.col("reject_reason").isNotNull(), F.col("payload")))
 
 
+def _in_passes(sizes: Mapping[dt.date, int], pass_bytes: int) -> Iterator[list[dt.date]]:
+    """The dates in order, in groups that stay within ``pass_bytes`` or else hold a single date."""
+    dates, filled = [], 0
+    for day in sorted(sizes):
+        if dates and filled + sizes[day] > pass_bytes:
+            yield dates
+            dates, filled = [], 0
+        dates.append(day)
+        filled += sizes[day]
+    if dates:
+        yield dates
+
+
 def _take_stock(decoded: DataFrame) -> tuple[InputCount, list[dt.date]]:
     """The input count, and the trade dates of the valid records."""
     is_valid = F.col("reject_reason").isNull()

@@ -92,7 +92,7 @@ def run_to_curated(
     database: str,
     thresholds: Thresholds = DEFAULT_THRESHOLDS,
 ) -> RunRecord:
-    """Process and land what ``feed`` has and, if that completes, curate all dates.
+    """Process and land what ``feed`` has and, if that completes, curate the dates with news.
 
     ``feed`` is given a function that starts the stream job on a stream of raw messages, and returns
     once the job has caught up. A later run on the same root takes up where this one left off,
@@ -115,8 +115,7 @@ def run_to_curated(
             if journal.advance(run_id, RUNNING, stage=stage.__name__):
                 stage()
         if journal.advance(run_id, COMPLETED, etl_run_id=f"build-{run_id}"):
-            dates = LandingZone(spark, landing_root).dates()
-            build_curated(spark, landing_root, f"{root}/curated", listed, dates, database)
+            _curate_grown_dates(spark, landing_root, f"{root}/curated", listed, database)
         else:
             log.warning("run %s was stopped; the curated build is skipped", run_id)
     except KeyboardInterrupt:
@@ -128,5 +127,16 @@ def run_to_curated(
     return journal.current()
 
 
+def _curate_grown_dates(
+    spark: SparkSession, landing_root: str, curated_root: str, listed: DataFrame, database: str
+) -> None:
+    """Landing only ever adds, so a date of the size that it had at the last build is up to date."""
+    last_build = VersionedDocument(SharedPath(spark, curated_root) / "_state" / "built_sizes")
+    built, sizes = last_build.latest() or {}, LandingZone(spark, landing_root).sizes()
+    grown = [day for day, size in sizes.items() if built.get(str(day)) != size]
+    build_curated(spark, landing_root, curated_root, listed, grown, database)
+    last_build.publish({str(day): size for day, size in sizes.items()})
+
+
 def _now() -> str:
     return dt.datetime.now(dt.timezone.utc).isoformat()

@@ -5,16 +5,16 @@ from __future__ import annotations
 import logging
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tickloom.operators.decode import decode_ticks
-from tickloom.operators.json_records import accepted, rejected
+from tickloom.operators.json_records import rejected
 from tickloom.operators.ticks import tick_messages, unusable, usable
-from tickloom.session import cached, run_together, spread
+from tickloom.session import run_together, spread
 from tickloom.settings import ARRIVAL_ORDER
 from tickloom.sinks.append import append_once
-from tickloom.sinks.quarantine import quarantine_messages
 from tickloom.sources.topics import Topic
-from tickloom.storage import SharedPath
+from tickloom.storage import SharedPath, read_parquet
 
 log = logging.getLogger(__name__)
 
@@ -46,27 +46,28 @@ def publish_ticks(ticks: DataFrame, topic: Topic, rejects_folder: str, delivery:
 
 
 def validate_messages(
-    messages: DataFrame,
-    valid_folder: str,
-    quarantine_folder: str,
-    delivery: int | str,
-    strict: bool = False,
+    messages: DataFrame, folder: str, delivery: int | str, strict: bool = False
 ) -> dict[str, int]:
-    """Write valid messages, typed, to one folder and invalid ones to another.
+    """In one pass, write valid messages to ``folder/valid`` and others to ``folder/quarantine``.
 
-    Returns the number of invalid messages by reason. With ``strict``, any invalid message raises
-    :class:`InvalidMessages` before anything is written.
+    Returns the number of invalid messages by reason. With ``strict``, a pass beforehand raises
+    :class:`InvalidMessages` if there is any, and nothing is written.
     """
-    spark = messages.sparkSession
-    with cached(decode_ticks(spread(messages))) as decoded:
-        counts = dict(map(tuple, rejected(decoded).groupBy("reject_reason").count().collect()))
-        if counts and strict:
-            raise InvalidMessages(counts)
-        log.info("delivery %s: invalid messages by reason: %s", delivery, counts)
-        valid = accepted(decoded).drop("is_object").write.format("parquet")
-        run_together(
-            spark,
-            lambda: append_once(valid, SharedPath(spark, valid_folder), delivery),
-            lambda: quarantine_messages(decoded, SharedPath(spark, quarantine_folder), delivery),
-        )
+    decoded = decode_ticks(spread(messages)).drop("is_object")
+    if strict and (counts := _counts_by_reason(decoded)):
+        raise InvalidMessages(counts)
+
+    root = SharedPath(messages.sparkSession, folder)
+    verdict = F.when(F.col("reject_reason").isNull(), "valid").otherwise("quarantine")
+    judged = decoded.withColumns({"delivery": F.lit(str(delivery)), "verdict": verdict})
+    writer = judged.write.format("parquet").partitionBy("verdict")
+    append_once(writer, root, delivery, rename=lambda name: name.removeprefix("verdict="))
+
+    quarantined = read_parquet(root / "quarantine", "delivery string, reject_reason string")
+    counts = _counts_by_reason(quarantined.where(F.col("delivery") == str(delivery)))
+    log.info("delivery %s: invalid messages by reason: %s", delivery, counts)
     return counts
+
+
+def _counts_by_reason(decoded: DataFrame) -> dict[str, int]:
+    return dict(map(tuple, rejected(decoded).groupBy("reject_reason").count().collect()))

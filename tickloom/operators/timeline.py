@@ -31,7 +31,9 @@ SLICE_ROWS_SETTING = "spark.tickloom.sliceRows"
 # MAX_SLICES bounds the cuts, the broadcast carries and, times SAMPLES_PER_SLICE, the sample.
 MAX_SLICES = 50_000
 SAMPLES_PER_SLICE = 20
-_SLICES_PER_PARTITION = 4
+_SLICES_PER_SLOT = 4
+_LARGEST_SHARE = 0.2
+_NEVER_CUT_ROWS = 1_000
 _SMALL_SLICE_ROWS = 50_000
 _LARGE_SLICE_ROWS = 2_000_000
 
@@ -230,14 +232,14 @@ def _shortened(cuts: Sequence[tuple[int, ...]]) -> tuple[tuple[int, ...], ...]:
 
 
 def _default_slice_rows(rows: DataFrame, row_count: int) -> float:
-    """A few slices per shuffle partition, of a size worth a task, and none with a large share."""
+    """A few slices per task slot, of a size worth a task, and none with a large share."""
     spark = rows.sparkSession
     configured = spark.conf.get(SLICE_ROWS_SETTING, None)
     if configured:
         return int(configured)
-    partitions = max(task_slots(spark), int(spark.conf.get("spark.sql.shuffle.partitions")))
-    even_share = row_count / (partitions * _SLICES_PER_PARTITION)
-    return min(max(even_share, _SMALL_SLICE_ROWS), _LARGE_SLICE_ROWS, row_count / 5)
+    even_share = row_count / (task_slots(spark) * _SLICES_PER_SLOT)
+    largest_allowed = max(row_count * _LARGEST_SHARE, _NEVER_CUT_ROWS)
+    return min(max(even_share, _SMALL_SLICE_ROWS), _LARGE_SLICE_ROWS, largest_allowed)
 
 
 def _column(value: Column | str) -> Column:

@@ -47,8 +47,7 @@ def tick_decode(spark: SparkSession, data_dir: str) -> DataFrame:
 def tick_quarantine(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
     """Sort the raw messages into valid and invalid, and return the invalid with their reasons."""
     folder = SharedPath(spark, new_workspace(spark, "validate"))
-    messages = TICK_MESSAGES.read(spark, data_dir)
-    validate_messages(messages, str(folder / "valid"), str(folder / "quarantine"), "stored", strict)
+    validate_messages(TICK_MESSAGES.read(spark, data_dir), str(folder), "stored", strict)
     return read_quarantine(folder / "quarantine")
 
 

@@ -3,11 +3,11 @@
 from __future__ import annotations
 
 import datetime as dt
-from collections import defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tickloom.operators.decode import decode_records
@@ -48,9 +48,12 @@ class LandingZone:
         wanted = named.keys() if dates is None else named.keys() & set(map(str, dates))
         return {dt.date.fromisoformat(day): named[day] for day in sorted(wanted)}
 
-    def dates(self) -> list[dt.date]:
-        """The dates on which any result topic has a folder."""
-        return sorted({day for topic in RESULT_TOPICS for day in self.folders(topic)})
+    def sizes(self, dates: Sequence[dt.date] | None = None) -> Counter[dt.date]:
+        """The bytes that the result topics hold per date."""
+        sizes = Counter()
+        for topic in RESULT_TOPICS:
+            sizes.update({day: folder.size() for day, folder in self.folders(topic, dates).items()})
+        return sizes
 
     def read(self, topic: str, dates: Iterable[dt.date] | None = None) -> DataFrame:
         """The topic's lines. A missing folder is empty; any other trouble fails the job."""
@@ -85,18 +88,22 @@ class LandingZone:
             F.col("value").alias("payload"),
         )
 
-    def append(
-        self, lines: DataFrame, delivery: int | str, records_per_file: int = RECORDS_PER_FILE
-    ) -> bool:
-        """Add ``topic``, ``landing_date``, ``payload`` rows once; true if the delivery was new."""
+    def append(self, lines: DataFrame, delivery: int | str, records_per_file: int = RECORDS_PER_FILE) -> int:
+        """Add ``topic``, ``landing_date``, ``payload`` rows once, however often the delivery is tried.
+
+        Returns how many lines this call added to the quarantine.
+        """
+        # Observed after the shuffle: what comes before an empty one is dropped from the plan.
+        counts = Observation()
         writer = (
             lines.select("topic", F.col("landing_date").alias("date"), "payload")
             .hint("rebalance", "topic", "date")
+            .observe(counts, F.count_if(F.col("topic") == QUARANTINE).alias(QUARANTINE))
             .write.format("text")
             .option("maxRecordsPerFile", records_per_file)
             .partitionBy("topic", "date")
         )
-        return append_once(writer, self.root, delivery, landed_name)
+        return counts.get[QUARANTINE] if append_once(writer, self.root, delivery, landed_name) else 0
 
     def census(self, dates: Sequence[dt.date]) -> DataFrame:
         """Per result topic and given date, its records and how many lack a required field."""

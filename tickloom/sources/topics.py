@@ -16,6 +16,7 @@ from tickloom.sinks.append import append_once
 from tickloom.sources.tables import TICK_MESSAGES
 from tickloom.storage import ALL_NEW_FILES, SharedPath, read_parquet
 
+OPTION_PREFIX = "spark.tickloom.topic."
 DEFAULT_PARTITIONS = 3
 _KAFKA_PARTITION_BITS = 16
 
@@ -37,11 +38,12 @@ class FolderTopic:
 
     folder: SharedPath
     partitions: int = DEFAULT_PARTITIONS
+    options: Mapping[str, str] = field(default_factory=dict)
 
     def stream(self) -> DataFrame:
         self.folder.make_folder()
         reader = self.folder.spark.readStream.schema(TICK_MESSAGES.schema)
-        return reader.options(**ALL_NEW_FILES).parquet(str(self.folder))
+        return reader.options(**{**ALL_NEW_FILES, **self.options}).parquet(str(self.folder))
 
     def read(self) -> DataFrame:
         schema = f"{TICK_MESSAGES.schema}, delivery string, topic_partition int"
@@ -107,13 +109,21 @@ class KafkaTopic:
 
 
 def open_topic(spark: SparkSession, location: str) -> Topic:
-    """The topic at ``kafka://host:port[,host:port]/name``, or else in the folder of that name."""
+    """The topic at ``kafka://host:port[,host:port]/name``, or else in the folder of that name.
+
+    The session's settings that start with ``OPTION_PREFIX`` become the topic's options.
+    """
+    options = {
+        key.removeprefix(OPTION_PREFIX): value
+        for key, value in spark.conf.getAll.items()
+        if key.startswith(OPTION_PREFIX)
+    }
     if not location.startswith("kafka://"):
-        return FolderTopic(SharedPath(spark, location))
+        return FolderTopic(SharedPath(spark, location), options=options)
     servers, _, name = location.removeprefix("kafka://").partition("/")
     if not servers or not name:
         raise ValueError(f"expected kafka://servers/topic, got {location}")
-    return KafkaTopic(spark, servers, name)
+    return KafkaTopic(spark, servers, name, options)
 
 
 def from_kafka_records(records: DataFrame) -> DataFrame:

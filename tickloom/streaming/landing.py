@@ -6,7 +6,7 @@ import logging
 from collections.abc import Mapping
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -54,19 +54,18 @@ def land_records(
     """
     is_landable = F.col("reject_reason").isNull()
     evidence = F.to_json(F.struct("record_id", "topic", "reject_reason", "payload"))
-    counts = Observation()
     lines = (
         parse_payloads(records.where(F.col("topic").isin(*RESULT_TOPICS)), {"timestamp": INSTANT})
         .withColumn("reject_reason", reject_reason({"timestamp": F.col("timestamp").isNotNull()}))
-        .observe(counts, F.count("reject_reason").alias("quarantined"))
         .select(
             F.when(is_landable, F.col("topic")).otherwise(QUARANTINE).alias("topic"),
             utc_date(F.coalesce("timestamp", "received_at")).alias("landing_date"),
             F.when(is_landable, one_line(F.col("payload"))).otherwise(evidence).alias("payload"),
         )
     )
-    if zone.append(lines, delivery, records_per_file) and counts.get.get("quarantined"):
-        log.warning("delivery %s: %d records quarantined", delivery, counts.get["quarantined"])
+    quarantined = zone.append(lines, delivery, records_per_file)
+    if quarantined:
+        log.warning("delivery %s: %d records quarantined", delivery, quarantined)
 
 
 def start_landing(
