@@ -147,18 +147,22 @@ def test_discovery_follows_new_partitions_and_columns(spark, folder, database):
     assert_same_rows(table, [(day(0), "007", None), (day(1), "007", "new")])
 
 
-def test_discovery_retypes_a_table_and_keeps_one_whose_folder_is_missing(spark, folder, database, caplog):
-    numbers = str(folder / "numbers")
-    spark.range(1).write.parquet(numbers)
+def test_discovery_logs_what_has_gone_and_keeps_the_tables(spark, folder, database, caplog):
+    def write(value, part):
+        rows = spark.range(1).select(F.lit(value).alias("value"), F.lit(part).alias("part"))
+        rows.write.mode("overwrite").partitionBy("part").parquet(str(folder / "numbers"))
+
+    write(1, "old")
     catalog.discover(spark, str(folder), database)
     spark.sql(f"CREATE TABLE {database}.lost (id int) USING parquet LOCATION '{folder / 'lost'}'")
-    spark.range(1).select(F.lit("one").alias("id")).write.mode("overwrite").parquet(numbers)
+    write("one", "new")
 
     outcomes = catalog.discover(spark, str(folder), database)
 
     assert outcomes == {"numbers": catalog.CHANGED, "lost": catalog.VANISHED}
-    assert rows_of(spark.table(f"{database}.numbers")) == [("one",)]
-    assert spark.catalog.tableExists(f"{database}.lost") and "table lost has gone" in caplog.text
+    assert rows_of(spark.table(f"{database}.numbers")) == [("one", "new")]
+    assert spark.catalog.tableExists(f"{database}.lost")
+    assert "table lost has gone" in caplog.text and "partition part=old has gone" in caplog.text
 
 
 def test_no_run_starts_while_another_is_active(spark, folder, database):

@@ -7,6 +7,8 @@ from collections import Counter, defaultdict
 import pytest
 
 from tests.comparing import rows_of, sql_rows
+from tests.samples import DAY, tick, ticks
+from tickloom.jobs.activity import read_activity, store_daily_sketches
 from tickloom.plans import feeds, market
 from tickloom.plans.statements import complete_statement
 
@@ -67,6 +69,13 @@ def test_distinct_activity(spark, data_dir):
         assert estimates == pytest.approx([len(set(trades)), len(levels)], rel=0.05, abs=2)
 
 
+def test_a_week_is_counted_from_days_that_were_stored_one_by_one(spark, tmp_path):
+    for trades in ([tick(0, 1), tick(1, 2)], [tick(DAY, 9)], [tick(DAY, 2.001)] * 2):
+        store_daily_sketches(ticks(spark, *trades), str(tmp_path))
+    week = read_activity(spark, str(tmp_path)).where("grain = 'week'")
+    assert rows_of(week, "tick_count", "distinct_trades", "price_levels") == [(4, 3, 2)]
+
+
 def test_heavy_symbols(spark, data_dir):
     statement = """SELECT make_timestamp(epoch_us(received_at))::DATE, symbol
                    FROM raw_ticks WHERE symbol IS NOT NULL"""

@@ -4,6 +4,7 @@ import pytest
 
 from tests.comparing import assert_same_rows, rows_of
 from tests.samples import DAY, at, frame, messages, payload, tick, ticks
+from tickloom.jobs.requests import close_runs, open_runs
 from tickloom.operators import alerts, candles, daily, facts, prices, runs
 from tickloom.operators.bars import filled_grid
 from tickloom.operators.decode import decode_records
@@ -120,15 +121,19 @@ def test_run_status_takes_each_attribute_from_its_last_write(spark):
     )
 
 
-def test_requests_become_run_records_and_builds(spark):
+def test_requests_become_run_records_and_builds(spark, tmp_path):
     calls = [("START", "a"), ("START", "x"), ("STOP", ""), ("START", "b"), ("COMPLETE", "")]
     rows = [(n, 1, at(n), kind, f'{{"run_id": "{run}"}}') for n, (kind, run) in enumerate(calls)]
     requests = frame(spark, RUN_REQUESTS.schema, rows * 2)
-    decisions, ended = runs.start_decisions(requests), runs.teardowns(requests)
+    decisions = open_runs(requests, f"{tmp_path}/starts")
+    close_runs(requests, f"{tmp_path}/ends")
+
+    def written(table, *columns):
+        return sorted(rows_of(spark.read.parquet(f"{tmp_path}/{table}"), *columns))
 
     assert_same_rows(decisions.select("run_id", "blocking_run_id"), [("a", None), ("x", "a"), ("b", None)])
-    opened = runs.starting_records(decisions).select("run_id", "run_state", "tick_count")
-    assert_same_rows(opened, [("a", "STARTING", 0), ("b", "STARTING", 0)])
-    closed = runs.final_records(ended).select("run_id", "run_state", "etl_run_id")
-    assert_same_rows(closed, [("a", "STOPPED", "SKIPPED"), ("b", "COMPLETED", None)])
-    assert rows_of(runs.builds_due(ended)) == [(1, at(0).date())]
+    opened = written("starts/run_records", "run_id", "run_state", "tick_count")
+    assert opened == [("a", "STARTING", 0), ("b", "STARTING", 0)]
+    closed = written("ends/run_records", "run_id", "run_state", "etl_run_id")
+    assert closed == [("a", "STOPPED", "SKIPPED"), ("b", "COMPLETED", None)]
+    assert written("ends/builds_due") == [(1, at(0).date())]

@@ -41,6 +41,13 @@ class Database:
         listed = self.spark.sql(f"SHOW TABLES IN {_quoted(self.name)}").collect()
         return [row.tableName for row in listed if not row.isTemporary]
 
+    def partitions(self, name: str) -> set[str]:
+        """The partitions on record for a partitioned table; none if it is not registered."""
+        table = self.table(name)
+        if not self.spark.catalog.tableExists(table):
+            return set()
+        return {row.partition for row in self.spark.sql(f"SHOW PARTITIONS {table}").collect()}
+
     def register(self, folder: SharedPath, schema: StructType, partition_by: Sequence[str]) -> str:
         """Create or update the table named after ``folder``; returns what became of its schema."""
         table = self.table(folder.name)
@@ -97,7 +104,7 @@ def register_curated(
 def discover(spark: SparkSession, root: str, database: str) -> dict[str, str]:
     """Register every folder below ``root`` with the schema and partitions that its files show.
 
-    Returns what happened per table. A table whose folder has gone is logged and kept.
+    Returns what happened per table. Folders that have gone are logged, and their tables kept.
     """
     limit_listing_tasks(spark)
     top = SharedPath(spark, root)
@@ -109,7 +116,12 @@ def discover(spark: SparkSession, root: str, database: str) -> dict[str, str]:
             return None
         files = spark.read.options(mergeSchema=True, recursiveFileLookup=True).parquet(str(folder))
         schema = StructType([*files.schema, *partitions])
-        return catalog.register(folder, schema, [field.name for field in partitions])
+        known = catalog.partitions(folder.name) if partitions else set()
+        outcome = catalog.register(folder, schema, [field.name for field in partitions])
+        gone = known - catalog.partitions(folder.name) if known else ()
+        for partition in sorted(gone):
+            log.warning("the folder of partition %s has gone from table %s", partition, folder.name)
+        return outcome
 
     folders = [child for child in top.children() if re.fullmatch(r"\w+", child.name, re.ASCII)]
     results = run_together(spark, *(partial(sync, folder) for folder in folders))

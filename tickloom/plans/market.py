@@ -4,12 +4,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tickloom.jobs.activity import read_activity, store_daily_sketches
 from tickloom.operators import comovement, daily, sectors, sketches
 from tickloom.operators.bars import bar_returns
 from tickloom.plans.inputs import priced_ticks, published, usable_ticks
 from tickloom.settings import ALERT_TOPIC, ENRICHED_TOPIC
 from tickloom.sources.tables import LISTED_SYMBOLS
-from tickloom.storage import materialize
+from tickloom.storage import new_workspace
 
 
 def sector_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -78,5 +79,6 @@ def approx_spread_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_distinct_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct trades and price levels by day and week, from stored daily sketches."""
-    stored = materialize(sketches.daily_activity_sketches(usable_ticks(spark, data_dir)), "sketches")
-    return sketches.activity_by_period(stored)
+    root = new_workspace(spark, "activity")
+    store_daily_sketches(usable_ticks(spark, data_dir), root)
+    return read_activity(spark, root)

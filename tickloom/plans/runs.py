@@ -4,9 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tickloom.jobs.requests import close_runs, open_runs
 from tickloom.operators import runs
 from tickloom.sources.tables import RAW_TICKS, RUN_REQUESTS, RUN_UPDATES
-from tickloom.storage import materialize, new_workspace
+from tickloom.storage import new_workspace
 
 
 def run_status(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -36,14 +37,10 @@ def startable_dates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_start_guard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Decide every start request, and write a STARTING record for each that is accepted."""
-    decisions = materialize(runs.start_decisions(RUN_REQUESTS.read(spark, data_dir)), "decisions")
-    runs.starting_records(decisions).write.parquet(new_workspace(spark, "run-records"))
-    return decisions
+    return open_runs(RUN_REQUESTS.read(spark, data_dir), new_workspace(spark, "starts"))
 
 
 def run_teardown(spark: SparkSession, data_dir: str) -> DataFrame:
     """Finalize runs from stop and completion requests; write their records and the builds due."""
-    ended = materialize(runs.teardowns(RUN_REQUESTS.read(spark, data_dir)), "teardowns")
-    runs.final_records(ended).write.parquet(new_workspace(spark, "run-records"))
-    runs.builds_due(ended).write.parquet(new_workspace(spark, "builds-due"))
+    ended = close_runs(RUN_REQUESTS.read(spark, data_dir), new_workspace(spark, "teardowns"))
     return ended.drop("requested_at")

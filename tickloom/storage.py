@@ -175,7 +175,11 @@ def materialize(rows: DataFrame, purpose: str, within: SharedPath | None = None)
 
     The table lies in the shared folder, or ``within`` a :func:`scratch_folder`.
     """
-    spark = rows.sparkSession
-    location = str(OwnFolder(within, purpose)) if within else new_workspace(spark, purpose)
+    location = str(OwnFolder(within, purpose)) if within else new_workspace(rows.sparkSession, purpose)
+    return write_and_read(rows, location)
+
+
+def write_and_read(rows: DataFrame, location: str) -> DataFrame:
+    """Write a new Parquet table, and return its rows as read from there."""
     rows.write.parquet(location)
-    return spark.read.schema(rows.schema).parquet(location)
+    return rows.sparkSession.read.schema(rows.schema).parquet(location)

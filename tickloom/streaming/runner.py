@@ -9,6 +9,13 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tickloom.storage import SharedPath
 
+# Caches of a micro-batch are short-lived and often small. They are not worth compressing, and a
+# small one should not keep all shuffle partitions, each of which would write a file.
+_BATCH_SETTINGS = {
+    "spark.sql.inMemoryColumnarStorage.compressed": "false",
+    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
+}
+
 
 def start_query(
     writer: DataStreamWriter, folder: SharedPath, interval_seconds: float | None
@@ -28,7 +35,14 @@ def start_batches(
     interval_seconds: float | None,
 ) -> StreamingQuery:
     """Call ``process`` for each micro-batch. After a stop it may get the last one again."""
-    return start_query(stream.writeStream.foreachBatch(process), folder, interval_seconds)
+
+    def process_batch(batch: DataFrame, batch_id: int) -> None:
+        # A batch belongs to the query's own copy of the session, so the user's is left as it is.
+        for key, value in _BATCH_SETTINGS.items():
+            batch.sparkSession.conf.set(key, value)
+        process(batch, batch_id)
+
+    return start_query(stream.writeStream.foreachBatch(process_batch), folder, interval_seconds)
 
 
 def run_to_end(query: StreamingQuery) -> StreamingQuery:
