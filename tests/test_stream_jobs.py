@@ -16,8 +16,9 @@ from tickloom.sinks.quarantine import read_quarantine
 from tickloom.sources.landing import QUARANTINE, LandingZone
 from tickloom.sources.replay import MIN_BATCHES_SETTING
 from tickloom.sources.tables import PRICE_STATE, PROCESSED_MESSAGES, RAW_TICKS, TICK_MESSAGES
+from tickloom.sources.topics import open_topic
 from tickloom.streaming import alert_context, boards, landing, sessions, vwap
-from tickloom.streaming.processor import ResultTopics, start_processor
+from tickloom.streaming.processor import ResultTopics, start_enrichment, start_processor
 from tickloom.streaming.runner import run_to_end
 
 # Per window that the final watermark closes: its figures, and how many of its ticks were on time.
@@ -82,6 +83,14 @@ def test_the_processor_fans_out_and_remembers_across_batches(spark, job, folder)
     ]
 
 
+def test_two_jobs_can_publish_to_one_topic(spark, tmp_path):
+    topic = open_topic(spark, str(tmp_path / "enriched"))
+    for source in ("east", "west"):
+        stream = Feed(spark, tmp_path / source, TICK_MESSAGES).add({"payload": payload(source=source)})
+        run_to_end(start_enrichment(stream, str(tmp_path / f"{source}-job"), topic))
+    assert [record["source"] for record in published(topic)] == ["east", "west"]
+
+
 def test_a_window_is_emitted_once_when_the_watermark_passes_it(spark, job, root):
     send = job(RAW_TICKS, vwap.start_closed_windows)
 

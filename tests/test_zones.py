@@ -76,6 +76,7 @@ def test_retention_expires_old_dates_and_touches_no_other(spark, tmp_path):
     archive.append(frame(spark, TICK_MESSAGES.schema, rows), "all")
     files = {file: file.stat().st_mtime_ns for file in tmp_path.rglob("*.parquet")}
 
+    assert archive.expire(30, today=day(30)) == []
     assert [Path(folder).name for folder in archive.expire(30)] == ["arrival_date=2025-03-03"]
     assert archive.expire(30) == []
     assert sorted(rows_of(archive.read().drop("arrival_date"))) == rows[1:]

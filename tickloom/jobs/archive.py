@@ -46,15 +46,16 @@ class RawArchive:
             return empty_frame(spark, _SCHEMA)
         return spark.read.schema(_SCHEMA).option("basePath", str(self._root)).parquet(*folders)
 
-    def expire(self, retention_days: int = RETENTION_DAYS, as_of: dt.date | None = None) -> list[str]:
-        """Expire the dates more than ``retention_days`` before ``as_of``, by default the newest.
+    def expire(self, retention_days: int = RETENTION_DAYS, today: dt.date = dt.date.max) -> list[str]:
+        """Expire the dates more than ``retention_days`` before the newest one.
 
-        Returns the folders that this call expired. No other date is read or written.
+        With ``today``, a message stamped in the future cannot expire everything else. Returns the
+        folders that this call expired. No other date is read or written.
         """
         if retention_days < 0:
             raise ValueError("the retention period cannot be negative")
         live = self._live_folders()
-        as_of = as_of or max(live, default=None)
+        as_of = min(max(live, default=today), today)
         due = [folder for day, folder in live.items() if (as_of - day).days > retention_days]
         for folder in due:
             (folder / _EXPIRY_MARK).create_text(f"older than {retention_days} days on {as_of}\n")
@@ -80,6 +81,6 @@ def start_archiving(
 
     def process(batch: DataFrame, batch_id: int) -> None:
         archive.append(batch, batch_id)
-        archive.expire(retention_days)
+        archive.expire(retention_days, dt.datetime.now(dt.timezone.utc).date())
 
     return start_batches(messages, SharedPath(messages.sparkSession, root), process, interval_seconds)

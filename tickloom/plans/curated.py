@@ -30,6 +30,7 @@ from tickloom.sources.replay import replay
 from tickloom.sources.tables import LISTED_SYMBOLS, PROCESSED_MESSAGES, TICK_MESSAGES
 from tickloom.storage import new_workspace, unique_name
 
+# The date that is built unless another is asked for.
 PROCESSING_DATE = dt.date(2024, 12, 30)
 
 

@@ -18,6 +18,7 @@ from tickloom.sources.tables import PROCESSED_MESSAGES, TICK_MESSAGES
 from tickloom.storage import materialize, new_workspace
 from tickloom.streaming.landing import start_landing, start_strict_landing, strict_landing_status
 
+# The range that is scanned or backfilled unless another is asked for.
 FIRST_DATE, LAST_DATE = dt.date(2024, 12, 26), dt.date(2025, 1, 6)
 
 

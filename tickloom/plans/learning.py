@@ -13,6 +13,7 @@ from tickloom.plans.inputs import usable_ticks
 from tickloom.session import empty_frame
 from tickloom.storage import materialize, new_workspace
 
+# Where training ends and scoring begins unless another date is asked for.
 HELD_OUT_FROM = dt.date(2025, 3, 20)
 
 

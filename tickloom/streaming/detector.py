@@ -7,6 +7,8 @@ symbol, and the batch then goes through the same sliced windows as a backtest.
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -26,7 +28,7 @@ from tickloom.settings import ARRIVAL_ORDER, DEFAULT_THRESHOLDS, Thresholds
 from tickloom.sinks.snapshot import SnapshotTable
 from tickloom.sources.topics import Topic
 from tickloom.storage import SharedPath
-from tickloom.streaming.runner import start_batches
+from tickloom.streaming.runner import Publish, publisher, start_batches
 
 _BEFORE_ALL_TIME = -(2**62)
 
@@ -38,13 +40,13 @@ class SpikeDetector:
         self._thresholds = thresholds
         self._memory = SnapshotTable(folder, f"symbol string, price {price_type}, level double")
 
-    def process(self, ticks: DataFrame, batch_id: int, topic: Topic) -> None:
+    def process(self, ticks: DataFrame, batch_id: int, publish: Publish) -> None:
         """Publish the batch's alerts and then, as the step that completes it, store the memory."""
         if self._memory.has_batch(batch_id):
             return
         with cached(self._notable_ticks(ticks)) as notable:
             alerts = raise_alerts(notable.where(F.col("event_ts").isNotNull()), self._thresholds)
-            topic.publish(alert_messages(alerts), batch_id)
+            publish(alert_messages(alerts), batch_id)
             memory = notable.groupBy("symbol").agg(
                 last_by("price", ARRIVAL_ORDER).alias("price"),
                 last_by("new_avg", ARRIVAL_ORDER).alias("level"),
@@ -80,6 +82,5 @@ def start_detector(
     root = SharedPath(ticks.sparkSession, folder)
     detector = SpikeDetector(root / "detector", dict(ticks.dtypes)["price"], thresholds)
     trades = usable(ticks).select("symbol", "event_ts", *ARRIVAL_ORDER, "price", "volume")
-    return start_batches(
-        trades, root, lambda batch, batch_id: detector.process(batch, batch_id, topic), interval_seconds
-    )
+    process = partial(detector.process, publish=publisher(topic, root))
+    return start_batches(trades, root, process, interval_seconds)

@@ -29,7 +29,7 @@ from tickloom.sinks.quarantine import quarantine_messages
 from tickloom.sources.topics import Topic, open_topic
 from tickloom.storage import SharedPath
 from tickloom.streaming.detector import SpikeDetector
-from tickloom.streaming.runner import start_batches
+from tickloom.streaming.runner import publisher, start_batches
 from tickloom.streaming.vwap import WindowTable
 
 
@@ -64,6 +64,7 @@ def start_processor(
     root = SharedPath(spark, folder)
     windows = WindowTable(root / "windows", turnover_places=EXACT_TURNOVER_PLACES)
     detector = SpikeDetector(root / "detector", EXACT_PRICE_TYPE, thresholds)
+    publish = {name: publisher(topic, root) for name, topic in topics.by_name().items()}
 
     def process(batch: DataFrame, batch_id: int) -> None:
         with cached(decode_ticks(spread(batch))) as decoded:
@@ -71,9 +72,9 @@ def start_processor(
             ticks = as_exact_ticks(decoded)
             run_together(
                 spark,
-                lambda: topics.enriched.publish(enrich_messages(accepted(decoded)), batch_id),
-                lambda: windows.add(ticks, batch_id, topics.vwap),
-                lambda: detector.process(ticks, batch_id, topics.alerts),
+                lambda: publish[ENRICHED_TOPIC](enrich_messages(accepted(decoded)), batch_id),
+                lambda: windows.add(ticks, batch_id, publish[VWAP_TOPIC]),
+                lambda: detector.process(ticks, batch_id, publish[ALERT_TOPIC]),
             )
 
     return start_batches(messages, root, process, interval_seconds)
@@ -84,10 +85,11 @@ def start_enrichment(
 ) -> StreamingQuery:
     """The enrichment branch alone. It keeps no state, so messages may come in any order."""
     root = SharedPath(messages.sparkSession, folder)
+    publish = publisher(topic, root)
 
     def process(batch: DataFrame, batch_id: int) -> None:
         with cached(decode_ticks(spread(batch))) as decoded:
-            topic.publish(enrich_messages(accepted(decoded)), batch_id)
+            publish(enrich_messages(accepted(decoded)), batch_id)
             quarantine_messages(decoded, root / "quarantine", batch_id)
 
     return start_batches(messages, root, process, interval_seconds)

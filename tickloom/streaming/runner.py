@@ -1,4 +1,4 @@
-"""Starting a job with its checkpoint and trigger."""
+"""Starting a job with its checkpoint and trigger, and publishing its batches."""
 
 from __future__ import annotations
 
@@ -7,7 +7,11 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from tickloom.storage import SharedPath
+from tickloom.sources.topics import Topic
+from tickloom.storage import SharedPath, unique_name
+
+# Sends the messages of the batch with that number.
+Publish = Callable[[DataFrame, int], object]
 
 # Caches of a micro-batch are short-lived and often small. They are not worth compressing, and a
 # small one should not keep all shuffle partitions, each of which would write a file.
@@ -45,6 +49,19 @@ def start_batches(
     return start_query(stream.writeStream.foreachBatch(process_batch), folder, interval_seconds)
 
 
+def publisher(topic: Topic, folder: SharedPath) -> Publish:
+    """How the job in ``folder`` sends to the topic.
+
+    Every job numbers its batches from 0, and a topic ignores a delivery that it knows. So a job
+    signs its deliveries with a name that it keeps across restarts and shares with no other.
+    """
+    signature = folder / "_job_name"
+    if not signature.exists():
+        signature.create_text(unique_name())
+    name = signature.read_text()
+    return lambda messages, batch_id: topic.publish(messages, f"job-{name}-{batch_id:012d}")
+
+
 def run_to_end(query: StreamingQuery) -> StreamingQuery:
     """Wait until the query ends by itself. If the wait is interrupted, stop the query."""
     try:

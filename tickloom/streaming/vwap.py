@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterable
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,7 +23,7 @@ from tickloom.settings import WATERMARK_SECONDS, WINDOW_SECONDS
 from tickloom.sinks.snapshot import SnapshotTable
 from tickloom.sources.topics import Topic
 from tickloom.storage import SharedPath, read_parquet
-from tickloom.streaming.runner import start_batches, start_query
+from tickloom.streaming.runner import Publish, publisher, start_batches, start_query
 
 _VWAP_SCHEMA = (
     "symbol string, window_start timestamp, window_end timestamp, vwap double, high double, "
@@ -90,15 +91,15 @@ class WindowTable:
         )
         self._table = SnapshotTable(folder, schema, hour_label("window_start"))
 
-    def add(self, ticks: DataFrame, batch_id: int, topic: Topic | None = None) -> None:
-        """Add a batch of ticks, and publish the windows that it changed if there is a topic."""
+    def add(self, ticks: DataFrame, batch_id: int, publish: Publish | None = None) -> None:
+        """Add a batch of ticks, and hand the windows that it changed to ``publish``."""
         stamped = ticks.withColumn("batch_id", F.lit(batch_id))
         steps = window_totals(stamped, self._slide_seconds, *_newest())
         changes = in_sliding_windows(steps, self._seconds, self._slide_seconds)
         self._table.merge(batch_id, changes, lambda totals: merge_windows(totals, *_newest()))
-        if topic is not None:
+        if publish is not None:
             changed = self._table.read_last_written().where(F.col("batch_id") == batch_id)
-            topic.publish(vwap_messages(changed, self._seconds), batch_id)
+            publish(vwap_messages(changed, self._seconds), batch_id)
 
     def read(self) -> DataFrame:
         return vwap_records(self._table.read(), self._seconds)
@@ -116,9 +117,8 @@ def start_window_upsert(
     root = SharedPath(ticks.sparkSession, folder)
     windows = WindowTable(root / "windows", seconds, slide_seconds)
     trades = usable(ticks).select("symbol", "event_ts", "received_at", "price", "volume")
-    return start_batches(
-        trades, root, lambda batch, batch_id: windows.add(batch, batch_id, topic), interval_seconds
-    )
+    publish = publisher(topic, root) if topic else None
+    return start_batches(trades, root, partial(windows.add, publish=publish), interval_seconds)
 
 
 def read_windows(spark: SparkSession, folder: str, seconds: int = WINDOW_SECONDS) -> DataFrame:
