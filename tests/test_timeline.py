@@ -11,7 +11,7 @@ from tests.comparing import assert_same_rows, rows_of
 from tests.samples import frame
 from tickloom.operators.moving_average import with_prior_averages
 from tickloom.operators.ranges import EXACT_LIMIT, with_range_number
-from tickloom.operators.timeline import SLICE, Timeline, highest, lowest, nearest, total
+from tickloom.operators.timeline import Timeline, highest, lowest, nearest, total
 
 ORDER = ("at", "id")
 
@@ -66,10 +66,17 @@ def test_running_values_equal_those_of_a_plain_window(spark, slices):
 def test_a_busy_key_is_cut_evenly_even_within_one_instant(spark, instants):
     rows = history(spark, 100_000, instants)
     timeline = Timeline.fit(rows, ["key"], ORDER, slices=50)
-    (largest,) = timeline.sliced(rows).groupBy("key", SLICE).count().agg(F.max("count")).first()
+    (largest,) = timeline.locate(rows, "slice").groupBy("key", "slice").count().agg(F.max("count")).first()
     assert largest < 2.5 * timeline.slice_rows
 
 
+def test_a_scan_does_not_use_the_slices_of_another_timeline(spark):
+    rows = history(spark, 500, instants=50)
+    by_time, by_id = (Timeline.fit(rows, [], order, slices=5) for order in (ORDER, ["id"]))
+    scanned = by_id.before(by_time.before(rows, sum=total("value")), previous=nearest("id"))
+    assert_same_rows(scanned.select("id", "previous"), zip(range(500), [None, *range(499)]))
+
+
 def test_keys_of_even_size_are_not_cut(spark):
     rows = history(spark, 1_000, instants=50).withColumn("key", F.col("id") % 20)
     assert Timeline.fit(rows, ["key"], ORDER).cuts == ()

@@ -50,7 +50,8 @@ ALERT_DETAILS = {
 def with_previous_price(ticks: DataFrame, timeline: Timeline | None = None) -> DataFrame:
     """Add the price and time of the symbol's previous tick, by default in event-time order."""
     timeline = timeline or Timeline.fit(ticks, ["symbol"], EVENT_ORDER)
-    return timeline.before(ticks, prev_price=nearest("price"), prev_ts=nearest("event_ts"))
+    scanned = timeline.before(ticks, prev_price=nearest("price"), prev_ts=nearest("event_ts"))
+    return scanned.drop(timeline.slice_column)
 
 
 def with_volume_average(
@@ -61,8 +62,11 @@ def with_volume_average(
 ) -> DataFrame:
     """Add the symbol's moving average of volume before and after the tick."""
     timeline = timeline or Timeline.fit(ticks, ["symbol"], EVENT_ORDER)
-    averaged = with_prior_averages(ticks, timeline, F.col(volume), {"prior_avg": weight})
-    return averaged.withColumn("new_avg", next_average(F.col("prior_avg"), F.col(volume), weight))
+    return (
+        with_prior_averages(ticks, timeline, F.col(volume), {"prior_avg": weight})
+        .withColumn("new_avg", next_average(F.col("prior_avg"), F.col(volume), weight))
+        .drop("average_started", timeline.slice_column)
+    )
 
 
 def with_detector_memory(
@@ -72,7 +76,8 @@ def with_detector_memory(
     volume: str = "volume",
 ) -> DataFrame:
     """Add all that a detector knows on meeting each tick in the timeline's order."""
-    return with_volume_average(with_previous_price(ticks, timeline), weight, timeline, volume)
+    with_price = timeline.before(ticks, prev_price=nearest("price"))
+    return with_volume_average(with_price, weight, timeline, volume)
 
 
 def price_changes(ticks: DataFrame) -> DataFrame:

@@ -12,7 +12,7 @@ from tickloom.functions import range_search
 from tickloom.functions.clock import plus_seconds
 from tickloom.functions.exact import PRICE_PLACES, exact_literal, price_units
 from tickloom.operators.alerts import is_price_spike, with_previous_price
-from tickloom.operators.timeline import SLICE, Timeline
+from tickloom.operators.timeline import Timeline
 from tickloom.settings import DEFAULT_THRESHOLDS, EVENT_ORDER
 from tickloom.storage import materialize
 
@@ -42,10 +42,10 @@ def spike_follow_through(
         "spikes",
     )
 
-    group = ("symbol", SLICE, "share")
+    group = ("symbol", timeline.slice_column, "share")
     trades = timeline.sliced(ticks).select(
         "symbol",
-        SLICE,
+        timeline.slice_column,
         F.pmod(F.hash("tick_id"), F.lit(shares)).alias("share"),
         F.unix_micros("event_ts").alias("at"),
         "tick_id",
@@ -83,7 +83,7 @@ def _questions(spikes: DataFrame, timeline: Timeline, seconds: int, price_move:
     low, high = _band(price_units(F.col("prev_price")), price_move)
     return spans.select(
         "symbol",
-        F.explode(F.sequence("first_slice", "last_slice")).alias(SLICE),
+        F.explode(F.sequence("first_slice", "last_slice")).alias(timeline.slice_column),
         F.col("tick_id").alias("spike_id"),
         F.unix_micros("event_ts").alias("at"),
         F.unix_micros(until).alias("until"),

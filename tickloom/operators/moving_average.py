@@ -18,7 +18,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tickloom.operators.timeline import SLICE, Timeline
+from tickloom.operators.timeline import Timeline
 
 # Across one block a value decays by e**-600, about 1e-261.
 _BLOCK_LOG_DECAY = 600
@@ -96,7 +96,7 @@ def _with_block_sums(rows: DataFrame, timeline: Timeline, average: _Average) ->
     offset = F.col("_ema_row") % average.block_rows
     share = F.when(F.col("average_started"), average.weight).otherwise(1.0)
     earlier_in_block = (
-        Window.partitionBy(*timeline.keys, SLICE, block)
+        Window.partitionBy(*timeline.keys, timeline.slice_column, block)
         .orderBy("_ema_row")
         .rowsBetween(Window.unboundedPreceding, -1)
     )
@@ -167,7 +167,7 @@ def _slice_summaries(rows: DataFrame, timeline: Timeline, averages: list[_Averag
     return (
         timeline.of_cut_keys(rows)
         .withColumn("_ema_age", F.row_number().over(timeline.within_slice(backwards=True)) - 1)
-        .groupBy(*timeline.keys, SLICE)
+        .groupBy(*timeline.keys, timeline.slice_column)
         .agg(
             F.count("*").alias("row_count"),
             F.max(positive_age).alias("first_age"),

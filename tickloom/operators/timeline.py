@@ -25,7 +25,6 @@ from tickloom.functions.ordering import sort_key
 from tickloom.operators.ranges import EXACT_LIMIT, with_range_number
 from tickloom.session import task_slots
 
-SLICE = "_slice"
 SLICE_ROWS_SETTING = "spark.tickloom.sliceRows"
 
 # MAX_SLICES bounds the cuts, the broadcast carries and, times SAMPLES_PER_SLICE, the sample.
@@ -116,10 +115,15 @@ class Timeline:
             return uncut
         return replace(uncut, cuts=uncut._sample_cuts(rows))
 
+    @property
+    def slice_column(self) -> str:
+        """The column of slice numbers, named so that another timeline never takes it for its own."""
+        return f"_slice_{abs(hash(self)):x}"
+
     def before(self, rows: DataFrame, **running: Running) -> DataFrame:
         """Add a column per keyword, aggregated over all earlier rows of the same key.
 
-        The result keeps the ``SLICE`` column and its partitioning, so a further scan of it needs
+        The result keeps the :attr:`slice_column` and its partitioning, so a further scan of it needs
         no new shuffle of the rows.
         """
         return self._scan(rows, running, backwards=False)
@@ -130,7 +134,7 @@ class Timeline:
 
     def sliced(self, rows: DataFrame) -> DataFrame:
         """``rows`` with their slice number, unless they have it from an earlier scan."""
-        return rows if SLICE in rows.columns else self.locate(rows, SLICE)
+        return rows if self.slice_column in rows.columns else self.locate(rows, self.slice_column)
 
     def locate(self, rows: DataFrame, name: str, **order_values: Column) -> DataFrame:
         """Add the slice of each row's key at a place in the order, by default the row's own."""
@@ -147,13 +151,14 @@ class Timeline:
     def within_slice(self, backwards: bool = False) -> WindowSpec:
         """The ordered window over one slice of one key."""
         direction = F.desc if backwards else F.asc
-        return Window.partitionBy(*self.keys, SLICE).orderBy(*map(direction, self.order))
+        return Window.partitionBy(*self.keys, self.slice_column).orderBy(*map(direction, self.order))
 
     def across_slices(self, backwards: bool = False) -> WindowSpec:
         """The ordered window over a key's slice summaries, of which there are few."""
+        number = F.col(self.slice_column)
         # Without keys there is one history, and naming its single group says that this is meant.
-        groups = self.keys or (F.col(SLICE) < 0,)
-        return Window.partitionBy(*groups).orderBy(F.desc(SLICE) if backwards else F.asc(SLICE))
+        groups = self.keys or (number < 0,)
+        return Window.partitionBy(*groups).orderBy(number.desc() if backwards else number.asc())
 
     def with_carries(
         self, rows: DataFrame, summaries: DataFrame, carries: dict[str, Column], backwards: bool = False
@@ -163,7 +168,7 @@ class Timeline:
         They are null in a key's first slice. Only a cut gives a slice a predecessor, so at most
         ``MAX_SLICES`` rows are broadcast.
         """
-        slice_key = [*self.keys, SLICE]
+        slice_key = [*self.keys, self.slice_column]
         inherited = (
             summaries.select(
                 *slice_key,
@@ -188,7 +193,7 @@ class Timeline:
 
         summaries = (
             self.of_cut_keys(rows)
-            .groupBy(*self.keys, SLICE)
+            .groupBy(*self.keys, self.slice_column)
             .agg(*(self._summary(each, backwards).alias(name) for name, each in running.items()))
         )
         passed_slices = self.across_slices(backwards).rowsBetween(Window.unboundedPreceding, -1)

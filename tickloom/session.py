@@ -46,10 +46,16 @@ def task_slots(spark: SparkSession) -> int:
     return spark.sparkContext.defaultParallelism
 
 
+def set_unless_chosen(spark: SparkSession, settings: Mapping[str, str]) -> None:
+    """Apply those of the settings to which the user has given no value."""
+    for key, value in settings.items():
+        if spark.conf.get(key, None) is None:
+            spark.conf.set(key, value)
+
+
 def limit_listing_tasks(spark: SparkSession) -> None:
-    """Unless the user has chosen, list many folders in one wave of tasks, not in a task each."""
-    if spark.conf.get(_LISTING_TASKS, None) is None:
-        spark.conf.set(_LISTING_TASKS, task_slots(spark))
+    """List many folders in one wave of tasks, and not in a task each."""
+    set_unless_chosen(spark, {_LISTING_TASKS: str(task_slots(spark))})
 
 
 def spread(rows: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from tickloom.operators.timeline import SLICE, Timeline
+from tickloom.operators.timeline import Timeline
 from tickloom.session import task_slots
 from tickloom.sources.tables import InputTable
 from tickloom.storage import ALL_NEW_FILES, SharedPath, new_workspace
@@ -42,8 +42,8 @@ def replay(
     workspace = SharedPath(spark, new_workspace(spark, f"replay-{table.name}"))
     waiting, released = workspace / "waiting", workspace / "released"
     rows = table.read(spark, data_dir)
-    pieces = Timeline.fit(rows, [], table.arrival_order, slices=batches).sliced(rows)
-    pieces.withColumnRenamed(SLICE, "piece").write.partitionBy("piece").parquet(str(waiting))
+    pieces = Timeline.fit(rows, [], table.arrival_order, slices=batches).locate(rows, "piece")
+    pieces.write.partitionBy("piece").parquet(str(waiting))
 
     runs = []
     for number, piece in sorted(waiting.partitions("piece").items(), key=lambda item: int(item[0])):

@@ -7,6 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from tickloom.session import set_unless_chosen
 from tickloom.sources.topics import Topic
 from tickloom.storage import SharedPath, unique_name
 
@@ -42,8 +43,7 @@ def start_batches(
 
     def process_batch(batch: DataFrame, batch_id: int) -> None:
         # A batch belongs to the query's own copy of the session, so the user's is left as it is.
-        for key, value in _BATCH_SETTINGS.items():
-            batch.sparkSession.conf.set(key, value)
+        set_unless_chosen(batch.sparkSession, _BATCH_SETTINGS)
         process(batch, batch_id)
 
     return start_query(stream.writeStream.foreachBatch(process_batch), folder, interval_seconds)
