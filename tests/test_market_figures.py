@@ -66,7 +66,7 @@ def test_price_thresholds_are_exact_and_inclusive(spark):
     ("multiple", "expected"),
     [(5, [("at", 100, 5)]), (3, [("at", 100, 5), ("under", 100, 4.99), ("late start", 200, 4.5)])],
 )
-def test_volume_is_judged_against_the_average_before_it(spark, multiple, expected):
+def test_volume_is_compared_with_the_average_before_it(spark, multiple, expected):
     volumes = {"at": (100, 500), "under": (100, 499), "late start": (0, 200, 900)}
     rows = [row for name, sizes in volumes.items() for row in series(name, *((1, size) for size in sizes))]
     spikes = alerts.volume_spikes(ticks(spark, *rows), Thresholds(volume_multiple=multiple))

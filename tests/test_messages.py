@@ -2,6 +2,7 @@
 
 import json
 from pathlib import Path
+from random import Random
 
 import pyarrow.parquet as pq
 import pytest
@@ -46,6 +47,30 @@ def test_a_rejected_message_gets_the_first_reason_that_applies(spark):
     assert dict(rows_of(decode_ticks(messages(spark, *cases)), "payload", "reject_reason")) == cases
 
 
+def test_damaged_payloads_are_read_as_python_reads_them(spark):
+    # The payloads are made up for the test, and damaged at random.
+    dice = Random(0)
+    damaged = []
+    for _ in range(20_000):
+        text = payload(source=dice.choice(("a", ["b"], {"c": None})), bid=dice.choice((1.5, "x")), ask=2)
+        for _ in range(dice.randrange(1, 3)):
+            start = dice.randrange(len(text) + 1)
+            text = text[:start] + dice.choice('{}[]",:\\ \t1e-.') + text[start + dice.randrange(3) :]
+        damaged.append(text)
+
+    def expected(text):
+        try:
+            record = json.loads(text)
+        except ValueError:
+            return False, None, None
+        source, ask = record.get("source"), record.get("ask")
+        return True, source if type(source) is str else None, ask if type(ask) in (int, float) else None
+
+    decoded = decode_records(messages(spark, *damaged), ENRICHED_TOPIC)
+    results = rows_of(decoded, "payload", "is_object", "source", "ask")
+    assert [row for row in results if row[1:] != expected(row[0])] == []
+
+
 def test_raw_numbers_may_be_quoted_and_volumes_are_truncated(spark):
     sent = payload(timestamp="2025-03-03T09:30:00.5-05:00", price="1.5e1", volume=3.7, bid="x", ask=2)
     decoded = decode_ticks(messages(spark, sent))

@@ -42,5 +42,6 @@ def test_query_finds_nothing_in_empty_tables(name, rows_from_nothing):
         assert rows == []
 
 
-def test_every_query_says_what_it_returns():
-    assert [name for name, query in QUERIES.items() if not query.__doc__] == []
+def test_every_query_is_documented(pytestconfig):
+    listing = (pytestconfig.rootpath / "docs/queries.md").read_text()
+    assert [name for name, query in QUERIES.items() if f"`{name}`: {query.__doc__}" not in listing] == []

@@ -184,6 +184,13 @@ def test_strict_landing_stays_stopped_while_other_topics_go_on(spark, job, root,
     assert "topic alerts is stopped at record 2" in caplog.text
 
 
+def test_a_job_does_not_resume_with_another_window_width(spark, tmp_path, root):
+    stream = Feed(spark, tmp_path / "feed", RAW_TICKS).stream
+    run_to_end(vwap.start_window_upsert(stream, root, seconds=10))
+    with pytest.raises(ValueError, match="was built with"):
+        vwap.start_window_upsert(stream, root, seconds=60)
+
+
 def test_with_an_interval_a_job_keeps_running(spark, tmp_path, root):
     feed = Feed(spark, tmp_path / "feed", RAW_TICKS)
     query = vwap.start_window_upsert(feed.stream, root, interval_seconds=0.2)

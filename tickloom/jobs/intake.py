@@ -58,10 +58,10 @@ def validate_messages(
         raise InvalidMessages(counts)
 
     root = SharedPath(messages.sparkSession, folder)
-    verdict = F.when(F.col("reject_reason").isNull(), "valid").otherwise("quarantine")
-    judged = decoded.withColumns({"delivery": F.lit(str(delivery)), "verdict": verdict})
-    writer = judged.write.format("parquet").partitionBy("verdict")
-    append_once(writer, root, delivery, rename=lambda name: name.removeprefix("verdict="))
+    outcome = F.when(F.col("reject_reason").isNull(), "valid").otherwise("quarantine")
+    checked = decoded.withColumns({"delivery": F.lit(str(delivery)), "outcome": outcome})
+    writer = checked.write.format("parquet").partitionBy("outcome")
+    append_once(writer, root, delivery, rename=lambda name: name.removeprefix("outcome="))
 
     quarantined = read_parquet(root / "quarantine", "delivery string, reject_reason string")
     counts = _counts_by_reason(quarantined.where(F.col("delivery") == str(delivery)))

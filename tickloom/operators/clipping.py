@@ -60,7 +60,7 @@ def clipped_baseline(
 def _clip_top_levels(levels: DataFrame, multiple: int, levels_per_pass: int) -> DataFrame:
     """Per group, the state after walking down its highest volumes.
 
-    ``left_*`` total what has not been removed, and ``judged_*`` what was there when the current
+    ``left_*`` total what has not been removed, and ``basis_*`` what was there when the current
     clipping began. ``max_kept_volume`` is set once a volume has survived a fresh mean.
     """
     from_top = Window.partitionBy(*DAY_KEY).orderBy(F.desc("volume"))
@@ -83,12 +83,12 @@ def _clip_top_levels(levels: DataFrame, multiple: int, levels_per_pass: int) ->
         )
         removed_afresh = (
             removed.withField("rounds", state.rounds + 1)
-            .withField("judged_ticks", state.left_ticks)
-            .withField("judged_volume", state.left_volume)
+            .withField("basis_ticks", state.left_ticks)
+            .withField("basis_volume", state.left_volume)
         )
         return (
             F.when(state.max_kept_volume.isNotNull(), state)
-            .when(_is_spike(level.volume, state.judged_ticks, state.judged_volume, multiple), removed)
+            .when(_is_spike(level.volume, state.basis_ticks, state.basis_volume, multiple), removed)
             .when(_is_spike(level.volume, state.left_ticks, state.left_volume, multiple), removed_afresh)
             .otherwise(state.withField("max_kept_volume", level.volume))
         )
@@ -97,8 +97,8 @@ def _clip_top_levels(levels: DataFrame, multiple: int, levels_per_pass: int) ->
         "rounds",
         "left_ticks",
         "left_volume",
-        F.lit(None).cast("bigint").alias("judged_ticks"),
-        F.lit(None).cast(_WIDE).alias("judged_volume"),
+        F.lit(None).cast("bigint").alias("basis_ticks"),
+        F.lit(None).cast(_WIDE).alias("basis_volume"),
         F.lit(None).cast("bigint").alias("max_kept_volume"),
     )
     return (
@@ -112,7 +112,7 @@ def _survivors(levels: DataFrame, unfinished: DataFrame, multiple: int) -> DataF
     """The levels of unfinished groups that outlast the clipping which was under way."""
     return (
         look_up(levels.drop("rounds", "all_ticks"), unfinished, DAY_KEY, "inner")
-        .where(~_is_spike(F.col("volume"), F.col("judged_ticks"), F.col("judged_volume"), multiple))
+        .where(~_is_spike(F.col("volume"), F.col("basis_ticks"), F.col("basis_volume"), multiple))
         .select(*levels.columns)
     )
 

@@ -1,4 +1,4 @@
-"""Pricing each tick against a VWAP, as is done to judge how well an order was executed."""
+"""Pricing each tick against a VWAP, as is done to measure how well an order was executed."""
 
 from __future__ import annotations
 

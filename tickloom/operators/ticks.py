@@ -27,7 +27,7 @@ _NEEDS_REWRITING = (
     rf'|(?:{"|".join(ENRICHMENT_FIELDS)})")'
 )
 # A name spelled with such an escape would slip past that pattern.
-_ESCAPED_LETTER = "\\u00"
+_ESCAPED_LETTER = r"\\u00[5-7]"
 
 
 def is_usable() -> Column:
@@ -106,7 +106,7 @@ def enrich_messages(decoded: DataFrame) -> DataFrame:
         {"ingested_at": format_iso(F.current_timestamp()), "payload": one_line(original)}
     )
     payload = F.when(
-        original.rlike(_NEEDS_REWRITING) | original.contains(_ESCAPED_LETTER),
+        original.rlike(_NEEDS_REWRITING) | original.rlike(_ESCAPED_LETTER),
         replace_members(original, sparse_json(F.struct(*NUMERIC_FIELDS, *ENRICHMENT_FIELDS))),
     ).otherwise(append_members(original, sparse_json(F.struct(*ENRICHMENT_FIELDS))))
     return as_messages(enriched, F.col("message_id"), payload)

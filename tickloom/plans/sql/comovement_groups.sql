@@ -2,7 +2,8 @@ WITH RECURSIVE scores AS (
     SELECT symbol_a AS symbol, symbol_b AS partner, round(correlation, 6) AS score FROM pair_correlations
     UNION ALL SELECT symbol_b, symbol_a, round(correlation, 6) FROM pair_correlations
 ), links AS (
-    SELECT symbol, first(partner ORDER BY score DESC, partner) AS partner FROM scores WHERE score > 0 GROUP BY symbol
+    SELECT symbol, first(partner ORDER BY score DESC, partner) AS partner
+    FROM scores WHERE score > 0 GROUP BY symbol
 ), edges AS (
     SELECT symbol, partner FROM links UNION SELECT partner, symbol FROM links
 ), reach AS (

@@ -5,7 +5,8 @@ WITH RECURSIVE started AS (
     SELECT symbol, volume, row_number() OVER (PARTITION BY symbol ORDER BY event_us, tick_id) AS step
     FROM started
 ), averages AS (
-    SELECT symbol, unnest([2, 5, 10, 20, 50]) AS weight_pct, step, volume::DOUBLE AS average, NULL::DOUBLE AS miss
+    SELECT symbol, unnest([2, 5, 10, 20, 50]) AS weight_pct, step, volume::DOUBLE AS average,
+           NULL::DOUBLE AS miss
     FROM numbered WHERE step = 1
     UNION ALL
     SELECT n.symbol, weight_pct, n.step, (1 - weight_pct / 100) * average + weight_pct / 100 * volume,
@@ -17,5 +18,6 @@ WITH RECURSIVE started AS (
     FROM averages WHERE step > 1 GROUP BY symbol, weight_pct
 )
 SELECT * EXCLUDE (least_error),
-       weight_pct = min(weight_pct) FILTER (mean_abs_error <= least_error * (1 + 1e-9)) OVER (PARTITION BY symbol) AS is_best
+       weight_pct = min(weight_pct) FILTER (mean_abs_error <= least_error * (1 + 1e-9))
+                    OVER (PARTITION BY symbol) AS is_best
 FROM errors

@@ -1,6 +1,7 @@
 SELECT make_timestamp(epoch_us(received_at))::DATE AS arrival_date, coalesce(source, 'unknown') AS source,
        count(*) AS tick_count,
-       count(*) FILTER (symbol IS NULL OR symbol = '' OR event_ts IS NULL OR price IS NULL OR volume IS NULL) AS missing_required,
+       count(*) FILTER (symbol IS NULL OR symbol = '' OR event_ts IS NULL
+                        OR price IS NULL OR volume IS NULL) AS missing_required,
        count(*) FILTER (price < 0 OR volume < 0) AS negative_values,
        count(*) FILTER (price = 0) AS zero_prices,
        count(*) FILTER (volume = 0) AS zero_volumes,

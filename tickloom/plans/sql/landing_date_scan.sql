@@ -1,5 +1,6 @@
 WITH asked AS (
-    SELECT unnest(['enriched-ticks', 'vwap-ticks', 'alerts']) AS topic, DATE '2024-12-26' + day::INT AS trade_date
+    SELECT unnest(['enriched-ticks', 'vwap-ticks', 'alerts']) AS topic,
+           DATE '2024-12-26' + day::INT AS trade_date
     FROM range(12) AS days(day)
 )
 SELECT topic, trade_date AS landing_date, count(record_id) AS record_count,

@@ -1,5 +1,7 @@
 WITH fronts AS (
-    SELECT *, max(event_us) OVER (ORDER BY received_at, tick_id ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS front
+    SELECT *,
+           max(event_us) OVER (ORDER BY received_at, tick_id
+                               ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS front
     FROM usable_ticks
 )
 SELECT trade_date, symbol, count(*) AS tick_count, count(*) FILTER (front > event_us) AS out_of_order,

@@ -3,5 +3,6 @@ WITH days AS (
            coalesce(sum(strlen(payload)), 0)::BIGINT AS payload_bytes
     FROM tick_messages GROUP BY 1
 )
-SELECT *, max(arrival_date) OVER () - arrival_date > 30 AS expired, if(expired, 0, message_count) AS stored_count
+SELECT *, max(arrival_date) OVER () - arrival_date > 30 AS expired,
+       if(expired, 0, message_count) AS stored_count
 FROM days

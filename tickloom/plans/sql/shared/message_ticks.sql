@@ -4,7 +4,7 @@ WITH exact AS (
            (price::VARCHAR::DECIMAL(27, 9) * 1000000000)::HUGEINT AS nanos,
            (coalesce(bid, price)::VARCHAR::DECIMAL(27, 9) * 1000000000)::HUGEINT AS bid_nanos,
            (coalesce(ask, price)::VARCHAR::DECIMAL(27, 9) * 1000000000)::HUGEINT AS ask_nanos
-    FROM judged_messages
+    FROM checked_messages
     WHERE reject_reason IS NULL
 )
 SELECT *, lag(nanos) OVER arrival AS prev_nanos, row_number() OVER arrival AS step

@@ -1,5 +1,6 @@
 WITH numbered AS (
-    SELECT *, sum(if(gap_us > 10000000, 1, 0)) OVER (PARTITION BY symbol ORDER BY event_us, tick_id) AS session_no
+    SELECT *,
+           sum(if(gap_us > 10000000, 1, 0)) OVER (PARTITION BY symbol ORDER BY event_us, tick_id) AS session_no
     FROM price_steps
 )
 SELECT symbol, min(event_ts) AS session_start, max(event_ts) AS session_end, count(*) AS tick_count,

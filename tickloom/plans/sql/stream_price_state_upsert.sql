@@ -1,5 +1,6 @@
 WITH newest AS (
-    SELECT DISTINCT ON (symbol) symbol, price, event_ts, tick_id FROM usable_ticks ORDER BY event_us DESC, tick_id DESC
+    SELECT DISTINCT ON (symbol) symbol, price, event_ts, tick_id
+    FROM usable_ticks ORDER BY event_us DESC, tick_id DESC
 ), compared AS (
     SELECT *, updated_at IS NULL OR coalesce(epoch_us(event_ts) >= epoch_us(updated_at), false) AS tick_wins
     FROM price_state FULL JOIN newest USING (symbol)

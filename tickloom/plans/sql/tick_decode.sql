@@ -1,3 +1,3 @@
 SELECT message_id, symbol, event_ts, price, volume, bid, ask, spread, source
-FROM judged_messages
+FROM checked_messages
 WHERE reject_reason IS NULL

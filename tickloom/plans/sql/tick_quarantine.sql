@@ -1,3 +1,3 @@
 SELECT message_id, received_at, reject_reason, payload
-FROM judged_messages
+FROM checked_messages
 WHERE reject_reason IS NOT NULL

@@ -6,6 +6,7 @@ WITH sides AS (
 SELECT tick_id, symbol, event_ts, price::DOUBLE AS price, volume, bid::DOUBLE AS bid,
        ask::DOUBLE AS ask, spread::DOUBLE AS spread, source,
        rounded(low_side + high_side; 20000; 4) AS mid_price,
-       if(low_side + high_side > 0, rounded((high_side - low_side) * 20000; low_side + high_side; 4), 0) AS spread_bps,
+       if(low_side + high_side > 0,
+          rounded((high_side - low_side) * 20000; low_side + high_side; 4), 0) AS spread_bps,
        'enriched_tick' AS record_type
 FROM sides

@@ -6,7 +6,8 @@ WITH windows AS (
     SELECT trade_date, symbol, count(*) AS vwap_windows, max(vwap) AS max_vwap FROM windows GROUP BY ALL
 ), days AS (
     SELECT event_ts::DATE AS trade_date, symbol, count(*) AS tick_count, sum(volume)::BIGINT AS total_volume,
-           first(nanos ORDER BY event_ts, nanos) AS open_nanos, last(nanos ORDER BY event_ts, nanos) AS close_nanos,
+           first(nanos ORDER BY event_ts, nanos) AS open_nanos,
+           last(nanos ORDER BY event_ts, nanos) AS close_nanos,
            count(*) FILTER (prev_nanos > 0 AND abs(nanos - prev_nanos) * 50 >= prev_nanos) AS price_alerts
     FROM message_ticks GROUP BY ALL
 )

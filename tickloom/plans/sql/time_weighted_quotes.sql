@@ -1,5 +1,7 @@
 WITH weighted AS (
-    SELECT *, least(10000000, lead(event_us) OVER (PARTITION BY trade_date, symbol ORDER BY event_us, tick_id) - event_us) AS weight,
+    SELECT *,
+           least(10000000, lead(event_us) OVER (PARTITION BY trade_date, symbol
+                                                ORDER BY event_us, tick_id) - event_us) AS weight,
            bid > 0 AND ask >= bid AS is_sound
     FROM usable_ticks WHERE price > 0
 )

@@ -21,7 +21,7 @@ from tickloom.sinks.append import TimedLog
 from tickloom.sinks.snapshot import SnapshotTable
 from tickloom.storage import SharedPath
 from tickloom.streaming.dedup import RecordLedger
-from tickloom.streaming.runner import start_batches
+from tickloom.streaming.runner import pin_parameters, start_batches
 
 _TICK_SCHEMA = "id bigint, symbol string, event_ts timestamp, price double, volume bigint"
 _CONTEXT_SCHEMA = (
@@ -41,6 +41,7 @@ def start_alert_context(
     if not 0 < seconds <= HOUR_SECONDS:
         raise ValueError("the context must span between a second and an hour")
     root = SharedPath(alert_records.sparkSession, folder)
+    pin_parameters(root, seconds=seconds)
     ledger, table = RecordLedger(root), _context_table(root)
     tick_log = TimedLog(root / "ticks", _TICK_SCHEMA, "event_ts")
 

@@ -18,7 +18,7 @@ from tickloom.operators.ticks import usable
 from tickloom.settings import EVENT_ORDER
 from tickloom.sinks.snapshot import INITIAL_LOAD, SnapshotTable
 from tickloom.storage import SharedPath
-from tickloom.streaming.runner import start_batches
+from tickloom.streaming.runner import pin_parameters, start_batches
 
 LEDGER_BUCKETS = 16
 
@@ -92,9 +92,10 @@ def start_run_ledger(
 ) -> StreamingQuery:
     """Keep a row per run from partial writes, attribute by attribute.
 
-    Runs are hashed into ``buckets`` parts, a number that must not change for the folder.
+    Runs are hashed into ``buckets`` parts, of which a batch rewrites those that it touches.
     """
     root = SharedPath(updates.sparkSession, folder)
+    pin_parameters(root, buckets=buckets)
     table = _ledger_table(root, buckets)
 
     def combine(stamped: DataFrame) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
@@ -49,16 +50,21 @@ def start_batches(
     return start_query(stream.writeStream.foreachBatch(process_batch), folder, interval_seconds)
 
 
+def pin_parameters(folder: SharedPath, **parameters: int) -> None:
+    """Refuse to resume under other values of the parameters that shape the job's stored state."""
+    given = json.dumps(parameters, sort_keys=True)
+    pinned = _as_first_written(folder / "_parameters.json", given)
+    if given != pinned:
+        raise ValueError(f"the state in {folder} was built with {pinned}, and cannot go on with {given}")
+
+
 def publisher(topic: Topic, folder: SharedPath) -> Publish:
     """How the job in ``folder`` sends to the topic.
 
     Every job numbers its batches from 0, and a topic ignores a delivery that it knows. So a job
     signs its deliveries with a name that it keeps across restarts and shares with no other.
     """
-    signature = folder / "_job_name"
-    if not signature.exists():
-        signature.create_text(unique_name())
-    name = signature.read_text()
+    name = _as_first_written(folder / "_job_name", unique_name())
     return lambda messages, batch_id: topic.publish(messages, f"job-{name}-{batch_id:012d}")
 
 
@@ -69,3 +75,9 @@ def run_to_end(query: StreamingQuery) -> StreamingQuery:
     finally:
         query.stop()
     return query
+
+
+def _as_first_written(file: SharedPath, text: str) -> str:
+    if not file.exists():
+        file.create_text(text)
+    return file.read_text()

@@ -19,7 +19,7 @@ from tickloom.session import cached
 from tickloom.settings import IDLE_SECONDS
 from tickloom.sinks.snapshot import SnapshotTable
 from tickloom.storage import SharedPath
-from tickloom.streaming.runner import start_batches
+from tickloom.streaming.runner import pin_parameters, start_batches
 
 
 def start_sessions(
@@ -34,6 +34,7 @@ def start_sessions(
     before a batch's oldest tick cannot change, so the dates before that are left alone.
     """
     root = SharedPath(ticks.sparkSession, folder)
+    pin_parameters(root, idle_seconds=idle_seconds)
     table = _session_table(root)
 
     def dates_in_reach(batch: DataFrame) -> list[str]:

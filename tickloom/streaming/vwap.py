@@ -23,7 +23,7 @@ from tickloom.settings import WATERMARK_SECONDS, WINDOW_SECONDS
 from tickloom.sinks.snapshot import SnapshotTable
 from tickloom.sources.topics import Topic
 from tickloom.storage import SharedPath, read_parquet
-from tickloom.streaming.runner import Publish, publisher, start_batches, start_query
+from tickloom.streaming.runner import Publish, pin_parameters, publisher, start_batches, start_query
 
 _VWAP_SCHEMA = (
     "symbol string, window_start timestamp, window_end timestamp, vwap double, high double, "
@@ -44,6 +44,7 @@ def start_closed_windows(
     holds a window open. Ticks for forgotten windows are dropped; see :func:`late_windows_dropped`.
     """
     root = SharedPath(ticks.sparkSession, folder)
+    pin_parameters(root, seconds=seconds)
     totals = (
         usable(ticks)
         .withWatermark("event_ts", f"{watermark_seconds} seconds")
@@ -115,6 +116,7 @@ def start_window_upsert(
 ) -> StreamingQuery:
     """Keep a table of tumbling or sliding VWAP windows current, losing no tick to lateness."""
     root = SharedPath(ticks.sparkSession, folder)
+    pin_parameters(root, seconds=seconds, slide_seconds=slide_seconds or seconds)
     windows = WindowTable(root / "windows", seconds, slide_seconds)
     trades = usable(ticks).select("symbol", "event_ts", "received_at", "price", "volume")
     publish = publisher(topic, root) if topic else None
