@@ -11,10 +11,13 @@ import datetime as dt
 import json
 import logging
 
-from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.ml.functions import vector_to_array
-from pyspark.ml.regression import LinearRegression, LinearRegressionModel
+from pyspark.ml.regression import (
+    GeneralizedLinearRegression,
+    GeneralizedLinearRegressionModel,
+    LinearRegression,
+    LinearRegressionModel,
+)
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -100,7 +103,7 @@ class NextWindowModel:
     def _plain_bars(self, ticks: DataFrame) -> DataFrame:
         raise NotImplementedError
 
-    def _estimator(self) -> LogisticRegression | LinearRegression:
+    def _estimator(self) -> GeneralizedLinearRegression | LinearRegression:
         raise NotImplementedError
 
 
@@ -111,12 +114,12 @@ class SpikeRisk(NextWindowModel):
     target = "spiked"
 
     def score(self, bars: DataFrame) -> DataFrame:
-        model = LogisticRegressionModel.load(str(self._folder / "model"))
+        model = GeneralizedLinearRegressionModel.load(str(self._folder / "model"))
         return model.transform(self._with_features(bars)).select(
             "symbol",
             bar_start(),
             (F.col("label") > 0).alias("spiked"),
-            vector_to_array("probability")[1].alias("probability"),
+            F.col("prediction").alias("probability"),
         )
 
     def evaluate(self, scored: DataFrame) -> dict[str, float | None]:
@@ -127,8 +130,9 @@ class SpikeRisk(NextWindowModel):
     def _plain_bars(self, ticks: DataFrame) -> DataFrame:
         return features.activity_bars(ticks)
 
-    def _estimator(self) -> LogisticRegression:
-        return LogisticRegression(regParam=_REGULARIZATION, tol=1e-4)
+    def _estimator(self) -> GeneralizedLinearRegression:
+        # With this few features, reweighted least squares needs far fewer passes than L-BFGS.
+        return GeneralizedLinearRegression(family="binomial", regParam=_REGULARIZATION, tol=1e-4)
 
 
 class VolumeForecast(NextWindowModel):
