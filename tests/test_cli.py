@@ -34,6 +34,7 @@ def run(spark, tmp_path, monkeypatch, capsys):
 
 def test_step_by_step_from_the_raw_topic_to_sql(run, spark, tmp_path):
     run("process --raw-topic @/raw --topics @/topics --topic-names e v a --state @/state")
+    assert "|PRICE_SPIKE" in run("notify --topics @/topics --topic-names e v a --state @/notified")
     run("land --topics @/topics --topic-names e v a --landing @/landing")
     run(f"compact --landing @/landing --compacted @/compacted --date {day(0)}")
     counts = run(

@@ -10,6 +10,7 @@ from tickloom.jobs.archive import RETENTION_DAYS
 from tickloom.plans.index import ready_made_queries
 from tickloom.settings import DEFAULT_THRESHOLDS, RESULT_TOPICS
 from tickloom.sources.landing import RECORDS_PER_FILE
+from tickloom.streaming.notifications import COOLDOWN_SECONDS
 
 _REQUIRED = {
     "--raw-topic": "the raw topic: a folder, or kafka://servers/name",
@@ -47,6 +48,11 @@ _OPTIONS = {
     "--interval": {"type": float, "help": "seconds between batches; without it, catch up and stop"},
     "--records-per-file": {"type": int, "default": RECORDS_PER_FILE, "help": "default: %(default)s"},
     "--retention-days": {"type": int, "default": RETENTION_DAYS, "help": "default: %(default)s"},
+    "--cooldown": {
+        "type": int,
+        "default": COOLDOWN_SECONDS,
+        "help": "least seconds between notifications of one symbol and type (default: %(default)s)",
+    },
     "--strict": {"action": "store_true", "help": "stop at invalid input, and do not set it aside"},
     "--date": {"type": dt.date.fromisoformat, "required": True, "help": "the UTC date, as YYYY-MM-DD"},
     "--until": {"type": dt.date.fromisoformat, "help": "the last date of a range that starts at --date"},
@@ -67,6 +73,7 @@ _COMMANDS = {
     commands.validate: ("--raw-topic", "--root", "--delivery", "--strict"),
     commands.process: ("--raw-topic", *_TOPICS, "--state", *_THRESHOLDS, "--interval"),
     commands.track: ("table", "--raw-topic", "--state", "--interval", *_RESULT),
+    commands.notify: (*_TOPICS, "--state", "--cooldown", "--interval", *_RESULT),
     commands.archive: ("--raw-topic", "--archive", "--retention-days", "--interval"),
     commands.land: (*_TOPICS, "--landing", "--records-per-file", "--interval", "--strict"),
     commands.compact: ("--landing", "--compacted", *_DATES),

@@ -15,11 +15,11 @@ from tickloom.jobs.full_run import RunJournal, run_to_curated
 from tickloom.jobs.intake import publish_ticks, validate_messages
 from tickloom.operators.decode import typed_ticks
 from tickloom.plans.index import ready_made_queries
-from tickloom.settings import Thresholds
+from tickloom.settings import ALERT_TOPIC, Thresholds
 from tickloom.sinks.curated import CURATED_TABLES, CuratedStore
 from tickloom.sources.tables import LISTED_SYMBOLS, RAW_TICKS
 from tickloom.sources.topics import open_topic
-from tickloom.streaming import boards, dedup, sessions, vwap
+from tickloom.streaming import boards, dedup, notifications, sessions, vwap
 from tickloom.streaming.landing import start_landing, start_strict_landing, topic_streams
 from tickloom.streaming.processor import ResultTopics, start_processor
 from tickloom.streaming.runner import run_to_end
@@ -61,6 +61,13 @@ def track(spark: SparkSession, given: Namespace) -> None:
     _deliver(read(spark, given.state), given)
 
 
+def notify(spark: SparkSession, given: Namespace) -> None:
+    """Turn the alert topic into an outbox of notifications."""
+    alerts = topic_streams({ALERT_TOPIC: _result_topics(spark, given).alerts})
+    run_to_end(notifications.start_notifications(alerts, given.state, given.cooldown, given.interval))
+    _deliver(notifications.read_outbox(spark, given.state), given)
+
+
 def archive(spark: SparkSession, given: Namespace) -> None:
     """Archive the raw topic by arrival date, and expire old dates."""
     messages = open_topic(spark, given.raw_topic).stream()
