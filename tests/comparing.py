@@ -12,8 +12,6 @@ import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from tickloom.sources.tables import INPUT_TABLES
-
 RELATIVE_ERROR = 1e-9
 ABSOLUTE_ERROR = 1e-11
 
@@ -47,11 +45,9 @@ def sql_rows(statement: str, data_dir: str) -> list[tuple]:
 
 def run_sql(statement: str, data_dir: str) -> pa.Table:
     with duckdb.connect() as database:
-        for table in INPUT_TABLES:
-            location = Path(table.location(data_dir))
-            if location.exists():
-                files = location / "*.parquet" if location.is_dir() else location
-                database.read_parquet(str(files)).create_view(table.name)
+        for location in Path(data_dir).glob("*.parquet"):
+            files = location / "*.parquet" if location.is_dir() else location
+            database.read_parquet(str(files)).create_view(location.stem)
         return pa.table(database.sql(statement))
 
 
