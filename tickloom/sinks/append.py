@@ -8,7 +8,9 @@ from pyspark.sql import DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
 
 from tickloom.functions.clock import MICROS_PER_SECOND, hour_label, plus_seconds
-from tickloom.storage import SharedPath, read_parquet, unique_name
+from tickloom.storage import SharedPath, map_calls, read_parquet, unique_name
+
+_Move = tuple[SharedPath, SharedPath]
 
 
 def append_once(
@@ -16,33 +18,47 @@ def append_once(
     folder: SharedPath,
     delivery: int | str,
     rename: Callable[[str], str] | None = None,
+    prepare: Callable[[SharedPath], None] | None = None,
 ) -> bool:
     """Add the writer's files to ``folder`` once, however often this delivery is attempted.
 
-    The files are written aside, and one rename makes them the delivery's. They are then moved into
-    place; an attempt after a stop only moves those that are left. ``rename`` maps each file or
-    folder name to its final one, where an empty name dissolves a folder into its parent.
+    The files are written aside, and one small file then names that draft as the delivery. So only
+    single files have to appear atomically, never folders. The draft is then moved into place; an
+    attempt after a stop moves what is left. ``rename`` maps each file or folder name to its final
+    one, where an empty name dissolves a folder into its parent. ``prepare`` sees the finished draft.
 
     Returns whether this call did the writing.
     """
-    staged = folder / "_deliveries" / str(delivery)
-    is_new = not staged.exists()
+    receipt = folder / "_deliveries" / str(delivery)
+    is_new = not receipt.exists()
     if is_new:
-        draft = staged.parent / f"draft-{unique_name()}"
+        draft = receipt.parent / f"draft-{unique_name()}"
         writer.save(str(draft))
-        draft.move_to(staged)
-    _move_contents(staged, folder, rename)
+        if prepare:
+            prepare(draft)
+        receipt.create_text(draft.name)
+    _move_contents(receipt.parent / receipt.read_text(), folder, rename)
     return is_new
 
 
-def _move_contents(source: SharedPath, target: SharedPath, rename: Callable[[str], str] | None) -> None:
-    for child in source.children():
-        destination = target / (rename(child.name) if rename else child.name)
-        is_partition = "=" in child.name
-        if is_partition and (rename or destination.exists()):
-            _move_contents(child, destination, rename)
-        else:
-            child.move_to(destination)
+def _move_contents(draft: SharedPath, folder: SharedPath, rename: Callable[[str], str] | None) -> None:
+    """Merge two trees level by level. A partition that is new to ``folder`` moves as a whole."""
+
+    def moves_within(source: SharedPath, target: SharedPath) -> list[_Move]:
+        return [(child, target / (rename(child.name) if rename else child.name)) for child in source.children()]
+
+    def carry_out(move: _Move) -> list[_Move]:
+        source, target = move
+        if "=" in source.name and (rename or target.exists()):
+            return moves_within(source, target)
+        # A store that moves by copying may have been stopped with the file in both places.
+        if not target.exists():
+            source.move_to(target)
+        return []
+
+    moves = moves_within(draft, folder)
+    while moves:
+        moves = [move for deeper in map_calls(carry_out, moves) for move in deeper]
 
 
 class TimedLog:

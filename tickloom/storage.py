@@ -6,8 +6,10 @@ import functools
 import re
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from typing import TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -18,6 +20,11 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 # Options of a file stream. By default it skips files a week older than the newest it has seen.
 ALL_NEW_FILES = {"recursiveFileLookup": "true", "maxFileAge": "36500d"}
 
+_CALLS_AT_ONCE = 16
+
+Item = TypeVar("Item")
+Result = TypeVar("Result")
+
 
 class SharedPath:
     """A file or folder on any file system that Spark can reach. It offers no way to delete."""
@@ -65,6 +72,17 @@ class SharedPath:
         """Bytes in this file, or in all files below this folder."""
         return self._fs.getContentSummary(self._path).getLength()
 
+    def summary(self) -> str:
+        """A text that changes with the number or size of the files at or below here; empty without data."""
+        content = self._fs.getContentSummary(self._path)
+        size = content.getLength()
+        return f"{size} bytes, {content.getFileCount()} files, {content.getDirectoryCount()} folders" if size else ""
+
+    def set_modified(self, millis: int) -> bool:
+        """Set the modification time, and tell whether the file system has kept it."""
+        self._fs.setTimes(self._path, millis, -1)
+        return self._fs.getFileStatus(self._path).getModificationTime() == millis
+
     def children(self) -> list[SharedPath]:
         """What lies in this folder, by name, without what Spark hides. Nothing if it is missing."""
         if not self.exists():
@@ -123,6 +141,15 @@ def _java_class(jvm, name: str):
     return getattr(jvm, name)
 
 
+def map_calls(call: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
+    """``call`` of each item, many at a time: a call to the file system mostly waits."""
+    items = list(items)
+    if len(items) < 2:
+        return list(map(call, items))
+    with ThreadPoolExecutor(_CALLS_AT_ONCE) as pool:
+        return list(pool.map(call, items))
+
+
 def read_parquet(folder: SharedPath, schema: str) -> DataFrame:
     """The rows in a folder, in the order of ``schema``; none if the folder is missing."""
     columns = empty_frame(folder.spark, schema)
