@@ -146,11 +146,9 @@ def test_published_ticks_decode_to_themselves_in_arrival_order(spark, folder, aw
 
     assert_same_rows(spark.read.parquet(str(folder / "rejects")), stored.exceptAll(expected))
     assert_same_rows(typed_ticks(topic.read()), expected.where("volume < 1e14"))
-    for partition in Path(str(topic.folder)).glob("delivery=a/topic_partition=*"):
-        files = sorted(partition.glob("*.parquet"))
-        sent = [row for file in files for row in pq.read_table(file).to_pylist()]
-        places = [(row["received_at"], row["message_id"]) for row in sent]
-        assert places == sorted(places)
+    files = sorted(Path(str(topic.folder)).glob("delivery=a/*.parquet"))
+    places = [(row["received_at"], row["message_id"]) for file in files for row in pq.read_table(file).to_pylist()]
+    assert len(places) == expected.count() and places == sorted(places)
 
 
 def test_equal_keys_share_a_topic_partition(spark, awkward_dir):
@@ -179,4 +177,5 @@ def test_kafka_records_convert_both_ways(spark):
     sent = [(b"A", "é".encode(), 0, 1, at(0)), (b"A", b"first", 0, 0, at(0)), (None, None, 1, 0, at(1))]
     received = from_kafka_records(frame(spark, schema, sent))
     assert len(set(rows_of(received, "message_id"))) == 3
-    assert [row for row in rows_of(to_kafka_records(received)) if row[0]] == [("A", "first"), ("A", "é")]
+    assert [row for row in rows_of(to_kafka_records(received, True)) if row[0]] == [("A", "first"), ("A", "é")]
+    assert to_kafka_records(received.repartition(9), False).rdd.getNumPartitions() == 9

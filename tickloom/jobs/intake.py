@@ -11,7 +11,6 @@ from tickloom.operators.decode import decode_ticks
 from tickloom.operators.json_records import rejected
 from tickloom.operators.ticks import tick_messages, unusable, usable
 from tickloom.session import run_together, spread
-from tickloom.settings import ARRIVAL_ORDER
 from tickloom.sinks.append import append_once
 from tickloom.sources.topics import Topic
 from tickloom.storage import SharedPath, read_parquet
@@ -28,17 +27,12 @@ class InvalidMessages(ValueError):
 
 
 def publish_ticks(ticks: DataFrame, topic: Topic, rejects_folder: str, delivery: int | str) -> int:
-    """Publish the usable ticks, set the others aside, and return the number acknowledged.
-
-    Tasks take consecutive stretches of the arrival order. In a folder topic, each partition's files
-    by name therefore hold every symbol in order, without a busy symbol being left to one task.
-    """
+    """Publish the usable ticks in arrival order, set the others aside, and count the acknowledged."""
     spark = ticks.sparkSession
-    in_order = usable(ticks).repartitionByRange(*ARRIVAL_ORDER)
     rejects = unusable(ticks).write.format("parquet")
     acknowledged, _ = run_together(
         spark,
-        lambda: topic.publish(tick_messages(in_order), delivery),
+        lambda: topic.publish(tick_messages(usable(ticks)), delivery, in_order=True),
         lambda: append_once(rejects, SharedPath(spark, rejects_folder), delivery),
     )
     log.info("delivery %s: %d messages acknowledged", delivery, acknowledged)

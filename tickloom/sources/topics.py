@@ -5,6 +5,8 @@ Both kinds read and take rows of ``message_id``, ``message_key``, ``payload`` an
 
 from __future__ import annotations
 
+import logging
+import time
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 from typing import Protocol
@@ -16,9 +18,13 @@ from tickloom.sinks.append import append_once
 from tickloom.sources.tables import TICK_MESSAGES
 from tickloom.storage import ALL_NEW_FILES, SharedPath, read_parquet
 
+log = logging.getLogger(__name__)
+
 OPTION_PREFIX = "spark.tickloom.topic."
 DEFAULT_PARTITIONS = 3
 _KAFKA_PARTITION_BITS = 16
+_BATCH_LIMITS = ("maxbytespertrigger", "maxfilespertrigger")
+_ORDER_MARK = "_IN_ARRIVAL_ORDER"
 
 
 class Topic(Protocol):
@@ -28,13 +34,21 @@ class Topic(Protocol):
     def read(self) -> DataFrame:
         """The messages so far, with their ``topic_partition``."""
 
-    def publish(self, messages: DataFrame, delivery: int | str) -> int:
-        """Send the messages and return how many were acknowledged."""
+    def publish(self, messages: DataFrame, delivery: int | str, in_order: bool = False) -> int:
+        """Send the messages and return how many were acknowledged.
+
+        With ``in_order``, readers get each key's messages in arrival order, which costs a shuffle.
+        """
 
 
 @dataclass(frozen=True)
 class FolderTopic:
-    """A topic kept as Parquet files. Each delivery appears all at once, and exactly once."""
+    """A topic kept as Parquet files, with a folder for each delivery, which appears exactly once.
+
+    A file stream hands out files by their modification time. In a topic that was begun in order,
+    each file holds one stretch of arrival across all partitions, and is stamped later than the file
+    before. Only such a topic can be cut by a batch limit; any other is read in whole deliveries.
+    """
 
     folder: SharedPath
     partitions: int = DEFAULT_PARTITIONS
@@ -42,24 +56,43 @@ class FolderTopic:
 
     def stream(self) -> DataFrame:
         self.folder.make_folder()
+        options = {key.lower(): value for key, value in {**ALL_NEW_FILES, **self.options}.items()}
+        if not self._is_ordered():
+            for limit in options.keys() & _BATCH_LIMITS:
+                log.warning("%s is not stored in arrival order, so %s is ignored", self.folder, limit)
+                del options[limit]
         reader = self.folder.spark.readStream.schema(TICK_MESSAGES.schema)
-        return reader.options(**{**ALL_NEW_FILES, **self.options}).parquet(str(self.folder))
+        return reader.options(**options).option("latestFirst", False).parquet(str(self.folder))
 
     def read(self) -> DataFrame:
         schema = f"{TICK_MESSAGES.schema}, delivery string, topic_partition int"
         return read_parquet(self.folder, schema).drop("delivery")
 
-    def publish(self, messages: DataFrame, delivery: int | str) -> int:
-        sent = Observation()
+    def publish(self, messages: DataFrame, delivery: int | str, in_order: bool = False) -> int:
+        sent, in_order = Observation(), in_order or self._is_ordered()
         writer = (
-            messages.withColumn("delivery", F.lit(str(delivery)))
+            (messages.repartitionByRange(*TICK_MESSAGES.arrival_order) if in_order else messages)
+            .withColumn("delivery", F.lit(str(delivery)))
             .withColumn("topic_partition", F.pmod(F.hash("message_key"), F.lit(self.partitions)))
-            .sortWithinPartitions("delivery", "topic_partition", *TICK_MESSAGES.arrival_order)
+            .sortWithinPartitions("delivery", *TICK_MESSAGES.arrival_order)
             .observe(sent, F.count("*").alias("messages"))
             .write.format("parquet")
-            .partitionBy("delivery", "topic_partition")
+            .partitionBy("delivery")
         )
-        return sent.get["messages"] if append_once(writer, self.folder, delivery) else 0
+        is_new = append_once(writer, self.folder, delivery, prepare=self._stamp if in_order else None)
+        return sent.get["messages"] if is_new else 0
+
+    def _is_ordered(self) -> bool:
+        return (self.folder / _ORDER_MARK).exists()
+
+    def _stamp(self, draft: SharedPath) -> None:
+        """Give the files rising times in the order of their names, which is that of their stretches."""
+        millis, all_kept = 0, True
+        for file in (file for delivery in draft.children() for file in delivery.children()):
+            millis = max(millis + 1, time.time_ns() // 1_000_000)
+            all_kept &= file.set_modified(millis)
+        if all_kept and not self._is_ordered() and not self.folder.children():
+            (self.folder / _ORDER_MARK).create_text("")
 
 
 @dataclass(frozen=True)
@@ -101,9 +134,9 @@ class KafkaTopic:
         records = self.spark.read.format("kafka").options(**self.source_options()).load()
         return from_kafka_records(records)
 
-    def publish(self, messages: DataFrame, delivery: int | str) -> int:
+    def publish(self, messages: DataFrame, delivery: int | str, in_order: bool = False) -> int:
         sent = Observation()
-        records = to_kafka_records(messages).observe(sent, F.count("*").alias("messages"))
+        records = to_kafka_records(messages, in_order).observe(sent, F.count("*").alias("messages"))
         records.write.format("kafka").options(**self.sink_options()).save()
         return sent.get["messages"]
 
@@ -137,10 +170,8 @@ def from_kafka_records(records: DataFrame) -> DataFrame:
     )
 
 
-def to_kafka_records(messages: DataFrame) -> DataFrame:
-    """Messages as connector rows. Kafka keeps order only per sender, so a key has one task."""
-    return (
-        messages.repartition("message_key")
-        .sortWithinPartitions(*TICK_MESSAGES.arrival_order)
-        .select(F.col("message_key").alias("key"), F.col("payload").alias("value"))
-    )
+def to_kafka_records(messages: DataFrame, in_order: bool) -> DataFrame:
+    """Messages as connector rows. Kafka keeps order only per sender, so order takes a task per key."""
+    if in_order:
+        messages = messages.repartition("message_key").sortWithinPartitions(*TICK_MESSAGES.arrival_order)
+    return messages.select(F.col("message_key").alias("key"), F.col("payload").alias("value"))
