@@ -130,3 +130,10 @@ def test_regimes_recover_planted_stress(spark, tmp_path):
     truth = np.array([is_stressed((start - at(0)).seconds) for start, _, _ in labels])
     assert np.mean(truth == [regime == regimes.STRESSED for _, regime, _ in labels]) >= 0.9
     assert all((threshold > 0.02) == (regime == regimes.STRESSED) for _, regime, threshold in labels)
+
+
+def test_a_market_without_stress_is_calm_throughout(spark, tmp_path):
+    rows = [row for symbol in ("AAA", "BBB") for row in random_walk(Random(symbol), range(3_600), symbol)]
+    data_dir = write_table(tmp_path, RAW_TICKS, ({**row, "tick_id": n} for n, row in enumerate(rows)))
+    labels = rows_of(learning.volatility_regimes(spark, data_dir), "regime", "price_move_threshold")
+    assert labels == [(regimes.CALM, 0.02)] * 720

@@ -26,13 +26,14 @@ def volume_bars(ticks: DataFrame, *more: Column) -> DataFrame:
     )
 
 
-def activity_bars(ticks: DataFrame) -> DataFrame:
+def activity_bars(ticks: DataFrame, max_move: float = DEFAULT_THRESHOLDS.price_move) -> DataFrame:
     """Volume bars with ``log_spread``, ``log_move`` and ``spiked``, which is 1 or 0.
 
-    Moves are capped at spike size, so that one stray print does not pass for a wild market.
+    A move counts as at most the fraction ``max_move``, so that one stray print does not pass for a
+    wild market. Infinity turns that off.
     """
     move = F.abs(ratio(F.col("price") - F.col("prev_price"), F.col("prev_price")))
-    capped = F.when(move.isNotNull(), F.least(move, F.lit(DEFAULT_THRESHOLDS.price_move)))
+    capped = F.when(move.isNotNull(), F.least(move, F.lit(max_move)))
     return volume_bars(
         with_previous_price(ticks),
         F.avg(F.log1p(quoted_spread_bps())).alias("log_spread"),

@@ -3,7 +3,7 @@
 Every bar is described by how far its price moves, spread and volume have lately been from its
 symbol's norms, in standard deviations. Averaging over the last minute lets lasting conditions stand
 out from the noise of single bars. Two centres are then learned from all symbols together, and the
-one with the larger moves and wider spreads is the stressed regime.
+one with the larger moves and wider spreads is the stressed regime, if it stands clearly apart.
 """
 
 from __future__ import annotations
@@ -24,12 +24,16 @@ REGIME_SCHEMA = (
     "volume_z double, price_move_threshold double"
 )
 
+# How much more the stressed centre must have of moves and spreads, in standard deviations of a bar.
+# Cutting mere noise in two gives centres at most 1.6 / sqrt(_SMOOTHING_BARS) = 0.65 apart.
+MIN_SEPARATION = 0.8
+
 _MEASURES = {"log_move": "move_z", "log_spread": "spread_z", "log_volume": "volume_z"}
 _SMOOTHING_BARS = 6
 
 
-def regime_bars(ticks: DataFrame) -> DataFrame:
-    bars = features.activity_bars(ticks)
+def regime_bars(ticks: DataFrame, max_move: float = DEFAULT_THRESHOLDS.price_move) -> DataFrame:
+    bars = features.activity_bars(ticks, max_move)
     return features.with_recent_means(bars, list(_MEASURES), {"recent": _SMOOTHING_BARS})
 
 
@@ -41,11 +45,15 @@ def fit_regimes(bars: DataFrame, folder: str) -> None:
 
 
 def label_regimes(
-    bars: DataFrame, folder: str, calm_threshold: float = DEFAULT_THRESHOLDS.price_move
+    bars: DataFrame,
+    folder: str,
+    calm_threshold: float = DEFAULT_THRESHOLDS.price_move,
+    min_separation: float = MIN_SEPARATION,
 ) -> DataFrame:
     """Each bar's regime by the stored model, and the price move that should raise an alert in it.
 
-    Under stress the threshold grows by the factor by which the symbol's typical move does.
+    Under stress the threshold grows by the factor by which the symbol's typical move does. Centres
+    less than ``min_separation`` apart are one regime, and then all bars are calm.
     """
     model = KMeansModel.load(f"{folder}/centres")
     centres = model.clusterCenters()
@@ -53,7 +61,8 @@ def label_regimes(
     calm, stressed = by_stress[0], by_stress[-1]
     extra_move = max(0.0, float(centres[stressed][0] - centres[calm][0]))
     widening = F.exp(F.zeroifnull("deviation_log_move") * extra_move)
-    is_calm = F.col("prediction") == calm
+    is_one_regime = bool((centres[stressed] - centres[calm])[:2].mean() < min_separation)
+    is_calm = (F.col("prediction") == calm) | F.lit(is_one_regime)
     return model.transform(_standardized(bars, folder)).select(
         "symbol",
         bar_start(),
