@@ -6,23 +6,38 @@ import datetime as dt
 import json
 import math
 from collections.abc import Sequence
+from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickloom.session import run_together
+from tickloom.session import limit_listing_tasks, run_together
 from tickloom.settings import RESULT_TOPICS
 from tickloom.sinks.append import append_once
 from tickloom.sources.landing import LandingZone, landed_name
-from tickloom.storage import unique_name
+from tickloom.storage import SharedPath, map_calls, unique_name
 
 FILE_BYTES = 128 * 2**20
 
+# In each compacted folder: the names of the landed files whose lines it holds.
+_SOURCES = "_sources.json"
+
 
 class CompactionError(RuntimeError):
     """The compacted files do not hold the lines of the originals."""
 
 
+@dataclass(frozen=True)
+class _Merge:
+    """What goes into one new folder: the published one, if any, and the files landed since."""
+
+    topic: str
+    day: dt.date
+    inputs: list[SharedPath]
+    sources: list[str]
+
+
 def compact(
     spark: SparkSession,
     landing_root: str,
@@ -34,18 +49,29 @@ def compact(
 
     The copy is written as a new generation and checked. Only then does one manifest switch the
     readers of ``compacted_root`` over, so a stop at any point changes nothing for them. Compacting
-    a date again takes in what has been landed since. The originals are not touched.
+    a date again adds the files landed since to its published copy, so the originals may be reclaimed
+    once they are compacted. This job does not touch them.
     """
     source, target = LandingZone(spark, landing_root), LandingZone(spark, compacted_root)
-    if source.root.absolute() == target.root.absolute():
-        raise ValueError("the compacted copy needs a root of its own")
+    if source.root.absolute() == target.root.absolute() or source.manifest.latest() is not None:
+        raise ValueError("compaction reads an original landing zone, and needs a root of its own for the copy")
+    # Read through a document of its own, which refuses to publish if another job has done so meanwhile.
+    manifest = LandingZone(spark, compacted_root).manifest
+    published = manifest.latest() or {}
+    merges = [merge for topic in RESULT_TOPICS for merge in _merges(source, target, topic, dates)]
+    if not merges:
+        return target
+    limit_listing_tasks(spark)
     generation = LandingZone(spark, str(target.root / f"generation-{unique_name()}"))
-    lines = source.read_all(dates)
+    scans = (
+        source.read_paths(topic, (path for merge in merges if merge.topic == topic for path in merge.inputs))
+        for topic in RESULT_TOPICS
+    )
+    lines = reduce(DataFrame.union, scans)
 
     files_wanted = {
-        f"{topic}/{day}": max(1, math.ceil(folder.size() / file_bytes))
-        for topic in RESULT_TOPICS
-        for day, folder in source.folders(topic, dates).items()
+        f"{merge.topic}/{merge.day}": max(1, math.ceil(sum(map_calls(SharedPath.size, merge.inputs)) / file_bytes))
+        for merge in merges
     }
     files_of = F.from_json(F.lit(json.dumps(files_wanted)), "map<string,bigint>")
     file_count = F.try_element_at(files_of, F.concat_ws("/", "topic", "landing_date"))
@@ -64,13 +90,25 @@ def compact(
     if before != after:
         raise CompactionError(f"folders differ after compaction: {sorted(before ^ after)}")
 
-    published = target.manifest.latest() or {}
+    sources = {(merge.topic, merge.day): merge.sources for merge in merges}
     for topic, day, _, _ in after:
+        (generation.root / topic / f"date={day}" / _SOURCES).create_text(json.dumps(sources[topic, day]))
         published.setdefault(topic, {})[str(day)] = generation.root.name
-    target.manifest.publish(published)
+    manifest.publish(published)
     return target
 
 
+def _merges(source: LandingZone, target: LandingZone, topic: str, dates: Sequence[dt.date] | None) -> list[_Merge]:
+    """A merge for each date of the topic that has files not yet compacted."""
+    compacted, merges = target.folders(topic, dates), []
+    for day, folder in source.folders(topic, dates).items():
+        earlier = [compacted[day]] if day in compacted else []
+        taken = {name for copy in earlier for name in json.loads((copy / _SOURCES).read_text())}
+        if fresh := [file for file in folder.children() if file.name not in taken]:
+            merges.append(_Merge(topic, day, earlier + fresh, sorted(taken | {file.name for file in fresh})))
+    return merges
+
+
 def _fingerprints(lines: DataFrame) -> set[tuple]:
     """Per folder, the number of lines and a checksum that ignores their order."""
     checksum = F.sum(F.xxhash64("payload").cast("decimal(38,0)"))

@@ -57,9 +57,13 @@ class LandingZone:
 
     def read(self, topic: str, dates: Iterable[dt.date] | None = None) -> DataFrame:
         """The topic's lines. A missing folder is empty; any other trouble fails the job."""
+        return self.read_paths(topic, self.folders(topic, dates).values())
+
+    def read_paths(self, topic: str, paths: Iterable[SharedPath]) -> DataFrame:
+        """The lines in these date folders of the topic, or in these files of such folders."""
         by_parent = defaultdict(list)
-        for folder in self.folders(topic, dates).values():
-            by_parent[str(folder.parent)].append(str(folder))
+        for path in map(str, paths):
+            by_parent[path.rpartition("/date=")[0]].append(path)
         source_block = F.struct("_metadata.file_name", "_metadata.file_block_start")
         scans = (
             self.spark.read.schema("value string, date date")
@@ -76,6 +80,8 @@ class LandingZone:
 
     def stream(self, topic: str, bytes_per_batch: int | None = None) -> DataFrame:
         """The topic's lines as a stream of newly landed files."""
+        if self.manifest.latest() is not None:
+            raise ValueError(f"{self.root} is a compacted copy, whose new files repeat old lines; stream the original")
         folder = self.root / topic
         folder.make_folder()
         reader = self.spark.readStream.options(**ALL_NEW_FILES)
