@@ -62,3 +62,8 @@ def test_no_filter_repeats_the_json_parse(spark, small_dir):
 def test_one_symbols_ticks_are_read_from_its_partitions_alone(spark, small_dir):
     details = plan_of(sql_symbol_ticks(spark, small_dir, "QVEXO"), "formatted")
     assert re.search(r"PartitionFilters: .*symbol#\d+ = QVEXO", details)
+
+
+@pytest.mark.parametrize("name", ["candle_rollups", "latest_prices", "top_movers", "daily_returns"])
+def test_first_and_last_prices_are_found_without_sorting_the_ticks(spark, small_dir, name):
+    assert "SortAggregate" not in plan_of(QUERIES[name](spark, small_dir))

@@ -1,5 +1,6 @@
 """Shared storage, and the sinks that make a repeated batch harmless."""
 
+import shutil
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -10,9 +11,10 @@ from tests.comparing import assert_same_rows
 from tests.harness import Crashes, InjectedCrash
 from tests.samples import at, frame
 from tickloom.sinks.append import TimedLog, append_once
+from tickloom.sinks.folding import FOLD_AT_PIECES, FoldingTable
 from tickloom.sinks.snapshot import SnapshotTable
 from tickloom.sinks.versions import VersionedDocument
-from tickloom.storage import SHARED_FOLDER_SETTING, materialize, scratch_folder, shared_folder
+from tickloom.storage import SHARED_FOLDER_SETTING, SharedPath, materialize, scratch_folder, shared_folder
 
 SCHEMA = "key string, amount bigint"
 
@@ -67,6 +69,36 @@ def test_a_delivery_that_dies_midway_is_completed_once(spark, folder, monkeypatc
     assert_same_rows(spark.read.parquet(str(folder)).select(rows.columns), rows.union(rows))
 
 
+def test_a_folder_that_was_only_half_moved_is_completed(spark, folder, monkeypatch):
+    rows = spark.range(0, 12, 1, 3).select("id", F.lit("a").alias("key"))
+    writer, move = rows.write.format("parquet").partitionBy("key"), SharedPath.move_to
+
+    def copy_one_file_and_die(source, target):
+        """What an object store leaves when it is stopped while it moves a folder."""
+        if not source.is_folder():
+            return move(source, target)
+        Path(str(target)).mkdir()
+        shutil.copy(str(source.children()[0]), str(target))
+        raise InjectedCrash
+
+    with monkeypatch.context() as patch, pytest.raises(InjectedCrash):
+        patch.setattr(SharedPath, "move_to", copy_one_file_and_die)
+        append_once(writer, folder, "only")
+    append_once(writer, folder, "only")
+    assert_same_rows(spark.read.parquet(str(folder)), rows)
+
+
+def test_small_changes_are_folded_together_but_not_into_a_large_piece(spark, folder):
+    table = FoldingTable(folder, SCHEMA, F.lit("one"), add_up)
+    table.add(0, spark.range(50_000).select(F.col("id").alias("key"), F.lit(1).alias("amount")))
+    large = table.parts()["one"]
+    for batch_id in (*range(1, FOLD_AT_PIECES + 2), 3):
+        table.add(batch_id, frame(spark, SCHEMA, [("7", 1)]))
+
+    assert len(table.parts()["one"]) == 2 and table.parts()["one"].items() > large.items()
+    assert_same_rows(table.current().where("amount > 1"), [("7", FOLD_AT_PIECES + 2)])
+
+
 def test_a_snapshot_rewrites_only_touched_parts_and_ignores_a_repeated_batch(spark, folder):
     table = SnapshotTable(folder, SCHEMA, F.col("key"))
     table.merge(0, frame(spark, SCHEMA, [("a", 1), ("b", 2)]), add_up)

@@ -14,7 +14,7 @@ from tickloom.plans.streams import stream_vwap_10s
 from tickloom.settings import ALERT_TOPIC, ENRICHED_TOPIC, VWAP_TOPIC, Thresholds
 from tickloom.sinks.quarantine import read_quarantine
 from tickloom.sources.landing import QUARANTINE, LandingZone
-from tickloom.sources.replay import MIN_BATCHES_SETTING
+from tickloom.sources.replay import BATCHES_SETTING
 from tickloom.sources.tables import PRICE_STATE, PROCESSED_MESSAGES, RAW_TICKS, TICK_MESSAGES
 from tickloom.sources.topics import open_topic
 from tickloom.streaming import alert_context, boards, landing, sessions, vwap
@@ -73,6 +73,7 @@ def test_the_processor_fans_out_and_remembers_across_batches(spark, job, folder)
         **{"vwap": 100.75, "high": 101, "low": 100, "total_volume": 400, "tick_count": 2},
         "record_type": "10s_vwap",
         "timestamp": at(5).isoformat(),
+        "window_revision": 2,
     }
     shared = {"symbol": "AAA", "timestamp": at(4).isoformat(), "severity": "MEDIUM"}
     on_price = {"threshold": 1, "prev_price": 100, "curr_price": 101, "pct_change": 1}
@@ -101,15 +102,16 @@ def test_a_window_is_emitted_once_when_the_watermark_passes_it(spark, job, root)
     assert closed() == []
     send(tick(2), tick(15, symbol="BBB"))
     assert closed() == [("AAA", at(0), 2)]
-    late = send(tick(3))
+    send(tick(3), tick(4), tick(16))
     assert closed() == [("AAA", at(0), 2)]
-    assert vwap.late_windows_dropped([late]) == 1
-    assert late.lastProgress.stateOperators[0].numRowsTotal == 1
+    assert sorted(rows_of(vwap.read_late_counts(spark, root))) == [(0, 0), (1, 0), (2, 2)]
+    assert vwap.late_ticks_dropped(spark, root) == 2
+    assert rows_of(spark.read.parquet(f"{root}/open/batch2-*"), "window_start") == [(at(10),)] * 2
 
 
 @pytest.mark.parametrize("batches", ["1", "4"])
 def test_closed_windows_lack_only_late_ticks(spark, awkward_dir, batches):
-    with settings(spark, {MIN_BATCHES_SETTING: batches}):
+    with settings(spark, {BATCHES_SETTING: batches}):
         rows = rows_of(stream_vwap_10s(spark, awkward_dir))
     emitted = {row[:2]: row for row in rows}
     assert len(emitted) == len(rows)

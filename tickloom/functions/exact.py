@@ -11,6 +11,9 @@ PRICE_PLACES = 4
 PERCENT = 100
 BASIS_POINTS = 10_000
 
+# Holds any valid price, to 18 places.
+EXACT_PRICE_TYPE = "decimal(32,18)"
+
 # No two decimals of up to this many digits are the same double.
 DOUBLE_DIGITS = 15
 
@@ -59,6 +62,26 @@ def rounded_ratio(
     return F.signum(quotient) * rounded / 10**places + 0.0
 
 
+def split_product(price: Column, volume: Column) -> tuple[Column, Column]:
+    """``price * volume`` as two exact terms: from the price's first four places, and from the rest.
+
+    For a price of ``EXACT_PRICE_TYPE`` the whole product has more digits than a decimal holds.
+    """
+    coarse, shares = F.floor(price, F.lit(PRICE_PLACES)), volume.cast("decimal(19,0)")
+    return coarse * shares, (price - coarse).cast("decimal(18,18)") * shares
+
+
+def joined_for_rounding(coarse: Column, fine: Column) -> Column:
+    """Sums of both terms as one decimal that, divided by a whole number, rounds like their total.
+
+    Such a quotient is a half at four places only if the total has at most five. Of all further
+    places it matters just whether any is set, and a sixth place stands for that.
+    """
+    kept = F.floor(fine, F.lit(PRICE_PLACES + 1))
+    beyond = F.when(fine > kept, F.lit(Decimal(1).scaleb(-PRICE_PLACES - 2))).otherwise(0)
+    return coarse + F.zeroifnull(kept) + beyond
+
+
 def percent_change(old: Column, new: Column) -> Column:
     """The signed change in percent of ``old``, rounded to four places; null if ``old`` is 0."""
     return rounded_ratio(new - old, old, per=PERCENT)

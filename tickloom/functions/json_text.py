@@ -26,11 +26,10 @@ def is_json_object(text: Column) -> Column:
     Spark's reader ignores whatever follows the first value. To notice that, the text is read as
     the first of two array elements. The second holds its hash, and must be found in that place.
     """
-    seal = F.xxhash64(text)
-    sealed = F.concat(F.lit("["), text, F.lit(',{"_end_seal":'), seal.cast("string"), F.lit("}]"))
-    elements = F.from_json(sealed, "array<struct<_end_seal bigint>>", STANDARD_JSON)
-    expected = (F.struct(value.alias("_end_seal")) for value in (F.lit(None).cast("bigint"), seal))
-    return elements.eqNullSafe(F.array(*expected))
+    seal = F.xxhash64(text).cast("string")
+    sealed = F.concat(F.lit("["), text, F.lit(',{"_end_seal":"'), seal, F.lit('"}]'))
+    after_first = F.slice(F.from_json(sealed, "array<struct<_end_seal string>>", STANDARD_JSON), 2, 2)
+    return after_first.eqNullSafe(F.array(F.struct(seal.alias("_end_seal")))) & text.rlike(r"\A\s*+\{")
 
 
 def ends_at_first_brace(text: Column) -> Column:

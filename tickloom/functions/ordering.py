@@ -22,7 +22,12 @@ def sort_key(*numbers: Column) -> Column:
     return numbers[0] if len(numbers) == 1 else F.struct(*numbers)
 
 
+def position(order: Sequence[str]) -> Column:
+    """The :func:`sort_key` of the columns ``(instant, id)``."""
+    instant, tie_breaker = order
+    return sort_key(F.unix_micros(instant), F.col(tie_breaker))
+
+
 def last_by(value: Column | str, order: Sequence[str]) -> Column:
     """The value in the group's last row by the columns ``(instant, id)``."""
-    instant, tie_breaker = order
-    return F.max_by(value, sort_key(F.unix_micros(instant), F.col(tie_breaker)))
+    return F.max_by(value, position(order))

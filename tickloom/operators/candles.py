@@ -2,6 +2,7 @@
 
 Ticks are first reduced to *totals*: exact sums and extremes that can be added up again. Coarser
 candles, sliding windows and streaming corrections all merge totals; only the last step divides.
+Where prices have more than four places, ``fine_turnover`` holds what those further places add.
 """
 
 from __future__ import annotations
@@ -9,20 +10,32 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickloom.functions.clock import format_iso, plus_seconds, window_start
-from tickloom.functions.exact import as_doubles, round_as_written, rounded_ratio
+from tickloom.functions.exact import (
+    EXACT_PRICE_TYPE,
+    PRICE_PLACES,
+    as_doubles,
+    as_written,
+    joined_for_rounding,
+    round_as_written,
+    rounded_ratio,
+    split_product,
+)
+from tickloom.functions.ordering import position
 from tickloom.operators.ticks import as_messages, sparse_json
 from tickloom.operators.timeline import Timeline, nearest, total
-from tickloom.settings import ARRIVAL_ORDER, EVENT_ORDER, WINDOW_SECONDS
+from tickloom.settings import ARRIVAL_ORDER, EVENT_ORDER, REVISION_FIELD, WINDOW_SECONDS
 
 
-def tick_totals() -> list[Column]:
+def tick_totals(fine_prices: bool = False) -> list[Column]:
     """Aggregates that reduce ticks to totals."""
+    price, volume = F.col("price"), F.col("volume")
+    terms = split_product(price, volume) if fine_prices else [price * volume]
     return [
-        F.sum(F.col("price") * F.col("volume")).alias("turnover"),
+        *(F.sum(term).alias(name) for name, term in zip(("turnover", "fine_turnover"), terms)),
         F.max("price").alias("high"),
         F.min("price").alias("low"),
         F.sum(F.col("volume").cast("bigint")).alias("total_volume"),
@@ -42,13 +55,30 @@ def merged_totals() -> list[Column]:
 
 
 def tick_ends() -> list[Column]:
-    """Aggregates for a group's ``first_tick`` and ``last_tick``: their position and price."""
-    tick = F.struct(*EVENT_ORDER, "price")
-    return [F.min(tick).alias("first_tick"), F.max(tick).alias("last_tick")]
+    """Aggregates for a group's ``first_price`` and ``last_price``, and the positions of those ticks."""
+    return _ends(position(EVENT_ORDER), "price", position(EVENT_ORDER), "price")
 
 
 def merged_ends() -> list[Column]:
-    return [F.min("first_tick").alias("first_tick"), F.max("last_tick").alias("last_tick")]
+    return _ends(F.col("first_position"), "first_price", F.col("last_position"), "last_price")
+
+
+def _ends(first: Column, first_price: str, last: Column, last_price: str) -> list[Column]:
+    """All four are of fixed width, so they are aggregated in a hash table and no tick is sorted."""
+    return [
+        F.min(first).alias("first_position"),
+        F.min_by(first_price, first).alias("first_price"),
+        F.max(last).alias("last_position"),
+        F.max_by(last_price, last).alias("last_price"),
+    ]
+
+
+def with_whole_turnover(totals: DataFrame) -> DataFrame:
+    """Totals that are ready for :func:`vwap`, and no longer for adding up."""
+    if "fine_turnover" not in totals.columns:
+        return totals
+    whole = joined_for_rounding(F.col("turnover"), F.col("fine_turnover"))
+    return totals.withColumn("turnover", whole).drop("fine_turnover")
 
 
 def vwap() -> Column:
@@ -64,12 +94,14 @@ def vwap_measures() -> list[Column | str]:
 def window_totals(ticks: DataFrame, seconds: int = WINDOW_SECONDS, *more: Column) -> DataFrame:
     """Totals, and any ``more`` aggregates, per symbol and epoch-aligned window of event time."""
     start = window_start("event_ts", seconds).alias("window_start")
-    return ticks.groupBy("symbol", start).agg(*tick_totals(), *more)
+    fine_prices = ticks.schema["price"].dataType.scale > PRICE_PLACES
+    return ticks.groupBy("symbol", start).agg(*tick_totals(fine_prices), *more)
 
 
 def merge_windows(totals: DataFrame, *more: Column) -> DataFrame:
     """Add up the totals that belong to one symbol and window."""
-    return totals.groupBy("symbol", "window_start").agg(*merged_totals(), *more)
+    fine = [F.sum(name).alias(name) for name in totals.columns if name == "fine_turnover"]
+    return totals.groupBy("symbol", "window_start").agg(*merged_totals(), *fine, *more)
 
 
 def in_sliding_windows(steps: DataFrame, seconds: int, slide_seconds: int) -> DataFrame:
@@ -87,7 +119,7 @@ def in_sliding_windows(steps: DataFrame, seconds: int, slide_seconds: int) -> Da
 def vwap_records(totals: DataFrame, seconds: int = WINDOW_SECONDS) -> DataFrame:
     """Window totals as finished VWAP rows."""
     end = plus_seconds("window_start", seconds).alias("window_end")
-    return totals.select("symbol", "window_start", end, *vwap_measures())
+    return with_whole_turnover(totals).select("symbol", "window_start", end, *vwap_measures())
 
 
 def vwap_windows(ticks: DataFrame, seconds: int = WINDOW_SECONDS) -> DataFrame:
@@ -99,7 +131,7 @@ def vwap_messages(totals: DataFrame, seconds: int = WINDOW_SECONDS) -> DataFrame
     """Window totals, with the greatest ``event_ts`` and ``received_at`` of their ticks, as JSON.
 
     A record is stamped with the time of its newest tick, not with the clock. It is then dated like
-    its window, even when old ticks are replayed.
+    its window, even when old ticks are replayed. Its revision is its number of ticks, which only grows.
     """
     fields = F.struct(
         "symbol",
@@ -108,9 +140,20 @@ def vwap_messages(totals: DataFrame, seconds: int = WINDOW_SECONDS) -> DataFrame
         *vwap_measures(),
         F.lit(f"{seconds}s_vwap").alias("record_type"),
         format_iso("event_ts").alias("timestamp"),
+        F.col("tick_count").alias(REVISION_FIELD),
     )
     rounded = totals.withColumns({name: round_as_written(F.col(name)) for name in ("high", "low")})
-    return as_messages(rounded, F.lit(None), sparse_json(fields))
+    return as_messages(with_whole_turnover(rounded), F.lit(None), sparse_json(fields))
+
+
+def without_old_revisions(records: DataFrame) -> DataFrame:
+    """VWAP records that add up: all fragments, but of a window's revisions only the newest."""
+    if REVISION_FIELD not in records.columns:
+        return records
+    is_fragment = F.col(REVISION_FIELD).isNull()
+    age = F.row_number().over(Window.partitionBy("symbol", "window_start").orderBy(F.desc(REVISION_FIELD)))
+    newest = records.where(~is_fragment).withColumn("_age", age).where(F.col("_age") == 1).drop("_age")
+    return records.where(is_fragment).union(newest)
 
 
 def ohlc_candles(ticks: DataFrame, widths: Sequence[int]) -> DataFrame:
@@ -139,10 +182,10 @@ def ohlc_candles(ticks: DataFrame, widths: Sequence[int]) -> DataFrame:
 def ohlc_prices() -> list[Column]:
     """Of totals with ends: open, high, low and close."""
     sources = {
-        "open_price": "first_tick.price",
+        "open_price": "first_price",
         "high_price": "high",
         "low_price": "low",
-        "close_price": "last_tick.price",
+        "close_price": "last_price",
     }
     return [F.col(source).cast("double").alias(name) for name, source in sources.items()]
 
@@ -170,6 +213,7 @@ def merge_fragments(records: DataFrame) -> DataFrame:
     """One candle per symbol and window from published VWAP records, weighted by their volume.
 
     Records without a window start, a VWAP, or a volume and count of at least 0 are left out.
+    Figures from 1e14 up are no prices and fit no decimal, so their share is added as a double.
     """
     is_complete = (
         F.col("window_start").isNotNull()
@@ -177,34 +221,26 @@ def merge_fragments(records: DataFrame) -> DataFrame:
         & (F.col("total_volume") >= 0)
         & (F.col("tick_count") >= 0)
     )
-    volume = F.col("total_volume")
-    turnover = F.col("vwap").try_cast("decimal(23,10)") * volume.try_cast("decimal(14,0)")
-    # Figures that no decimal can hold are merged in doubles.
-    is_exact = (F.col("exact_count") == F.col("fragment_count")) & F.col("turnover").isNotNull()
-    rough_vwap = F.zeroifnull(F.round(F.try_divide("rough_turnover", volume), 4))
-    return (
-        records.where(is_complete)
+    price, volume = F.col("price"), F.col("total_volume")
+    coarse, fine = split_product(price, volume)
+    totals = (
+        without_old_revisions(records.where(is_complete))
+        .withColumn("price", as_written(F.col("vwap"), EXACT_PRICE_TYPE))
         .groupBy("symbol", "window_start")
         .agg(
             F.count("*").alias("fragment_count"),
-            F.count(turnover).alias("exact_count"),
-            F.try_sum(turnover).alias("turnover"),
-            F.sum(F.col("vwap") * volume).alias("rough_turnover"),
+            F.sum(coarse).alias("turnover"),
+            F.sum(fine).alias("fine_turnover"),
+            F.sum(F.when(price.isNull(), F.col("vwap") * volume)).alias("outsize_turnover"),
             F.max("high").alias("high"),
             F.min("low").alias("low"),
             F.sum(volume).alias("total_volume"),
             F.sum("tick_count").alias("tick_count"),
         )
-        .select(
-            "symbol",
-            "window_start",
-            "fragment_count",
-            F.when(is_exact, vwap()).otherwise(rough_vwap).alias("vwap"),
-            "high",
-            "low",
-            "total_volume",
-            "tick_count",
-        )
+    )
+    mean = round_as_written(vwap() + F.zeroifnull(F.try_divide("outsize_turnover", volume))).alias("vwap")
+    return with_whole_turnover(totals).select(
+        "symbol", "window_start", "fragment_count", mean, "high", "low", "total_volume", "tick_count"
     )
 
 
@@ -221,7 +257,7 @@ def reconcile(
         F.lit(1).alias("seen_ticks"),
         F.col("volume").alias("seen_volume"),
     )
-    stated = published.where(F.col("window_start").isNotNull()).select(
+    stated = without_old_revisions(published.where(F.col("window_start").isNotNull())).select(
         "symbol",
         "window_start",
         F.lit(1).alias("statements"),

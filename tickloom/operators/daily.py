@@ -28,13 +28,13 @@ def day_totals(ticks: DataFrame) -> DataFrame:
 
 def session_return() -> Column:
     """Of day totals: the percent change from open to close; null if the open is 0."""
-    return percent_change(F.col("first_tick.price"), F.col("last_tick.price"))
+    return percent_change(F.col("first_price"), F.col("last_price"))
 
 
 def returns_between_days(ticks: DataFrame, days: int = 5) -> DataFrame:
     """Each day against the symbol's earlier trading days. The windows see one row per day."""
     history = Window.partitionBy("symbol").orderBy("trade_date")
-    close, before = F.col("last_tick.price"), F.col("prev_close")
+    close, before = F.col("last_price"), F.col("prev_close")
     volume = F.col("total_volume")
     usual_volume = F.avg(volume).over(history.rowsBetween(-days, -1))
     mean_close = F.avg(close.cast("double")).over(history.rowsBetween(1 - days, 0))
@@ -47,7 +47,7 @@ def returns_between_days(ticks: DataFrame, days: int = 5) -> DataFrame:
             close.cast("double").alias("close_price"),
             volume,
             before.cast("double"),
-            percent_change(before, F.col("first_tick.price")).alias("gap_pct"),
+            percent_change(before, F.col("first_price")).alias("gap_pct"),
             percent_change(before, close).alias("return_pct"),
             mean_close.alias(f"avg_close_{days}d"),
             ratio(volume, usual_volume).alias("relative_volume"),

@@ -7,18 +7,13 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.functions.exact import as_written
+from tickloom.functions.exact import EXACT_PRICE_TYPE, as_written
 from tickloom.operators.json_records import accepted, parse_payloads, reject_reason
 from tickloom.sources.schemas import RAW_TICK_FIELDS, REQUIRED_FIELDS, TOPIC_FIELDS
 from tickloom.sources.tables import RAW_TICKS
 
 # Prices and volumes of raw ticks lie in [0, QUANTITY_LIMIT).
-QUANTITY_LIMIT = 1e14
-
-# Decimals that hold such values, and the decimal places that Spark gives their product.
-EXACT_PRICE_TYPE = "decimal(32,18)"
-EXACT_VOLUME_TYPE = "decimal(14,0)"
-EXACT_TURNOVER_PLACES = 9
+QUANTITY_LIMIT = 10**14
 
 
 def decode_ticks(messages: DataFrame) -> DataFrame:
@@ -35,7 +30,6 @@ def decode_ticks(messages: DataFrame) -> DataFrame:
     return (
         parse_payloads(messages, RAW_TICK_FIELDS)
         .withColumn("reject_reason", reject_reason(requirements))
-        .withColumn("volume", F.col("volume").try_cast("bigint"))
         .withColumnRenamed("timestamp", "event_ts")
     )
 
@@ -51,14 +45,14 @@ def as_exact_ticks(decoded: DataFrame) -> DataFrame:
         "event_ts",
         "received_at",
         as_written(F.col("price"), EXACT_PRICE_TYPE).alias("price"),
-        F.col("volume").try_cast(EXACT_VOLUME_TYPE).alias("volume"),
+        "volume",
     )
 
 
 def typed_ticks(messages: DataFrame) -> DataFrame:
-    """The valid raw messages in the shape of the stored ticks, whose prices have four places."""
-    prices = {name: as_written(F.col(name), "decimal(18,4)") for name in ("price", "bid", "ask", "spread")}
-    ticks = accepted(decode_ticks(messages)).withColumns({"tick_id": F.col("message_id"), **prices})
+    """The valid raw messages with the columns of the stored ticks, and all digits that were sent."""
+    price = as_written(F.col("price"), EXACT_PRICE_TYPE)
+    ticks = accepted(decode_ticks(messages)).withColumns({"tick_id": F.col("message_id"), "price": price})
     return ticks.select(RAW_TICKS.columns())
 
 

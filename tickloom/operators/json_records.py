@@ -20,11 +20,14 @@ _DECIMAL_NOTATION = r"\A[+-]?(\d++\.?\d*+|\.\d++)([eE][+-]?\d++)?\z"
 
 @dataclass(frozen=True)
 class FieldType:
-    """The Spark type that a field is parsed as, and how its value is then taken from that."""
+    """The Spark type that a field is parsed as, and how its value is then taken from that.
+
+    With ``from_text``, a value of another type is not lost, but read from its text.
+    """
 
     parsed_as: str
     convert: Callable[[Column], Column]
-    may_be_quoted: bool = False
+    from_text: Callable[[Column], Column] | None = None
 
 
 def _finite(number: Column) -> Column:
@@ -39,11 +42,19 @@ def _number_in_text(text: Column) -> Column:
     return F.when(text.rlike(_DECIMAL_NOTATION), _finite(text.try_cast("double")))
 
 
+def _floor_in_text(text: Column) -> Column:
+    """Going by the digits: as a double, 2.99999999999999999 would be 3."""
+    number = _number_in_text(text)
+    digits = F.regexp_replace(text, r"\.\d*+\z", ".0").try_cast("decimal(38,20)")
+    return F.when(number < 0, F.floor(number)).when(number >= 0, F.floor(digits).try_cast("bigint"))
+
+
 TEXT = FieldType("variant", _only_string)
 INSTANT = FieldType("string", parse_iso)
 INTEGER = FieldType("bigint", lambda value: value)
 NUMBER = FieldType("double", _finite)
-NUMBER_MAYBE_QUOTED = FieldType("double", _finite, may_be_quoted=True)
+NUMBER_MAYBE_QUOTED = FieldType("double", _finite, _number_in_text)
+FLOORED_MAYBE_QUOTED = FieldType("bigint", lambda value: value, _floor_in_text)
 
 RecordSchema = Mapping[str, FieldType]
 
@@ -59,13 +70,13 @@ def parse_payloads(rows: DataFrame, schema: RecordSchema) -> DataFrame:
     """
     payload, record, texts = F.col("payload"), F.col("_record"), F.col("_texts")
     members = {name: kind.parsed_as for name, kind in schema.items()}
-    quotable = {name: "string" for name, kind in schema.items() if kind.may_be_quoted}
+    quotable = {name: "variant" for name, kind in schema.items() if kind.from_text}
     is_usual = record.isNotNull() & record[_TROUBLE].isNull() & ends_at_first_brace(payload)
 
     def value(name: str) -> Column:
         typed = schema[name].convert(record[name])
         if name in quotable:
-            return F.when(texts.isNull(), typed).otherwise(_number_in_text(texts[name]))
+            return F.when(texts.isNull(), typed).otherwise(schema[name].from_text(texts[name].try_cast("string")))
         return typed
 
     parsed = rows.withColumn("_record", _parse(payload, members)).withColumns(

@@ -5,29 +5,24 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tickloom.functions.ordering import last_by, position
 from tickloom.settings import EVENT_ORDER
 
-SNAPSHOT_SCHEMA = "symbol string, last_price decimal(18,4), updated_at timestamp, last_tick_id bigint"
+
+def snapshot_schema(price_type: str = "decimal(18,4)") -> str:
+    return f"symbol string, last_price {price_type}, updated_at timestamp, last_tick_id bigint"
 
 
 def latest_prices(ticks: DataFrame) -> DataFrame:
     """Each symbol's last trade, and its last quote that had both sides."""
     has_quote = F.col("bid").isNotNull() & F.col("ask").isNotNull()
-    return (
-        ticks.groupBy("symbol")
-        .agg(
-            F.max(F.struct(*EVENT_ORDER, "price")).alias("trade"),
-            F.max(F.when(has_quote, F.struct(*EVENT_ORDER, "bid", "ask"))).alias("quote"),
-        )
-        .select(
-            "symbol",
-            F.col("trade.tick_id").alias("last_tick_id"),
-            F.col("trade.event_ts").alias("last_ts"),
-            F.col("trade.price").cast("double").alias("last_price"),
-            F.col("quote.bid").cast("double").alias("last_bid"),
-            F.col("quote.ask").cast("double").alias("last_ask"),
-            F.col("quote.event_ts").alias("quote_ts"),
-        )
+    quote_position = F.when(has_quote, position(EVENT_ORDER))
+    return ticks.groupBy("symbol").agg(
+        last_by("tick_id", EVENT_ORDER).alias("last_tick_id"),
+        F.max("event_ts").alias("last_ts"),
+        last_by("price", EVENT_ORDER).cast("double").alias("last_price"),
+        *(F.max_by(side, quote_position).cast("double").alias(f"last_{side}") for side in ("bid", "ask")),
+        F.max(F.when(has_quote, F.col("event_ts"))).alias("quote_ts"),
     )
 
 

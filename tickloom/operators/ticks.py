@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.functions.clock import format_iso, utc_date
-from tickloom.functions.exact import BASIS_POINTS, DOUBLE_DIGITS, PRICE_PLACES, ratio, rounded_ratio
+from tickloom.functions.exact import BASIS_POINTS, PRICE_PLACES, four_place_units, ratio, rounded_ratio
 from tickloom.functions.json_text import append_members, one_line, replace_members
 
 ENRICHED_RECORD_TYPE = "enriched_tick"
@@ -17,7 +17,7 @@ NUMERIC_FIELDS = ("price", "volume", "bid", "ask", "spread")
 
 _HALF = Decimal("0.5")
 # Stands in for a quote of zeros, which has no order of magnitude.
-_TINY_QUOTE = 1e-200
+_TINY_QUOTE = 5e-324
 
 # Matches every payload that cannot simply be extended, and harmlessly a few more: one with a
 # quoted number, a volume that is no integer, or a field that enrichment sets.
@@ -67,31 +67,50 @@ def quoted_spread_bps() -> Column:
 def enrich(ticks: DataFrame) -> DataFrame:
     """Add ``mid_price``, ``spread_bps`` and ``record_type``. All other columns pass through.
 
-    A missing side of the quote counts as the trade price. Decimals and doubles alike are first
-    scaled to whole numbers of as many digits as a double holds. Rounding then goes by the digits
-    that were sent, at the cost of integer arithmetic.
+    A missing side of the quote counts as the trade price. Both figures are rounded once, from the
+    digits that were sent. The usual quote of four places gets there in integer arithmetic, and any
+    other in decimals.
     """
-    bid, ask = (F.coalesce(side, "price").cast("double") for side in ("bid", "ask"))
-    whole_digits = F.floor(F.log10(F.greatest(F.abs(bid), F.abs(ask), F.lit(_TINY_QUOTE)))) + 1
-    places, bid_units, ask_units = map(F.col, ("_places", "_bid_units", "_ask_units"))
-    scaled = ticks.withColumn("_places", DOUBLE_DIGITS - whole_digits).withColumns(
-        {
-            "_bid_units": F.rint(bid * F.pow(10, places)).cast("bigint"),
-            "_ask_units": F.rint(ask * F.pow(10, places)).cast("bigint"),
-        }
+    bid, ask = (F.coalesce(side, "price") for side in ("bid", "ask"))
+    bid_units, ask_units = F.col("_bid_units"), F.col("_ask_units")
+    scaled = ticks.withColumns(
+        {"_bid_units": four_place_units(bid.cast("double")), "_ask_units": four_place_units(ask.cast("double"))}
     )
-
     twice_mid = bid_units + ask_units
-    mid_units = F.floor(F.abs(twice_mid) / (2 * F.pow(10, places - PRICE_PLACES)) + 0.5)
-    mid = F.signum(twice_mid) * mid_units / 10**PRICE_PLACES + 0.0
-    spread_bps = rounded_ratio((ask_units - bid_units) * 2, twice_mid, per=BASIS_POINTS)
+    is_usual = twice_mid.isNotNull()
+    mid = F.signum(twice_mid) * F.shiftright(F.abs(twice_mid) + 1, 1) / 10**PRICE_PLACES + 0.0
+    spread_bps = F.when(is_usual, _spread_bps(bid_units, ask_units)).otherwise(_spread_bps(*_rescaled(bid, ask)))
     return scaled.withColumns(
         {
-            "mid_price": F.when(places >= PRICE_PLACES, mid).otherwise(bid / 2 + ask / 2),
-            "spread_bps": F.when(twice_mid > 0, spread_bps).otherwise(0.0),
+            "mid_price": F.when(is_usual, mid).otherwise(_decimal_mid(bid, ask)),
+            "spread_bps": spread_bps,
             "record_type": F.lit(ENRICHED_RECORD_TYPE),
         }
-    ).drop("_places", "_bid_units", "_ask_units")
+    ).drop("_bid_units", "_ask_units")
+
+
+def _spread_bps(bid: Column, ask: Column) -> Column:
+    return F.when(bid + ask > 0, rounded_ratio((ask - bid) * 2, bid + ask, per=BASIS_POINTS)).otherwise(0.0)
+
+
+def _decimal_mid(bid: Column, ask: Column) -> Column:
+    """A side of 1e16 or more fits no such decimal, but then a double has no places left to round."""
+    exact = (bid.try_cast("decimal(35,19)") + ask.try_cast("decimal(35,19)")) * _HALF
+    return F.coalesce(F.round(exact, PRICE_PLACES).cast("double"), bid.cast("double") / 2 + ask.cast("double") / 2)
+
+
+def _rescaled(bid: Column, ask: Column) -> list[Column]:
+    """Both sides with their decimal points moved alike, so that the larger has 17 whole digits.
+
+    The exponent is changed in the text, where no digit can be lost. The spread stays as it was.
+    """
+    shift = 16 - F.floor(F.log10(F.greatest(F.abs(bid), F.abs(ask), F.lit(_TINY_QUOTE))))
+
+    def moved(text: Column) -> Column:
+        exponent = F.zeroifnull(F.split_part(text, F.lit("E"), F.lit(2)).try_cast("int")) + shift
+        return F.concat_ws("E", F.substring_index(text, "E", 1), exponent).try_cast("decimal(27,9)")
+
+    return [F.zeroifnull(moved(side.cast("string"))) for side in (bid, ask)]
 
 
 def enrich_messages(decoded: DataFrame) -> DataFrame:

@@ -223,7 +223,9 @@ class Timeline:
 
     def _sample_cuts(self, rows: DataFrame) -> tuple[tuple[int, ...], ...]:
         step = min(SAMPLES_PER_SLICE, self.slice_rows)
-        positions = rows.select(*self._position()).sample(step / self.slice_rows, seed=1)
+        # Drawn by a hash, so that the cuts do not depend on how the rows are partitioned.
+        is_drawn = F.pmod(F.xxhash64(*self._position()), F.lit(self.slice_rows)) < step
+        positions = rows.where(is_drawn).select(*self._position())
         sample = sorted(map(tuple, positions.collect()))
         by_key = itertools.groupby(sample, key=lambda place: place[0])
         cuts = [cut for _, places in by_key for cut in list(places)[step::step]]

@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tickloom.functions.clock import DAY_SECONDS, HOUR_SECONDS, MINUTE_SECONDS
 from tickloom.operators import bars, candles, execution
-from tickloom.plans.inputs import priced_ticks, published, usable_ticks
-from tickloom.settings import ENRICHED_TOPIC, VWAP_TOPIC, WINDOW_SECONDS
+from tickloom.plans.inputs import priced_ticks, published, published_windows, usable_ticks
+from tickloom.settings import ENRICHED_TOPIC, WINDOW_SECONDS
 
 
 def vwap_10s(spark: SparkSession, data_dir: str, seconds: int = WINDOW_SECONDS) -> DataFrame:
@@ -33,14 +33,12 @@ def vwap_arrival_fragments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def vwap_fragment_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Published VWAP fragments put together into one candle per symbol and window."""
-    fields = ("window_start", "vwap", "high", "low", "total_volume", "tick_count")
-    return candles.merge_fragments(published(spark, data_dir, VWAP_TOPIC, *fields))
+    return candles.merge_fragments(published_windows(spark, data_dir, "vwap", "high", "low"))
 
 
 def vwap_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The windows in which the published ticks and VWAP records disagree: messages were lost."""
-    stated = published(spark, data_dir, VWAP_TOPIC, "window_start", "total_volume", "tick_count")
-    return candles.reconcile(published(spark, data_dir, ENRICHED_TOPIC), stated)
+    return candles.reconcile(published(spark, data_dir, ENRICHED_TOPIC), published_windows(spark, data_dir))
 
 
 def running_vwap(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,9 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 from tickloom.operators.decode import distinct_records
 from tickloom.operators.ticks import priced, usable
 from tickloom.session import spread
+from tickloom.settings import REVISION_FIELD, VWAP_TOPIC
 from tickloom.sources.landing import LandingZone
 from tickloom.sources.tables import PROCESSED_MESSAGES, RAW_TICKS
-from tickloom.storage import new_workspace
+from tickloom.storage import materialize, new_workspace
 from tickloom.streaming.landing import land_records
 
 
@@ -26,6 +27,12 @@ def published(spark: SparkSession, data_dir: str, topic: str, *optional: str) ->
     return distinct_records(spread(PROCESSED_MESSAGES.read(spark, data_dir)), topic, optional)
 
 
+def published_windows(spark: SparkSession, data_dir: str, *optional: str) -> DataFrame:
+    """The VWAP records, decoded once and stored: fragments and revisions are each read by themselves."""
+    fields = ("window_start", "total_volume", "tick_count", REVISION_FIELD, *optional)
+    return materialize(published(spark, data_dir, VWAP_TOPIC, *fields), "vwap-records")
+
+
 def landed_zone(spark: SparkSession, data_dir: str) -> LandingZone:
     """A new landing zone that holds the stored records of the result topics, once each."""
     zone = LandingZone(spark, new_workspace(spark, "landing"))

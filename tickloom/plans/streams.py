@@ -10,11 +10,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tickloom.operators.alerts import ALERT_DETAILS
+from tickloom.operators.candles import without_old_revisions
 from tickloom.operators.ticks import ENRICHMENT_FIELDS
 from tickloom.settings import (
     ALERT_TOPIC,
     DEFAULT_THRESHOLDS,
     ENRICHED_TOPIC,
+    REVISION_FIELD,
     VWAP_TOPIC,
     WINDOW_SECONDS,
     Thresholds,
@@ -56,10 +58,8 @@ def stream_tick_processor(
     alerts = _sent(
         topics.alerts, "alert_type string, timestamp string, pct_change double, volume_ratio double"
     )
-    windows = (
-        _sent(topics.vwap, "record_type string, window_start string, vwap double, tick_count bigint")
-        .groupBy("record_type", "symbol", "window_start", "message_id")
-        .agg(F.max_by("vwap", "tick_count").alias("vwap"))
+    windows = without_old_revisions(
+        _sent(topics.vwap, f"record_type string, window_start string, vwap double, {REVISION_FIELD} bigint")
     )
     return (
         records(ticks, "record_type", "timestamp", F.col("mid_price"))
@@ -107,8 +107,8 @@ def stream_alerts(
 def stream_vwap_10s(spark: SparkSession, data_dir: str) -> DataFrame:
     """Emit each VWAP window once, at the watermark. Returns the windows that have closed."""
     folder = new_workspace(spark, "closed-windows")
-    runs = replay(spark, data_dir, RAW_TICKS, partial(vwap.start_closed_windows, folder=folder))
-    log.info("partial windows dropped as late: %d", vwap.late_windows_dropped(runs))
+    replay(spark, data_dir, RAW_TICKS, partial(vwap.start_closed_windows, folder=folder))
+    log.info("ticks dropped as late: %d", vwap.late_ticks_dropped(spark, folder))
     return vwap.read_closed_windows(spark, folder)
 
 

@@ -11,6 +11,10 @@ VWAP_TOPIC = "vwap-ticks"
 ALERT_TOPIC = "alerts"
 RESULT_TOPICS = (ENRICHED_TOPIC, VWAP_TOPIC, ALERT_TOPIC)
 
+# A VWAP record with this field states its whole window so far, and replaces those with a lower
+# number in it. A record without it is a fragment, which adds to the others.
+REVISION_FIELD = "window_revision"
+
 # Alert types.
 PRICE_SPIKE = "PRICE_SPIKE"
 VOLUME_SPIKE = "VOLUME_SPIKE"

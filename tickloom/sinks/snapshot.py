@@ -10,7 +10,7 @@ from pyspark.sql.types import StructType
 
 from tickloom.session import cached, empty_frame
 from tickloom.sinks.versions import VersionedDocument
-from tickloom.storage import OwnFolder, SharedPath
+from tickloom.storage import OwnFolder, SharedPath, map_calls
 
 # The batch number of a load that comes before the stream's first batch.
 INITIAL_LOAD = -1
@@ -21,6 +21,9 @@ GRACE_BATCHES = 60
 _PART = "part"
 _ONLY_PART = "all"
 
+# For each part, the writes that hold a piece of it, with the piece's size in bytes.
+Pieces = dict[str, dict[str, int]]
+
 
 class SnapshotTable:
     """A table of parts, such as dates, of which a batch rewrites only those that it touches.
@@ -52,24 +55,21 @@ class SnapshotTable:
         manifest = self._manifest.latest()
         return manifest is not None and manifest["batch_id"] >= batch_id
 
-    def parts(self) -> dict[str, str]:
-        """The current parts, each with the name of the write that holds it."""
+    def parts(self) -> Pieces:
         return (self._manifest.latest() or {}).get("parts", {})
 
     def read(self, parts: Iterable[str] | None = None) -> DataFrame:
-        """The current rows, of all parts or of the named ones, unaffected by the next batches."""
+        """The stored rows, of all parts or of the named ones, unaffected by the next batches."""
         current = self.parts()
         wanted = current if parts is None else current.keys() & set(parts)
-        folders = [str(self._folder / current[part] / f"{_PART}={part}") for part in sorted(wanted)]
-        spark = self._folder.spark
-        if not folders:
-            return empty_frame(spark, self._schema)
-        return spark.read.schema(self._schema).parquet(*folders)
+        return self._read({part: current[part] for part in wanted}, self._schema)
 
     def read_last_written(self) -> DataFrame:
-        """The parts that the most recent batch wrote."""
+        """The rows that the most recent batch wrote."""
         manifest = self._manifest.latest()
-        return self.read(part for part, write in manifest["parts"].items() if write == manifest["write"])
+        last = manifest["write"]
+        written = {part: {last: writes[last]} for part, writes in manifest["parts"].items() if last in writes}
+        return self._read(written, self._schema)
 
     def parts_touched_by(self, rows: DataFrame) -> set[str]:
         """The stored parts into which any of these rows would fall."""
@@ -93,23 +93,15 @@ class SnapshotTable:
             self.replace(batch_id, combine(changes.unionByName(self.read(touched))), touched)
 
     def replace(self, batch_id: int, rows: DataFrame, old_parts: Collection[str]) -> None:
-        """Put ``rows`` in the place of ``old_parts``, and of any other part that they fall into."""
-        kept = {part: write for part, write in self.parts().items() if part not in old_parts}
-        write = OwnFolder(self._folder, f"batch{batch_id}")
-        labelled = self._conformed(rows).withColumn(_PART, self._part)
-        spread = labelled.hint("rebalance", _PART) if self._is_split else labelled
-        spread.write.partitionBy(_PART).parquet(str(write))
-        parts = kept | dict.fromkeys(write.partitions(_PART), write.name)
-        self._manifest.publish({"batch_id": batch_id, "write": write.name, "parts": parts})
-        self._last_needed_by[write] = batch_id
-        self._remove_stale_writes(batch_id, set(parts.values()))
+        """Put ``rows`` in the place of ``old_parts``, which must name all parts that they fall into."""
+        self._commit(batch_id, rows, {part: writes for part, writes in self.parts().items() if part not in old_parts})
 
     def superseded_folders(self) -> list[str]:
         """Writes of earlier batches that no current part needs. Their space can be reclaimed."""
         manifest = self._manifest.latest()
         if manifest is None:
             return []
-        in_use = {manifest["write"], *manifest["parts"].values()}
+        in_use = {manifest["write"]}.union(*manifest["parts"].values())
         under_way = f"batch{manifest['batch_id'] + 1}-"
         return [
             str(write)
@@ -117,6 +109,26 @@ class SnapshotTable:
             if write.name not in in_use and not write.name.startswith(under_way)
         ]
 
+    def _read(self, pieces: Pieces, schema: str) -> DataFrame:
+        spark = self._folder.spark
+        folders = [str(self._folder / write / f"{_PART}={part}") for part in sorted(pieces) for write in pieces[part]]
+        return spark.read.schema(schema).parquet(*folders) if folders else empty_frame(spark, schema)
+
+    def _commit(self, batch_id: int, rows: DataFrame, kept: Pieces) -> None:
+        """Write ``rows``, and switch to them together with the ``kept`` pieces."""
+        write = OwnFolder(self._folder, f"batch{batch_id}")
+        labelled = self._conformed(rows).withColumn(_PART, self._part)
+        self._arranged(labelled, _PART).write.partitionBy(_PART).parquet(str(write))
+        written, parts = write.partitions(_PART), {part: writes for part, writes in kept.items() if writes}
+        for part, size in zip(written, map_calls(SharedPath.size, written.values())):
+            parts[part] = {**parts.get(part, {}), write.name: size}
+        self._manifest.publish({"batch_id": batch_id, "write": write.name, "parts": parts})
+        self._last_needed_by[write] = batch_id
+        self._remove_stale_writes(batch_id, set().union(*parts.values()))
+
+    def _arranged(self, rows: DataFrame, part_column: str) -> DataFrame:
+        return rows.hint("rebalance", part_column) if self._is_split else rows
+
     def _remove_stale_writes(self, batch_id: int, in_use: Collection[str]) -> None:
         for write, last_needed in list(self._last_needed_by.items()):
             if write.name in in_use:

@@ -1,43 +1,42 @@
-"""Playing a stored table to a stream job, in micro-batches that suit the cluster."""
+"""Playing a stored table to a stream job, in a chosen number of micro-batches."""
 
 from __future__ import annotations
 
-import math
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from tickloom.operators.timeline import Timeline
-from tickloom.session import task_slots
 from tickloom.sources.tables import InputTable
 from tickloom.storage import ALL_NEW_FILES, SharedPath, new_workspace
 from tickloom.streaming.runner import run_to_end
 
-BATCH_BYTES_SETTING = "spark.tickloom.replayBatchBytes"
-MIN_BATCHES_SETTING = "spark.tickloom.replayMinBatches"
-_BYTES_PER_SLOT = 128 * 2**20
+BATCHES_SETTING = "spark.tickloom.replayBatches"
 
 StartJob = Callable[[DataFrame], StreamingQuery]
 
 
 def replay(
-    spark: SparkSession, data_dir: str, table: InputTable, start: StartJob
-) -> list[StreamingQuery]:
-    """Stream the table to a job in arrival order, and return the job's finished runs.
-
-    ``start`` starts the job on a stream so that it stops once it has caught up. A table that fits
-    one batch is streamed where it lies. A larger one is cut by arrival, in one pass and without a
-    shuffle, because a file stream knows no order among files. The pieces are then released one at
-    a time, and the job resumes from its checkpoint for each.
+    spark: SparkSession, data_dir: str, table: InputTable, start: StartJob, batches: int | None = None
+) -> None:
+    """Stream the table to a job in arrival order, in about ``batches`` batches.
+
+    Their number defaults to the session's ``BATCHES_SETTING``, or else 1. Where they are cut follows
+    from that number and the rows alone, never from the size of files or of the cluster.
+
+    ``start`` starts the job on a stream so that it stops once it has caught up. One batch is
+    streamed where it lies. Several are cut by arrival, in one pass and without a shuffle, because a
+    file stream knows no order among files. They are then released one at a time, and the job resumes
+    from its checkpoint for each.
     """
     stored = SharedPath(spark, table.location(data_dir))
-    batch_bytes = int(spark.conf.get(BATCH_BYTES_SETTING, str(task_slots(spark) * _BYTES_PER_SLOT)))
-    batches = max(math.ceil(stored.size() / batch_bytes), int(spark.conf.get(MIN_BATCHES_SETTING, "1")))
+    batches = batches or int(spark.conf.get(BATCHES_SETTING, "1"))
     reader = spark.readStream.schema(table.schema)
     if batches <= 1:
         # A file stream takes a folder or a pattern; the braces make a pattern of a single file.
-        return [run_to_end(start(reader.parquet(f"{stored.parent}/{{{stored.name}}}")))]
+        run_to_end(start(reader.parquet(f"{stored.parent}/{{{stored.name}}}")))
+        return
 
     workspace = SharedPath(spark, new_workspace(spark, f"replay-{table.name}"))
     waiting, released = workspace / "waiting", workspace / "released"
@@ -45,9 +44,7 @@ def replay(
     pieces = Timeline.fit(rows, [], table.arrival_order, slices=batches).locate(rows, "piece")
     pieces.write.partitionBy("piece").parquet(str(waiting))
 
-    runs = []
     for number, piece in sorted(waiting.partitions("piece").items(), key=lambda item: int(item[0])):
         piece.move_to(released / number)
         stream = reader.options(**ALL_NEW_FILES).parquet(str(released))
-        runs.append(run_to_end(start(stream)))
-    return runs
+        run_to_end(start(stream))

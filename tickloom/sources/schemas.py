@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-from tickloom.operators.json_records import INSTANT, INTEGER, NUMBER, NUMBER_MAYBE_QUOTED, TEXT
-from tickloom.settings import ALERT_TOPIC, ENRICHED_TOPIC, VWAP_TOPIC
+from tickloom.operators.json_records import FLOORED_MAYBE_QUOTED, INSTANT, INTEGER, NUMBER, NUMBER_MAYBE_QUOTED, TEXT
+from tickloom.settings import ALERT_TOPIC, ENRICHED_TOPIC, REVISION_FIELD, VWAP_TOPIC
 
 RAW_TICK_FIELDS = {
     "symbol": TEXT,
     "timestamp": INSTANT,
     "price": NUMBER_MAYBE_QUOTED,
-    "volume": NUMBER_MAYBE_QUOTED,
+    "volume": FLOORED_MAYBE_QUOTED,
     "bid": NUMBER_MAYBE_QUOTED,
     "ask": NUMBER_MAYBE_QUOTED,
     "spread": NUMBER_MAYBE_QUOTED,
@@ -42,6 +42,7 @@ VWAP_FIELDS = {
     "total_volume": INTEGER,
     "tick_count": INTEGER,
     "record_type": TEXT,
+    REVISION_FIELD: INTEGER,
 }
 
 ALERT_FIELDS = {

@@ -2,8 +2,8 @@
 
 A stream-stream join would need a watermark, and so would lose late ticks, and it would pair every
 alert with every tick of its span. Here each alert keeps running totals in a stored table. A new
-alert collects the ticks of earlier batches from a log, and every batch adds its ticks to the alerts
-that they belong to.
+alert collects the ticks of earlier batches from a log, and every batch appends what its ticks add
+to the alerts that they belong to.
 """
 
 from __future__ import annotations
@@ -12,17 +12,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tickloom.functions.clock import HOUR_SECONDS, hour_label, plus_seconds
+from tickloom.functions.clock import HOUR_SECONDS, hour_label, plus_seconds, window_number
 from tickloom.operators.decode import valid_records
 from tickloom.operators.trailing import with_trailing_ticks
 from tickloom.session import cached, spread
 from tickloom.settings import ALERT_TOPIC, ENRICHED_TOPIC, WINDOW_SECONDS
 from tickloom.sinks.append import TimedLog
-from tickloom.sinks.snapshot import SnapshotTable
+from tickloom.sinks.folding import FoldingTable
 from tickloom.storage import SharedPath
 from tickloom.streaming.dedup import RecordLedger
 from tickloom.streaming.runner import pin_parameters, start_batches
 
+# Stored alerts are looked up by cells of time of this width, which divides an hour.
+_CELL_SECONDS = 30
 _TICK_SCHEMA = "id bigint, symbol string, event_ts timestamp, price double, volume bigint"
 _CONTEXT_SCHEMA = (
     "id bigint, symbol string, alert_type string, event_ts timestamp, tick_count bigint, "
@@ -46,14 +48,17 @@ def start_alert_context(
     tick_log = TimedLog(root / "ticks", _TICK_SCHEMA, "event_ts")
 
     def update(alerts: DataFrame, ticks: DataFrame, batch_id: int) -> None:
-        span_ends = F.explode(F.array(F.col("event_ts"), plus_seconds("event_ts", seconds)))
-        hours = table.parts_touched_by(alerts.select("event_ts").union(ticks.select(span_ends)))
+        steps = F.lit([*range(0, seconds, _CELL_SECONDS), seconds])
+        reached = ticks.select("event_ts", F.explode(steps).alias("step"))
+        stored = table.current_near(reached.select(plus_seconds("event_ts", F.col("step")).alias("event_ts")))
         earlier_ticks = tick_log.near(alerts, batch_id, seconds)
         if earlier_ticks is not None:
             alerts = _add_ticks(alerts, earlier_ticks, seconds)
         tick_log.append(batch_id, ticks)
-        with cached(alerts.unionByName(table.read(hours))) as concerned:
-            table.replace(batch_id, _add_ticks(concerned, ticks, seconds), hours)
+        marked = alerts.withColumn("is_new", F.lit(True))
+        with cached(marked.unionByName(_without_context(stored), allowMissingColumns=True)) as concerned:
+            totals = _add_ticks(concerned, ticks, seconds)
+            table.add(batch_id, totals.where(F.col("is_new") | (F.col("tick_count") > 0)))
 
     def process(batch: DataFrame, batch_id: int) -> None:
         if table.has_batch(batch_id):
@@ -72,12 +77,22 @@ def start_alert_context(
 
 
 def read_alert_context(spark: SparkSession, folder: str) -> DataFrame:
-    stored = _context_table(SharedPath(spark, folder)).read()
+    stored = _context_table(SharedPath(spark, folder)).current()
     return stored.withColumnsRenamed({"id": "record_id", "event_ts": "alert_ts"})
 
 
-def _context_table(root: SharedPath) -> SnapshotTable:
-    return SnapshotTable(root / "context", _CONTEXT_SCHEMA, hour_label("event_ts"))
+def _context_table(root: SharedPath) -> FoldingTable:
+    cell = window_number("event_ts", _CELL_SECONDS)
+    return FoldingTable(root / "context", _CONTEXT_SCHEMA, hour_label("event_ts"), _add_up, cell)
+
+
+def _add_up(totals: DataFrame) -> DataFrame:
+    return totals.groupBy("id", "symbol", "alert_type", "event_ts").agg(
+        F.sum("tick_count").alias("tick_count"),
+        F.sum("total_volume").alias("total_volume"),
+        F.max("high_price").alias("high_price"),
+        F.min("low_price").alias("low_price"),
+    )
 
 
 def _without_context(alerts: DataFrame) -> DataFrame:

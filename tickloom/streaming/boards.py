@@ -12,20 +12,21 @@ from pyspark.sql.streaming import StreamingQuery
 from tickloom.operators import runs
 from tickloom.operators.candles import merged_ends, merged_totals, ohlc_prices
 from tickloom.operators.daily import DAY_KEY, day_totals, session_return
-from tickloom.operators.prices import SNAPSHOT_SCHEMA, as_snapshot_rows, newest_snapshot_rows
+from tickloom.operators.prices import as_snapshot_rows, newest_snapshot_rows, snapshot_schema
 from tickloom.operators.sectors import with_sector
 from tickloom.operators.ticks import usable
 from tickloom.settings import EVENT_ORDER
+from tickloom.sinks.folding import FoldingTable
 from tickloom.sinks.snapshot import INITIAL_LOAD, SnapshotTable
 from tickloom.storage import SharedPath
-from tickloom.streaming.runner import pin_parameters, start_batches
+from tickloom.streaming.runner import pin_parameters, pinned_parameters, start_batches
 
 LEDGER_BUCKETS = 16
 
-_TICK = "struct<event_ts timestamp, tick_id bigint, price decimal(18,4)>"
 _BOARD_SCHEMA = (
     "trade_date date, symbol string, sector string, turnover decimal(38,4), high decimal(18,4), "
-    f"low decimal(18,4), total_volume bigint, tick_count bigint, first_tick {_TICK}, last_tick {_TICK}"
+    "low decimal(18,4), total_volume bigint, tick_count bigint, first_position decimal(38,0), "
+    "first_price decimal(18,4), last_position decimal(38,0), last_price decimal(18,4)"
 )
 _LEDGER_ATTRIBUTES = {
     "run_state": "string",
@@ -47,6 +48,7 @@ def start_price_upsert(
 ) -> StreamingQuery:
     """Keep each symbol's last price. ``initial`` is a snapshot that only the first start loads."""
     root = SharedPath(ticks.sparkSession, folder)
+    pin_parameters(root, price_type=dict(ticks.dtypes)["price"])
     table = _price_table(root)
     if initial is not None and not table.has_batch(INITIAL_LOAD):
         table.replace(INITIAL_LOAD, initial.withColumn("last_tick_id", F.lit(None)), ())
@@ -92,37 +94,38 @@ def start_run_ledger(
 ) -> StreamingQuery:
     """Keep a row per run from partial writes, attribute by attribute.
 
-    Runs are hashed into ``buckets`` parts, of which a batch rewrites those that it touches.
+    Runs are hashed into ``buckets`` parts. A batch appends a row for each run that it has writes for.
     """
     root = SharedPath(updates.sparkSession, folder)
     pin_parameters(root, buckets=buckets)
     table = _ledger_table(root, buckets)
 
-    def combine(stamped: DataFrame) -> DataFrame:
-        return runs.newest_stamps(stamped, _LEDGER_ATTRIBUTES, F.max("updated_at").alias("updated_at"))
-
     def process(batch: DataFrame, batch_id: int) -> None:
-        table.merge(batch_id, runs.stamp_attributes(batch, _LEDGER_ATTRIBUTES), combine)
+        table.add(batch_id, _newest_attributes(runs.stamp_attributes(batch, _LEDGER_ATTRIBUTES)))
 
     return start_batches(updates.drop("last_prices"), root, process, interval_seconds)
 
 
 def read_run_ledger(spark: SparkSession, folder: str) -> DataFrame:
-    return runs.unstamp(_ledger_table(SharedPath(spark, folder)).read(), _LEDGER_ATTRIBUTES)
+    return runs.unstamp(_ledger_table(SharedPath(spark, folder)).current(), _LEDGER_ATTRIBUTES)
 
 
 def _price_table(root: SharedPath) -> SnapshotTable:
-    return SnapshotTable(root / "prices", SNAPSHOT_SCHEMA)
+    return SnapshotTable(root / "prices", snapshot_schema(**pinned_parameters(root)))
 
 
 def _board_table(root: SharedPath) -> SnapshotTable:
     return SnapshotTable(root / "board", _BOARD_SCHEMA, F.col("trade_date"))
 
 
-def _ledger_table(root: SharedPath, buckets: int = LEDGER_BUCKETS) -> SnapshotTable:
+def _newest_attributes(stamped: DataFrame) -> DataFrame:
+    return runs.newest_stamps(stamped, _LEDGER_ATTRIBUTES, F.max("updated_at").alias("updated_at"))
+
+
+def _ledger_table(root: SharedPath, buckets: int = LEDGER_BUCKETS) -> FoldingTable:
     stamps = ", ".join(
         f"{name} struct<updated_at timestamp, update_id bigint, value {kind}>"
         for name, kind in _LEDGER_ATTRIBUTES.items()
     )
     schema = f"deployment_id bigint, run_id string, {stamps}, updated_at timestamp"
-    return SnapshotTable(root / "ledger", schema, F.pmod(F.xxhash64(*runs.RUN_KEY), F.lit(buckets)))
+    return FoldingTable(root / "ledger", schema, F.pmod(F.xxhash64(*runs.RUN_KEY), F.lit(buckets)), _newest_attributes)

@@ -20,7 +20,7 @@ from tickloom.settings import ARRIVAL_ORDER
 from tickloom.sinks.append import TimedLog
 from tickloom.sources.tables import RAW_TICKS
 from tickloom.storage import SharedPath
-from tickloom.streaming.runner import start_batches
+from tickloom.streaming.runner import pin_parameters, pinned_parameters, start_batches
 
 # Ticks are copies if they agree in all of these.
 TICK_CONTENT = ("event_ts", "symbol", "price", "volume", "bid", "ask", "spread", "source")
@@ -40,6 +40,7 @@ def start_tick_dedup(
 ) -> StreamingQuery:
     """Append each usable tick to a stored table, unless a copy of it is there already."""
     root = SharedPath(ticks.sparkSession, folder)
+    pin_parameters(root, schema=", ".join(map(" ".join, ticks.select(RAW_TICKS.columns()).dtypes)))
     log = _tick_log(root)
 
     def process(batch: DataFrame, batch_id: int) -> None:
@@ -57,7 +58,7 @@ def read_distinct_ticks(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _tick_log(root: SharedPath) -> TimedLog:
-    return TimedLog(root / "ticks", RAW_TICKS.schema, "event_ts")
+    return TimedLog(root / "ticks", pinned_parameters(root).get("schema", RAW_TICKS.schema), "event_ts")
 
 
 class RecordLedger:

@@ -53,6 +53,10 @@ class SpikeDetector:
             )
             self._memory.replace(batch_id, memory, self._memory.parts())
 
+    def last_prices(self) -> DataFrame:
+        """Each symbol's last arrived ``price``, as of the last complete batch."""
+        return self._memory.read().select("symbol", "price")
+
     def _notable_ticks(self, ticks: DataFrame) -> DataFrame:
         """The ticks that raise an alert or may be their symbol's last, with the detector's view."""
         # A first tick sets the average to its own level, so one at the stored level restores it.

@@ -4,16 +4,13 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from tickloom.operators.decode import (
-    EXACT_PRICE_TYPE,
-    EXACT_TURNOVER_PLACES,
-    as_exact_ticks,
-    decode_ticks,
-)
+from tickloom.functions.exact import EXACT_PRICE_TYPE
+from tickloom.operators.decode import as_exact_ticks, decode_ticks
 from tickloom.operators.json_records import accepted
 from tickloom.operators.ticks import enrich_messages
 from tickloom.session import cached, run_together, spread
@@ -48,25 +45,37 @@ class ResultTopics:
         return {ENRICHED_TOPIC: self.enriched, VWAP_TOPIC: self.vwap, ALERT_TOPIC: self.alerts}
 
 
+class Supervisor(Protocol):
+    """Watches over a running processor."""
+
+    def before_batch(self) -> None:
+        """May raise to end the job. The batch then waits for the next start."""
+
+    def after_batch(self, batch_id: int, ticks: int) -> None:
+        """Learns that all results of a batch with that many valid ticks are published."""
+
+
 def start_processor(
     messages: DataFrame,
     folder: str,
     topics: ResultTopics,
     thresholds: Thresholds = DEFAULT_THRESHOLDS,
     interval_seconds: float | None = None,
+    supervisor: Supervisor | None = None,
 ) -> StreamingQuery:
     """Decode each batch of raw messages once and fan it out to the three result topics.
 
     Invalid messages go to ``folder/quarantine``. A window is published by every batch that changes
-    it; of its records, the one with the most ticks is the latest.
+    it, as a revision that replaces the window's earlier records.
     """
     spark = messages.sparkSession
     root = SharedPath(spark, folder)
-    windows = WindowTable(root / "windows", turnover_places=EXACT_TURNOVER_PLACES)
-    detector = SpikeDetector(root / "detector", EXACT_PRICE_TYPE, thresholds)
+    windows, detector = WindowTable(root / "windows"), _detector(root, thresholds)
     publish = {name: publisher(topic, root) for name, topic in topics.by_name().items()}
 
     def process(batch: DataFrame, batch_id: int) -> None:
+        if supervisor:
+            supervisor.before_batch()
         with cached(decode_ticks(spread(batch))) as decoded:
             quarantine_messages(decoded, root / "quarantine", batch_id)
             ticks = as_exact_ticks(decoded)
@@ -76,10 +85,21 @@ def start_processor(
                 lambda: windows.add(ticks, batch_id, publish[VWAP_TOPIC]),
                 lambda: detector.process(ticks, batch_id, publish[ALERT_TOPIC]),
             )
+            if supervisor:
+                supervisor.after_batch(batch_id, ticks.count())
 
     return start_batches(messages, root, process, interval_seconds)
 
 
+def read_last_prices(spark: SparkSession, folder: str) -> DataFrame:
+    """The price that the processor in ``folder`` has last seen for each symbol."""
+    return _detector(SharedPath(spark, folder), DEFAULT_THRESHOLDS).last_prices()
+
+
+def _detector(root: SharedPath, thresholds: Thresholds) -> SpikeDetector:
+    return SpikeDetector(root / "detector", EXACT_PRICE_TYPE, thresholds)
+
+
 def start_enrichment(
     messages: DataFrame, folder: str, topic: Topic, interval_seconds: float | None = None
 ) -> StreamingQuery:

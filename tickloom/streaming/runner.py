@@ -15,6 +15,8 @@ from tickloom.storage import SharedPath, unique_name
 # Sends the messages of the batch with that number.
 Publish = Callable[[DataFrame, int], object]
 
+_PARAMETERS = "_parameters.json"
+
 # Caches of a micro-batch are short-lived and often small. They are not worth compressing, and a
 # small one should not keep all shuffle partitions, each of which would write a file.
 _BATCH_SETTINGS = {
@@ -50,14 +52,20 @@ def start_batches(
     return start_query(stream.writeStream.foreachBatch(process_batch), folder, interval_seconds)
 
 
-def pin_parameters(folder: SharedPath, **parameters: int) -> None:
+def pin_parameters(folder: SharedPath, **parameters: int | str) -> None:
     """Refuse to resume under other values of the parameters that shape the job's stored state."""
     given = json.dumps(parameters, sort_keys=True)
-    pinned = _as_first_written(folder / "_parameters.json", given)
+    pinned = _as_first_written(folder / _PARAMETERS, given)
     if given != pinned:
         raise ValueError(f"the state in {folder} was built with {pinned}, and cannot go on with {given}")
 
 
+def pinned_parameters(folder: SharedPath) -> dict[str, int | str]:
+    """What the job in ``folder`` has pinned; nothing if it has never started."""
+    file = folder / _PARAMETERS
+    return json.loads(file.read_text()) if file.exists() else {}
+
+
 def publisher(topic: Topic, folder: SharedPath) -> Publish:
     """How the job in ``folder`` sends to the topic.
 

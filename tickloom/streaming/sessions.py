@@ -3,10 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tickloom.functions.clock import plus_seconds, utc_date
+from tickloom.functions.clock import utc_date
 from tickloom.operators.sessions import (
     SESSION_SCHEMA,
     condense,
@@ -17,9 +16,9 @@ from tickloom.operators.sessions import (
 from tickloom.operators.ticks import usable
 from tickloom.session import cached
 from tickloom.settings import IDLE_SECONDS
-from tickloom.sinks.snapshot import SnapshotTable
-from tickloom.storage import SharedPath
-from tickloom.streaming.runner import pin_parameters, start_batches
+from tickloom.sinks.folding import FoldingTable
+from tickloom.storage import SharedPath, materialize
+from tickloom.streaming.runner import pin_parameters, pinned_parameters, start_batches
 
 
 def start_sessions(
@@ -30,35 +29,30 @@ def start_sessions(
 ) -> StreamingQuery:
     """Keep each symbol's sessions current, whatever the order of its ticks.
 
-    Sessions are stored by the date on which they end. One that ended more than the idleness limit
-    before a batch's oldest tick cannot change, so the dates before that are left alone.
+    A batch appends the sessions of its own ticks. Stored sessions that overlap, or that a late one
+    bridges, are replaced by their union when the table folds, and are always read as one.
     """
     root = SharedPath(ticks.sparkSession, folder)
     pin_parameters(root, idle_seconds=idle_seconds)
     table = _session_table(root)
 
-    def dates_in_reach(batch: DataFrame) -> list[str]:
-        stored = table.parts()
-        if not stored:
-            return []
-        oldest = utc_date(plus_seconds(F.min("session_start"), -idle_seconds))
-        first_date = batch.select(oldest.cast("string")).first()[0]
-        return [day for day in stored if first_date is not None and day >= first_date]
-
     def process(batch: DataFrame, batch_id: int) -> None:
-        if table.has_batch(batch_id):
-            return
-        dates = dates_in_reach(batch)
-        with cached(condense(batch.unionByName(table.read(dates)), idle_seconds)) as pieces:
-            table.replace(batch_id, join_sessions(pieces, idle_seconds), dates)
+        if not table.has_batch(batch_id):
+            with cached(condense(batch, idle_seconds)) as pieces:
+                table.add(batch_id, join_sessions(pieces, idle_seconds))
 
     return start_batches(ticks_as_sessions(usable(ticks)), root, process, interval_seconds)
 
 
 def read_sessions(spark: SparkSession, folder: str) -> DataFrame:
     """The sessions so far, each with the idle time before it."""
-    return with_idle_gaps(_session_table(SharedPath(spark, folder)).read())
+    return with_idle_gaps(materialize(_session_table(SharedPath(spark, folder)).current(), "sessions"))
+
+
+def _session_table(root: SharedPath) -> FoldingTable:
+    idle_seconds = pinned_parameters(root).get("idle_seconds", IDLE_SECONDS)
 
+    def join(sessions: DataFrame) -> DataFrame:
+        return join_sessions(condense(sessions, idle_seconds), idle_seconds)
 
-def _session_table(root: SharedPath) -> SnapshotTable:
-    return SnapshotTable(root / "sessions", SESSION_SCHEMA, utc_date("session_end"))
+    return FoldingTable(root / "sessions", SESSION_SCHEMA, utc_date("session_end"), join)

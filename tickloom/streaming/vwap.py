@@ -2,33 +2,39 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tickloom.functions.clock import hour_label
+from tickloom.functions.clock import hour_label, plus_seconds, window_number
 from tickloom.operators.candles import (
     in_sliding_windows,
     merge_windows,
-    tick_totals,
     vwap_messages,
     vwap_records,
     window_totals,
 )
 from tickloom.operators.ticks import usable
+from tickloom.session import cached, run_together
 from tickloom.settings import WATERMARK_SECONDS, WINDOW_SECONDS
+from tickloom.sinks.append import append_once
+from tickloom.sinks.folding import FoldingTable
 from tickloom.sinks.snapshot import SnapshotTable
 from tickloom.sources.topics import Topic
 from tickloom.storage import SharedPath, read_parquet
-from tickloom.streaming.runner import Publish, pin_parameters, publisher, start_batches, start_query
+from tickloom.streaming.runner import Publish, pin_parameters, publisher, start_batches
 
 _VWAP_SCHEMA = (
     "symbol string, window_start timestamp, window_end timestamp, vwap double, high double, "
     "low double, total_volume bigint, tick_count bigint"
 )
+_TOTALS_SCHEMA = (
+    "symbol string, window_start timestamp, turnover decimal(38,4), fine_turnover decimal(38,18), "
+    "high double, low double, total_volume bigint, tick_count bigint, event_ts timestamp"
+)
+_LATE_SCHEMA = "batch_id bigint, late_ticks bigint"
 
 
 def start_closed_windows(
@@ -41,69 +47,84 @@ def start_closed_windows(
     """Append each window once, when the watermark passes its end, and then forget it.
 
     The watermark follows the newest tick of any symbol, so an idle symbol or topic partition never
-    holds a window open. Ticks for forgotten windows are dropped; see :func:`late_windows_dropped`.
+    holds a window open. Ticks for forgotten windows are dropped; see :func:`read_late_counts`.
+    Spark's own watermark is not used, because it starts in 1970 and cannot count dropped ticks.
     """
     root = SharedPath(ticks.sparkSession, folder)
-    pin_parameters(root, seconds=seconds)
-    totals = (
-        usable(ticks)
-        .withWatermark("event_ts", f"{watermark_seconds} seconds")
-        .groupBy("symbol", F.window("event_ts", f"{seconds} seconds"))
-        .agg(*tick_totals())
-        .withColumn("window_start", F.col("window.start"))
-    )
-    writer = vwap_records(totals, seconds).writeStream.outputMode("append").format("parquet")
-    return start_query(writer.option("path", str(root / "windows")), root, interval_seconds)
+    pin_parameters(root, seconds=seconds, watermark_seconds=watermark_seconds)
+    still_open, newest = SnapshotTable(root / "open", _TOTALS_SCHEMA), F.max("event_ts").alias("event_ts")
+
+    def is_closed_by(totals: DataFrame) -> Column:
+        """The newest tick's own window is always open, so the open windows give the watermark."""
+        front = totals.agg(F.max(F.unix_micros("event_ts"))).first()[0]
+        closing_time = F.unix_micros(plus_seconds("window_start", seconds + watermark_seconds))
+        return F.lit(False) if front is None else closing_time <= front
+
+    def process(batch: DataFrame, batch_id: int) -> None:
+        if still_open.has_batch(batch_id):
+            return
+        stored = still_open.read()
+        together = window_totals(batch, seconds, newest).unionByName(stored, allowMissingColumns=True)
+        with cached(merge_windows(together, newest)) as totals:
+            is_late, is_closed = is_closed_by(stored), is_closed_by(totals)
+            closing = vwap_records(totals.where(is_closed & ~is_late), seconds)
+            late = totals.where(is_late).agg(
+                F.lit(batch_id).cast("bigint").alias("batch_id"), F.zeroifnull(F.sum("tick_count")).alias("late_ticks")
+            )
+            run_together(
+                root.spark,
+                partial(append_once, closing.write.format("parquet"), root / "windows", batch_id),
+                partial(append_once, late.write.format("parquet"), root / "late", batch_id),
+            )
+            still_open.replace(batch_id, totals.where(~is_closed), still_open.parts())
+
+    return start_batches(usable(ticks).select("symbol", "event_ts", "price", "volume"), root, process, interval_seconds)
 
 
 def read_closed_windows(spark: SparkSession, folder: str) -> DataFrame:
     return read_parquet(SharedPath(spark, folder) / "windows", _VWAP_SCHEMA)
 
 
-def late_windows_dropped(runs: Iterable[StreamingQuery]) -> int:
-    """Late input that recent batches dropped, in partial windows: one per task, symbol and window."""
-    return sum(
-        operator.numRowsDroppedByWatermark
-        for run in runs
-        for progress in run.recentProgress
-        for operator in progress.stateOperators
-    )
+def read_late_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """For every batch since the job first started, how many ticks came after their window had closed."""
+    return read_parquet(SharedPath(spark, folder) / "late", _LATE_SCHEMA)
 
 
-class WindowTable:
-    """Stored totals per symbol and window, which each batch adds to, hour by hour.
+def late_ticks_dropped(spark: SparkSession, folder: str) -> int:
+    return read_late_counts(spark, folder).agg(F.zeroifnull(F.sum("late_ticks"))).first()[0]
 
-    ``turnover_places`` is the number of decimal places in the ticks' ``price * volume``.
-    """
 
-    def __init__(
-        self,
-        folder: SharedPath,
-        seconds: int = WINDOW_SECONDS,
-        slide_seconds: int | None = None,
-        turnover_places: int = 4,
-    ) -> None:
+class WindowTable:
+    """Stored totals per symbol and window, which each batch adds to."""
+
+    def __init__(self, folder: SharedPath, seconds: int = WINDOW_SECONDS, slide_seconds: int | None = None) -> None:
         self._seconds = seconds
         self._slide_seconds = slide_seconds or seconds
-        schema = (
-            f"symbol string, window_start timestamp, turnover decimal(38,{turnover_places}), "
-            "high double, low double, total_volume bigint, tick_count bigint, "
-            "event_ts timestamp, received_at timestamp, batch_id bigint"
+        self._table = FoldingTable(
+            folder,
+            f"{_TOTALS_SCHEMA}, received_at timestamp, batch_id bigint",
+            hour_label("window_start"),
+            lambda totals: merge_windows(totals, *_newest()),
+            window_number("window_start", self._slide_seconds),
         )
-        self._table = SnapshotTable(folder, schema, hour_label("window_start"))
 
     def add(self, ticks: DataFrame, batch_id: int, publish: Publish | None = None) -> None:
         """Add a batch of ticks, and hand the windows that it changed to ``publish``."""
-        stamped = ticks.withColumn("batch_id", F.lit(batch_id))
-        steps = window_totals(stamped, self._slide_seconds, *_newest())
-        changes = in_sliding_windows(steps, self._seconds, self._slide_seconds)
-        self._table.merge(batch_id, changes, lambda totals: merge_windows(totals, *_newest()))
+        stamped, is_first = ticks.withColumn("batch_id", F.lit(batch_id)), not self._table.parts()
+        changes = window_totals(stamped, self._slide_seconds, *_newest())
+        if self._slide_seconds != self._seconds:
+            changes = merge_windows(in_sliding_windows(changes, self._seconds, self._slide_seconds), *_newest())
+        if "fine_turnover" not in changes.columns:
+            changes = changes.withColumn("fine_turnover", F.lit(None))
+        self._table.add(batch_id, changes)
         if publish is not None:
-            changed = self._table.read_last_written().where(F.col("batch_id") == batch_id)
+            is_changed = F.col("batch_id") == batch_id
+            added = self._table.read_last_written().where(is_changed)
+            changed = added if is_first else self._table.current_near(added).where(is_changed)
             publish(vwap_messages(changed, self._seconds), batch_id)
 
     def read(self) -> DataFrame:
-        return vwap_records(self._table.read(), self._seconds)
+        return vwap_records(self._table.current(), self._seconds)
 
 
 def start_window_upsert(
