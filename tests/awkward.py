@@ -19,6 +19,7 @@ from tickloom.sources import tables
 HOT = "QVEXO"
 _STEADY = ("AAA", "BBB", "CCC", "DDD")
 _RARE = ("qvexo", "QVEXO ", "ＱＶ", "007", "A/B", "A.B", "a=b%20", "O'Neil")
+UNFIT_FOR_FOLDERS = ("L" * 300, "/" * 90, "__HIVE_DEFAULT_PARTITION__", "sha256-0")
 _MIDNIGHT = 9.5 * 3600
 _YEAR_END = (dt.datetime(2024, 12, 31, tzinfo=dt.timezone.utc) - OPENING).total_seconds()
 _BROKEN = (None, "", " ", "null", "7", "[{}]", '{"symbol": "AAA"', "{'symbol': 'AAA'}", "{} {}", "{}")
@@ -88,6 +89,7 @@ def _raw_ticks(dice: Random) -> list[dict]:
     unusable = [{**tick(), name: None} for name in ("symbol", "event_ts", "price", "volume")]
     unusable += [tick(symbol=""), tick(price=-1), tick(volume=-1)]
     extremes = [
+        tick(-61 * 365 * DAY, symbol="FIRST", received_at=at(-9)),
         tick(-60 * 365 * DAY - 0.5, symbol="EDGE"),
         tick(1, "0.0001", 10**15, symbol="EDGE"),
         tick(2, "99999999.9999", 10**12, symbol="EDGE", bid="-99999999.9999"),
@@ -118,10 +120,17 @@ def _tick_payload(dice: Random, second: float, **fields: object) -> str | None:
 
 def _tick_messages(dice: Random) -> list[dict]:
     seconds = [start + dice.randrange(90) for start in (0, _MIDNIGHT - 45, 31 * DAY) for _ in range(200)]
-    return [
+    rows = [
         {"payload": _tick_payload(dice, second, **_trade(dice)), "received_at": at(second + _delay(dice))}
         for second in seconds
     ]
+    return rows + [{"payload": text, "received_at": at(-9)} for text in _valid_rarities(0)]
+
+
+def _valid_rarities(second: float) -> list[str]:
+    """Valid messages that a job might mistake for its own markers, or fail to file."""
+    reserved_fields = [payload(second, _end_seal=value, _trouble=1, venue={}) for value in (1, "x", {"a": []})]
+    return reserved_fields + [payload(second, symbol=symbol) for symbol in UNFIT_FOR_FOLDERS]
 
 
 def _records(dice: Random) -> list[dict]:
@@ -144,7 +153,11 @@ def _records(dice: Random) -> list[dict]:
             topic = dice.choices((ENRICHED_TOPIC, VWAP_TOPIC, ALERT_TOPIC, "Alerts"), (10, 4, 6, 1))[0]
             text = _tick_payload(dice, second, **fields_of(topic, second))
             rows.append({"topic": topic, "payload": text, "received_at": at(second + _delay(dice))})
-    return rows
+    return rows + [
+        {"topic": topic, "payload": text, "received_at": at(_YEAR_END - 2 * DAY - 9)}
+        for topic in (ENRICHED_TOPIC, VWAP_TOPIC)
+        for text in _valid_rarities(_YEAR_END - 100)
+    ]
 
 
 def _run_updates(dice: Random) -> list[dict]:

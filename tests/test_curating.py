@@ -1,23 +1,27 @@
 """Building the curated tables, registering them, and running everything from end to end."""
 
+import time
 from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
+from tests.awkward import UNFIT_FOR_FOLDERS
 from tests.comparing import assert_same_rows, rows_of
 from tests.harness import Crashes, InjectedCrash
 from tests.samples import DAY, Feed, day, frame, listed, payload, records
 from tickloom.jobs import catalog, reports
 from tickloom.jobs.curate import MISDATED, InputCount, build_curated, curate_new_ticks, date_range
-from tickloom.jobs.full_run import RunAlreadyActive, RunJournal, run_to_curated
+from tickloom.jobs.full_run import RunAlreadyActive, RunJournal, run_progress, run_to_curated
+from tickloom.operators import runs
 from tickloom.settings import ALERT_TOPIC, ENRICHED_TOPIC, VWAP_TOPIC
 from tickloom.sinks import curated
 from tickloom.sinks.curated import AGG_DAILY_SUMMARY, FACT_TICK_EVENTS, CuratedStore
 from tickloom.sources.landing import LandingZone
 from tickloom.sources.tables import TICK_MESSAGES
-from tickloom.storage import unique_name
+from tickloom.storage import materialize, unique_name
+from tickloom.streaming import processor
 from tickloom.streaming.landing import land_records
 from tickloom.streaming.runner import run_to_end
 
@@ -80,7 +84,7 @@ def test_each_table_depends_on_its_own_input_alone(spark, zone, store):
 
 
 def test_a_rerun_replaces_its_whole_date_and_no_other(spark, zone, store, folder):
-    land_ticks(zone, payload(), payload(symbol="GONE"), payload(DAY), payload(2 * DAY))
+    land_ticks(zone, payload(), payload(symbol="GONE / é%20"), payload(DAY), payload(2 * DAY))
     build(zone, store, *date_range(day(-1), day(1)), pass_bytes=1)
     untouched = files_of(store, "*/trade_date=2025-03-04")
     corrected = LandingZone(spark, str(folder / "corrected"))
@@ -94,6 +98,26 @@ def test_a_rerun_replaces_its_whole_date_and_no_other(spark, zone, store, folder
     assert files_of(store, "*/trade_date=2025-03-04") == untouched
 
 
+def test_a_rerun_that_fails_while_writing_leaves_the_date_as_it_was(spark, zone, store):
+    land_ticks(zone, *(payload(second, symbol=symbol) for second in range(10) for symbol in ("AAA", "BBB")))
+    build(zone, store, day(0))
+    facts = materialize(store.read(FACT_TICK_EVENTS), "facts")
+    failing = facts.withColumn("source", F.when(F.col("symbol") == "BBB", F.raise_error("no room")).cast("string"))
+    with pytest.raises(Exception, match="no room"):
+        store.replace_dates(FACT_TICK_EVENTS, failing, [day(0)])
+    assert_same_rows(store.read(FACT_TICK_EVENTS), facts)
+
+
+def test_a_build_registers_only_its_own_date_whatever_its_symbols(spark, zone, store, database):
+    symbols = (*UNFIT_FOR_FOLDERS, "A\0B", "${x}'\\%41")
+    land_ticks(zone, payload(), payload(DAY), *(payload(2 * DAY, symbol=symbol) for symbol in symbols))
+    build(zone, store, day(0), database=database)
+    build(zone, store, day(1))
+    build(zone, store, day(2), database=database)
+    registered = spark.table(f"{database}.fact_tick_events").select("trade_date", "symbol")
+    assert_same_rows(registered, [(day(0), "AAA"), *((day(2), symbol) for symbol in symbols)])
+
+
 def test_a_record_in_the_wrong_folder_cannot_replace_its_own_date(spark, zone, store):
     land_ticks(zone, payload(), payload(1))
     stray = (ENRICHED_TOPIC, day(1), payload(2))
@@ -147,6 +171,22 @@ def test_discovery_follows_new_partitions_and_columns(spark, folder, database):
     assert_same_rows(table, [(day(0), "007", None), (day(1), "007", "new")])
 
 
+def test_discovery_does_not_open_the_files_of_unchanged_dates(spark, tmp_path, database):
+    def write(date):
+        rows = frame(spark, "size int, trade_date date, symbol string", [(1, date, "A/B")])
+        rows.write.mode("append").partitionBy("trade_date", "symbol").parquet(str(tmp_path / "trades"))
+
+    write(day(0))
+    catalog.discover(spark, str(tmp_path), database)
+    for file in tmp_path.rglob("*.parquet"):
+        # Damaged for the test, so that any look at the file would fail.
+        file.write_bytes(bytes(file.stat().st_size))
+    write(day(1))
+    for _ in range(2):
+        assert catalog.discover(spark, str(tmp_path), database) == {"trades": catalog.UNCHANGED}
+    assert rows_of(spark.table(f"{database}.trades").where(F.col("trade_date") == day(1))) == [(1, day(1), "A/B")]
+
+
 def test_discovery_logs_what_has_gone_and_keeps_the_tables(spark, folder, database, caplog):
     def write(value, part):
         rows = spark.range(1).select(F.lit(value).alias("value"), F.lit(part).alias("part"))
@@ -203,3 +243,26 @@ def test_only_a_completed_run_curates_and_it_takes_up_the_work_of_earlier_ones(s
     run(90, second=DAY)
     assert files_of(store, "*/trade_date=2025-03-03") == first_date
     assert spark.table(f"{database}.agg_daily_summary").count() == 2
+
+
+def test_a_stop_takes_effect_between_batches_and_the_next_run_goes_on(spark, tmp_path, database, monkeypatch):
+    root, feed = str(tmp_path / "run"), Feed(spark, tmp_path / "feed", TICK_MESSAGES)
+    for prices in ((100, 101), (102,), (103,)):
+        feed.add(*({"payload": payload(price=price)} for price in prices))
+        time.sleep(0.01)
+    backlog = spark.readStream.schema(TICK_MESSAGES.schema).option("maxFilesPerTrigger", 1).parquet(f"{tmp_path}/feed")
+
+    def run():
+        run_to_curated(spark, lambda start: run_to_end(start(backlog)), listed(spark), root, database)
+        record, prices = run_progress(spark, root)
+        assert record["elapsed_seconds"] > 0
+        return record["run_state"], record["tick_count"], dict(rows_of(prices))
+
+    with monkeypatch.context() as patch:
+        patch.setattr(processor, "quarantine_messages", lambda *arguments: RunJournal(spark, root).stop())
+        assert run() == ("STOPPED", 2, {"AAA": 101})
+    assert run() == ("COMPLETED", 2, {"AAA": 103})
+    assert rows_of(spark.table(f"{database}.fact_vwap"), "vwap_usd", "tick_count") == [(101.5, 4)]
+    report = runs.status_report(RunJournal(spark, root).updates())
+    expected = [("STOPPED", 2, False), ("COMPLETED", 2, True)]
+    assert_same_rows(report.select("run_state", "tick_count", "is_current"), expected)

@@ -4,17 +4,21 @@ The tables are awkward, histories are cut into thin slices, streams come in seve
 every stream job dies at each of its commit points and is started again.
 """
 
+from functools import partial
+
 import pytest
 
 from tests.comparing import assert_matches_sql
 from tests.harness import THIN_SLICES, Crashes, restarting, settings, side_by_side
-from tickloom.plans import landing, streams
+from tickloom.jobs import full_run
+from tickloom.plans import curated, landing, streams
 from tickloom.plans.index import ready_made_queries
 from tickloom.plans.statements import duckdb_statements
-from tickloom.sources.replay import MIN_BATCHES_SETTING, replay
+from tickloom.sources.replay import BATCHES_SETTING, replay
+from tickloom.streaming.landing import start_landing
 
 QUERIES, STATEMENTS = ready_made_queries(), duckdb_statements()
-STREAM_JOBS = [name for name in STATEMENTS if name.startswith("stream_") or name == "landing_strict_stop"]
+STREAM_JOBS = [name for name in STATEMENTS if name.startswith("stream_")] + ["landing_strict_stop", "ticks_to_curated"]
 
 
 @pytest.fixture(scope="module")
@@ -22,7 +26,7 @@ def compare(spark, awkward_dir):
     def compare(name):
         assert_matches_sql(QUERIES[name](spark, awkward_dir), STATEMENTS[name], awkward_dir, min_rows=1)
 
-    with settings(spark, {**THIN_SLICES, MIN_BATCHES_SETTING: "3"}):
+    with settings(spark, {**THIN_SLICES, BATCHES_SETTING: "3"}):
         yield compare
 
 
@@ -36,10 +40,14 @@ def comparisons_after_crashes(request, compare):
     def replay_with_restarts(spark, data_dir, table, start):
         return replay(spark, data_dir, table, restarting(start))
 
+    def land_with_restarts(records, root, **options):
+        return restarting(partial(start_landing, root=root, **options))(records)
+
     with pytest.MonkeyPatch.context() as patch:
         crashes = Crashes(patch, nth=2)
-        for module in (streams, landing):
+        for module in (streams, landing, curated):
             patch.setattr(module, "replay", replay_with_restarts)
+        patch.setattr(full_run, "start_landing", land_with_restarts)
         outcomes = side_by_side(request, compare)
     assert crashes.count >= len(outcomes)
     return outcomes

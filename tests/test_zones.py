@@ -1,13 +1,12 @@
 """Scanning and compacting the landing zone, and expiring the raw archive."""
 
-from pathlib import Path
-
 import pytest
 
 from tests.comparing import assert_same_rows, rows_of
 from tests.samples import DAY, at, day, frame, payload, records
 from tickloom.jobs import compaction
-from tickloom.jobs.archive import RawArchive
+from tickloom.jobs.archive import ARCHIVE_TABLE, RawArchive
+from tickloom.jobs.curate import curate_new_ticks
 from tickloom.settings import ALERT_TOPIC, VWAP_TOPIC
 from tickloom.sources.landing import LandingZone
 from tickloom.sources.tables import TICK_MESSAGES
@@ -58,10 +57,23 @@ def test_compaction_keeps_every_line_and_takes_in_later_ones(spark, zone, folder
 
 def test_readers_are_not_switched_to_a_faulty_copy(spark, zone, folder, monkeypatch):
     compacted = compaction.compact(spark, str(zone.root), str(folder / "compacted"))
+    published = rows_of(lines(zone))
+    land_records(records(spark, (VWAP_TOPIC, payload(30))), zone, "second")
     monkeypatch.setattr(compaction, "append_once", lambda *arguments: None)
     with pytest.raises(compaction.CompactionError):
         compaction.compact(spark, str(zone.root), str(compacted.root))
-    assert_same_rows(lines(compacted), lines(zone))
+    assert_same_rows(lines(compacted), published)
+
+
+def test_compacting_a_late_record_keeps_lines_whose_originals_are_gone(spark, zone, folder):
+    compacted = compaction.compact(spark, str(zone.root), str(folder / "compacted"))
+    reclaimed = LandingZone(spark, str(folder / "reclaimed"))
+    land_records(records(spark, (VWAP_TOPIC, payload(30))), reclaimed, "late")
+    for _ in range(2):
+        compaction.compact(spark, str(reclaimed.root), str(compacted.root))
+        assert compacted.read(VWAP_TOPIC, [day(0)]).count() == 21
+    with pytest.raises(ValueError, match="compacted copy"):
+        curate_new_ticks(spark, str(compacted.root), str(folder / "curated"))
 
 
 def test_compaction_refuses_to_write_among_the_originals(spark, zone):
@@ -71,13 +83,14 @@ def test_compaction_refuses_to_write_among_the_originals(spark, zone):
 
 def test_retention_expires_old_dates_and_touches_no_other(spark, tmp_path):
     rows = [(days, None, text, at(days * DAY)) for days, text in ((0, "old"), (1, " é\r\n"), (31, None))]
-    archive = RawArchive(spark, str(tmp_path))
+    archive = RawArchive(spark, str(tmp_path), "archived")
     assert archive.expire() == [] and archive.read().isEmpty()
     archive.append(frame(spark, TICK_MESSAGES.schema, rows), "all")
     files = {file: file.stat().st_mtime_ns for file in tmp_path.rglob("*.parquet")}
 
     assert archive.expire(30, today=day(30)) == []
-    assert [Path(folder).name for folder in archive.expire(30)] == ["arrival_date=2025-03-03"]
+    assert archive.expire(30) == [day(0)]
     assert archive.expire(30) == []
     assert sorted(rows_of(archive.read().drop("arrival_date"))) == rows[1:]
+    assert_same_rows(spark.sql(f"SELECT * FROM archived.{ARCHIVE_TABLE}"), archive.read())
     assert {file: file.stat().st_mtime_ns for file in tmp_path.rglob("*.parquet")} == files

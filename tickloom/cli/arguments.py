@@ -74,14 +74,14 @@ _COMMANDS = {
     commands.process: ("--raw-topic", *_TOPICS, "--state", *_THRESHOLDS, "--interval"),
     commands.track: ("table", "--raw-topic", "--state", "--interval", *_RESULT),
     commands.notify: (*_TOPICS, "--state", "--cooldown", "--interval", *_RESULT),
-    commands.archive: ("--raw-topic", "--archive", "--retention-days", "--interval"),
+    commands.archive: ("--raw-topic", "--archive", "--retention-days", "--interval", "--database"),
     commands.land: (*_TOPICS, "--landing", "--records-per-file", "--interval", "--strict"),
     commands.compact: ("--landing", "--compacted", *_DATES),
     commands.curate: ("--landing", "--curated", "--symbols", *_DATES, "--database"),
     commands.curate_new: ("--landing", "--curated"),
     commands.discover: ("--curated", "--database"),
     commands.run: ("--raw-topic", "--symbols", "--root", "--database", *_THRESHOLDS),
-    commands.status: ("--root",),
+    commands.status: ("--root", "--show"),
     commands.stop: ("--root",),
     commands.sql: ("statement", "--curated", *_RESULT),
     commands.query: ("name", "--data", *_RESULT),

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tickloom.jobs import catalog, compaction
 from tickloom.jobs.archive import start_archiving
 from tickloom.jobs.curate import build_curated, curate_new_ticks, date_range
-from tickloom.jobs.full_run import RunJournal, run_to_curated
+from tickloom.jobs.full_run import RunJournal, run_progress, run_to_curated
 from tickloom.jobs.intake import publish_ticks, validate_messages
 from tickloom.operators.decode import typed_ticks
 from tickloom.plans.index import ready_made_queries
@@ -59,6 +59,8 @@ def track(spark: SparkSession, given: Namespace) -> None:
     ticks = typed_ticks(open_topic(spark, given.raw_topic).stream())
     run_to_end(start(ticks, given.state, interval_seconds=given.interval))
     _deliver(read(spark, given.state), given)
+    if start is vwap.start_closed_windows:
+        _print({"late_ticks_dropped": vwap.late_ticks_dropped(spark, given.state)})
 
 
 def notify(spark: SparkSession, given: Namespace) -> None:
@@ -71,7 +73,7 @@ def notify(spark: SparkSession, given: Namespace) -> None:
 def archive(spark: SparkSession, given: Namespace) -> None:
     """Archive the raw topic by arrival date, and expire old dates."""
     messages = open_topic(spark, given.raw_topic).stream()
-    run_to_end(start_archiving(messages, given.archive, given.retention_days, given.interval))
+    run_to_end(start_archiving(messages, given.archive, given.retention_days, given.interval, given.database))
 
 
 def land(spark: SparkSession, given: Namespace) -> None:
@@ -118,12 +120,14 @@ def run(spark: SparkSession, given: Namespace) -> None:
 
 
 def status(spark: SparkSession, given: Namespace) -> None:
-    """Show the record of the current run."""
-    _print(RunJournal(spark, given.root).current())
+    """Show the current run's state, ticks so far and elapsed time, and the last prices."""
+    record, prices = run_progress(spark, given.root)
+    shown = {symbol: float(price) for symbol, price in prices.orderBy("symbol").take(given.show)}
+    _print({**record, "symbol_count": prices.count(), "last_prices": shown})
 
 
 def stop(spark: SparkSession, given: Namespace) -> None:
-    """End the active run after its current stage, or clear one that has died."""
+    """End the active run after its current batch, or clear one that has died."""
     _print({"stopped": RunJournal(spark, given.root).stop()})
 
 

@@ -7,8 +7,10 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from tickloom.functions.clock import utc_date
+from tickloom.jobs.catalog import Database
 from tickloom.session import empty_frame
 from tickloom.sinks.append import append_once
 from tickloom.sources.tables import TICK_MESSAGES
@@ -18,6 +20,7 @@ from tickloom.streaming.runner import start_batches
 log = logging.getLogger(__name__)
 
 RETENTION_DAYS = 30
+ARCHIVE_TABLE = "raw_messages"
 
 _SCHEMA = f"{TICK_MESSAGES.schema}, arrival_date date"
 _EXPIRY_MARK = "_EXPIRED"
@@ -26,18 +29,21 @@ _EXPIRY_MARK = "_EXPIRED"
 class RawArchive:
     """Messages by arrival date.
 
-    Expiry marks a date's folder, after which the archive no longer serves it. The files stay until
-    whoever owns the storage reclaims the marked folders; this library deletes no stored data.
+    Expiry marks a date's folder, after which the archive no longer serves it. With a ``database``,
+    the archive is also its table ``ARCHIVE_TABLE``, whose partitions are the dates not expired. The
+    files stay until whoever owns the storage reclaims them; this library deletes no stored data.
     """
 
-    def __init__(self, spark: SparkSession, root: str) -> None:
+    def __init__(self, spark: SparkSession, root: str, database: str | None = None) -> None:
         self._root = SharedPath(spark, root)
+        self._catalog = Database.ensure(database, self._root / "_database") if database else None
 
     def append(self, messages: DataFrame, delivery: int | str) -> None:
         """Add messages unchanged, valid or not, exactly once per delivery."""
         dated = messages.withColumn("arrival_date", utc_date("received_at"))
         writer = dated.hint("rebalance", "arrival_date").write.format("parquet")
         append_once(writer.partitionBy("arrival_date"), self._root, delivery)
+        self._update_table()
 
     def read(self) -> DataFrame:
         """The messages of all dates that have not expired."""
@@ -46,21 +52,28 @@ class RawArchive:
             return empty_frame(spark, _SCHEMA)
         return spark.read.schema(_SCHEMA).option("basePath", str(self._root)).parquet(*folders)
 
-    def expire(self, retention_days: int = RETENTION_DAYS, today: dt.date = dt.date.max) -> list[str]:
+    def expire(self, retention_days: int = RETENTION_DAYS, today: dt.date = dt.date.max) -> list[dt.date]:
         """Expire the dates more than ``retention_days`` before the newest one.
 
         With ``today``, a message stamped in the future cannot expire everything else. Returns the
-        folders that this call expired. No other date is read or written.
+        dates that this call expired. No other date is read or written.
         """
         if retention_days < 0:
             raise ValueError("the retention period cannot be negative")
         live = self._live_folders()
         as_of = min(max(live, default=today), today)
-        due = [folder for day, folder in live.items() if (as_of - day).days > retention_days]
-        for folder in due:
-            (folder / _EXPIRY_MARK).create_text(f"older than {retention_days} days on {as_of}\n")
-            log.info("expired %s", folder)
-        return list(map(str, due))
+        due = [day for day in live if (as_of - day).days > retention_days]
+        for day in due:
+            (live[day] / _EXPIRY_MARK).create_text(f"older than {retention_days} days on {as_of}\n")
+            log.info("expired %s", live[day])
+        self._update_table()
+        return due
+
+    def _update_table(self) -> None:
+        if self._catalog:
+            self._catalog.define(ARCHIVE_TABLE, self._root, StructType.fromDDL(_SCHEMA), ["arrival_date"])
+            self._catalog.set_partitions(ARCHIVE_TABLE, [folder.name for folder in self._live_folders().values()])
+            self._root.spark.catalog.refreshTable(self._catalog.table(ARCHIVE_TABLE))
 
     def _live_folders(self) -> dict[dt.date, SharedPath]:
         return {
@@ -75,9 +88,10 @@ def start_archiving(
     root: str,
     retention_days: int = RETENTION_DAYS,
     interval_seconds: float | None = None,
+    database: str | None = None,
 ) -> StreamingQuery:
     """Archive a stream of raw messages, and expire old dates as new ones come in."""
-    archive = RawArchive(messages.sparkSession, root)
+    archive = RawArchive(messages.sparkSession, root, database)
 
     def process(batch: DataFrame, batch_id: int) -> None:
         archive.append(batch, batch_id)

@@ -2,27 +2,39 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import logging
 import re
-from collections.abc import Sequence
+from collections.abc import Collection, Iterable, Sequence
 from dataclasses import dataclass
 from functools import partial
+from urllib.parse import unquote
 
 from pyspark.sql import SparkSession
 from pyspark.sql.types import DateType, StringType, StructField, StructType
 
+from tickloom.functions.folder_names import companion, quoted, true_values_sql
 from tickloom.session import limit_listing_tasks, run_together
 from tickloom.sinks.curated import CURATED_TABLES, CuratedStore, CuratedTable
-from tickloom.storage import SharedPath
+from tickloom.storage import SharedPath, map_calls
 
 log = logging.getLogger(__name__)
 
 CREATED, CHANGED, UNCHANGED, VANISHED = "created", "changed", "unchanged", "vanished"
 
+_STORED_SUFFIX = "_stored"
+# Table properties with this prefix hold what each top folder looked like when it was last discovered.
+_SEEN_PREFIX = "tickloom.seen."
+_PARTITIONS_PER_STATEMENT = 500
+
 
 @dataclass(frozen=True)
 class Database:
-    """A database of the session's catalog. Nothing done through it touches a table's files."""
+    """A database of the session's catalog. Nothing done through it touches a table's files.
+
+    Where a folder files some partition values under their digests, ``NAME`` is a view with the true
+    values, over the external table ``NAME_stored``.
+    """
 
     spark: SparkSession
     name: str
@@ -30,71 +42,107 @@ class Database:
     @classmethod
     def ensure(cls, name: str, root: SharedPath) -> Database:
         """The database of that name, created over ``root`` if it is absent."""
-        root.spark.sql(f"CREATE DATABASE IF NOT EXISTS {_quoted(name)} LOCATION {_literal(root)}")
+        root.spark.sql(f"CREATE DATABASE IF NOT EXISTS {quoted(name)} LOCATION {_literal(root.absolute())}")
         return cls(root.spark, name)
 
     def table(self, name: str) -> str:
         """A table's qualified name, fit for use in SQL."""
-        return f"{_quoted(self.name)}.{_quoted(name)}"
+        return f"{quoted(self.name)}.{quoted(name)}"
 
     def table_names(self) -> list[str]:
-        listed = self.spark.sql(f"SHOW TABLES IN {_quoted(self.name)}").collect()
-        return [row.tableName for row in listed if not row.isTemporary]
-
-    def partitions(self, name: str) -> set[str]:
-        """The partitions on record for a partitioned table; none if it is not registered."""
-        table = self.table(name)
-        if not self.spark.catalog.tableExists(table):
-            return set()
-        return {row.partition for row in self.spark.sql(f"SHOW PARTITIONS {table}").collect()}
-
-    def register(self, folder: SharedPath, schema: StructType, partition_by: Sequence[str]) -> str:
-        """Create or update the table named after ``folder``; returns what became of its schema."""
-        table = self.table(folder.name)
-        if self.spark.catalog.tableExists(table):
-            outcome = self._update_schema(folder, schema, partition_by)
-        else:
-            outcome = CREATED
-            self._create(folder, schema, partition_by)
-        if partition_by:
+        listed = self.spark.sql(f"SHOW TABLES IN {quoted(self.name)}").collect()
+        names = {row.tableName for row in listed if not row.isTemporary}
+        return sorted(names - {name + _STORED_SUFFIX for name in names})
+
+    def stored_table(self, name: str) -> str | None:
+        """The qualified name of the external table that holds a table's rows, if it is registered."""
+        return next(filter(self.spark.catalog.tableExists, map(self.table, (name + _STORED_SUFFIX, name))), None)
+
+    def define(self, name: str, folder: SharedPath, schema: StructType, partition_by: Sequence[str]) -> str:
+        """Create or update a table's entry, but for its partitions; returns what became of its schema."""
+        digested = [column for column in partition_by if companion(column) in schema.names]
+        table, registered = self.table(name + _STORED_SUFFIX if digested else name), self.stored_table(name)
+        known = dict(self.spark.table(registered).dtypes) if registered else {}
+        found = {field.name: field.dataType.simpleString() for field in schema}
+        if registered != table or not known.items() <= found.items():
+            # Spark cannot drop or retype a column of such a table, so its entry is made anew.
+            self._forget(registered)
+            self._create(table, folder, schema, partition_by)
+        elif found != known:
+            added = StructType([field for field in schema if field.name not in known])
+            self.spark.sql(f"ALTER TABLE {table} ADD COLUMNS ({added.toDDL()})")
+        if digested:
+            query = true_values_sql(table, schema.names, digested[0])
+            self.spark.sql(f"CREATE OR REPLACE VIEW {self.table(name)} AS {query}")
+        return UNCHANGED if found == known else CHANGED if known else CREATED
+
+    def register(
+        self,
+        folder: SharedPath,
+        schema: StructType,
+        partition_by: Sequence[str],
+        changed: Iterable[str] | None = None,
+    ) -> str:
+        """:meth:`define` the table named after ``folder``, and bring its partitions up to date.
+
+        ``changed`` names the top folders, such as ``trade_date=2025-03-03``, in which anything has
+        come or gone. The others are then not looked at, unless the table's schema is new.
+        """
+        outcome = self.define(folder.name, folder, schema, partition_by)
+        table = self.stored_table(folder.name)
+        if partition_by and (changed is None or outcome != UNCHANGED):
             self.spark.sql(f"MSCK REPAIR TABLE {table} SYNC PARTITIONS")
+        elif partition_by:
+            for top in changed:
+                found = _partitions_from(folder / top, len(partition_by))
+                for partition in self.set_partitions(folder.name, found, within=top):
+                    log.warning("the folder of partition %s has gone from table %s", partition, folder.name)
         self.spark.catalog.refreshTable(table)
         return outcome
 
-    def _create(self, folder: SharedPath, schema: StructType, partition_by: Sequence[str]) -> None:
+    def set_partitions(self, name: str, wanted: Collection[str], within: str | None = None) -> list[str]:
+        """Make these paths the table's partitions, or those ``within`` a top folder; returns the dropped."""
+        table = self.stored_table(name)
+        listing = self.spark.sql(f"SHOW PARTITIONS {table} {_partition_spec(within) if within else ''}")
+        known = {row.partition for row in listing.collect()}
+        new, gone = sorted(set(wanted) - known), sorted(known - set(wanted))
+        for action, separator, paths in (("ADD IF NOT EXISTS", " ", new), ("DROP IF EXISTS", ", ", gone)):
+            for start in range(0, len(paths), _PARTITIONS_PER_STATEMENT):
+                specs = map(_partition_spec, paths[start : start + _PARTITIONS_PER_STATEMENT])
+                self.spark.sql(f"ALTER TABLE {self._external(table)} {action} {separator.join(specs)}")
+        return gone
+
+    def _create(self, table: str, folder: SharedPath, schema: StructType, partition_by: Sequence[str]) -> None:
         folder.make_folder()
-        columns = ", ".join(map(_quoted, partition_by))
-        partitioning = f"PARTITIONED BY ({columns})" if partition_by else ""
-        self.spark.sql(
-            f"CREATE TABLE {self.table(folder.name)} ({schema.toDDL()}) USING parquet "
-            f"{partitioning} LOCATION {_literal(folder)}"
-        )
-
-    def _update_schema(self, folder: SharedPath, schema: StructType, partition_by: Sequence[str]) -> str:
-        table = self.table(folder.name)
-        known = dict(self.spark.table(table).dtypes)
-        found = {field.name: field.dataType.simpleString() for field in schema}
-        if found == known:
-            return UNCHANGED
-        if known.items() <= found.items():
-            added = StructType([field for field in schema if field.name not in known])
-            self.spark.sql(f"ALTER TABLE {table} ADD COLUMNS ({added.toDDL()})")
-        elif self.spark.catalog.getTable(table).tableType == "EXTERNAL":
-            # Spark cannot drop or retype a column of such a table, so its entry is made anew.
-            self.spark.sql(f"DROP TABLE {table}")
-            self._create(folder, schema, partition_by)
-        else:
-            raise ValueError(f"{table} is no external table, and does not match {folder}")
-        return CHANGED
+        partitioning = f"PARTITIONED BY ({', '.join(map(quoted, partition_by))})" if partition_by else ""
+        location = _literal(folder.absolute())
+        self.spark.sql(f"CREATE TABLE {table} ({schema.toDDL()}) USING parquet {partitioning} LOCATION {location}")
+
+    def _forget(self, table: str | None) -> None:
+        if table:
+            self.spark.sql(f"DROP TABLE {self._external(table)}")
+
+    def _external(self, table: str) -> str:
+        """Dropping from any other kind of table would delete files."""
+        if self.spark.catalog.getTable(table).tableType != "EXTERNAL":
+            raise ValueError(f"{table} is no external table, and is left as it is")
+        return table
 
 
 def register_curated(
-    store: CuratedStore, database: str, tables: Sequence[CuratedTable] = CURATED_TABLES
+    store: CuratedStore,
+    database: str,
+    tables: Sequence[CuratedTable] = CURATED_TABLES,
+    dates: Iterable[dt.date] | None = None,
 ) -> Database:
-    """Register curated tables under their declared schemas. One not yet written is empty."""
+    """Register curated tables under their declared schemas. One not yet written is empty.
+
+    With ``dates``, tables that are registered already get the partitions of just those dates.
+    """
     catalog = Database.ensure(database, store.root)
+    changed = None if dates is None else [f"trade_date={day}" for day in dates]
     steps = (
-        partial(catalog.register, store.folder(table), table.fields(), table.partition_by)
+        partial(catalog.register, store.folder(table), table.stored_fields(), table.partition_by, changed)
         for table in tables
     )
     run_together(store.spark, *steps)
@@ -104,27 +152,14 @@ def register_curated(
 def discover(spark: SparkSession, root: str, database: str) -> dict[str, str]:
     """Register every folder below ``root`` with the schema and partitions that its files show.
 
-    Returns what happened per table. Folders that have gone are logged, and their tables kept.
+    Only top folders, such as dates, whose files have changed in number or size since the last call
+    are read. Returns what happened per table. Folders that have gone are logged, and their tables kept.
     """
     limit_listing_tasks(spark)
     top = SharedPath(spark, root)
     catalog = Database.ensure(database, top)
-
-    def sync(folder: SharedPath) -> str | None:
-        partitions = _partition_fields(folder)
-        if partitions is None:
-            return None
-        files = spark.read.options(mergeSchema=True, recursiveFileLookup=True).parquet(str(folder))
-        schema = StructType([*files.schema, *partitions])
-        known = catalog.partitions(folder.name) if partitions else set()
-        outcome = catalog.register(folder, schema, [field.name for field in partitions])
-        gone = known - catalog.partitions(folder.name) if known else ()
-        for partition in sorted(gone):
-            log.warning("the folder of partition %s has gone from table %s", partition, folder.name)
-        return outcome
-
-    folders = [child for child in top.children() if re.fullmatch(r"\w+", child.name, re.ASCII)]
-    results = run_together(spark, *(partial(sync, folder) for folder in folders))
+    folders = [child for child in top.children() if re.fullmatch(r"\w+", child.name, re.ASCII) and child.is_folder()]
+    results = run_together(spark, *(partial(_sync, catalog, folder) for folder in folders))
     outcomes = {folder.name: result for folder, result in zip(folders, results) if result}
     present = {folder.name.lower() for folder in folders}
     for name in set(catalog.table_names()) - present:
@@ -133,6 +168,46 @@ def discover(spark: SparkSession, root: str, database: str) -> dict[str, str]:
     return outcomes
 
 
+def _sync(catalog: Database, folder: SharedPath) -> str | None:
+    spark, table, children = catalog.spark, catalog.stored_table(folder.name), folder.children()
+    found = {child.name: summary for child, summary in zip(children, map_calls(SharedPath.summary, children))}
+    properties = spark.sql(f"SHOW TBLPROPERTIES {table}").collect() if table else []
+    seen = {key.removeprefix(_SEEN_PREFIX): value for key, value in properties if key.startswith(_SEEN_PREFIX)}
+    changed = sorted(name for name in found.keys() | seen.keys() if found.get(name, "") != seen.get(name, ""))
+    if table and not changed:
+        return UNCHANGED
+    partitions = _partition_fields(folder)
+    if partitions is None:
+        return None
+
+    partition_by = [field.name for field in partitions]
+    fields = list(spark.table(table).schema) if found.keys() - changed else []
+    if fresh := [str(folder / name) for name in changed if found.get(name)]:
+        fields += spark.read.options(mergeSchema=True, recursiveFileLookup=True).parquet(*fresh).schema
+    in_files = {field.name: field for field in fields if field.name not in partition_by}
+    outcome = catalog.register(folder, StructType([*in_files.values(), *partitions]), partition_by, changed)
+    if partitions and outcome != UNCHANGED:
+        for name in sorted(set(changed) - found.keys()):
+            log.warning("the folder of partition %s has gone from table %s", name, folder.name)
+    summaries = ", ".join(f"{_literal(_SEEN_PREFIX + name)} = {_literal(found.get(name, ''))}" for name in changed)
+    spark.sql(f"ALTER TABLE {catalog.stored_table(folder.name)} SET TBLPROPERTIES ({summaries})")
+    return outcome
+
+
+def _partitions_from(folder: SharedPath, depth: int) -> list[str]:
+    """The paths of the partitions that are or lie in ``folder``, beginning with its name."""
+    if depth == 1:
+        return [folder.name] if folder.exists() else []
+    children = [child for child in folder.children() if "=" in child.name]
+    deeper = [[child.name] if depth == 2 else _partitions_from(child, depth - 1) for child in children]
+    return [f"{folder.name}/{path}" for paths in deeper for path in paths]
+
+
+def _partition_spec(path: str) -> str:
+    steps = (step.partition("=") for step in path.split("/"))
+    return f"PARTITION ({', '.join(f'{quoted(column)} = {_literal(unquote(value))}' for column, _, value in steps)})"
+
+
 def _partition_fields(folder: SharedPath) -> list[StructField] | None:
     """The partition columns on the way to the folder's first file; ``None`` if it has no files.
 
@@ -152,9 +227,6 @@ def _partition_fields(folder: SharedPath) -> list[StructField] | None:
     return None
 
 
-def _quoted(name: str) -> str:
-    return "`" + name.replace("`", "``") + "`"
-
-
-def _literal(path: SharedPath) -> str:
-    return "'" + path.absolute().replace("\\", "\\\\").replace("'", "\\'") + "'"
+def _literal(text: str) -> str:
+    """The dollar sign is escaped too, or Spark would substitute a variable for ``${...}``."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'").replace("$", "\\u0024") + "'"

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from tickloom.functions.clock import utc_date
 from tickloom.jobs.catalog import register_curated
 from tickloom.operators import facts
+from tickloom.operators.candles import without_old_revisions
 from tickloom.operators.decode import decode_records
 from tickloom.operators.json_records import accepted, rejected
 from tickloom.session import cached, run_together, task_slots
@@ -93,7 +94,7 @@ def build_curated(
         log.info("built the dates from %s to %s", some[0], some[-1])
     log.info("input records: %s", counts)
     if database:
-        register_curated(store, database)
+        register_curated(store, database, dates=list(sizes))
     return counts
 
 
@@ -122,12 +123,9 @@ def table_rows(table: CuratedTable, records: DataFrame) -> DataFrame:
     """A table's rows from the valid records of its topic."""
     if table == AGG_DAILY_SUMMARY:
         return facts.daily_summary(facts.summary_totals(facts.tick_facts(records)))
-    projections = {
-        FACT_TICK_EVENTS: facts.tick_facts,
-        FACT_VWAP: facts.vwap_facts,
-        AGG_ALERTS: facts.alert_facts,
-    }
-    return projections[table](records)
+    if table == FACT_VWAP:
+        return facts.vwap_facts(without_old_revisions(records))
+    return {FACT_TICK_EVENTS: facts.tick_facts, AGG_ALERTS: facts.alert_facts}[table](records)
 
 
 def curate_new_ticks(
@@ -168,7 +166,7 @@ def decode_lines(lines: DataFrame, topic: str, by_own_date: bool = False) -> Dat
 
     With ``by_own_date``, a record whose timestamp is not on its landing date is invalid too.
     """
-    decoded = decode_records(lines.select("landing_date", "payload"), topic)
+    decoded = decode_records(lines.drop("topic", "source_block"), topic)
     if by_own_date:
         misdated = F.when(utc_date("timestamp") != F.col("landing_date"), MISDATED)
         decoded = decoded.withColumn("reject_reason", F.coalesce("reject_reason", misdated))

@@ -7,7 +7,9 @@ import logging
 from collections.abc import Callable
 from typing import Any
 
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tickloom.jobs.curate import build_curated
 from tickloom.operators.runs import (
@@ -20,13 +22,15 @@ from tickloom.operators.runs import (
     STARTING,
     STOPPED,
 )
+from tickloom.session import empty_frame
 from tickloom.settings import DEFAULT_THRESHOLDS, Thresholds
 from tickloom.sinks.versions import VersionedDocument
 from tickloom.sources.landing import LandingZone
 from tickloom.sources.replay import StartJob
+from tickloom.sources.tables import RUN_UPDATES
 from tickloom.storage import SharedPath, unique_name
 from tickloom.streaming.landing import start_landing, topic_streams
-from tickloom.streaming.processor import ResultTopics, start_processor
+from tickloom.streaming.processor import ResultTopics, read_last_prices, start_processor
 from tickloom.streaming.runner import run_to_end
 
 log = logging.getLogger(__name__)
@@ -38,15 +42,29 @@ class RunAlreadyActive(RuntimeError):
     """Another run on the same root is starting or running."""
 
 
+class RunStopped(RuntimeError):
+    """Ends the stream job of a run that is no longer active."""
+
+
 class RunJournal:
     """The record of the current run below a root. Each change is a conditional write."""
 
     def __init__(self, spark: SparkSession, root: str) -> None:
-        self._document = VersionedDocument(SharedPath(spark, root) / "runs")
+        self._folder = SharedPath(spark, root) / "runs"
+        self._document = VersionedDocument(self._folder)
 
     def current(self) -> RunRecord:
         return self._document.latest() or {"run_id": None, "run_state": IDLE}
 
+    def updates(self, deployment_id: int = 0) -> DataFrame:
+        """All changes so far as rows of the ``run_updates`` table, for the reports on runs."""
+        spark = self._folder.spark
+        if not self._folder.exists():
+            return empty_frame(spark, RUN_UPDATES.schema)
+        version = F.substring_index("_metadata.file_name", ".", 1)
+        identity = {"update_id": version.cast("bigint"), "deployment_id": F.lit(deployment_id).cast("bigint")}
+        return spark.read.schema(RUN_UPDATES.schema).json(str(self._folder)).withColumns(identity)
+
     def begin(self) -> str:
         """Open a new run and return its id, unless one is active."""
         current = self.current()
@@ -55,25 +73,25 @@ class RunJournal:
         run_id, now = unique_name()[:8], _now()
         try:
             self._document.publish(
-                {"run_id": run_id, "run_state": STARTING, "started_at": now, "updated_at": now}
+                {"run_id": run_id, "run_state": STARTING, "tick_count": 0, "started_at": now, "updated_at": now}
             )
         except FileExistsError as lost_race:
             raise RunAlreadyActive("another run has just started") from lost_race
         return run_id
 
     def advance(
-        self, run_id: str, state: str, only_from: tuple[str, ...] = ACTIVE_STATES, **details: Any
+        self, run_id: str, state: str | None, only_from: tuple[str, ...] = ACTIVE_STATES, **details: Any
     ) -> bool:
-        """Move the run to ``state``; false if it is no longer current or in one of those states."""
+        """Record ``details`` and any new ``state``; false if the run is not current and in ``only_from``."""
         while True:
             current = self.current()
             if current["run_id"] != run_id or current["run_state"] not in only_from:
                 return False
             now = _now()
-            ending = {} if state in ACTIVE_STATES else {"completed_at": now}
+            ending = {} if state in (None, *ACTIVE_STATES) else {"completed_at": now}
             try:
                 self._document.publish(
-                    {**current, **details, **ending, "run_state": state, "updated_at": now}
+                    {**current, **details, **ending, "run_state": state or current["run_state"], "updated_at": now}
                 )
             except FileExistsError:
                 continue
@@ -84,6 +102,38 @@ class RunJournal:
         return self.advance(self.current()["run_id"], STOPPED, etl_run_id=BUILD_SKIPPED)
 
 
+class _RunSupervisor:
+    """Records a run's progress after each batch, and lets no batch begin once the run is stopped."""
+
+    def __init__(self, journal: RunJournal, run_id: str) -> None:
+        self._journal, self._run_id = journal, run_id
+        self._last_batch, self._ticks = None, 0
+        self.has_ended_the_job = False
+
+    def before_batch(self) -> None:
+        current = self._journal.current()
+        if current["run_id"] != self._run_id or current["run_state"] not in ACTIVE_STATES:
+            self.has_ended_the_job = True
+            raise RunStopped(self._run_id)
+
+    def after_batch(self, batch_id: int, ticks: int) -> None:
+        if batch_id != self._last_batch:
+            self._last_batch, self._ticks = batch_id, self._ticks + ticks
+        self._journal.advance(self._run_id, None, (*ACTIVE_STATES, STOPPED), tick_count=self._ticks)
+
+
+def run_progress(spark: SparkSession, root: str) -> tuple[RunRecord, DataFrame]:
+    """The current run's record with its ``elapsed_seconds``, and each symbol's last ``price``.
+
+    Both come from stored state alone, so another process can ask while the run is under way.
+    """
+    record = RunJournal(spark, root).current()
+    if "started_at" in record:
+        start, end = map(dt.datetime.fromisoformat, (record["started_at"], record.get("completed_at", _now())))
+        record["elapsed_seconds"] = round((end - start).total_seconds(), 1)
+    return record, read_last_prices(spark, f"{root}/processor")
+
+
 def run_to_curated(
     spark: SparkSession,
     feed: Callable[[StartJob], object],
@@ -95,8 +145,8 @@ def run_to_curated(
     """Process and land what ``feed`` has and, if that completes, curate the dates with news.
 
     ``feed`` is given a function that starts the stream job on a stream of raw messages, and returns
-    once the job has caught up. A later run on the same root takes up where this one left off,
-    however it ended. Returns the run's final record.
+    once the job has caught up. A stop takes effect before the next batch. A later run on the same
+    root takes up where this one left off, however it ended. Returns the run's final record.
     """
     journal = RunJournal(spark, root)
     run_id = journal.begin()
@@ -104,7 +154,12 @@ def run_to_curated(
     landing_root = f"{root}/landing"
 
     def process() -> None:
-        feed(lambda messages: start_processor(messages, f"{root}/processor", topics, thresholds))
+        supervisor = _RunSupervisor(journal, run_id)
+        try:
+            feed(lambda raw: start_processor(raw, f"{root}/processor", topics, thresholds, supervisor=supervisor))
+        except StreamingQueryException:
+            if not supervisor.has_ended_the_job:
+                raise
 
     def land() -> None:
         records = topic_streams(topics.by_name())

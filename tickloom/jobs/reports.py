@@ -46,16 +46,11 @@ BUILD_OVERVIEW = """
     LEFT JOIN {dim_symbols} USING (symbol)
 """
 
-# Each symbol's days. The stream job publishes a window again when a later batch changes it, so of
-# a window's records the one with the most ticks counts.
+# Each symbol's days.
 TRADING_DAYS = """
-    WITH windows AS (
-        SELECT trade_date, symbol, max_by(vwap_usd, tick_count) AS vwap_usd
+    WITH window_days AS (
+        SELECT trade_date, symbol, count(DISTINCT window_start_ts) AS vwap_windows, max(vwap_usd) AS max_vwap
         FROM {fact_vwap}
-        GROUP BY trade_date, symbol, window_start_ts
-    ), window_days AS (
-        SELECT trade_date, symbol, count(*) AS vwap_windows, max(vwap_usd) AS max_vwap
-        FROM windows
         GROUP BY trade_date, symbol
     ), alert_days AS (
         SELECT trade_date, symbol, count(*) AS price_alerts

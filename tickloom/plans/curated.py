@@ -15,6 +15,7 @@ from tickloom.jobs.curate import build_curated, curate_topic, date_range, decode
 from tickloom.jobs.full_run import run_to_curated
 from tickloom.plans.inputs import landed_zone
 from tickloom.plans.landing import FIRST_DATE, LAST_DATE
+from tickloom.session import spread
 from tickloom.settings import ALERT_TOPIC, ENRICHED_TOPIC, VWAP_TOPIC
 from tickloom.sinks.curated import (
     AGG_ALERTS,
@@ -130,10 +131,10 @@ def _new_database(spark: SparkSession) -> Database:
 
 def _store_with(spark: SparkSession, data_dir: str, topic: str, table: CuratedTable) -> CuratedStore:
     """A new store with one table, built straight from the stored records of its topic."""
-    records = PROCESSED_MESSAGES.read(spark, data_dir).where(F.col("topic") == topic).distinct()
+    records = spread(PROCESSED_MESSAGES.read(spark, data_dir).where(F.col("topic") == topic))
     store = _new_store(spark)
-    lines = records.withColumn("landing_date", utc_date("received_at"))
-    curate_topic(store, topic, decode_lines(lines, topic), [table])
+    lines = records.select("record_id", utc_date("received_at").alias("landing_date"), "payload")
+    curate_topic(store, topic, decode_lines(lines, topic).distinct(), [table])
     return store
 
 

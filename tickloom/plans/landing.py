@@ -8,14 +8,15 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickloom.jobs.archive import RETENTION_DAYS, RawArchive
+from tickloom.jobs.archive import ARCHIVE_TABLE, RETENTION_DAYS, RawArchive
+from tickloom.jobs.catalog import Database
 from tickloom.jobs.curate import date_range
 from tickloom.operators.json_records import INSTANT, parse_payloads
 from tickloom.plans.inputs import landed_zone
 from tickloom.sources.landing import LandingZone
 from tickloom.sources.replay import replay
 from tickloom.sources.tables import PROCESSED_MESSAGES, TICK_MESSAGES
-from tickloom.storage import materialize, new_workspace
+from tickloom.storage import materialize, new_workspace, unique_name
 from tickloom.streaming.landing import start_landing, start_strict_landing, strict_landing_status
 
 # The range that is scanned or backfilled unless another is asked for.
@@ -56,17 +57,18 @@ def raw_zone_retention(
     spark: SparkSession, data_dir: str, retention_days: int = RETENTION_DAYS
 ) -> DataFrame:
     """Archive the raw messages, expire old dates, and compare each date before and after."""
-    archive = RawArchive(spark, new_workspace(spark, "raw-archive"))
+    database = Database(spark, f"tickloom_{unique_name()}")
+    archive = RawArchive(spark, new_workspace(spark, "raw-archive"), database.name)
     archive.append(TICK_MESSAGES.read(spark, data_dir), "stored")
     sizes = (
         F.count("*").alias("message_count"),
         F.zeroifnull(F.sum(F.octet_length("payload"))).alias("payload_bytes"),
     )
     before = materialize(archive.read().groupBy("arrival_date").agg(*sizes), "archive-sizes")
-    archive.expire(retention_days)
-    after = archive.read().groupBy("arrival_date").count()
+    expired = archive.expire(retention_days)
+    after = spark.table(database.table(ARCHIVE_TABLE)).groupBy("arrival_date").count()
     return before.join(after, "arrival_date", "left").select(
         *before.columns,
-        F.col("count").isNull().alias("expired"),
+        F.col("arrival_date").isin(expired).alias("expired"),
         F.zeroifnull("count").alias("stored_count"),
     )

@@ -5,11 +5,13 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Collection
 from dataclasses import dataclass
+from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tickloom.functions.folder_names import companion, true_values_sql, with_safe_values
 from tickloom.session import limit_listing_tasks, task_slots
 from tickloom.sinks.append import append_once
 from tickloom.storage import SharedPath, read_parquet
@@ -29,6 +31,14 @@ class CuratedTable:
     def fields(self) -> StructType:
         return StructType.fromDDL(self.schema)
 
+    @property
+    def is_split_by_symbol(self) -> bool:
+        return "symbol" in self.partition_by
+
+    def stored_fields(self) -> StructType:
+        """The fields, and where needed the one for symbols that cannot name a folder."""
+        return self.fields().add(companion("symbol"), "string") if self.is_split_by_symbol else self.fields()
+
 
 DIM_SYMBOLS = CuratedTable(
     "dim_symbols",
@@ -83,7 +93,10 @@ class CuratedStore:
 
     def read(self, table: CuratedTable) -> DataFrame:
         """The table with its declared types, so a symbol of digits keeps its leading zeros."""
-        return read_parquet(self.folder(table), table.schema)
+        stored = read_parquet(self.folder(table), table.stored_fields().toDDL())
+        if not table.is_split_by_symbol:
+            return stored
+        return self.spark.sql(true_values_sql("{stored}", stored.columns, "symbol"), stored=stored)
 
     def overwrite(self, table: CuratedTable, rows: DataFrame) -> None:
         """Replace an unpartitioned table."""
@@ -98,22 +111,15 @@ class CuratedStore:
     ) -> None:
         """Replace the dates that occur in ``rows``, and keep all others.
 
-        A dynamic overwrite replaces only the innermost folders that it writes, and would leave
-        behind a symbol that has gone from a date. So in a table split by symbol, those of
-        ``dates`` that were built before are each overwritten as a whole.
+        The old rows stay until all new ones are written. That replaces only the innermost folders
+        that have new rows, so afterwards the symbols that have gone from ``dates`` are emptied.
         """
-        date_column, *within_date = table.partition_by
-        built = self.folder(table).partitions(date_column) if within_date else {}
-        rebuilt = [day for day in dates if str(day) in built]
-        for day in rebuilt:
-            of_day = self._laid_out(table, rows.where(F.col(date_column) == day), row_count)
-            writer = of_day.drop(date_column).write.partitionBy(*within_date)
-            _overwriting(writer, "static").parquet(str(built[str(day)]))
-        if rebuilt and len(rebuilt) == len(dates):
-            return
-        others = self._laid_out(table, rows.where(~F.col(date_column).isin(rebuilt)), row_count)
-        writer = others.write.partitionBy(*table.partition_by)
-        _overwriting(writer, "dynamic").parquet(str(self.folder(table)))
+        stored = self._laid_out(table, rows, row_count)
+        vanished = self._symbol_folders_without(rows, table, dates) if table.is_split_by_symbol else []
+        writer = stored.write.partitionBy(*table.partition_by).option("partitionOverwriteMode", "dynamic")
+        writer.parquet(str(self.folder(table)), mode="overwrite")
+        for folder in vanished:
+            stored.drop(*table.partition_by).limit(0).write.parquet(folder, mode="overwrite")
 
     def append(
         self, table: CuratedTable, rows: DataFrame, delivery: int | str, row_count: int | None = None
@@ -122,13 +128,22 @@ class CuratedStore:
         writer = self._laid_out(table, rows, row_count).write.format("parquet")
         append_once(writer.partitionBy(*table.partition_by), self.folder(table), delivery)
 
+    def _symbol_folders_without(self, rows: DataFrame, table: CuratedTable, dates: Collection[dt.date]) -> list[str]:
+        """The folders of these dates that hold rows, but would get none of the new ones."""
+        built = self.folder(table).partitions("trade_date")
+        rebuilt = [str(built[day]) for day in map(str, dates) if day in built]
+        if not rebuilt:
+            return []
+        keys = list(table.partition_by)
+        old = self.spark.read.schema(table.schema).option("basePath", str(self.folder(table))).parquet(*rebuilt)
+        files = old.select(*keys, "_metadata.file_path").distinct()
+        gone = files.join(with_safe_values(rows.select(keys).distinct(), "symbol"), keys, "anti")
+        return sorted({unquote(row.file_path.rpartition("/")[0]) for row in gone.collect()})
+
     def _laid_out(self, table: CuratedTable, rows: DataFrame, row_count: int | None = None) -> DataFrame:
         """The table's columns, gathered by partition; rebalancing splits the large partitions."""
-        stamped = rows.withColumn("processed_at", F.current_timestamp()).select(table.fields().names)
+        rows = with_safe_values(rows, "symbol") if table.is_split_by_symbol else rows
+        stamped = rows.withColumn("processed_at", F.current_timestamp()).select(table.stored_fields().names)
         if row_count is not None and row_count < _FEW_ROWS:
             return stamped.repartition(task_slots(self.spark), *table.partition_by)
         return stamped.hint("rebalance", *table.partition_by)
-
-
-def _overwriting(writer: DataFrameWriter, mode: str) -> DataFrameWriter:
-    return writer.mode("overwrite").option("partitionOverwriteMode", mode)
