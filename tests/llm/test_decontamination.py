@@ -45,14 +45,18 @@ def test_whole_reordered_and_partial_items_are_found(spark):
         return " filler ".join(" ".join(words[start:end]) for start, end in spans)
 
     items = [(1, passage((0, 40))), (1, passage((0, 40))), (2, None), (3, "too short"), (None, "a b c d e")]
-    items += [(5, "p q r s t"), (4, "P, Q, R, S, T")]
+    items += [(5, "p q r s t"), (4, "P, Q, R, S, T"), (6, prose(6, 100, "west")), (7, " ".join("fghijklmnouv"))]
     cases = [
         # id, text, items found, best item, its coverage
         (1, f"{prose(1, 80_000)} {passage((0, 40)).upper().replace(' ', '!! | ')}", 1, 1, 1.0),
         (2, passage((30, 40), (10, 30), (0, 10)), 1, 1, 1.0),
         (3, passage((0, 15), (35, 40)), 1, 1, 0.5),
         (3, passage((0, 15), (35, 40)), 1, 1, 0.5),
-        (4, passage((0, 15), (0, 15), (36, 40), (20, 24)), 0, None, None),
+        (4, passage((0, 12), (0, 12), (36, 40), (20, 24)), 0, None, None),
+        (9, passage((0, 13)), 1, 1, 0.325),
+        (10, " ".join(prose(6, 100, "west").split()[:19]), 0, None, None),
+        (11, "f g h i j k", 1, 7, 0.5),
+        (12, "f g h i j", 0, None, None),
         (5, "too short", 0, None, None),
         (6, None, 0, None, None),
         (7, "", 0, None, None),
@@ -74,7 +78,7 @@ def test_leaving_template_seeds_out_of_the_join_loses_no_leak(spark, common_seed
         tiles = tiles_by_brute_force(item.split(), text.split(), 5)
         if 2 * sum(length for *_, length in tiles) >= len(item.split()):
             expected.append((doc_id, item_id, tiles))
-    tiling = TilingSettings(common_seed_items=common_seed_items)
+    tiling = TilingSettings(long_passage_coverage=0.5, common_seed_items=common_seed_items)
     leaks = find_leaks(documents(spark, docs), table(spark, BENCHMARK, items), tiling)
     assert sorted(leaks.select("key.doc_id", "item_id", "tiles").collect()) == expected
     assert 10 < len(expected) < len(docs) * len(items)

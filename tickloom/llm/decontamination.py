@@ -35,18 +35,28 @@ _TILE_FIELDS = ("item_start", "doc_start", "length")
 class TilingSettings:
     """Tiles have at least ``min_match`` tokens, and must cover ``min_coverage`` of an item.
 
+    Tiles of ``long_passage`` tokens together are hardly chance, and need to cover only
+    ``long_passage_coverage``. That catches what is left of an item after other steps cut lines from it.
+
     Seeds that more than ``common_seed_items`` items share, such as a question template, are kept out
     of the join wherever no match can depend on them alone. That never changes the result.
     """
 
     min_match: int = 5
     min_coverage: float = 0.5
+    long_passage: int = 13
+    long_passage_coverage: float = 0.2
     common_seed_items: int = 8
 
     def __post_init__(self) -> None:
         if self.min_match < 1 or not 0 < self.min_coverage <= 1:
             raise ValueError("min_match must be positive, and min_coverage above 0 and at most 1")
 
+    def is_enough(self, covered: Column, size: Column) -> Column:
+        """Whether that many covered tokens of an item of that size are a leak."""
+        is_long = (covered >= self.long_passage) & (covered / size >= self.long_passage_coverage)
+        return (covered / size >= self.min_coverage) | is_long
+
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, settings: TilingSettings = TilingSettings()) -> DataFrame:
     """A stored row for each document and each item (``item_id``, ``text``) that it covers enough.
@@ -101,8 +111,9 @@ def _search(
     pairs = pairs.join(stretches.drop("seeds").distinct(), "key")
     covered = F.aggregate("tiles", F.lit(0), lambda total, tile: total + tile["length"])
     tiled = deal_out(pairs, "key", "item").withColumn("tiles", _tiles(settings.min_match))
-    leaks = tiled.select("key", "item.item_id", (covered / F.size("pattern")).alias("coverage"), "tiles")
-    return scanned.select("key"), leaks.where(F.col("coverage") >= settings.min_coverage)
+    leaks = tiled.where(settings.is_enough(covered, F.size("pattern")))
+    coverage = (covered / F.size("pattern")).alias("coverage")
+    return scanned.select("key"), leaks.select("key", "item.item_id", coverage, "tiles")
 
 
 def _tokenized_items(benchmark: DataFrame, min_match: int) -> DataFrame:
@@ -122,7 +133,7 @@ def _probes(seeds: DataFrame, settings: TilingSettings) -> DataFrame:
     ranked = seeds.join(holders, "seed").withColumn("gain", F.least(advance, F.lit(settings.min_match)))
     ranked = ranked.withColumn("reach", F.sum("gain").over(commonest_first))
 
-    too_little = F.col("reach") / F.col("size") < settings.min_coverage
+    too_little = ~settings.is_enough(F.col("reach"), F.col("size"))
     skipped = (F.col("holders") > settings.common_seed_items) & too_little
     unprobed = F.max(F.when(skipped, F.col("reach")).otherwise(0)).over(Window.partitionBy("item"))
     probes = ranked.withColumn("unprobed", unprobed).where(~skipped)
@@ -133,9 +144,9 @@ def _candidates(stretches: DataFrame, probes: DataFrame, settings: TilingSetting
     """The pairs of ``key`` and ``item`` whose shared seeds could cover enough, if none overlapped."""
     seeds = stretches.select("key", F.explode(F.array_distinct("seeds")).alias("seed"))
     shared = look_up(seeds, probes, ["seed"], "inner")
-    at_most = (F.max("unprobed") + settings.min_match * F.sum("occurrences")) / F.max("size")
-    bounded = shared.groupBy("key", "item").agg(at_most.alias("at_most"))
-    return bounded.where(F.col("at_most") >= settings.min_coverage).select("key", "item")
+    at_most = F.max("unprobed") + settings.min_match * F.sum("occurrences")
+    bounded = shared.groupBy("key", "item").agg(settings.is_enough(at_most, F.max("size")).alias("is_possible"))
+    return bounded.where("is_possible").select("key", "item")
 
 
 def _tiles(min_match: int) -> Column:
