@@ -6,7 +6,6 @@ import gzip
 import io
 import re
 from collections.abc import Callable, Iterable, Iterator
-from concurrent.futures import ThreadPoolExecutor
 from typing import BinaryIO
 
 import pyarrow as pa
@@ -15,13 +14,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
-from tickloom.storage import SharedPath
+from tickloom.storage import SharedPath, map_calls
 
 _GZIP_MAGIC = b"\x1f\x8b"
 # Below 16 MB, the length field that closes a gzip member ends in a zero byte.
 _MEMBER_BYTES = (1 << 24) - 1
 _BATCH_BYTES, _BATCH_ROWS = 1 << 22, 4096
-_RENAMES_AT_ONCE = 16
 _END_OF_HEAD = re.compile(rb"\r?\n\r?\n")
 
 
@@ -82,8 +80,7 @@ def write_archives(records: DataFrame, location: str, suffix: str) -> None:
     def name_as_archive(part: SharedPath) -> None:
         part.move_to(part.parent / (part.name.removesuffix(".txt") + suffix))
 
-    with ThreadPoolExecutor(_RENAMES_AT_ONCE) as pool:
-        list(pool.map(name_as_archive, SharedPath(records.sparkSession, location).children()))
+    map_calls(name_as_archive, SharedPath(records.sparkSession, location).children())
 
 
 def http_head_length(block: bytes) -> int:
