@@ -40,7 +40,7 @@ def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold half or more of a benchmark item."""
+    """Drop the documents that hold half of a benchmark item, or a long passage of one."""
     return drop_contaminated(docs.select(DOCUMENTS.columns()), BENCHMARK.read(spark, sf_dir))
 
 
