@@ -7,20 +7,26 @@ from collections.abc import Callable, Iterator, Sequence
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
 from tickloom.llm.columns import whole_text
+from tickloom.session import set_unless_chosen
 
 CHUNK_BYTES = 1 << 18
 
+# Both the JVM and Python hold several copies of a batch, which by default takes up to 64 MB.
+_SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": "4m"}
+
 # Takes UTF-8 texts, and returns for each field of the result one value per text.
 Kernel = Callable[[list[bytes]], Sequence]
 
 
 def text_bytes() -> Column:
+    """The ``text`` column on its way to Python, in small batches unless the session chooses a size."""
+    set_unless_chosen(SparkSession.active(), _SMALL_BATCHES)
     return whole_text().cast("binary")
 
 
