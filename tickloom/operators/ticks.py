@@ -79,14 +79,17 @@ def enrich(ticks: DataFrame) -> DataFrame:
     twice_mid = bid_units + ask_units
     is_usual = twice_mid.isNotNull()
     mid = F.signum(twice_mid) * F.shiftright(F.abs(twice_mid) + 1, 1) / 10**PRICE_PLACES + 0.0
-    spread_bps = F.when(is_usual, _spread_bps(bid_units, ask_units)).otherwise(_spread_bps(*_rescaled(bid, ask)))
+    are_decimals = all(kind.startswith("decimal") for _, kind in ticks.select(bid, ask).dtypes)
+    digits = dict(zip(("_bid_digits", "_ask_digits"), (bid, ask) if are_decimals else _rescaled(bid, ask)))
+    scaled = scaled.withColumns({name: F.when(~is_usual, side) for name, side in digits.items()})
+    spread_bps = F.when(is_usual, _spread_bps(bid_units, ask_units)).otherwise(_spread_bps(*map(F.col, digits)))
     return scaled.withColumns(
         {
             "mid_price": F.when(is_usual, mid).otherwise(_decimal_mid(bid, ask)),
             "spread_bps": spread_bps,
             "record_type": F.lit(ENRICHED_RECORD_TYPE),
         }
-    ).drop("_bid_units", "_ask_units")
+    ).drop("_bid_units", "_ask_units", *digits)
 
 
 def _spread_bps(bid: Column, ask: Column) -> Column:
