@@ -67,3 +67,8 @@ def test_one_symbols_ticks_are_read_from_its_partitions_alone(spark, small_dir):
 @pytest.mark.parametrize("name", ["candle_rollups", "latest_prices", "top_movers", "daily_returns"])
 def test_first_and_last_prices_are_found_without_sorting_the_ticks(spark, small_dir, name):
     assert "SortAggregate" not in plan_of(QUERIES[name](spark, small_dir))
+
+
+@pytest.mark.parametrize("query, scans", [(alerts.price_spikes, 2), (alerts.tick_alerts, 3)])
+def test_cutting_busy_symbols_costs_one_more_scan_for_each_carry(spark, small_dir, thin_slices, query, scans):
+    assert 1 < plan_of(query(spark, small_dir)).count("FileScan") <= scans
