@@ -46,6 +46,12 @@ def as_snapshot_rows(ticks: DataFrame) -> DataFrame:
     )
 
 
+def last_snapshot_rows(ticks: DataFrame) -> DataFrame:
+    """Each symbol's last tick as a snapshot row, found without sorting the ticks."""
+    last = (last_by(name, EVENT_ORDER).alias(name) for name in ("price", *EVENT_ORDER))
+    return as_snapshot_rows(ticks.groupBy("symbol").agg(*last))
+
+
 def newest_snapshot_rows(rows: DataFrame) -> DataFrame:
     """The newest row per symbol. A loaded row has no tick id, so a tick of its instant beats it."""
     return (

@@ -132,6 +132,32 @@ class Timeline:
         """Like :meth:`before`, over all later rows of the same key."""
         return self._scan(rows, running, backwards=True)
 
+    def around(self, rows: DataFrame, name: str, value: str, reach: int) -> DataFrame:
+        """Add, as ``name``, the never-null ``value`` of the row and of up to ``reach`` on each side.
+
+        Rows near the ends of a slice take a second window, over just those ends: at most
+        ``4 * reach`` rows of each slice. Both windows read the same shuffle.
+        """
+        if reach < 1:
+            raise ValueError("a neighbourhood must reach at least one row to each side")
+
+        def gathered(window: WindowSpec) -> Column:
+            steps = range(-reach, reach + 1)
+            return F.array_compact(F.array(*(F.lead(value, step).over(window) for step in steps)))
+
+        def has_room(steps: int) -> Column:
+            return F.lag(value, steps).over(within).isNotNull() & F.lead(value, steps).over(within).isNotNull()
+
+        rows, within = self.sliced(rows), self.within_slice()
+        surrounded = rows.withColumn(name, gathered(within))
+        if not self.cuts:
+            return surrounded
+        ends = rows.withColumns({"_is_inner": has_room(reach), "_is_deep": has_room(2 * reach)}).where("NOT _is_deep")
+        across = Window.partitionBy(*self.keys, F.col(self.slice_column) < 0).orderBy(*self.order)
+        joined_up = ends.withColumn(name, gathered(across)).where("NOT _is_inner")
+        inner = surrounded.withColumn("_is_inner", has_room(reach)).where("_is_inner")
+        return inner.select(surrounded.columns).union(joined_up.select(surrounded.columns))
+
     def sliced(self, rows: DataFrame) -> DataFrame:
         """``rows`` with their slice number, unless they have it from an earlier scan."""
         return rows if self.slice_column in rows.columns else self.locate(rows, self.slice_column)
