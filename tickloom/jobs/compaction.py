@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from tickloom.session import limit_listing_tasks, run_together
 from tickloom.settings import RESULT_TOPICS
 from tickloom.sinks.append import append_once
+from tickloom.sinks.deliveries import Deliveries
 from tickloom.sources.landing import LandingZone, landed_name
 from tickloom.storage import SharedPath, map_calls, unique_name
 
@@ -58,7 +59,8 @@ def compact(
     # Read through a document of its own, which refuses to publish if another job has done so meanwhile.
     manifest = LandingZone(spark, compacted_root).manifest
     published = manifest.latest() or {}
-    merges = [merge for topic in RESULT_TOPICS for merge in _merges(source, target, topic, dates)]
+    delivered = source.deliveries.current()
+    merges = [merge for topic in RESULT_TOPICS for merge in _merges(source, delivered, target, topic, dates)]
     if not merges:
         return target
     limit_listing_tasks(spark)
@@ -98,13 +100,15 @@ def compact(
     return target
 
 
-def _merges(source: LandingZone, target: LandingZone, topic: str, dates: Sequence[dt.date] | None) -> list[_Merge]:
-    """A merge for each date of the topic that has files not yet compacted."""
+def _merges(
+    source: LandingZone, delivered: Deliveries, target: LandingZone, topic: str, dates: Sequence[dt.date] | None
+) -> list[_Merge]:
+    """A merge for each date of the topic that has files of whole deliveries not yet compacted."""
     compacted, merges = target.folders(topic, dates), []
     for day, folder in source.folders(topic, dates).items():
         earlier = [compacted[day]] if day in compacted else []
         taken = {name for copy in earlier for name in json.loads((copy / _SOURCES).read_text())}
-        if fresh := [file for file in folder.children() if file.name not in taken]:
+        if fresh := [file for file in folder.children() if file.name not in taken and delivered.shows(file.name)]:
             merges.append(_Merge(topic, day, earlier + fresh, sorted(taken | {file.name for file in fresh})))
     return merges
 

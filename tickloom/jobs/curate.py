@@ -29,6 +29,7 @@ from tickloom.sinks.curated import (
     CuratedTable,
     quarantine_table,
 )
+from tickloom.sinks.published import PublishedStore, open_store
 from tickloom.sinks.snapshot import SnapshotTable
 from tickloom.sources.landing import LandingZone
 from tickloom.streaming.runner import run_to_end, start_batches
@@ -75,25 +76,30 @@ def build_curated(
     dates: Iterable[dt.date],
     database: str | None = None,
     pass_bytes: int | None = None,
+    atomic: bool = False,
 ) -> dict[str, InputCount]:
     """Build the five tables for the processing dates, and return each topic's input count.
 
     Only the folders of those dates are read, and only their partitions replaced, so a date can be
     built again at any time and a backfill that was stopped can simply be repeated. A record in the
     folder of another date than its own is quarantined, as it would replace that other date.
+
+    ``atomic`` begins a root whose builds appear all at once, even without atomic folder renames. Its
+    tables are read through :func:`open_store`, and are not registered in ``database``.
     """
-    zone, store = LandingZone(spark, landing_root), CuratedStore(spark, curated_root)
-    store.overwrite(DIM_SYMBOLS, listed)
+    zone, store = LandingZone(spark, landing_root), open_store(spark, curated_root, atomic)
     sizes = zone.sizes(list(dates))
     counts = dict.fromkeys(RESULT_TOPICS, InputCount())
-    for some in _in_passes(sizes, pass_bytes or task_slots(spark) * PASS_BYTES_PER_SLOT):
-        inputs = {topic: decode_lines(zone.read(topic, some), topic, by_own_date=True) for topic in counts}
-        steps = (partial(curate_topic, store, topic, decoded) for topic, decoded in inputs.items())
-        for topic, count in zip(inputs, run_together(spark, *steps)):
-            counts[topic] += count
-        log.info("built the dates from %s to %s", some[0], some[-1])
+    with store.building() as target:
+        target.overwrite(DIM_SYMBOLS, listed)
+        for some in _in_passes(sizes, pass_bytes or task_slots(spark) * PASS_BYTES_PER_SLOT):
+            inputs = {topic: decode_lines(zone.read(topic, some), topic, by_own_date=True) for topic in counts}
+            steps = (partial(curate_topic, target, topic, decoded) for topic, decoded in inputs.items())
+            for topic, count in zip(inputs, run_together(spark, *steps)):
+                counts[topic] += count
+            log.info("built the dates from %s to %s", some[0], some[-1])
     log.info("input records: %s", counts)
-    if database:
+    if database and not isinstance(store, PublishedStore):
         register_curated(store, database, dates=list(sizes))
     return counts
 
@@ -136,7 +142,9 @@ def curate_new_ticks(
     The bookmark is the checkpoint of a file stream. Summaries are corrected from stored totals, so
     no fact is read again. Use either this or :func:`build_curated` on one ``curated_root``.
     """
-    store = CuratedStore(spark, curated_root)
+    store = open_store(spark, curated_root)
+    if isinstance(store, PublishedStore):
+        raise ValueError(f"{curated_root} is published by manifest, and takes only whole builds")
     totals = SnapshotTable(
         store.root / "_state" / "summary_totals", facts.SUMMARY_TOTALS_SCHEMA, F.col("trade_date")
     )

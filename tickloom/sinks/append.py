@@ -29,7 +29,7 @@ def append_once(
 
     Returns whether this call did the writing.
     """
-    receipt = folder / "_deliveries" / str(delivery)
+    receipt = receipt_of(folder, delivery)
     is_new = not receipt.exists()
     if is_new:
         draft = receipt.parent / f"draft-{unique_name()}"
@@ -41,6 +41,11 @@ def append_once(
     return is_new
 
 
+def receipt_of(folder: SharedPath, delivery: int | str) -> SharedPath:
+    """The file that exists once the delivery is fully written, though perhaps not yet in place."""
+    return folder / "_deliveries" / str(delivery)
+
+
 def _move_contents(draft: SharedPath, folder: SharedPath, rename: Callable[[str], str] | None) -> None:
     """Merge two trees level by level. A partition that is new to ``folder`` moves as a whole."""
 

@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Collection
+from collections.abc import Collection, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 from urllib.parse import unquote
 
@@ -91,9 +92,14 @@ class CuratedStore:
     def folder(self, table: CuratedTable) -> SharedPath:
         return self.root / table.name
 
+    @contextmanager
+    def building(self) -> Iterator[CuratedStore]:
+        """The store to which one build writes. Here each write takes effect as it commits."""
+        yield self
+
     def read(self, table: CuratedTable) -> DataFrame:
         """The table with its declared types, so a symbol of digits keeps its leading zeros."""
-        stored = read_parquet(self.folder(table), table.stored_fields().toDDL())
+        stored = self._stored_rows(table)
         if not table.is_split_by_symbol:
             return stored
         return self.spark.sql(true_values_sql("{stored}", stored.columns, "symbol"), stored=stored)
@@ -128,6 +134,9 @@ class CuratedStore:
         writer = self._laid_out(table, rows, row_count).write.format("parquet")
         append_once(writer.partitionBy(*table.partition_by), self.folder(table), delivery)
 
+    def _stored_rows(self, table: CuratedTable) -> DataFrame:
+        return read_parquet(self.folder(table), table.stored_fields().toDDL())
+
     def _symbol_folders_without(self, rows: DataFrame, table: CuratedTable, dates: Collection[dt.date]) -> list[str]:
         """The folders of these dates that hold rows, but would get none of the new ones."""
         built = self.folder(table).partitions("trade_date")

@@ -5,7 +5,7 @@ from __future__ import annotations
 import datetime as dt
 from collections import Counter, defaultdict
 from collections.abc import Iterable, Sequence
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 from tickloom.operators.decode import decode_records
 from tickloom.session import empty_frame
 from tickloom.settings import RESULT_TOPICS
-from tickloom.sinks.append import append_once
+from tickloom.sinks.append import append_once, receipt_of
+from tickloom.sinks.deliveries import DeliveryRegister
 from tickloom.sinks.versions import VersionedDocument
 from tickloom.storage import ALL_NEW_FILES, SharedPath
 
@@ -28,12 +29,16 @@ QUARANTINE = "quarantine"
 
 
 class LandingZone:
-    """The folders below one root. Those of a compacted copy are found through its manifest."""
+    """The folders below one root. Those of a compacted copy are found through its manifest.
+
+    Reads see a delivery whole or not at all, although its files appear one by one.
+    """
 
     def __init__(self, spark: SparkSession, root: str) -> None:
         self.spark = spark
         self.root = SharedPath(spark, root)
         self.manifest = VersionedDocument(self.root / "_versions")
+        self.deliveries = DeliveryRegister(self.root / "_register" / "_versions")
 
     def folders(self, topic: str, dates: Iterable[dt.date] | None = None) -> dict[dt.date, SharedPath]:
         """The topic's folders that exist, for all dates or for the given ones."""
@@ -65,10 +70,12 @@ class LandingZone:
         for path in map(str, paths):
             by_parent[path.rpartition("/date=")[0]].append(path)
         source_block = F.struct("_metadata.file_name", "_metadata.file_block_start")
+        is_delivered = self.deliveries.current().shown(F.col("_metadata.file_name"))
         scans = (
             self.spark.read.schema("value string, date date")
             .options(basePath=parent, ignoreCorruptFiles=False, ignoreMissingFiles=False)
             .text(folders)
+            .where(is_delivered)
             .select(F.lit(topic), "date", "value", source_block)
             for parent, folders in by_parent.items()
         )
@@ -79,7 +86,7 @@ class LandingZone:
         return reduce(DataFrame.union, (self.read(topic, dates) for topic in RESULT_TOPICS))
 
     def stream(self, topic: str, bytes_per_batch: int | None = None) -> DataFrame:
-        """The topic's lines as a stream of newly landed files."""
+        """The topic's lines as a stream, which takes each file once, as soon as it appears."""
         if self.manifest.latest() is not None:
             raise ValueError(f"{self.root} is a compacted copy, whose new files repeat old lines; stream the original")
         folder = self.root / topic
@@ -99,6 +106,9 @@ class LandingZone:
 
         Returns how many lines this call added to the quarantine.
         """
+        delivery = str(delivery)
+        if receipt_of(self.root, delivery).exists() and delivery not in self.deliveries.current().unfinished:
+            return 0
         # Observed after the shuffle: what comes before an empty one is dropped from the plan.
         counts = Observation()
         writer = (
@@ -109,7 +119,9 @@ class LandingZone:
             .option("maxRecordsPerFile", records_per_file)
             .partitionBy("topic", "date")
         )
-        return counts.get[QUARANTINE] if append_once(writer, self.root, delivery, landed_name) else 0
+        is_new = append_once(writer, self.root, delivery, partial(landed_name, prefix=self.deliveries.begin(delivery)))
+        self.deliveries.finish(delivery)
+        return counts.get[QUARANTINE] if is_new else 0
 
     def census(self, dates: Sequence[dt.date]) -> DataFrame:
         """Per result topic and given date, its records and how many lack a required field."""
@@ -132,6 +144,6 @@ class LandingZone:
         )
 
 
-def landed_name(written: str) -> str:
+def landed_name(written: str, prefix: str = "") -> str:
     """The landing zone's name for a file or folder that Spark's text writer made."""
-    return written.removeprefix("topic=").replace(".txt", ".json")
+    return written.removeprefix("topic=") if "=" in written else prefix + written.replace(".txt", ".json")
