@@ -4,13 +4,15 @@ from __future__ import annotations
 
 import datetime as dt
 import logging
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from typing import Any
 
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickloom.functions.exact import PERCENT
 from tickloom.jobs.curate import build_curated
 from tickloom.operators.runs import (
     ACTIVE_STATES,
@@ -65,20 +67,36 @@ class RunJournal:
         identity = {"update_id": version.cast("bigint"), "deployment_id": F.lit(deployment_id).cast("bigint")}
         return spark.read.schema(RUN_UPDATES.schema).json(str(self._folder)).withColumns(identity)
 
-    def begin(self) -> str:
+    def begin(self, **details: Any) -> str:
         """Open a new run and return its id, unless one is active."""
         current = self.current()
         if current["run_state"] in ACTIVE_STATES:
             raise RunAlreadyActive(f"run {current['run_id']} is {current['run_state']}")
         run_id, now = unique_name()[:8], _now()
+        opening = {"run_id": run_id, "run_state": STARTING, "tick_count": 0, "started_at": now, "updated_at": now}
         try:
-            self._document.publish(
-                {"run_id": run_id, "run_state": STARTING, "tick_count": 0, "started_at": now, "updated_at": now}
-            )
+            self._document.publish({**opening, **details})
         except FileExistsError as lost_race:
             raise RunAlreadyActive("another run has just started") from lost_race
         return run_id
 
+    @contextmanager
+    def run(self, **details: Any) -> Iterator[str]:
+        """:meth:`begin` a run for a block, and record an interrupt as its stop and an error as its failure."""
+        run_id = self.begin(**details)
+        try:
+            yield run_id
+        except KeyboardInterrupt:
+            self.advance(run_id, STOPPED, etl_run_id=BUILD_SKIPPED)
+            raise
+        except Exception as error:
+            self.advance(run_id, FAILED, (*ACTIVE_STATES, COMPLETED), error_text=str(error))
+            raise
+
+    def note_progress(self, run_id: str, **details: Any) -> None:
+        """Record finished work, even if a stop was asked for while it was under way."""
+        self.advance(run_id, None, (*ACTIVE_STATES, STOPPED), **details)
+
     def advance(
         self, run_id: str, state: str | None, only_from: tuple[str, ...] = ACTIVE_STATES, **details: Any
     ) -> bool:
@@ -103,34 +121,45 @@ class RunJournal:
 
 
 class _RunSupervisor:
-    """Records a run's progress after each batch, and lets no batch begin once the run is stopped."""
+    """Lands each batch and records the progress, and lets no batch begin once the run is stopped."""
 
-    def __init__(self, journal: RunJournal, run_id: str) -> None:
+    def __init__(
+        self, journal: RunJournal, run_id: str, on_batch: Callable[[int], object], land: Callable[[], None]
+    ) -> None:
         self._journal, self._run_id = journal, run_id
+        self._on_batch, self._land = on_batch, land
         self._last_batch, self._ticks = None, 0
         self.has_ended_the_job = False
 
-    def before_batch(self) -> None:
+    def before_batch(self, batch_id: int) -> None:
         current = self._journal.current()
         if current["run_id"] != self._run_id or current["run_state"] not in ACTIVE_STATES:
             self.has_ended_the_job = True
             raise RunStopped(self._run_id)
+        self._on_batch(batch_id)
 
     def after_batch(self, batch_id: int, ticks: int) -> None:
+        self._land()
         if batch_id != self._last_batch:
             self._last_batch, self._ticks = batch_id, self._ticks + ticks
-        self._journal.advance(self._run_id, None, (*ACTIVE_STATES, STOPPED), tick_count=self._ticks)
+        self._journal.note_progress(self._run_id, tick_count=self._ticks)
 
 
 def run_progress(spark: SparkSession, root: str) -> tuple[RunRecord, DataFrame]:
     """The current run's record with its ``elapsed_seconds``, and each symbol's last ``price``.
 
-    Both come from stored state alone, so another process can ask while the run is under way.
+    Both come from stored state alone, so another process can ask while the run is under way. A run
+    that has planned its rounds, as ``total_ticks``, also has a ``progress_pct``.
     """
     record = RunJournal(spark, root).current()
     if "started_at" in record:
         start, end = map(dt.datetime.fromisoformat, (record["started_at"], record.get("completed_at", _now())))
         record["elapsed_seconds"] = round((end - start).total_seconds(), 1)
+    if record.get("total_ticks"):
+        record["progress_pct"] = record["tick_count"] * PERCENT / record["total_ticks"]
+    if "prices_folder" in record:
+        saved = spark.read.parquet(f"{root}/{record['prices_folder']}")
+        return record, saved.select("symbol", F.col("last_price").alias("price"))
     return record, read_last_prices(spark, f"{root}/processor")
 
 
@@ -141,44 +170,37 @@ def run_to_curated(
     root: str,
     database: str,
     thresholds: Thresholds = DEFAULT_THRESHOLDS,
+    on_batch: Callable[[int], object] = lambda batch_id: None,
 ) -> RunRecord:
     """Process and land what ``feed`` has and, if that completes, curate the dates with news.
 
     ``feed`` is given a function that starts the stream job on a stream of raw messages, and returns
-    once the job has caught up. A stop takes effect before the next batch. A later run on the same
-    root takes up where this one left off, however it ended. Returns the run's final record.
+    once the job has caught up. After a stop the current batch still lands, and the others wait. A later
+    run on the same root takes up where this one left off, however it ended. ``on_batch`` learns the
+    number of each batch as it begins. Returns the run's final record.
     """
     journal = RunJournal(spark, root)
-    run_id = journal.begin()
     topics = ResultTopics.below(spark, f"{root}/topics")
     landing_root = f"{root}/landing"
 
-    def process() -> None:
-        supervisor = _RunSupervisor(journal, run_id)
+    def land() -> None:
+        records = topic_streams(topics.by_name())
+        run_to_end(start_landing(records, landing_root, interval_seconds=None, drop_copies=False))
+
+    def process(supervisor: _RunSupervisor) -> None:
         try:
             feed(lambda raw: start_processor(raw, f"{root}/processor", topics, thresholds, supervisor=supervisor))
         except StreamingQueryException:
             if not supervisor.has_ended_the_job:
                 raise
 
-    def land() -> None:
-        records = topic_streams(topics.by_name())
-        run_to_end(start_landing(records, landing_root, interval_seconds=None, drop_copies=False))
-
-    try:
-        for stage in (process, land):
-            if journal.advance(run_id, RUNNING, stage=stage.__name__):
-                stage()
+    with journal.run() as run_id:
+        if journal.advance(run_id, RUNNING):
+            process(_RunSupervisor(journal, run_id, on_batch, land))
         if journal.advance(run_id, COMPLETED, etl_run_id=f"build-{run_id}"):
             _curate_grown_dates(spark, landing_root, f"{root}/curated", listed, database)
         else:
             log.warning("run %s was stopped; the curated build is skipped", run_id)
-    except KeyboardInterrupt:
-        journal.advance(run_id, STOPPED, etl_run_id=BUILD_SKIPPED)
-        raise
-    except Exception as error:
-        journal.advance(run_id, FAILED, (*ACTIVE_STATES, COMPLETED), error_text=str(error))
-        raise
     return journal.current()
 
 

@@ -1,10 +1,13 @@
-"""Playing a stored table to a stream job, in a chosen number of micro-batches."""
+"""Playing a stored table to a stream job, in micro-batches that are cut by arrival."""
 
 from __future__ import annotations
 
-from collections.abc import Callable
+import datetime as dt
+import itertools
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tickloom.operators.timeline import Timeline
@@ -17,6 +20,52 @@ BATCHES_SETTING = "spark.tickloom.replayBatches"
 StartJob = Callable[[DataFrame], StreamingQuery]
 
 
+def arrival_spans(bounds: Sequence[dt.datetime]) -> list[Column]:
+    """Conditions on ``received_at``: before the first bound, then from each bound to the next."""
+    if any(bound.tzinfo is None for bound in bounds) or list(bounds) != sorted(bounds):
+        raise ValueError("bounds must have a time zone, and be in ascending order")
+    reached = [F.lit(True), *(F.col("received_at") >= F.lit(bound) for bound in bounds), F.lit(False)]
+    return [begun & ~ended for begun, ended in itertools.pairwise(reached)]
+
+
+class Backlog:
+    """Rows that wait in the shared folder, in batches numbered from 0 by their column ``piece``.
+
+    They are stored in one pass and without a shuffle. A file stream knows no order among files, so
+    the batches are released one at a time. One without rows is still a batch.
+    """
+
+    def __init__(self, pieces: DataFrame, batches: int) -> None:
+        spark, nothing = pieces.sparkSession, pieces.drop("piece").limit(0)
+        folder = SharedPath(spark, new_workspace(spark, "backlog"))
+        self._schema, self._released = nothing.schema, folder / "released"
+        self._waiting = [folder / "waiting" / f"piece={number}" for number in range(batches)]
+        pieces.write.partitionBy("piece").parquet(str(folder / "waiting"))
+        for empty in itertools.filterfalse(SharedPath.exists, self._waiting):
+            nothing.write.parquet(str(empty))
+
+    @classmethod
+    def cut_at(cls, rows: DataFrame, bounds: Sequence[dt.datetime]) -> Backlog:
+        """A backlog with a batch for each of the :func:`arrival_spans`."""
+        spans = arrival_spans(bounds)
+        piece = F.coalesce(*(F.when(span, number) for number, span in enumerate(spans)))
+        return cls(rows.withColumn("piece", piece), len(spans))
+
+    def play(self, start: StartJob) -> None:
+        """Run the job for each waiting batch, after the one at which an earlier call broke off."""
+
+        def catch_up() -> None:
+            reader = self._released.spark.readStream.schema(self._schema).options(**ALL_NEW_FILES)
+            run_to_end(start(reader.parquet(str(self._released))))
+
+        if self._released.exists():
+            catch_up()
+        for number, piece in enumerate(self._waiting):
+            if piece.exists():
+                piece.move_to(self._released / str(number))
+                catch_up()
+
+
 def replay(
     spark: SparkSession, data_dir: str, table: InputTable, start: StartJob, batches: int | None = None
 ) -> None:
@@ -26,9 +75,8 @@ def replay(
     from that number and the rows alone, never from the size of files or of the cluster.
 
     ``start`` starts the job on a stream so that it stops once it has caught up. One batch is
-    streamed where it lies. Several are cut by arrival, in one pass and without a shuffle, because a
-    file stream knows no order among files. They are then released one at a time, and the job resumes
-    from its checkpoint for each.
+    streamed where it lies. Several become a :class:`Backlog`, and the job resumes from its checkpoint
+    for each.
     """
     stored = SharedPath(spark, table.location(data_dir))
     batches = batches or int(spark.conf.get(BATCHES_SETTING, "1"))
@@ -38,13 +86,6 @@ def replay(
         run_to_end(start(reader.parquet(f"{stored.parent}/{{{stored.name}}}")))
         return
 
-    workspace = SharedPath(spark, new_workspace(spark, f"replay-{table.name}"))
-    waiting, released = workspace / "waiting", workspace / "released"
     rows = table.read(spark, data_dir)
-    pieces = Timeline.fit(rows, [], table.arrival_order, slices=batches).locate(rows, "piece")
-    pieces.write.partitionBy("piece").parquet(str(waiting))
-
-    for number, piece in sorted(waiting.partitions("piece").items(), key=lambda item: int(item[0])):
-        piece.move_to(released / number)
-        stream = reader.options(**ALL_NEW_FILES).parquet(str(released))
-        run_to_end(start(stream))
+    timeline = Timeline.fit(rows, [], table.arrival_order, slices=batches)
+    Backlog(timeline.locate(rows, "piece"), len(set(timeline.cuts)) + 1).play(start)

@@ -48,7 +48,7 @@ class ResultTopics:
 class Supervisor(Protocol):
     """Watches over a running processor."""
 
-    def before_batch(self) -> None:
+    def before_batch(self, batch_id: int) -> None:
         """May raise to end the job. The batch then waits for the next start."""
 
     def after_batch(self, batch_id: int, ticks: int) -> None:
@@ -75,7 +75,7 @@ def start_processor(
 
     def process(batch: DataFrame, batch_id: int) -> None:
         if supervisor:
-            supervisor.before_batch()
+            supervisor.before_batch(batch_id)
         with cached(decode_ticks(spread(batch))) as decoded:
             quarantine_messages(decoded, root / "quarantine", batch_id)
             ticks = as_exact_ticks(decoded)
