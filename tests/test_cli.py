@@ -6,12 +6,12 @@ import shlex
 import pytest
 
 from tests.comparing import assert_same_rows
-from tests.samples import day, in_arrival_order, messages, tick, write_table
+from tests.samples import at, day, in_arrival_order, messages, tick, write_table
 from tickloom import cli
 from tickloom.cli.commands import LIVE_TABLES
 from tickloom.jobs.archive import RawArchive
 from tickloom.jobs.full_run import RunJournal
-from tickloom.sources.tables import LISTED_SYMBOLS, RAW_TICKS
+from tickloom.sources.tables import LISTED_SYMBOLS, PRICE_STATE, RAW_TICKS
 from tickloom.sources.topics import open_topic
 
 
@@ -51,6 +51,8 @@ def test_step_by_step_from_the_raw_topic_to_sql(run, spark, tmp_path):
     run(f"sql '{statement}' --curated @/curated --output @/answer")
     assert_same_rows(spark.read.parquet(str(tmp_path / "answer")), [("Energy", 102), ("Energy", 104)])
 
+    run(f"curate --atomic --landing @/landing --curated @/atomic --symbols @/listed_symbols.parquet --date {day(0)}")
+    assert "|102.0" in run(f"sql '{statement}' --curated @/atomic")
     run("curate-new --landing @/landing --curated @/bookmarked")
     assert "|3 " in run("sql 'SELECT tick_count FROM agg_daily_summary' --curated @/bookmarked")
     run("land --strict --topics @/topics --topic-names e v a --landing @/strict")
@@ -85,3 +87,16 @@ def test_a_ready_made_query_is_run_by_name(run):
     assert "|102.0|" in run("query vwap_10s --data @")
     with pytest.raises(SystemExit):
         run("query no_such_query --data @")
+
+
+def test_a_feed_run_leaves_its_progress_and_prices_for_status(run, tmp_path):
+    write_table(tmp_path, PRICE_STATE, [])
+    tables = "--ticks @/raw_ticks.parquet --prices @/price_state.parquet"
+    run(f"feed {tables} --raw-topic @/fed --root @/feed --bounds {at(2).isoformat()}")
+    shown = json.loads(run("status --root @/feed"))
+    assert (shown["progress_pct"], shown["published_count"], shown["last_prices"]) == (100, 3, {"AAA": 104})
+
+
+def test_cleaning_counts_its_verdicts(run):
+    counts = run("clean --ticks @/raw_ticks.parquet --root @/cleaned --delivery a")
+    assert json.loads(counts) == {"kept": 2, "off_market": 1}

@@ -7,6 +7,7 @@ import datetime as dt
 
 from tickloom.cli import commands
 from tickloom.jobs.archive import RETENTION_DAYS
+from tickloom.operators.bad_prints import NEIGHBOURS
 from tickloom.plans.index import ready_made_queries
 from tickloom.settings import DEFAULT_THRESHOLDS, RESULT_TOPICS
 from tickloom.sources.landing import RECORDS_PER_FILE
@@ -16,6 +17,7 @@ _REQUIRED = {
     "--raw-topic": "the raw topic: a folder, or kafka://servers/name",
     "--topics": "where the result topics are: a folder, or kafka://servers",
     "--ticks": "Parquet table of typed ticks",
+    "--prices": "Parquet table of the stored price of each symbol",
     "--symbols": "Parquet table of the listed symbols",
     "--data": "folder that holds the input tables",
     "--delivery": "a name for this delivery; repeating it writes nothing twice",
@@ -45,6 +47,19 @@ _OPTIONS = {
         "default": DEFAULT_THRESHOLDS.volume_multiple,
         "help": "multiple of the average volume that makes a spike (default: %(default)s)",
     },
+    "--off-market": {
+        "type": float,
+        "default": DEFAULT_THRESHOLDS.price_move,
+        "help": "fraction of the surrounding median that makes a bad print (default: %(default)s)",
+    },
+    "--neighbours": {"type": int, "default": NEIGHBOURS, "help": "ticks on each side (default: %(default)s)"},
+    "--bounds": {
+        "type": dt.datetime.fromisoformat,
+        "nargs": "*",
+        "default": (),
+        "help": "arrival times at which a new round begins, such as 2025-03-10T00:00+00:00",
+    },
+    "--atomic": {"action": "store_true", "help": "publish builds through a manifest, as object stores need"},
     "--interval": {"type": float, "help": "seconds between batches; without it, catch up and stop"},
     "--records-per-file": {"type": int, "default": RECORDS_PER_FILE, "help": "default: %(default)s"},
     "--retention-days": {"type": int, "default": RETENTION_DAYS, "help": "default: %(default)s"},
@@ -70,6 +85,8 @@ _DATES = ("--date", "--until")
 _RESULT = ("--output", "--show")
 _COMMANDS = {
     commands.publish: ("--ticks", "--raw-topic", "--rejects", "--delivery"),
+    commands.feed: ("--ticks", "--prices", "--raw-topic", "--root", "--bounds"),
+    commands.clean: ("--ticks", "--root", "--delivery", "--neighbours", "--off-market"),
     commands.validate: ("--raw-topic", "--root", "--delivery", "--strict"),
     commands.process: ("--raw-topic", *_TOPICS, "--state", *_THRESHOLDS, "--interval"),
     commands.track: ("table", "--raw-topic", "--state", "--interval", *_RESULT),
@@ -77,7 +94,7 @@ _COMMANDS = {
     commands.archive: ("--raw-topic", "--archive", "--retention-days", "--interval", "--database"),
     commands.land: (*_TOPICS, "--landing", "--records-per-file", "--interval", "--strict"),
     commands.compact: ("--landing", "--compacted", *_DATES),
-    commands.curate: ("--landing", "--curated", "--symbols", *_DATES, "--database"),
+    commands.curate: ("--landing", "--curated", "--symbols", *_DATES, "--database", "--atomic"),
     commands.curate_new: ("--landing", "--curated"),
     commands.discover: ("--curated", "--database"),
     commands.run: ("--raw-topic", "--symbols", "--root", "--database", *_THRESHOLDS),

@@ -10,14 +10,17 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tickloom.jobs import catalog, compaction
 from tickloom.jobs.archive import start_archiving
+from tickloom.jobs.cleaning import clean_ticks
 from tickloom.jobs.curate import build_curated, curate_new_ticks, date_range
+from tickloom.jobs.feed import run_feed
 from tickloom.jobs.full_run import RunJournal, run_progress, run_to_curated
 from tickloom.jobs.intake import publish_ticks, validate_messages
 from tickloom.operators.decode import typed_ticks
 from tickloom.plans.index import ready_made_queries
 from tickloom.settings import ALERT_TOPIC, Thresholds
-from tickloom.sinks.curated import CURATED_TABLES, CuratedStore
-from tickloom.sources.tables import LISTED_SYMBOLS, RAW_TICKS
+from tickloom.sinks.curated import CURATED_TABLES
+from tickloom.sinks.published import open_store
+from tickloom.sources.tables import LISTED_SYMBOLS, PRICE_STATE, RAW_TICKS
 from tickloom.sources.topics import open_topic
 from tickloom.streaming import boards, dedup, notifications, sessions, vwap
 from tickloom.streaming.landing import start_landing, start_strict_landing, topic_streams
@@ -36,11 +39,22 @@ LIVE_TABLES = {
 
 def publish(spark: SparkSession, given: Namespace) -> None:
     """Publish stored ticks to the raw topic as keyed JSON messages."""
-    ticks = spark.read.schema(RAW_TICKS.schema).parquet(given.ticks)
-    sent = publish_ticks(ticks, open_topic(spark, given.raw_topic), given.rejects, given.delivery)
+    sent = publish_ticks(_ticks(spark, given), open_topic(spark, given.raw_topic), given.rejects, given.delivery)
     _print({"acknowledged": sent})
 
 
+def feed(spark: SparkSession, given: Namespace) -> None:
+    """Publish stored ticks in rounds, as a run that can be watched and stopped."""
+    prices = spark.read.schema(PRICE_STATE.schema).parquet(given.prices)
+    _print(run_feed(_ticks(spark, given), prices, open_topic(spark, given.raw_topic), given.root, given.bounds))
+
+
+def clean(spark: SparkSession, given: Namespace) -> None:
+    """Write stored ticks to a table without bad prints, and quarantine the rest."""
+    judged = clean_ticks(_ticks(spark, given), given.root, given.delivery, given.neighbours, given.off_market)
+    _print(dict(judged.groupBy("verdict").count().collect()))
+
+
 def validate(spark: SparkSession, given: Namespace) -> None:
     """Sort the raw topic's messages into valid and invalid ones."""
     messages = open_topic(spark, given.raw_topic).read()
@@ -91,7 +105,7 @@ def compact(spark: SparkSession, given: Namespace) -> None:
 def curate(spark: SparkSession, given: Namespace) -> None:
     """Build the five curated tables for a date, or for a range of dates."""
     listed, dates = _listed(spark, given), date_range(given.date, given.until)
-    counts = build_curated(spark, given.landing, given.curated, listed, dates, given.database)
+    counts = build_curated(spark, given.landing, given.curated, listed, dates, given.database, atomic=given.atomic)
     _print({topic: asdict(count) for topic, count in counts.items()})
 
 
@@ -133,7 +147,7 @@ def stop(spark: SparkSession, given: Namespace) -> None:
 
 def sql(spark: SparkSession, given: Namespace) -> None:
     """Run SQL on the curated tables."""
-    store = CuratedStore(spark, given.curated)
+    store = open_store(spark, given.curated)
     for table in CURATED_TABLES:
         # Reading a table lists its folders, which is spared where the statement cannot mean it.
         if table.name in given.statement.lower():
@@ -154,6 +168,10 @@ def _thresholds(given: Namespace) -> Thresholds:
     return Thresholds(given.price_move, given.volume_multiple)
 
 
+def _ticks(spark: SparkSession, given: Namespace) -> DataFrame:
+    return spark.read.schema(RAW_TICKS.schema).parquet(given.ticks)
+
+
 def _listed(spark: SparkSession, given: Namespace) -> DataFrame:
     return spark.read.schema(LISTED_SYMBOLS.schema).parquet(given.symbols)
 

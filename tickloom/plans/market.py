@@ -7,8 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from tickloom.jobs.activity import read_activity, store_daily_sketches
 from tickloom.operators import comovement, daily, sectors, sketches
 from tickloom.operators.bars import bar_returns
+from tickloom.operators.order_flow import trading_costs
 from tickloom.plans.inputs import priced_ticks, published, usable_ticks
-from tickloom.settings import ALERT_TOPIC, ENRICHED_TOPIC
+from tickloom.settings import ALERT_TOPIC, ENRICHED_TOPIC, WINDOW_SECONDS
 from tickloom.sources.tables import LISTED_SYMBOLS
 from tickloom.storage import new_workspace
 
@@ -52,6 +53,11 @@ def time_weighted_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
     return daily.time_weighted(priced_ticks(spark, data_dir))
 
 
+def order_flow_costs(spark: SparkSession, data_dir: str, seconds: int = WINDOW_SECONDS) -> DataFrame:
+    """Daily volume driven by buyers and by sellers, the spread really paid, and the price impact."""
+    return trading_costs(priced_ticks(spark, data_dir), seconds)
+
+
 def return_correlations(spark: SparkSession, data_dir: str, min_common: int = 12) -> DataFrame:
     """The correlation of 10-second returns for each pair of symbols with enough in common."""
     return comovement.correlations(bar_returns(priced_ticks(spark, data_dir)), min_common)

@@ -2,13 +2,26 @@
 
 from __future__ import annotations
 
+import datetime as dt
+from collections.abc import Sequence
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tickloom.jobs.feed import run_feed
+from tickloom.jobs.full_run import run_progress
 from tickloom.jobs.requests import close_runs, open_runs
 from tickloom.operators import runs
-from tickloom.sources.tables import RAW_TICKS, RUN_REQUESTS, RUN_UPDATES
+from tickloom.operators.uptime import SERVICES, uptime_by_service
+from tickloom.settings import RAW_TOPIC
+from tickloom.sources.tables import PRICE_STATE, RAW_TICKS, RUN_REQUESTS, RUN_UPDATES
+from tickloom.sources.topics import open_topic
 from tickloom.storage import new_workspace
 
+# Where the rounds of a feed run are cut unless other bounds are given: on three Mondays.
+ROUND_BOUNDS = tuple(dt.datetime(2025, 3, day, tzinfo=dt.timezone.utc) for day in (10, 17, 24))
+
 
 def run_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """State, progress, elapsed time and error of every run, with the current ones marked."""
@@ -44,3 +57,30 @@ def run_teardown(spark: SparkSession, data_dir: str) -> DataFrame:
     """Finalize runs from stop and completion requests; write their records and the builds due."""
     ended = close_runs(RUN_REQUESTS.read(spark, data_dir), new_workspace(spark, "teardowns"))
     return ended.drop("requested_at")
+
+
+def service_uptime(spark: SparkSession, data_dir: str, services: Sequence[str] = SERVICES) -> DataFrame:
+    """How long each deployment's services were on, how long without a run, and which were left on."""
+    return uptime_by_service(RUN_UPDATES.read(spark, data_dir), services)
+
+
+def live_run_progress(spark: SparkSession, data_dir: str, bounds: Sequence[dt.datetime] = ROUND_BOUNDS) -> DataFrame:
+    """Publish the ticks in rounds, and return the status and prices as polled while the run went on."""
+    root, polls = new_workspace(spark, "feed"), []
+
+    def poll() -> None:
+        record, prices = run_progress(spark, root)
+        status = prices.select(
+            F.lit(len(polls)).alias("poll"),
+            "symbol",
+            F.lit(record["run_state"]).alias("run_state"),
+            F.lit(record["tick_count"]).cast("bigint").alias("tick_count"),
+            F.lit(record["progress_pct"]).alias("progress_pct"),
+            F.lit(record["published_count"]).cast("bigint").alias("published_count"),
+            F.col("price").alias("last_price"),
+        )
+        polls.append(status)
+
+    topic = open_topic(spark, f"{root}/{RAW_TOPIC}")
+    run_feed(RAW_TICKS.read(spark, data_dir), PRICE_STATE.read(spark, data_dir), topic, root, bounds, poll)
+    return reduce(DataFrame.union, polls)

@@ -6,14 +6,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickloom.functions.exact import as_doubles
+from tickloom.jobs.cleaning import clean_ticks
 from tickloom.jobs.intake import publish_ticks, validate_messages
 from tickloom.operators import prices
+from tickloom.operators.bad_prints import NEIGHBOURS
+from tickloom.operators.best_quotes import consolidate_quotes
 from tickloom.operators.decode import decode_ticks
 from tickloom.operators.json_records import accepted
 from tickloom.operators.ticks import NUMERIC_FIELDS, enrich, rebuild_quotes
 from tickloom.plans.inputs import usable_ticks
 from tickloom.session import spread
-from tickloom.settings import RAW_TOPIC
+from tickloom.settings import DEFAULT_THRESHOLDS, IDLE_SECONDS, RAW_TOPIC
 from tickloom.sinks.quarantine import read_quarantine
 from tickloom.sources.tables import LISTED_SYMBOLS, PRICE_STATE, RAW_TICKS, TICK_MESSAGES
 from tickloom.sources.topics import open_topic
@@ -73,6 +76,19 @@ def quote_from_spread(spark: SparkSession, data_dir: str) -> DataFrame:
     return quotes.select("tick_id", "symbol", *as_doubles("price", "spread", "bid", "ask"), "rebuilt")
 
 
+def bad_print_filter(
+    spark: SparkSession, data_dir: str, neighbours: int = NEIGHBOURS, fraction: float = DEFAULT_THRESHOLDS.price_move
+) -> DataFrame:
+    """Write a tick table without isolated prints far off the market, and give each tick's verdict."""
+    judged = clean_ticks(RAW_TICKS.read(spark, data_dir), new_workspace(spark, "clean"), "stored", neighbours, fraction)
+    return judged.select("tick_id", "symbol", "event_ts", *as_doubles("price", "median_price"), "verdict")
+
+
+def consolidated_quotes(spark: SparkSession, data_dir: str, idle_seconds: int = IDLE_SECONDS) -> DataFrame:
+    """The best bid and ask across all feeds at every quote, with locked and crossed markets flagged."""
+    return consolidate_quotes(RAW_TICKS.read(spark, data_dir), idle_seconds)
+
+
 def latest_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each symbol's latest price and latest full quote, by event time."""
     return prices.latest_prices(usable_ticks(spark, data_dir))
