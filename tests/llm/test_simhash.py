@@ -36,6 +36,14 @@ def test_fingerprints_by_hand(spark):
     assert rows_of(docs.select(fingerprint())) == [(bits,) for _, bits in cases]
 
 
+@pytest.mark.parametrize("length", [1, 3])
+def test_shingles_reach_across_the_stretches_of_a_long_text(spark, length):
+    words = ["a" * 65_535, "b", "c" * 200_000, "d" * 65_536, "e", "f"]
+    shingles = [" ".join(words[start : start + length]) for start in range(len(words) - length + 1)]
+    docs = documents(spark, [(1, gap.join(words)) for gap in (" ", "\n" * 70_000)])
+    assert rows_of(docs.select(fingerprint(length))) == [(majority(*shingles),)] * 2
+
+
 def test_words_within_two_bits_share_a_codeword(spark):
     centres = random.Random(0).sample(range(1 << golay.WORD_BITS), 40)
     pairs = [(centre, centre ^ error) for centre in centres for error in golay.bit_patterns(golay.WORD_BITS, 2)]

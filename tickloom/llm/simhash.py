@@ -9,6 +9,8 @@ decoded next one. Fingerprints that share a key are joined, and their distance i
 from __future__ import annotations
 
 import functools
+import re
+from collections.abc import Iterator
 
 import numpy as np
 import xxhash
@@ -28,6 +30,8 @@ MAX_DISTANCE = 4
 
 # The lowest bit and the width of each segment.
 _SEGMENTS = ((0, 22), (22, 21), (43, 21))
+# Up to 64 KB of a text, and the rest of the word in which they end.
+_STRETCH = re.compile(rb".{1,65536}\S*", re.DOTALL)
 
 
 def fingerprint(shingle_words: int = 3) -> Column:
@@ -99,14 +103,28 @@ def _fingerprints(shingle_words: int, texts: list[bytes]) -> list[np.ndarray]:
     digest = xxhash.xxh64_digest
     majorities = np.zeros((len(texts), 64), bool)
     for majority, text in zip(majorities, texts):
-        words = text.lower().split()
-        shingles = map(b" ".join, zip(*(words[start:] for start in range(min(shingle_words, len(words))))))
-        hashes = b"".join([digest(shingle, HASH_SEED) for shingle in shingles])
-        bits = np.unpackbits(np.frombuffer(hashes, np.uint8)).reshape(-1, 64)
-        majority[:] = bits.sum(axis=0, dtype=np.uint32) > len(bits) // 2
+        votes, voters = np.zeros(64, np.uint32), 0
+        for shingles in _shingles_by_stretch(text, shingle_words):
+            hashes = b"".join([digest(shingle, HASH_SEED) for shingle in shingles])
+            bits = np.unpackbits(np.frombuffer(hashes, np.uint8)).reshape(-1, 64)
+            votes, voters = votes + bits.sum(axis=0, dtype=np.uint32), voters + len(bits)
+        majority[:] = votes > voters // 2
     return [np.packbits(majorities).view(">i8").astype(np.int64)]
 
 
+def _shingles_by_stretch(text: bytes, length: int) -> Iterator[Iterator[bytes]]:
+    """All shingles of a text, a stretch at a time: as objects, its words take many times its size."""
+    words: list[bytes] = []
+    is_short = True
+    for stretch in _STRETCH.finditer(text):
+        words += stretch[0].lower().split()
+        if len(words) >= length:
+            yield map(b" ".join, zip(*(words[start:] for start in range(length))))
+            words, is_short = words[len(words) - length + 1 :], False
+    if is_short and words:
+        yield iter([b" ".join(words)])
+
+
 def _links(prints: DataFrame, max_distance: int, max_bucket: int, scratch: SharedPath) -> DataFrame:
     """Pairs of close fingerprints, enough of them to connect all that are close."""
     keyed = _with_keys(prints, max_distance)
