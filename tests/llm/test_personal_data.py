@@ -53,6 +53,9 @@ def test_plain_spans_are_those_of_the_patterns(pieces):
         ("email", "jo(@)example(.)org"),
         ("email", "j\u043e\u200b\uff20ex\u0430mple.org"),
         ("email", "j\u043ehn@example.org"),
+        ("email", "&#106;&#x6F;&commat;example&#46;org"),
+        ("email", "j&#1086;%40example.org"),
+        ("phone", "plus one two zero two, Triple five, zero one double-four"),
         ("ip", "192[.]0[.]2[.]1"),
         ("ip", "one nine two dot zero dot two dot One"),
         ("ip", "１９２．０．２．𝟏"),
@@ -69,7 +72,15 @@ def test_a_disguised_span_covers_exactly_its_source(kind, disguise):
 
 
 @pytest.mark.parametrize(
-    "text", ["look at example.org", "meet at nine dot five", "someone alone at home. Then", "one or two", "1.2.3.²"]
+    "text",
+    [
+        "look at example.org",
+        "meet at nine dot five",
+        "someone alone at home. Then",
+        "one or two",
+        "1.2.3.²",
+        "a double six &amp; 5%40 &#9999999; &#0;",
+    ],
 )
 def test_everyday_words_are_left_alone(text):
     assert spans_of(text, TRANSDUCERS) == []

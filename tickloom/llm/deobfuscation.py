@@ -1,12 +1,14 @@
 """Transducers that undo the usual disguises of identifiers, and remember where each character was.
 
 ``john [at] example [dot] org`` becomes ``john@example.org``, ``plus four four`` becomes ``+44``, and
-look-alikes from other scripts become ASCII. A span of the result can be traced back to the source.
+escapes such as ``&#64;`` and look-alikes from other scripts become ASCII. A span of the result can be
+traced back to the source.
 """
 
 from __future__ import annotations
 
 import bisect
+import html
 import re
 import unicodedata
 from collections.abc import Callable, Sequence
@@ -21,6 +23,8 @@ _LOOK_ALIKES = (
 # The Unicode blocks of punctuation, enclosed, full-width and mathematical forms, and those with digits.
 _SEARCHED_BLOCKS = ((0xA0, 0x3001), (0xFE50, 0xFFF0), (0x1D400, 0x1D800))
 _DIGIT_WORDS = ("zero", "one", "two", "three", "four", "five", "six", "seven", "eight", "nine")
+# How often a dictated digit is meant after each of these words.
+_REPEATS = {"double": 2, "triple": 3}
 
 _DIGIT_WORD = rf"(?:{'|'.join(_DIGIT_WORDS)})\b"
 _BRACKETED = r" {{0,3}}[\[({{<] ?(?:{}) ?[\])}}>] {{0,3}}"
@@ -83,7 +87,7 @@ def normalize(text: str, transducers: Sequence[Transducer]) -> Normalized:
 
 
 def standard_transducers() -> tuple[Transducer, ...]:
-    """Look-alikes, spelled digits, and spelled ``+``, ``@`` and ``.``, in the order that they need.
+    """Escapes, look-alikes, spelled digits, and spelled ``+``, ``@`` and ``.``, in the order that they need.
 
     A bare "at" is an everyday word, so it counts only before a domain whose dot is disguised too.
     """
@@ -92,11 +96,18 @@ def standard_transducers() -> tuple[Transducer, ...]:
         return re.compile(pattern, re.IGNORECASE | re.ASCII)
 
     plain = _plain_characters()
+    repeat = "|".join(_REPEATS)
     return (
+        Transducer(
+            words(r"&(?:#[0-9]{1,7}|#x[0-9a-f]{1,6}|commat|period|plus|nbsp);"),
+            lambda match: html.unescape(match[0].lower()),
+            ("&",),
+        ),
+        Transducer(words(r"%40(?=[a-z0-9])"), lambda match: "@", ("%40",)),
         Transducer(_any_of(plain), lambda match: plain.get(match[0], match[0])),
         Transducer(
-            words(rf"\b({_DIGIT_WORD})(?:,? (?={_DIGIT_WORD})|-(?={_DIGIT_WORD}))?"),
-            lambda match: str(_DIGIT_WORDS.index(match[1].lower())),
+            words(rf"\b(?:({repeat})[ -])?({_DIGIT_WORD})(?:(?:,? |-)(?=(?:(?:{repeat})[ -])?{_DIGIT_WORD}))?"),
+            _dictated_digits,
             _DIGIT_WORDS,
         ),
         Transducer(words(r"\bplus ?(?=[0-9])"), lambda match: "+", ("plus",)),
@@ -107,6 +118,11 @@ def standard_transducers() -> tuple[Transducer, ...]:
     )
 
 
+def _dictated_digits(match: re.Match[str]) -> str:
+    repeat, digit = (word.lower() for word in match.groups(""))
+    return str(_DIGIT_WORDS.index(digit)) * _REPEATS.get(repeat, 1)
+
+
 def _plain_characters() -> dict[str, str]:
     """What each disguising character stands for: its ASCII form, or nothing if it is invisible."""
     plain = {}
