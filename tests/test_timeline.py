@@ -70,6 +70,27 @@ def test_a_busy_key_is_cut_evenly_even_within_one_instant(spark, instants):
     assert largest < 2.5 * timeline.slice_rows
 
 
+def test_fitting_collects_the_cuts_but_not_the_sample(spark, monkeypatch):
+    rows, collected = history(spark, 20_000, instants=500), []
+    collect = type(rows).collect
+
+    def recording(self):
+        result = collect(self)
+        collected.append(len(result))
+        return result
+
+    monkeypatch.setattr(type(rows), "collect", recording)
+    timeline = Timeline.fit(rows, ["key"], ORDER, slices=50)
+    assert 1 < max(collected) == len(timeline.cuts)
+
+
+@pytest.mark.parametrize("keys", [["key"], []])
+def test_cuts_do_not_depend_on_the_partitioning(spark, keys):
+    rows = history(spark, 5_000, instants=500)
+    one, many = (Timeline.fit(rows.repartition(count), keys, ORDER, slices=20) for count in (1, 7))
+    assert one.cuts and one == many
+
+
 def test_a_scan_does_not_use_the_slices_of_another_timeline(spark):
     rows = history(spark, 500, instants=50)
     by_time, by_id = (Timeline.fit(rows, [], order, slices=5) for order in (ORDER, ["id"]))

@@ -13,7 +13,6 @@ are constants of the plan, so a task that is run again sees the same rows.
 
 from __future__ import annotations
 
-import itertools
 import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
@@ -27,7 +26,7 @@ from tickloom.session import task_slots
 
 SLICE_ROWS_SETTING = "spark.tickloom.sliceRows"
 
-# MAX_SLICES bounds the cuts, the broadcast carries and, times SAMPLES_PER_SLICE, the sample.
+# MAX_SLICES bounds the collected cuts, the broadcast carries and, times SAMPLES_PER_SLICE, the sample.
 MAX_SLICES = 50_000
 SAMPLES_PER_SLICE = 20
 _SLICES_PER_SLOT = 4
@@ -248,13 +247,15 @@ class Timeline:
         return [F.xxhash64(F.lit(0), *self.keys) % EXACT_LIMIT, *map(as_number, self.order)]
 
     def _sample_cuts(self, rows: DataFrame) -> tuple[tuple[int, ...], ...]:
+        """Evenly spaced positions in each key's sample. They are collected, and the sample is not."""
         step = min(SAMPLES_PER_SLICE, self.slice_rows)
         # Drawn by a hash, so that the cuts do not depend on how the rows are partitioned.
         is_drawn = F.pmod(F.xxhash64(*self._position()), F.lit(self.slice_rows)) < step
-        positions = rows.where(is_drawn).select(*self._position())
-        sample = sorted(map(tuple, positions.collect()))
-        by_key = itertools.groupby(sample, key=lambda place: place[0])
-        cuts = [cut for _, places in by_key for cut in list(places)[step::step]]
+        sample = rows.where(is_drawn).select(F.array(*self._position()).alias("place"))
+        along_key = Window.partitionBy(F.slice("place", 1, 1)).orderBy("place")
+        numbered = sample.withColumn("passed", F.row_number().over(along_key) - 1)
+        spaced = numbered.where((F.col("passed") > 0) & (F.col("passed") % step == 0))
+        cuts = sorted(tuple(row.place) for row in spaced.select("place").collect())
         return _shortened([cut for cut in cuts if max(map(abs, cut[:-1])) < EXACT_LIMIT][:MAX_SLICES])
 
 
