@@ -5,15 +5,19 @@ import pytest
 from tests.awkward import UNFIT_FOR_FOLDERS
 from tests.comparing import assert_same_rows
 from tests.harness import Crashes, InjectedCrash
-from tests.samples import DAY, day, listed, payload, records
+from tests.samples import DAY, Feed, day, listed, payload, records
+from tickloom.jobs import curate
 from tickloom.jobs.compaction import compact
 from tickloom.jobs.curate import build_curated, curate_new_ticks
+from tickloom.jobs.full_run import RunJournal, run_to_curated
 from tickloom.settings import ENRICHED_TOPIC
 from tickloom.sinks.curated import AGG_DAILY_SUMMARY, DIM_SYMBOLS, FACT_TICK_EVENTS, quarantine_table
 from tickloom.sinks.published import open_store
 from tickloom.sinks.versions import VersionedDocument
 from tickloom.sources.landing import LandingZone
+from tickloom.sources.tables import TICK_MESSAGES
 from tickloom.streaming.landing import land_records
+from tickloom.streaming.runner import run_to_end
 
 
 def zone(folder):
@@ -82,6 +86,33 @@ def test_a_build_appears_whole_or_not_at_all(folder, monkeypatch):
     assert [store(folder).read(table).count() for table in (DIM_SYMBOLS, quarantine_table(ENRICHED_TOPIC))] == [1, 1]
 
 
+def test_a_run_whose_build_breaks_off_leaves_the_published_tables_alone(spark, folder, tmp_path, monkeypatch):
+    feed, curate_topic = Feed(spark, tmp_path / "feed", TICK_MESSAGES), curate.curate_topic
+
+    def run(symbol, **options):
+        def play(start):
+            run_to_end(start(feed.add({"payload": payload(symbol=symbol)})))
+
+        run_to_curated(spark, play, listed(spark), str(folder), "unregistered", **options)
+
+    def write_and_die(*arguments):
+        curate_topic(*arguments)
+        raise InjectedCrash
+
+    def assert_published(*symbols):
+        for table in (FACT_TICK_EVENTS, AGG_DAILY_SUMMARY):
+            assert_same_rows(store(folder).read(table).select("symbol"), zip(symbols))
+
+    run("AAA", atomic=True)
+    with monkeypatch.context() as patch, pytest.raises(InjectedCrash):
+        patch.setattr(curate, "curate_topic", write_and_die)
+        run("BBB")
+    assert RunJournal(spark, str(folder)).current()["run_state"] == "FAILED"
+    assert_published("AAA")
+    run("CCC")
+    assert_published("AAA", "BBB", "CCC")
+
+
 def test_a_slow_build_cannot_undo_one_that_overtook_it(folder):
     build(folder, atomic=True)
     with pytest.raises(FileExistsError), store(folder).building():
@@ -92,6 +123,8 @@ def test_the_two_kinds_of_root_are_never_mixed(spark, folder):
     build(folder / "plain")
     with pytest.raises(ValueError, match="root of their own"):
         build(folder / "plain", atomic=True)
+    with pytest.raises(ValueError, match="root of their own"):
+        run_to_curated(spark, pytest.fail, listed(spark), str(folder / "plain"), "unregistered", atomic=True)
     build(folder, atomic=True)
     with pytest.raises(ValueError, match="only whole builds"):
         curate_new_ticks(spark, str(folder / "landing"), str(folder / "curated"))

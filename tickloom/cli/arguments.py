@@ -97,7 +97,7 @@ _COMMANDS = {
     commands.curate: ("--landing", "--curated", "--symbols", *_DATES, "--database", "--atomic"),
     commands.curate_new: ("--landing", "--curated"),
     commands.discover: ("--curated", "--database"),
-    commands.run: ("--raw-topic", "--symbols", "--root", "--database", *_THRESHOLDS),
+    commands.run: ("--raw-topic", "--symbols", "--root", "--database", *_THRESHOLDS, "--atomic"),
     commands.status: ("--root", "--show"),
     commands.stop: ("--root",),
     commands.sql: ("statement", "--curated", *_RESULT),

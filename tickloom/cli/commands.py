@@ -129,6 +129,7 @@ def run(spark: SparkSession, given: Namespace) -> None:
         given.root,
         given.database,
         _thresholds(given),
+        atomic=given.atomic,
     )
     _print(record)
 

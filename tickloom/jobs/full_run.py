@@ -26,6 +26,7 @@ from tickloom.operators.runs import (
 )
 from tickloom.session import empty_frame
 from tickloom.settings import DEFAULT_THRESHOLDS, Thresholds
+from tickloom.sinks.published import open_store
 from tickloom.sinks.versions import VersionedDocument
 from tickloom.sources.landing import LandingZone
 from tickloom.sources.replay import StartJob
@@ -171,6 +172,7 @@ def run_to_curated(
     database: str,
     thresholds: Thresholds = DEFAULT_THRESHOLDS,
     on_batch: Callable[[int], object] = lambda batch_id: None,
+    atomic: bool = False,
 ) -> RunRecord:
     """Process and land what ``feed`` has and, if that completes, curate the dates with news.
 
@@ -178,10 +180,13 @@ def run_to_curated(
     once the job has caught up. After a stop the current batch still lands, and the others wait. A later
     run on the same root takes up where this one left off, however it ended. ``on_batch`` learns the
     number of each batch as it begins. Returns the run's final record.
+
+    ``atomic`` is that of :func:`build_curated`. A root that cannot take it is refused before the run begins.
     """
     journal = RunJournal(spark, root)
     topics = ResultTopics.below(spark, f"{root}/topics")
-    landing_root = f"{root}/landing"
+    landing_root, curated_root = f"{root}/landing", f"{root}/curated"
+    open_store(spark, curated_root, atomic)
 
     def land() -> None:
         records = topic_streams(topics.by_name())
@@ -198,20 +203,20 @@ def run_to_curated(
         if journal.advance(run_id, RUNNING):
             process(_RunSupervisor(journal, run_id, on_batch, land))
         if journal.advance(run_id, COMPLETED, etl_run_id=f"build-{run_id}"):
-            _curate_grown_dates(spark, landing_root, f"{root}/curated", listed, database)
+            _curate_grown_dates(spark, landing_root, curated_root, listed, database, atomic)
         else:
             log.warning("run %s was stopped; the curated build is skipped", run_id)
     return journal.current()
 
 
 def _curate_grown_dates(
-    spark: SparkSession, landing_root: str, curated_root: str, listed: DataFrame, database: str
+    spark: SparkSession, landing_root: str, curated_root: str, listed: DataFrame, database: str, atomic: bool
 ) -> None:
     """Landing only ever adds, so a date of the size that it had at the last build is up to date."""
     last_build = VersionedDocument(SharedPath(spark, curated_root) / "_state" / "built_sizes")
     built, sizes = last_build.latest() or {}, LandingZone(spark, landing_root).sizes()
     grown = [day for day, size in sizes.items() if built.get(str(day)) != size]
-    build_curated(spark, landing_root, curated_root, listed, grown, database)
+    build_curated(spark, landing_root, curated_root, listed, grown, database, atomic=atomic)
     last_build.publish({str(day): size for day, size in sizes.items()})
 
 
