@@ -61,6 +61,16 @@ def test_pages_are_judged_by_stored_rules(spark, folder, run):
     assert stored(spark, verdicts, "page_id", "verdict") == [(1, "block"), (2, "allow")]
 
 
+def test_a_block_follows_the_stored_redirects_of_a_crawler(spark, folder, run):
+    pages = table(spark, "page_id long, url string, html string", [(1, "http://b.test/"), (2, "http://c.test/")])
+    pages.write.parquet(str(folder / "pages"))
+    rule_table(spark, [("block", "a.test", "/")]).write.parquet(str(folder / "rules"))
+    hops = [("http://b.test/", "http://short.test/x"), ("http://short.test/x", "http://a.test/landing")]
+    table(spark, "url string, target string", hops).write.parquet(str(folder / "hops"))
+    verdicts = run("judge-urls --pages @/pages --rules @/rules --redirects @/hops")
+    assert stored(spark, verdicts, "page_id", "verdict", "blocked_by") == [(1, "block", "a.test/"), (2, "allow", None)]
+
+
 def test_an_arc_file_is_converted(spark, folder, run):
     version = "1 0 test\nURL IP-address Archive-date Content-type Archive-length\n"
     head = f"filedesc://one.arc 0.0.0.0 19990101000000 text/plain {len(version)}\n{version}\n"

@@ -30,9 +30,14 @@ _TABLES = {
     "benchmark": "test items with item_id and text",
     "pages": "web pages with page_id, url and html",
     "rules": "rules with action, host and path",
+    "redirects": "the redirects that a crawler saw, with url and target",
 }
+_OPTIONAL_TABLES = {"redirects"}
 _OPTIONS = {
-    **{name: {"required": True, "help": f"Parquet table of {rows}"} for name, rows in _TABLES.items()},
+    **{
+        name: {"required": name not in _OPTIONAL_TABLES, "help": f"Parquet table of {rows}"}
+        for name, rows in _TABLES.items()
+    },
     "output": {"required": True, "help": "a new folder for the result"},
     "archives": {"required": True, "help": "folder of ARC files"},
     "index": {"required": True, "help": "folder of the lines seen so far; give the same one for each batch"},
@@ -78,9 +83,9 @@ def judge(docs: DataFrame, labels: DataFrame, output: str) -> None:
     judge_quality(docs, labels).write.parquet(output)
 
 
-def judge_urls(pages: DataFrame, rules: DataFrame, output: str) -> None:
+def judge_urls(pages: DataFrame, rules: DataFrame, redirects: DataFrame | None, output: str) -> None:
     """Allow or block each page, by its own rule or that of an alias."""
-    filter_urls(pages, rules).write.parquet(output)
+    filter_urls(pages, rules, redirects).write.parquet(output)
 
 
 def mix(docs: DataFrame, weights: Mapping[str, float], budget: float, block_words: int, output: str) -> None:
@@ -117,4 +122,5 @@ def main(arguments: Sequence[str] | None = None) -> None:
     job, spark = given.pop("job"), build_session(given.pop("master"))
     if SharedPath(spark, given["output"]).exists():
         parser.error(f"{given['output']} exists already")
-    job(**{name: spark.read.parquet(value) if name in _TABLES else value for name, value in given.items()})
+    tables = {name: spark.read.parquet(given[name]) for name in _TABLES if given.get(name) is not None}
+    job(**(given | tables))
