@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 from tickloom.functions.exact import BASIS_POINTS, ratio
 from tickloom.operators.alerts import is_price_spike, is_volume_spike, with_detector_memory
 from tickloom.operators.lookup import look_up
+from tickloom.operators.moving_average import averaging_timeline
 from tickloom.operators.ticks import quoted_spread_bps
-from tickloom.operators.timeline import Timeline
 from tickloom.settings import EVENT_ORDER
 from tickloom.storage import materialize
 
@@ -34,7 +34,7 @@ _CORRELATION_KEPT = 0.95
 def tick_features(ticks: DataFrame) -> DataFrame:
     """The three features of each tick, null where unknown, and whether it raises a fixed alert."""
     move_bps = ratio(F.col("price") - F.col("prev_price"), F.col("prev_price")) * BASIS_POINTS
-    return with_detector_memory(ticks, Timeline.fit(ticks, ["symbol"], EVENT_ORDER)).select(
+    return with_detector_memory(ticks, averaging_timeline(ticks, ["symbol"], EVENT_ORDER)).select(
         "tick_id",
         "symbol",
         "event_ts",

@@ -22,7 +22,7 @@ from tickloom.functions.exact import (
     percent_change,
     round_with_slack,
 )
-from tickloom.operators.moving_average import next_average, with_prior_averages
+from tickloom.operators.moving_average import averaging_timeline, next_average, with_prior_averages
 from tickloom.operators.ticks import as_messages, sparse_json
 from tickloom.operators.timeline import Timeline, nearest
 from tickloom.settings import (
@@ -61,7 +61,7 @@ def with_volume_average(
     volume: str = "volume",
 ) -> DataFrame:
     """Add the symbol's moving average of volume before and after the tick."""
-    timeline = timeline or Timeline.fit(ticks, ["symbol"], EVENT_ORDER)
+    timeline = timeline or averaging_timeline(ticks, ["symbol"], EVENT_ORDER)
     return (
         with_prior_averages(ticks, timeline, F.col(volume), {"prior_avg": weight})
         .withColumn("new_avg", next_average(F.col("prior_avg"), F.col(volume), weight))
@@ -132,7 +132,7 @@ def detect_alerts(
     thresholds: Thresholds = DEFAULT_THRESHOLDS,
 ) -> DataFrame:
     """Both kinds of alert from one pass over the ticks in the given order."""
-    timeline = Timeline.fit(ticks, ["symbol"], order)
+    timeline = averaging_timeline(ticks, ["symbol"], order)
     remembered = with_detector_memory(ticks, timeline, thresholds.average_weight)
     return raise_alerts(remembered, thresholds)
 
@@ -176,7 +176,7 @@ def threshold_sweep(
         for alert_type, limit, fires in candidates
     )
     return (
-        with_detector_memory(ticks, Timeline.fit(ticks, ["symbol"], EVENT_ORDER))
+        with_detector_memory(ticks, averaging_timeline(ticks, ["symbol"], EVENT_ORDER))
         .groupBy(utc_date("event_ts").alias("trade_date"), "symbol")
         .agg(F.array(*outcomes).alias("outcomes"))
         .select("trade_date", F.inline_outer("outcomes"))
@@ -194,7 +194,7 @@ def weight_errors(ticks: DataFrame, weight_percents: Sequence[int]) -> DataFrame
     ``is_best`` marks the smallest weight whose error is the least, give or take float noise.
     """
     names = {percent: f"prior_{percent}" for percent in sorted(set(weight_percents))}
-    timeline = Timeline.fit(ticks, ["symbol"], EVENT_ORDER)
+    timeline = averaging_timeline(ticks, ["symbol"], EVENT_ORDER)
     weights = {name: percent / PERCENT for percent, name in names.items()}
     trials = (
         F.struct(

@@ -4,16 +4,20 @@ With decay ``d = 1 - weight``, the average before row ``i`` is the sum of ``x[k]
 over the earlier rows. Here ``x`` is ``weight * value``, or the whole value in the row that starts
 the average. That is a running sum of ``x[k] / d**k``, scaled back by ``d**(i-1)``. To keep these
 powers within the range of a double, the sum starts afresh in blocks of some thousand rows. A block
-is so long that whatever lies more than two blocks back has decayed below the smallest double, so
-taking in two earlier blocks gives all there is.
+is so long that whatever lies more than a few blocks back has decayed below the smallest double, so
+taking in those two to four blocks gives all there is.
+
+Each weight has its own block length, but a longer block is made of whole shorter ones. One order of
+the rows therefore suits the windows of all weights, and a further weight costs no further sort.
 """
 
 from __future__ import annotations
 
 import math
 import sys
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -22,21 +26,43 @@ from tickloom.operators.timeline import Timeline
 
 # Across one block a value decays by e**-600, about 1e-261.
 _BLOCK_LOG_DECAY = 600
+# With its working columns a row takes hundreds of bytes in a task, far more than in the shuffle.
+_TASK_ROWS = 250_000
 
 
 @dataclass(frozen=True)
 class _Average:
     name: str
     weight: float
+    block_unit: int = 1
 
     @property
     def decay(self) -> float:
         return 1 - self.weight
 
     @property
-    def block_rows(self) -> int:
+    def longest_block(self) -> int:
         return max(1, int(_BLOCK_LOG_DECAY / -math.log(self.decay)))
 
+    @property
+    def block_rows(self) -> int:
+        return self.longest_block // self.block_unit * self.block_unit
+
+    @property
+    def reach(self) -> int:
+        """After this many rows a value no longer shows in the average."""
+        return 2 * self.longest_block
+
+    @property
+    def block_ends(self) -> list[str]:
+        """Names of the working columns in which the blocks within reach take turns."""
+        return [self.part(f"end{turn}") for turn in range(math.ceil(self.reach / self.block_rows))]
+
+    @property
+    def turn(self) -> Column:
+        """Which of :attr:`block_ends` the row's own block will fill."""
+        return F.col(self.part("block")) % len(self.block_ends)
+
     def decay_over(self, rows: Column) -> Column:
         return F.pow(F.lit(self.decay), rows)
 
@@ -45,6 +71,11 @@ class _Average:
         return f"_ema_{role}_{self.name}"
 
 
+def averaging_timeline(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Timeline:
+    """A timeline on which more rows make more tasks for the averages, and not larger ones."""
+    return Timeline.fit(rows, keys, order, task_rows=_TASK_ROWS)
+
+
 def with_prior_averages(
     rows: DataFrame, timeline: Timeline, value: Column, weights: Mapping[str, float]
 ) -> DataFrame:
@@ -54,8 +85,8 @@ def with_prior_averages(
     including that row, the added column ``average_started`` is false and the prior average is the
     row's own value. Once started, an average stays positive however many zeros follow.
     """
-    averages = [_Average(name, weight) for name, weight in weights.items()]
-    rows = timeline.sliced(rows).withColumn("_ema_value", value.cast("double"))
+    averages = _nested_averages(weights)
+    rows = timeline.dealt(timeline.sliced(rows)).withColumn("_ema_value", value.cast("double"))
     own = F.col("_ema_value")
 
     in_slice = timeline.within_slice()
@@ -68,18 +99,19 @@ def with_prior_averages(
     started = F.coalesce((F.col("_ema_peak") > 0) | F.col("_ema_started_earlier"), F.lit(False))
     scanned = _with_slice_carries(numbered, rows, timeline, averages)
     scanned = scanned.withColumn("average_started", started)
-    for average in averages:
-        scanned = _with_block_sums(scanned, timeline, average)
+    blocks = {each.part("block"): F.floor(F.col("_ema_row") / each.block_rows) for each in averages}
+    scanned = scanned.withColumns(blocks)
+    for depth, average in enumerate(averages, start=1):
+        scanned = _with_block_sums(scanned, _earlier_rows(timeline, list(blocks), depth), average)
+    scanned = _with_block_ends(scanned, _earlier_rows(timeline, list(blocks), 0), averages)
 
-    # This is the slice's own order, named so that Spark sees the rows are in it already.
-    as_sorted = in_slice.orderBy(averages[-1].part("block"), "_ema_row")
-    earlier = as_sorted.rowsBetween(Window.unboundedPreceding, -1)
+    by_name = {average.name: average for average in averages}
     priors = {
-        average.name: F.when(
+        name: F.when(
             F.col("average_started"),
-            F.greatest(_prior(earlier, average), F.lit(sys.float_info.min)),
+            F.greatest(_prior(by_name[name]), F.lit(sys.float_info.min)),
         ).otherwise(own)
-        for average in averages
+        for name in weights
     }
     working = [name for name in scanned.columns if name.startswith("_ema_")]
     return scanned.withColumns(priors).drop(*working)
@@ -90,44 +122,61 @@ def next_average(prior: Column, value: Column, weight: float) -> Column:
     return prior + (value - prior) * weight
 
 
-def _with_block_sums(rows: DataFrame, timeline: Timeline, average: _Average) -> DataFrame:
+def _nested_averages(weights: Mapping[str, float]) -> list[_Average]:
+    """The averages from the slowest to the quickest, each block a multiple of the next one."""
+    averages: list[_Average] = []
+    for name in sorted(weights, key=weights.get, reverse=True):
+        averages.append(_Average(name, weights[name], averages[-1].block_rows if averages else 1))
+    return averages[::-1]
+
+
+def _earlier_rows(timeline: Timeline, blocks: list[str], depth: int) -> WindowSpec:
+    """The earlier rows of the slice that share the row's first ``depth`` blocks.
+
+    At every depth this is the slice's own order under the same names, so Spark sorts for it once.
+    """
+    return (
+        Window.partitionBy(*timeline.keys, timeline.slice_column, *blocks[:depth])
+        .orderBy(*blocks[depth:], "_ema_row")
+        .rowsBetween(Window.unboundedPreceding, -1)
+    )
+
+
+def _with_block_sums(rows: DataFrame, earlier_in_block: WindowSpec, average: _Average) -> DataFrame:
     """Add what the row's own block gives the average: before the row, and at the block's end."""
-    block, scale, inflow, near = map(average.part, ("block", "scale", "inflow", "near"))
+    scale, inflow, near = map(average.part, ("scale", "inflow", "near"))
     offset = F.col("_ema_row") % average.block_rows
     share = F.when(F.col("average_started"), average.weight).otherwise(1.0)
-    earlier_in_block = (
-        Window.partitionBy(*timeline.keys, timeline.slice_column, block)
-        .orderBy("_ema_row")
-        .rowsBetween(Window.unboundedPreceding, -1)
-    )
     scaled_sum = F.zeroifnull(F.sum(F.col(inflow) / F.col(scale)).over(earlier_in_block))
     at_end = F.when(offset == average.block_rows - 1, F.col(near) * average.decay + F.col(inflow))
     return (
-        rows.withColumns(
-            {
-                block: F.floor(F.col("_ema_row") / average.block_rows),
-                scale: average.decay_over(offset),
-                inflow: F.col("_ema_value") * share,
-            }
-        )
+        rows.withColumns({scale: average.decay_over(offset), inflow: F.col("_ema_value") * share})
         .withColumn(near, scaled_sum * (F.col(scale) / average.decay))
         .withColumn(average.part("end"), at_end)
     )
 
 
-def _prior(earlier: WindowSpec, average: _Average) -> Column:
-    """The sum of what the own block, the two blocks before it and the earlier slices leave."""
-    is_even = F.col(average.part("block")) % 2 == 0
-    even_end, odd_end = (
-        F.zeroifnull(F.last(F.when(parity, F.col(average.part("end"))), True).over(earlier))
-        for parity in (is_even, ~is_even)
-    )
+def _with_block_ends(rows: DataFrame, earlier_in_slice: WindowSpec, averages: list[_Average]) -> DataFrame:
+    """Add what each earlier block within reach gave the averages at its end."""
+    ends = {
+        name: F.last(F.when(average.turn == turn, F.col(average.part("end"))), True).over(earlier_in_slice)
+        for average in averages
+        for turn, name in enumerate(average.block_ends)
+    }
+    return rows.withColumns(ends)
+
+
+def _prior(average: _Average) -> Column:
+    """The sum of what the own block, the blocks before it and the earlier slices leave."""
+    ends = [F.zeroifnull(name) for name in average.block_ends]
     block_decay = average.decay**average.block_rows
-    from_blocks = F.when(is_even, odd_end + even_end * block_decay).otherwise(
-        even_end + odd_end * block_decay
-    )
+
+    def decayed_from(oldest: int) -> Column:
+        return reduce(lambda level, end: end + level * block_decay, ends[oldest:] + ends[:oldest])
+
+    from_blocks = F.coalesce(*(F.when(average.turn == turn, decayed_from(turn)) for turn in range(len(ends))))
     from_slices = F.when(
-        F.col(average.part("block")) < 2,
+        F.col("_ema_row") < average.reach,
         F.col(average.part("carry")) * average.decay_over(F.col("_ema_row")),
     )
     near, scale = F.col(average.part("near")), F.col(average.part("scale"))
@@ -161,7 +210,7 @@ def _slice_summaries(rows: DataFrame, timeline: Timeline, averages: list[_Averag
     value, age = F.col("_ema_value"), F.col("_ema_age")
     positive_age = F.when(value > 0, age)
     decayed_sums = (
-        F.sum(F.when(age < 2 * each.block_rows, value * each.decay_over(age))).alias(each.name)
+        F.sum(F.when(age < each.reach, value * each.decay_over(age))).alias(each.name)
         for each in averages
     )
     return (
@@ -183,7 +232,7 @@ def _value_at_slice_end(timeline: Timeline, average: _Average) -> Column:
         ~F.col("started_earlier"), F.col("first_value") * average.decay_over(F.col("first_age") + 1)
     )
     inflow = F.col(average.name) * average.weight + F.zeroifnull(rest_of_start)
-    in_reach = timeline.across_slices().orderBy("end_row").rangeBetween(-2 * average.block_rows, 0)
+    in_reach = timeline.across_slices().orderBy("end_row").rangeBetween(-average.reach, 0)
     return F.aggregate(
         F.collect_list(F.struct("end_row", inflow.alias("inflow"))).over(in_reach),
         F.lit(0.0),

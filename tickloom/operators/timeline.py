@@ -83,6 +83,7 @@ class Timeline:
         instants: which of the order columns are timestamps.
         slice_rows: the size that slices were planned for.
         cuts: sorted positions, each a key hash followed by as many order values as it takes.
+        tasks: how many tasks share the slices; ``None`` leaves that to the session.
     """
 
     keys: tuple[str, ...]
@@ -90,6 +91,7 @@ class Timeline:
     instants: frozenset[str]
     slice_rows: int
     cuts: tuple[tuple[int, ...], ...] = ()
+    tasks: int | None = None
 
     @classmethod
     def fit(
@@ -98,18 +100,26 @@ class Timeline:
         keys: Sequence[str],
         order: Sequence[str],
         slices: int | None = None,
+        task_rows: int | None = None,
     ) -> Timeline:
         """Measure the keys of ``rows`` and, if any is too large for one slice, sample for cuts.
 
         ``slices`` is roughly how many slices all rows together should fill. By default it follows
         from the number of rows and the size of the cluster.
+
+        ``task_rows`` is how many rows a task should get on average at most, and also limits the
+        default size of a slice. Without it Spark sizes the tasks, by their compressed bytes.
         """
         sizes = rows.groupBy(*keys).count().agg(F.sum("count"), F.max("count")).first()
         row_count, largest_key = (size or 0 for size in sizes)
-        wanted = row_count / slices if slices else _default_slice_rows(rows, row_count)
+        large_slice = task_rows or _LARGE_SLICE_ROWS
+        wanted = row_count / slices if slices else _default_slice_rows(rows, row_count, large_slice)
         slice_rows = math.ceil(max(wanted, row_count / MAX_SLICES, 1))
         instants = frozenset(name for name, kind in rows.dtypes if kind == "timestamp")
         uncut = cls(tuple(keys), tuple(order), instants & set(order), slice_rows)
+        if task_rows and row_count > task_rows:
+            tasks = max(math.ceil(row_count / task_rows), task_slots(rows.sparkSession))
+            uncut = replace(uncut, tasks=tasks)
         if largest_key <= slice_rows:
             return uncut
         return replace(uncut, cuts=uncut._sample_cuts(rows))
@@ -161,6 +171,14 @@ class Timeline:
         """``rows`` with their slice number, unless they have it from an earlier scan."""
         return rows if self.slice_column in rows.columns else self.locate(rows, self.slice_column)
 
+    def dealt(self, rows: DataFrame) -> DataFrame:
+        """Sliced ``rows`` shared among the :attr:`tasks`. Spark skips the shuffle if they are so already."""
+        if not self.tasks:
+            return rows
+        # Without cuts the slice number is a constant, which Spark leaves out of a window's partitioning.
+        slice_key = [*self.keys, self.slice_column] if self.cuts else self.keys
+        return rows.repartition(self.tasks, *slice_key)
+
     def locate(self, rows: DataFrame, name: str, **order_values: Column) -> DataFrame:
         """Add the slice of each row's key at a place in the order, by default the row's own."""
         if not self.cuts:
@@ -208,7 +226,7 @@ class Timeline:
     def _scan(self, rows: DataFrame, running: dict[str, Running], backwards: bool) -> DataFrame:
         rows = self.sliced(rows)
         passed_rows = self.within_slice(backwards).rowsBetween(Window.unboundedPreceding, -1)
-        scanned = rows.withColumns(
+        scanned = self.dealt(rows).withColumns(
             {name: each.aggregate(each.value).over(passed_rows) for name, each in running.items()}
         )
         if not self.cuts:
@@ -265,7 +283,7 @@ def _shortened(cuts: Sequence[tuple[int, ...]]) -> tuple[tuple[int, ...], ...]:
     return instants if len(set(instants)) == len(cuts) else tuple(cuts)
 
 
-def _default_slice_rows(rows: DataFrame, row_count: int) -> float:
+def _default_slice_rows(rows: DataFrame, row_count: int, large_slice: int) -> float:
     """A few slices per task slot, of a size worth a task, and none with a large share."""
     spark = rows.sparkSession
     configured = spark.conf.get(SLICE_ROWS_SETTING, None)
@@ -273,7 +291,7 @@ def _default_slice_rows(rows: DataFrame, row_count: int) -> float:
         return int(configured)
     even_share = row_count / (task_slots(spark) * _SLICES_PER_SLOT)
     largest_allowed = max(row_count * _LARGEST_SHARE, _NEVER_CUT_ROWS)
-    return min(max(even_share, _SMALL_SLICE_ROWS), _LARGE_SLICE_ROWS, largest_allowed)
+    return min(max(even_share, _SMALL_SLICE_ROWS), large_slice, largest_allowed)
 
 
 def _column(value: Column | str) -> Column:

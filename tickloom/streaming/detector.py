@@ -21,8 +21,8 @@ from tickloom.operators.alerts import (
     raise_alerts,
     with_detector_memory,
 )
+from tickloom.operators.moving_average import averaging_timeline
 from tickloom.operators.ticks import usable
-from tickloom.operators.timeline import Timeline
 from tickloom.session import cached
 from tickloom.settings import ARRIVAL_ORDER, DEFAULT_THRESHOLDS, Thresholds
 from tickloom.sinks.snapshot import SnapshotTable
@@ -66,11 +66,11 @@ class SpikeDetector:
         rows = ticks.withColumn("level", F.col("volume").cast("double")).unionByName(
             leading, allowMissingColumns=True
         )
-        timeline = Timeline.fit(ticks, ["symbol"], ARRIVAL_ORDER)
+        timeline = averaging_timeline(ticks, ["symbol"], ARRIVAL_ORDER)
         limits = self._thresholds
         alerts = is_price_spike(limits.price_move) | is_volume_spike(limits.volume_multiple)
         ends_slice = F.lead("tick_id").over(timeline.within_slice()).isNull()
-        marked = timeline.sliced(rows).withColumn("ends_slice", ends_slice)
+        marked = timeline.dealt(timeline.sliced(rows)).withColumn("ends_slice", ends_slice)
         remembered = with_detector_memory(marked, timeline, limits.average_weight, volume="level")
         return remembered.where(F.col("ends_slice") | alerts)
 
